@@ -8,8 +8,10 @@ mean.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -77,7 +79,7 @@ def _measure_cells(
         for batch in batches:
             for start in range(0, batch.num_rows, step):
                 cells = batch["id"].to_numpy()[start : start + step]
-                distances = np.sqrt(squared_distances(points[cells], points, scaling))
+                distances = np.sqrt(squared_distances(points[cells], points, scaling)).round(12)
                 yield pa.record_batch(measure(cells, distances))
 
     tasks = min(spark.sparkContext.defaultParallelism, 1 + len(points) ** 2 // (10 * _BLOCK))
@@ -116,48 +118,60 @@ def _spanning_edges(over_cells: Callable, cores: np.ndarray) -> list[tuple[float
     return sorted(edges)
 
 
-@dataclass
+@dataclass(eq=False)
 class _Branch:
     """Connected cells, and the candidate cluster that they form as the density level falls."""
 
     cells: list[int]
     weight: float
-    # The sum over its users of the density at which they joined, once it is large enough.
-    joined_at: float = 0.0
+    # The sum over its users of the density at which they joined the candidate.
+    joined_at: float
     # The best choice of clusters among the candidates that it was merged from.
     inner: list[list[int]] = field(default_factory=list)
     inner_stability: float = 0.0
 
     def best_choice(self, ends_at: float) -> tuple[list[list[int]], float]:
         stability = self.joined_at - self.weight * ends_at
-        if stability > self.inner_stability + 1e-9 * self.joined_at:
+        if stability > self.inner_stability:
             return [list(self.cells)], stability
         return self.inner, self.inner_stability
 
-
-def select_clusters(
-    edges: Sequence[tuple[float, int, int]], weights: np.ndarray, cores: np.ndarray, least: float
-) -> list[list[int]]:
-    """The most stable clusters of at least ``least`` users along sorted edges, largest first."""
-    branch_of = [_Branch([cell], w, w / cores[cell]) for cell, w in enumerate(weights)]
-    for length, a, b in edges:
-        other, main = sorted((branch_of[a], branch_of[b]), key=lambda branch: len(branch.cells))
-        if other is main:
-            continue
-        density, weight = 1 / length, main.weight + other.weight
-        large = [branch for branch in (main, other) if branch.weight >= least]
-        if len(large) == 1:
-            (lasting,) = large
+    def absorb(self, others: list["_Branch"], density: float, least: float) -> None:
+        """Merge at one density. A sole candidate lives on; several end and start a new one."""
+        parts = [self, *others]
+        weight = sum(part.weight for part in parts)
+        candidates = [p for p in parts if p.weight >= least and p.joined_at > p.weight * density]
+        if len(candidates) == 1:
+            (lasting,) = candidates
             choices = [(lasting.inner, lasting.inner_stability)]
             joined_at = lasting.joined_at + (weight - lasting.weight) * density
         else:
-            choices = [branch.best_choice(density) for branch in large]
+            choices = [candidate.best_choice(density) for candidate in candidates]
             joined_at = weight * density
-        main.inner = [cluster for clusters, _ in choices for cluster in clusters]
-        main.inner_stability = sum(stability for _, stability in choices)
-        main.weight, main.joined_at = weight, joined_at
-        main.cells += other.cells
-        for cell in other.cells:
-            branch_of[cell] = main
+        self.inner = [cluster for clusters, _ in choices for cluster in clusters]
+        self.inner_stability = sum(stability for _, stability in choices)
+        self.weight, self.joined_at = weight, joined_at
+        self.cells += [cell for other in others for cell in other.cells]
+
+
+def select_clusters(
+    edges: Sequence[tuple[float, int, int]], weights: np.ndarray, cores: np.ndarray, least: float
+) -> list[list[int]]:
+    """The most stable clusters of at least ``least`` users along sorted edges, largest first.
+
+    Edges of one length are added together, so the order of ties does not matter.
+    """
+    branch_of = [_Branch([cell], w, w * (1 / cores[cell])) for cell, w in enumerate(weights)]
+    for length, tied in groupby(edges, key=lambda edge: edge[0]):
+        numbers: dict[_Branch, int] = {}
+        ends = [[numbers.setdefault(branch_of[end], len(numbers)) for end in e[1:]] for e in tied]
+        joining = defaultdict(list)
+        for branch, group in zip(numbers, least_connected(*np.transpose(ends), len(numbers))):
+            joining[group].append(branch)
+        for branches in joining.values():
+            *others, main = sorted(branches, key=lambda branch: len(branch.cells))
+            main.absorb(others, 1 / length, least)
+            for cell in (cell for other in others for cell in other.cells):
+                branch_of[cell] = main
     chosen = branch_of[0].inner if branch_of else []
     return sorted(map(sorted, chosen), key=lambda cells: (-weights[cells].sum(), cells))

@@ -1,5 +1,6 @@
 """Validate the collector's raw JSON lines against the event schema."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -19,20 +20,26 @@ _STRICT_JSON = {
 }
 
 
-def _parse(body: Column) -> Column:
+def _parse(body: Column, names: Sequence[str]) -> Column:
     """Parse a line into variant fields, which keep each value's JSON type.
 
     ``from_json`` ignores whatever follows the first value. The line is therefore wrapped in a list
     that ends with its own hash, which is found in second place only if the line is one value.
     """
-    fields = ", ".join(f"{name}: variant" for name in EVENTS.names)
-    schema = f"items array<struct<{fields}, _line_hash: string>>, broken string"
+    fields = "".join(f"{name}: variant, " for name in names)
+    schema = f"items array<struct<{fields}_line_hash: variant>>, broken string"
     sealed = F.concat(
         F.lit('{"items":['), body, F.lit(',{"_line_hash":"'), F.md5(body), F.lit('"}]}')
     )
     return F.from_json(sealed, schema, _STRICT_JSON)
 
 
+def _is_one_object(parsed: Column, body: Column) -> Column:
+    line, seal = F.get(parsed["items"], 0), F.get(parsed["items"], 1)["_line_hash"]
+    is_sealed = seal.try_cast("string").eqNullSafe(F.md5(body))
+    return parsed["broken"].isNull() & line.isNotNull() & is_sealed
+
+
 def validate_lines(feed: DataFrame) -> DataFrame:
     """Add each line's ``outcome``, and the typed event columns where that is ``stored``.
 
@@ -44,10 +51,7 @@ def validate_lines(feed: DataFrame) -> DataFrame:
     * ``bad_time``: ``event_time`` is absent, is not a real time like ``2024-04-05T09:30:00``, or
       lies more than :data:`CLOCK_TOLERANCE` after the line was received.
     """
-    items = F.col("parsed.items")
-    line, seal = F.get(items, 0), F.get(items, 1)["_line_hash"]
-    is_object = F.col("parsed.broken").isNull() & line.isNotNull() & seal.eqNullSafe(F.md5("body"))
-
+    body, line = F.col("body"), F.get("parsed.items", 0)
     json_types = {f.name: "BIGINT" if f.dataType == LONG else "STRING" for f in EVENTS}
     mistyped = (~F.schema_of_variant(line[n]).isin(kind, "VOID") for n, kind in json_types.items())
     values = {name: line[name].try_cast(kind) for name, kind in json_types.items()}
@@ -55,8 +59,10 @@ def validate_lines(feed: DataFrame) -> DataFrame:
     time = F.when(written_time.rlike(_TIME_PATTERN), written_time.try_cast("timestamp_ntz"))
     values["event_time"] = time
 
+    # A variant cannot hold every JSON object, so a failed line is tried again without its fields.
+    failure = F.when(_is_one_object(_parse(body, []), body), "bad_type").otherwise("bad_json")
     outcome = (
-        F.when(~is_object, "bad_json")
+        F.when(~_is_one_object(F.col("parsed"), body), failure)
         .when(F.greatest(*mistyped), "bad_type")
         .when(values["user_id"].isNull(), "no_user")
         .when(time <= F.col("received_at") + interval(CLOCK_TOLERANCE), "stored")
@@ -64,7 +70,7 @@ def validate_lines(feed: DataFrame) -> DataFrame:
     )
     # A one-row generator keeps later filters from being pushed down, where each would parse anew.
     return (
-        feed.withColumn("parsed", F.explode(F.array(_parse(F.col("body")))))
+        feed.withColumn("parsed", F.explode(F.array(_parse(body, EVENTS.names))))
         .withColumn("outcome", outcome)
         .withColumns({n: F.when(F.col("outcome") == "stored", v) for n, v in values.items()})
         .drop("parsed")
