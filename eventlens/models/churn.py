@@ -6,10 +6,9 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.functions.columns import aliased
 from eventlens.functions.dates import count_dates, moment, seconds_between
 from eventlens.models.segments import kmeans_segments
 from eventlens.operators.engagement import engagement_features
@@ -18,53 +17,57 @@ from eventlens.session import materialize, run_together
 
 SIGNALS = (
     "log_dates",
-    "log_recent_dates",
+    "log_closing_dates",
     "log_earlier_dates",
     "log_events",
-    "log_days_known",
+    "log_days_present",
     "idle_days",
-    "idle_for_a_regular",
+    "idle_days_by_habit",
     "is_listed",
 )
 _CHANNEL_SLOTS = 64
 
 
 def churn_examples(events: DataFrame, users: DataFrame, cutoff: datetime, days: int) -> DataFrame:
-    """One row per user active in the ``days`` up to ``cutoff``.
+    """One row per user and ``period`` of ``days`` in which they were active.
 
-    The :data:`SIGNALS` use only events up to the cutoff; ``churned`` only the ``days`` after it.
+    Period 0 ends with ``cutoff``, and period -1 lies before it. A row's :data:`SIGNALS` use only
+    events up to its period's end; ``churned`` says that the next period has none.
     """
-    period = timedelta(days=days)
-    time = F.col("event_time")
-
-    def during(start: datetime, end: datetime) -> Column:
-        return (time > moment(start)) & (time <= moment(end))
-
-    def log_dates(start: datetime, end: datetime) -> Column:
-        return F.log1p(count_dates(F.when(during(start, end), F.col("event_date")), days + 1))
-
-    def days_since(earlier: Column) -> Column:
-        return seconds_between(earlier, moment(cutoff)).cast("double") / 86_400
-
-    current = during(cutoff - period, cutoff)
-    behaviour = {
-        "log_dates": log_dates(cutoff - period, cutoff),
-        "log_recent_dates": log_dates(cutoff - period / 4, cutoff),
-        "log_earlier_dates": log_dates(cutoff - 2 * period, cutoff - period),
-        "log_events": F.log1p(F.count_if(current)),
-        "log_days_known": F.log1p(days_since(F.min(F.when(current, time)))),
-        "idle_days": days_since(F.max(F.when(current, time))),
-        "churned": F.max(time) <= moment(cutoff),
-    }
-    accounts = users.select("user_id", "channel", F.lit(1.0).alias("is_listed"))
+    length, date = timedelta(days=days), F.col("event_date")
+    ends = {period: cutoff + period * length for period in (-2, -1, 0, 1)}
+
+    def of_period(values: list[Column]) -> Column:
+        within = (F.col("event_time") <= moment(end) for end in ends.values())
+        return F.coalesce(*map(F.when, within, values))
+
+    def days_before_end(time: Column) -> Column:
+        return seconds_between(time, F.col("period_end")).cast("double") / 86_400
+
+    last_quarter = of_period([moment(end - length / 4) for end in ends.values()])
+    closing_date = F.when(F.col("event_time") > last_quarter, date)
+    periods = (
+        since(usable(events, ends[1]), moment(ends[-2] - length + timedelta.resolution))
+        .withColumn("period", of_period([F.lit(period) for period in ends]))
+        .withColumn("period_end", of_period([moment(end) for end in ends.values()]))
+        .groupBy("user_id", "period", "period_end")
+        .agg(
+            F.log1p(count_dates(date, days + 1)).alias("log_dates"),
+            F.log1p(count_dates(closing_date, days + 1)).alias("log_closing_dates"),
+            F.log1p(F.count("*")).alias("log_events"),
+            F.log1p(days_before_end(F.min("event_time"))).alias("log_days_present"),
+            days_before_end(F.max("event_time")).alias("idle_days"),
+        )
+    )
+
+    history = Window.partitionBy("user_id").orderBy("period")
+    before, after = (F.max("log_dates").over(history.rangeBetween(n, n)) for n in (-1, 1))
     return (
-        since(usable(events, cutoff + period), moment(cutoff - 2 * period))
-        .groupBy("user_id")
-        .agg(*aliased(behaviour))
-        .where(F.col("idle_days").isNotNull())
-        .withColumn("idle_for_a_regular", F.col("idle_days") * F.col("log_dates"))
-        .join(accounts, "user_id", "left")
-        .fillna({"is_listed": 0.0})
+        periods.withColumns({"log_earlier_dates": before, "churned": after.isNull()})
+        .where(F.col("period").isin(-1, 0))
+        .withColumn("idle_days_by_habit", F.col("idle_days") * F.col("log_dates"))
+        .join(users.select("user_id", "channel", F.lit(1.0).alias("is_listed")), "user_id", "left")
+        .fillna({"is_listed": 0.0, "log_earlier_dates": 0.0})
     )
 
 
@@ -73,21 +76,21 @@ def score_churn(events: DataFrame, users: DataFrame, cutoff: datetime, days: int
 
     A logistic model learns from the users of one period earlier, whose fate the cutoff settles.
     """
-    training = materialize(churn_examples(events, users, cutoff - timedelta(days=days), days))
-    current = churn_examples(events, users, cutoff, days)
-    examples, churners = training.agg(F.count("*"), F.count_if("churned")).first()
-    if 0 < churners < examples:
+    examples = materialize(churn_examples(events, users, cutoff, days))
+    past, current = (examples.where(F.col("period") == period) for period in (-1, 0))
+    known, churners = past.agg(F.count("*"), F.count_if("churned")).first()
+    if 0 < churners < known:
         stages = [
             FeatureHasher(inputCols=["channel"], outputCol="channels", numFeatures=_CHANNEL_SLOTS),
             VectorAssembler(inputCols=[*SIGNALS, "channels"], outputCol="features"),
-            LogisticRegression(regParam=5 / examples),
+            LogisticRegression(regParam=5 / known),
         ]
-        labelled = training.withColumn("label", F.col("churned").cast("double"))
+        labelled = past.withColumn("label", F.col("churned").cast("double"))
         current = Pipeline(stages=stages).fit(labelled).transform(current)
         probability = vector_to_array("probability")[1]
     else:
-        # Nothing to tell apart: take the smoothed past odds, shorter for more active users.
-        odds = (churners + 1) / (examples - churners + 1) / F.expm1("log_dates")
+        # Nothing to tell apart: take the smoothed past odds, and divide them by the active dates.
+        odds = (churners + 1) / (known - churners + 1) / F.expm1("log_dates")
         probability = odds / (1 + odds)
     return current.select("user_id", probability.alias("churn_probability"), "churned")
 

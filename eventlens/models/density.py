@@ -10,7 +10,8 @@ mean.
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import partial
 from itertools import groupby
 
 import numpy as np
@@ -26,6 +27,8 @@ from eventlens.operators.engagement import FEATURES
 from eventlens.session import materialize
 from eventlens.sources.tables import small_frame
 
+# No neighbourhood or cluster is smaller than this, however few users there are.
+_FEWEST_USERS = 5
 # A task holds about this many distances at a time.
 _BLOCK = 100_000
 
@@ -34,7 +37,7 @@ def density_segments(
     features: DataFrame,
     min_cluster_share: float = 0.02,
     neighbour_share: float = 0.005,
-    resolution: float = 0.05,
+    resolution: float = 0.25,
     max_cells: int = 8192,
     columns: Sequence[str] = FEATURES,
 ) -> DataFrame:
@@ -42,7 +45,8 @@ def density_segments(
 
     A cluster holds at least ``min_cluster_share`` of the users. Density is measured by the radius
     that takes in ``neighbour_share`` of them. Distances below ``resolution`` deviations count as
-    that much, so that identical users are not infinitely dense.
+    that much, so that identical users are not infinitely dense and one more active day does not
+    make a cluster. If the users never split, their densest body is the only cluster.
     """
     spark = features.sparkSession
     features = materialize(features)
@@ -51,13 +55,12 @@ def density_segments(
         outline = vectors.outline(scaling, least=max_cells, most=max_cells)
     users = outline.weights.sum()
 
-    def over_cells(measure: Callable, schema: str) -> DataFrame:
-        return _measure_cells(spark, outline, scaling, measure, schema)
-
-    neighbours = min(max(2, math.ceil(neighbour_share * users)), users)
+    over_cells = partial(_measure_cells, spark, outline)
+    neighbours = min(max(_FEWEST_USERS, math.ceil(neighbour_share * users)), users)
     cores = np.maximum(_core_distances(over_cells, outline.weights, neighbours), resolution)
     tree = _spanning_edges(over_cells, cores)
-    clusters = select_clusters(tree, outline.weights, cores, max(2, min_cluster_share * users))
+    least = max(_FEWEST_USERS, min_cluster_share * users)
+    clusters = select_clusters(tree, outline.weights, cores, least)
 
     rows = ((outline.cells[i].tolist(), n) for n, members in enumerate(clusters) for i in members)
     labels = F.broadcast(small_frame(spark, rows, "cell array<bigint>, cluster int"))
@@ -69,10 +72,10 @@ def density_segments(
 
 
 def _measure_cells(
-    spark: SparkSession, outline: Outline, scaling: Scaling, measure: Callable, schema: str
+    spark: SparkSession, outline: Outline, measure: Callable, schema: str
 ) -> DataFrame:
     """One row per cell, which tasks derive from its distances to the bounded set of cells."""
-    points = outline.points
+    points, scaling = outline.points, outline.scaling
 
     def in_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = max(1, _BLOCK // max(len(points), 1))
@@ -126,8 +129,8 @@ class _Branch:
     weight: float
     # The sum over its users of the density at which they joined the candidate.
     joined_at: float
-    # The best choice of clusters among the candidates that it was merged from.
-    inner: list[list[int]] = field(default_factory=list)
+    # The best choice among the candidates that it was merged from, or else its densest body.
+    inner: list[list[int]]
     inner_stability: float = 0.0
 
     def best_choice(self, ends_at: float) -> tuple[list[list[int]], float]:
@@ -152,6 +155,8 @@ class _Branch:
         self.inner_stability = sum(stability for _, stability in choices)
         self.weight, self.joined_at = weight, joined_at
         self.cells += [cell for other in others for cell in other.cells]
+        if weight >= least and not candidates:
+            self.inner = [list(self.cells)]
 
 
 def select_clusters(
@@ -161,7 +166,10 @@ def select_clusters(
 
     Edges of one length are added together, so the order of ties does not matter.
     """
-    branch_of = [_Branch([cell], w, w * (1 / cores[cell])) for cell, w in enumerate(weights)]
+    branch_of = [
+        _Branch([cell], weight, weight * (1 / cores[cell]), [[cell]] if weight >= least else [])
+        for cell, weight in enumerate(weights)
+    ]
     for length, tied in groupby(edges, key=lambda edge: edge[0]):
         numbers: dict[_Branch, int] = {}
         ends = [[numbers.setdefault(branch_of[end], len(numbers)) for end in e[1:]] for e in tied]

@@ -2,10 +2,10 @@
 
 MLlib fits one start at a time, and what it finds depends on how the rows are partitioned. Here
 starts are chosen on a grid outline of the data, and each distributed Lloyd pass then advances all
-unfinished starts at once. Ten starts cost as many passes as one, and a seed fixes the result.
+unfinished runs at once. Ten starts cost as many passes as one, and a seed fixes the result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,7 +21,8 @@ from eventlens.sources.tables import read_table, small_frame
 # A run ends once no more than this share of users is nearer to another cluster's mean.
 TOLERANCE = 0.001
 MAX_PASSES = 300
-_SEED_CANDIDATES = 8
+# Greedy seeding finds outliers and plain seeding explores more, so every start tries both.
+_SEEDING_TRIES = (1, 2, 8)
 
 
 @dataclass(frozen=True, eq=False)
@@ -43,6 +44,10 @@ class KMeansModel:
         """The sum of squared distances to cluster means, without the noise of summation order."""
         return float(f"{self.scatter.sum():.12g}")
 
+    @property
+    def is_converged(self) -> bool:
+        return self.sizes.all() and np.allclose(self.centres, self.means, rtol=1e-14, atol=0)
+
     def labels(self, points: np.ndarray) -> np.ndarray:
         return squared_distances(points, self.centres, self.scaling).argmin(axis=1)
 
@@ -102,72 +107,88 @@ MODEL_SCHEMA = (
 
 def squared_distances(points: np.ndarray, targets: np.ndarray, scaling: Scaling) -> np.ndarray:
     """Points by targets, summed in the same order as :meth:`KMeansModel.assign` sums them."""
-    axes = enumerate(scaling.factors)
-    return sum(((points[:, [axis]] - targets[:, axis]) * factor) ** 2 for axis, factor in axes)
+    axes = zip(np.ascontiguousarray(points.T), targets.T, scaling.factors)
+    return sum(((values - target[:, None]) * factor) ** 2 for values, target, factor in axes).T
 
 
-def fit_runs(
-    vectors: Vectors, outline: Outline, scaling: Scaling, ks: Sequence[int], seed: int
-) -> list[KMeansModel]:
-    """Fit one run per entry of ``ks``, each from a start of its own, on all vectors.
+def best_of(runs: Iterable[KMeansModel]) -> KMeansModel:
+    """The run with the lowest inertia, the first on a tie."""
+    return min(runs, key=lambda run: run.inertia)
 
-    Clusters are numbered from the greatest last feature down, so that numbers keep their meaning
-    from one fit to the next.
-    """
-    rough = (run.means for run in rough_runs(outline, scaling, ks, seed))
-    return _lloyd(vectors, outline, scaling, [means[np.lexsort(-means.T)] for means in rough])
 
+def fit_best(
+    vectors: Vectors, outline: Outline, ks: Sequence[int], restarts: int, seed: int
+) -> list[KMeansModel]:
+    """For each of ``ks``, score ``restarts`` starts on all vectors and fit the best to the end."""
+    starts = [start for k in ks for start in choose_starts(outline, k, restarts, seed)]
+    scored = _lloyd(vectors, outline, starts, max_passes=1)
+    winners = [best_of(run for run in scored if len(run.centres) == k) for k in ks]
+    return _lloyd(vectors, outline, winners)
 
-def rough_runs(
-    outline: Outline, scaling: Scaling, ks: Sequence[int], seed: int
+
+def fit_every(
+    vectors: Vectors, outline: Outline, k: int, restarts: int, seed: int
 ) -> list[KMeansModel]:
-    """Fit one run per entry of ``ks`` on the outline alone."""
-    starts = [
-        _seed_centres(outline, scaling, k, np.random.default_rng([seed, run]))
-        for run, k in enumerate(ks)
-    ]
-    return _lloyd(outline, outline, scaling, starts)
+    """Fit each of ``restarts`` starts to the end."""
+    return _lloyd(vectors, outline, choose_starts(outline, k, restarts, seed))
 
 
-def _seed_centres(
-    outline: Outline, scaling: Scaling, k: int, random: np.random.Generator
-) -> np.ndarray:
-    """Greedy k-means++ (Arthur and Vassilvitskii, 2007) over the weighted cells."""
-    points, weights = outline.points, outline.weights
+def choose_starts(outline: Outline, k: int, restarts: int, seed: int) -> list[np.ndarray]:
+    """Independent starting centres, each the best of a few seedings that settled on the outline.
+
+    Centres are ordered from the greatest last feature down, so that cluster numbers keep their
+    meaning from one fit to the next.
+    """
+    starts = []
+    for run in range(restarts):
+        random = np.random.default_rng([seed, run])
+        seedings = [_seed_centres(outline, k, tries, random) for tries in _SEEDING_TRIES]
+        means = best_of(_lloyd(outline, outline, seedings)).means
+        starts.append(means[np.lexsort(-means.T)])
+    return starts
+
+
+def _seed_centres(outline: Outline, k: int, tries: int, random: np.random.Generator) -> np.ndarray:
+    """K-means++ (Arthur and Vassilvitskii, 2007), taking the best of ``tries`` for each centre."""
+    points, weights, scaling = outline.points, outline.weights, outline.scaling
     chosen = [random.choice(len(points), p=weights / weights.sum())]
     while len(chosen) < k:
         nearest = squared_distances(points, points[chosen], scaling).min(axis=1)
         pull = weights * nearest
-        candidates = random.choice(len(points), _SEED_CANDIDATES, p=pull / pull.sum())
+        candidates = random.choice(len(points), tries, p=pull / pull.sum())
         reach = np.minimum(squared_distances(points, points[candidates], scaling), nearest[:, None])
         chosen.append(candidates[(weights @ reach).argmin()])
     return points[chosen]
 
 
 def _lloyd(
-    data: Vectors | Outline, outline: Outline, scaling: Scaling, starts: Sequence[np.ndarray]
+    data: Vectors | Outline,
+    outline: Outline,
+    starts: Sequence[np.ndarray | KMeansModel],
+    max_passes: int = MAX_PASSES,
 ) -> list[KMeansModel]:
-    """Advance all starts together until each has settled with no empty cluster."""
-    models: dict[int, KMeansModel] = {}
-    proposals = dict(enumerate(starts))
-    for _ in range(MAX_PASSES):
-        if not proposals:
+    """Advance runs, from centres or from a model of ``data``, until each has settled."""
+    models = {run: start for run, start in enumerate(starts) if isinstance(start, KMeansModel)}
+    settled: set[int] = set()
+    for _ in range(max_passes):
+        settled |= {run for run, model in models.items() if model.is_converged}
+        trials = {
+            run: (_next_centres(models[run], outline) if run in models else start, models.get(run))
+            for run, start in enumerate(starts)
+            if run not in settled
+        }
+        if not trials:
             break
-        trials = [(centres, models.get(run)) for run, centres in proposals.items()]
-        tallies = data.total(partial(_tally, scaling, trials))
-        for (run, centres), tally in zip(list(proposals.items()), tallies):
+        tallies = data.total(partial(_tally, outline.scaling, list(trials.values())))
+        for (run, (centres, earlier)), tally in zip(trials.items(), tallies):
             moved, sizes, cost, *sums = tally[:, : len(centres)]
-            filled = run in models and models[run].sizes.all()
-            if filled and 0 < moved.sum() <= TOLERANCE * sizes.sum():
-                del proposals[run]
+            if earlier and earlier.sizes.all() and 0 < moved.sum() <= TOLERANCE * sizes.sum():
+                settled.add(run)
                 continue
             means = np.transpose(sums / np.maximum(sizes, 1))
-            offset = np.diagonal(squared_distances(means, centres, scaling))
+            offset = np.diagonal(squared_distances(means, centres, outline.scaling))
             scatter = np.maximum(cost - sizes * offset, 0)
-            models[run] = KMeansModel(scaling, centres, means, sizes, scatter)
-            proposals[run] = _refill(means, sizes, outline, scaling)
-            if np.array_equal(proposals[run], centres):
-                del proposals[run]
+            models[run] = KMeansModel(outline.scaling, centres, means, sizes, scatter)
     return [models[run] for run in range(len(starts))]
 
 
@@ -189,10 +210,10 @@ def _tally(
     return np.array(tallies, dtype=float)
 
 
-def _refill(means: np.ndarray, sizes: np.ndarray, outline: Outline, scaling: Scaling) -> np.ndarray:
-    """Restart each empty cluster at the cell that lies farthest from all clusters."""
-    centres, placed = means.copy(), sizes > 0
+def _next_centres(model: KMeansModel, outline: Outline) -> np.ndarray:
+    """The clusters' means. An empty cluster restarts at the cell farthest from all others."""
+    centres, placed = model.means.copy(), model.sizes > 0
     for empty in np.flatnonzero(~placed):
-        nearest = squared_distances(outline.points, centres[placed], scaling).min(axis=1)
+        nearest = squared_distances(outline.points, centres[placed], model.scaling).min(axis=1)
         centres[empty], placed[empty] = outline.points[nearest.argmax()], True
     return centres

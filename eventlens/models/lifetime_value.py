@@ -10,13 +10,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.functions.columns import total
 from eventlens.functions.ratios import ratio
 from eventlens.models.vectors import Vectors, distinct_vectors
 from eventlens.operators.events import PURCHASE
-from eventlens.operators.north_star import buyer_days
+from eventlens.operators.north_star import daily_spend
 from eventlens.session import materialize
 
 HISTORY = ("repeats", "span_days", "age_days")
@@ -36,19 +37,20 @@ class Parameters(NamedTuple):
     b: float
 
 
-def purchase_histories(events: DataFrame, purchase: str = PURCHASE) -> DataFrame:
-    """Per purchaser: repeat transactions, days from the first to the last and to now, and spend."""
+def purchase_histories(spend: DataFrame, today: Column | None = None) -> DataFrame:
+    """Per purchaser: repeat transactions, days from the first to the last and to today, and value.
+
+    ``spend`` holds rows of :func:`daily_spend`, whose last date is the default for ``today``.
+    """
     totals = materialize(
-        buyer_days(events, purchase)
-        .groupBy("user_id")
-        .agg(
+        spend.groupBy("user_id").agg(
             F.count("*").alias("transactions"),
             F.min("event_date").alias("first_date"),
             F.max("event_date").alias("last_date"),
             F.sum("revenue_cents").alias("revenue_cents"),
         )
     )
-    today = F.lit(totals.agg(F.max("last_date")).first()[0]).cast("date")
+    today = totals.agg(F.max("last_date")).scalar() if today is None else today
     return totals.where(F.col("user_id").isNotNull()).select(
         "user_id",
         (F.col("transactions") - 1).alias("repeats"),
@@ -62,7 +64,40 @@ def lifetime_value_forecast(
     events: DataFrame, horizon_days: int = 90, purchase: str = PURCHASE
 ) -> DataFrame:
     """Each purchaser's chance of still being active, and their expected transactions and value."""
-    histories = purchase_histories(events, purchase)
+    return forecast(purchase_histories(daily_spend(events, purchase)), horizon_days)
+
+
+def lifetime_value_backtest(
+    events: DataFrame, holdout_days: int = 28, pool_from: int = 7, purchase: str = PURCHASE
+) -> DataFrame:
+    """Fit without the last ``holdout_days`` dates, and set the forecast against what they brought.
+
+    There is a row per number of earlier repeats; the last one pools all greater numbers.
+    """
+    spend = materialize(daily_spend(events, purchase))
+    cutoff = spend.agg(F.date_sub(F.max("event_date"), holdout_days)).scalar()
+    is_known = F.col("event_date") <= cutoff
+    held_out = (
+        spend.where(~is_known)
+        .groupBy("user_id")
+        .agg(F.count("*").alias("transactions"), F.sum("revenue_cents").alias("cents"))
+    )
+    return (
+        forecast(purchase_histories(spend.where(is_known), cutoff), holdout_days)
+        .join(held_out, "user_id", "left")
+        .groupBy(F.least("repeats", F.lit(pool_from)).alias("repeats"))
+        .agg(
+            F.count("*").alias("n_users"),
+            F.sum("expected_transactions").alias("expected_transactions"),
+            total("transactions").alias("actual_transactions"),
+            F.sum("expected_value_cents").alias("expected_value_cents"),
+            total("cents").alias("actual_value_cents"),
+        )
+    )
+
+
+def forecast(histories: DataFrame, horizon_days: int) -> DataFrame:
+    """Fit the model to all :func:`purchase_histories`, and score each of them."""
     with distinct_vectors(histories, HISTORY) as vectors:
         r, alpha, a, b = fitted = fit_parameters(vectors)
 

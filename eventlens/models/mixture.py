@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.models.kmeans import rough_runs
+from eventlens.models.kmeans import choose_starts, squared_distances
 from eventlens.models.scaling import Scaling
 from eventlens.models.vectors import Outline, Vectors, distinct_vectors
 from eventlens.operators.engagement import FEATURES
@@ -66,11 +66,11 @@ class Mixture:
 
         scores, odds, shares = F.col("scores"), F.col("odds"), F.col("probabilities")
         components = range(len(self.weights))
-        all_odds = sum(odds[k] for k in components)
+        top_score, all_odds = F.array_max(scores), sum(odds[k] for k in components)
         return (
             logs.withColumns(z_scores)
             .withColumn("scores", F.array(*map(log_density, self.means, *self._factorize())))
-            .withColumn("odds", F.array([F.exp(scores[k] - F.array_max(scores)) for k in components]))
+            .withColumn("odds", F.array([F.exp(scores[k] - top_score) for k in components]))
             .withColumn("probabilities", F.array([odds[k] / all_odds for k in components]))
             .withColumn("component", F.array_position(shares, F.array_max(shares)).cast("int") - 1)
             .select(*logs.columns, "component", "probabilities")
@@ -101,23 +101,21 @@ def gaussian_mixture_segments(
     scaling = Scaling.fit(logged, list(logs))
     with distinct_vectors(logged, scaling.columns) as vectors:
         outline = vectors.outline(scaling, least=8 * components)
-        starts = _starts(outline, scaling, components, restarts, seed)
+        starts = _starts(outline, components, restarts, seed)
         rough, _ = max((_maximize(outline, start) for start in starts), key=lambda fit: fit[1])
         mixture, _ = _maximize(vectors, rough)
     return mixture.assign(logged).drop(*logs), mixture
 
 
-def _starts(
-    outline: Outline, scaling: Scaling, components: int, restarts: int, seed: int
-) -> list[Mixture]:
+def _starts(outline: Outline, components: int, restarts: int, seed: int) -> list[Mixture]:
     """One mixture per distinct k-means split. Components beyond the data's get no weight."""
-    k = min(components, len(outline.points))
-    runs = rough_runs(outline, scaling, [k] * restarts, seed) if k else []
-    splits = {run.inertia: run.labels(outline.points) for run in runs}
+    k, scaling = min(components, len(outline.points)), outline.scaling
+    starts = np.unique(choose_starts(outline, k, restarts, seed), axis=0) if k else []
+    splits = [squared_distances(outline.points, start, scaling).argmin(axis=1) for start in starts]
     z = _z_scores(scaling, outline.points)
     return [
         Mixture.from_moments(scaling, _moments(z, np.eye(components)[labels], outline.weights))
-        for labels in splits.values() or [[]]
+        for labels in splits or [[]]
     ]
 
 

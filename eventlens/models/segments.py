@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.ratios import dollars, percent, round_half_even
-from eventlens.models.kmeans import KMeansModel, fit_runs, squared_distances
+from eventlens.models.kmeans import KMeansModel, best_of, fit_best, fit_every, squared_distances
 from eventlens.models.scaling import Scaling
 from eventlens.models.vectors import distinct_vectors
 from eventlens.operators.engagement import FEATURES
@@ -16,10 +16,6 @@ from eventlens.session import materialize
 from eventlens.sources.tables import small_frame
 
 
-def _best(runs: Sequence[KMeansModel]) -> KMeansModel:
-    return min(runs, key=lambda run: run.inertia)
-
-
 def kmeans_segments(
     features: DataFrame,
     k: int = 4,
@@ -37,7 +33,7 @@ def kmeans_segments(
     with distinct_vectors(features, columns) as vectors:
         outline = vectors.outline(scaling, least=8 * k)
         if k := min(k, len(outline.points)):
-            model = _best(fit_runs(vectors, outline, scaling, [k] * restarts, seed))
+            (model,) = fit_best(vectors, outline, [k], restarts, seed)
         else:
             model = KMeansModel.without_clusters(scaling)
     return model.assign(features), model
@@ -97,8 +93,7 @@ def kmeans_choose_k(
     with distinct_vectors(features, columns) as vectors:
         outline = vectors.outline(scaling, least=8 * max(ks))
         ks = sorted(k for k in ks if 2 <= k <= len(outline.points))
-        runs = fit_runs(vectors, outline, scaling, ks * restarts, seed)
-        models = {k: _best(runs[index :: len(ks)]) for index, k in enumerate(ks)}
+        models = dict(zip(ks, fit_best(vectors, outline, ks, restarts, seed)))
         silhouettes = vectors.total(partial(_silhouettes, list(models.values())))
     rows = (
         (k, models[k].inertia, silhouettes[index], index == silhouettes.argmax())
@@ -146,8 +141,8 @@ def kmeans_stability(
     with distinct_vectors(features, columns) as vectors:
         outline = vectors.outline(scaling, least=8 * k)
         if len(outline.points) > k:
-            runs = fit_runs(vectors, outline, scaling, [k] * restarts, seed)
-            best = _best(runs)
+            runs = fit_every(vectors, outline, k, restarts, seed)
+            best = best_of(runs)
             overlaps = vectors.total(partial(_overlaps, best, runs))
             rows = [
                 (number, run.inertia, run is best, _adjusted_rand(overlaps[number]))

@@ -30,6 +30,7 @@ def grid_cell(scaling: Scaling, width: float) -> Column:
 class Outline:
     """A bounded stand-in for all vectors: the mean and weight of each occupied cell of a grid."""
 
+    scaling: Scaling
     width: float
     cells: np.ndarray
     points: np.ndarray
@@ -80,7 +81,7 @@ class Vectors:
             found = occupied(width := width * 2)
         shape = (len(found), len(scaling.columns))
         cells, points = (np.reshape([row[n] for row in found], shape) for n in ("cell", "point"))
-        return Outline(width, cells, points, np.array([row.weight for row in found]))
+        return Outline(scaling, width, cells, points, np.array([row.weight for row in found]))
 
 
 @contextmanager

@@ -46,7 +46,7 @@ def plain_hdbscan(points, neighbours, least, resolution):
 def found_clusters(spark, points, **options):
     records = [(n, *point) for n, point in enumerate(points.tolist())]
     frame = small_frame(spark, records, "user_id bigint, x double, y double")
-    result = density_segments(frame, columns=["x", "y"], **options).toPandas()
+    result = density_segments(frame, columns=["x", "y"], resolution=0.05, **options).toPandas()
     assert len(result) == len(points)
     assert result.is_noise.equals(result.cluster.isna())
     return [frozenset(group.user_id) for _, group in result.groupby("cluster")]
@@ -68,5 +68,14 @@ def test_a_coarse_grid_still_separates_rings_and_leaves_outliers_as_noise(spark)
     radii = np.repeat([1, 3], 3000) + rng.normal(0, 0.05, 6000)
     rings = np.column_stack([np.cos(angles), np.sin(angles)]) * radii[:, None]
     points = np.vstack([rings, [(30, 30), (-25, 4)]])
-    found = found_clusters(spark, points, min_cluster_share=0.2, neighbour_share=0.03, max_cells=500)
+    found = found_clusters(
+        spark, points, min_cluster_share=0.2, neighbour_share=0.03, max_cells=500
+    )
     assert set(found) == {frozenset(range(3000)), frozenset(range(3000, 6000))}
+
+
+def test_users_who_never_split_form_one_cluster(spark):
+    points = np.array([(1.0, 1.0)] * 20 + [(1.0, 1.1), (90.0, 50.0)])
+    assert found_clusters(spark, points) == [frozenset(range(21))]
+    assert found_clusters(spark, points[:20]) == [frozenset(range(20))]
+    assert found_clusters(spark, points[-3:]) == []

@@ -39,7 +39,8 @@ def means_of(z, labels):
 
 
 def inertia_of(z, labels):
-    return sum(z[labels == label].var(axis=0).sum() * (labels == label).sum() for label in {*labels})
+    clusters = (z[labels == label] for label in np.unique(labels))
+    return sum(members.var(axis=0).sum() * len(members) for members in clusters)
 
 
 def plain_kmeans(z, k, starts=30):
