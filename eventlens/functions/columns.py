@@ -27,6 +27,11 @@ def each_of(first: Column | int, last: Column | int) -> Column:
     return F.explode(F.sequence(F.lit(first), F.lit(last), F.lit(1)))
 
 
+def single_bit(position: Column) -> Column:
+    """A 64-bit word with only the bit ``position`` modulo 64 set."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), position.bitwiseAND(63).cast("int"))
+
+
 def total(value: Column | str) -> Column:
     """Aggregate: a sum that is 0, not null, over nothing."""
     return F.coalesce(F.sum(value), F.lit(0))

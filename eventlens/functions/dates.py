@@ -5,6 +5,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from eventlens.functions.columns import single_bit
+
 _BITS_PER_LONG = 64
 
 
@@ -51,6 +53,5 @@ def count_dates(date: Column, span: int) -> Column:
     """
     if span > _BITS_PER_LONG:
         return F.count_distinct(date)
-    position = F.pmod(F.unix_date(date), F.lit(_BITS_PER_LONG))
-    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), position))
+    bits = F.bit_or(single_bit(F.unix_date(date)))
     return F.coalesce(F.bit_count(bits), F.lit(0)).cast("long")

@@ -30,5 +30,10 @@ def round_half_even(value: Column) -> Column:
     return F.rint(value * 100) / 100
 
 
+def without_noise(value: Column) -> Column:
+    """Round off floating-point error, so that a value exactly on a threshold compares as equal."""
+    return F.round(value, 10)
+
+
 def dollars(cents: Column | str) -> Column:
     return _double(cents) / 100

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.functions.columns import aliased, record, rows_of, varies
+from eventlens.functions.columns import record, rows_of, varies
 from eventlens.functions.ratios import dollars, ratio
 from eventlens.operators.events import PURCHASE
 from eventlens.operators.north_star import user_days

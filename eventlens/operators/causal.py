@@ -16,8 +16,10 @@ from eventlens.session import materialize
 DEVICES = ("mobile", "desktop")
 
 
-def device_subjects(events: DataFrame, users: DataFrame, steps: Sequence[Step] = STEPS) -> DataFrame:
-    """Mobile and desktop viewers, with their attributes and whether they first-session carted."""
+def device_subjects(
+    events: DataFrame, users: DataFrame, steps: Sequence[Step] = STEPS
+) -> DataFrame:
+    """Mobile and desktop viewers, their attributes, and whether their first session carted."""
     carted = adjacent_tests(steps)[1].eqNullSafe(True).alias("carted")
     outcomes = funnel_user_stages(events, steps[:2]).select("user_id", carted)
     return outcomes.join(users.where(F.col("device").isin(*DEVICES)), "user_id")

@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     levels = []
     for step in itertools.count():
-        members = _contract(edges.toDF("a", "b"), step)
+        members = _elect_leaders(edges.toDF("a", "b"), step)
         levels.append(members.where("is_first").select("node", F.col("leader").alias("component")))
         ties = members.where(F.col("leader") != F.col("local_leader"))
         if ties.isEmpty():
@@ -40,7 +40,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _contract(edges: DataFrame, step: int) -> DataFrame:
+def _elect_leaders(edges: DataFrame, step: int) -> DataFrame:
     """One row per node and batch, with its leader there and the best-ranked of all its leaders."""
     # The sort puts a node's edges in one batch, and makes a retried task cut the same batches.
     local = edges.sortWithinPartitions("a", "b").mapInArrow(

@@ -17,12 +17,19 @@ CART = "add_to_cart"
 CHECKOUT = "checkout"
 PURCHASE = "purchase"
 
+# How long after it happened an event may arrive, for the jobs that cannot wait for ever.
+MAX_DELAY = timedelta(hours=72)
+
 
 def is_usable() -> Column:
     """Whether an event says who acted and when."""
     return F.col("user_id").isNotNull() & F.col("event_time").isNotNull()
 
 
+def is_overdue(max_delay: timedelta = MAX_DELAY) -> Column:
+    return F.col("received_at") > F.col("event_time") + interval(max_delay)
+
+
 def is_named(name: str) -> Column:
     """Whether an event has exactly this name; false, not null, for a nameless one."""
     return F.col("event_name").eqNullSafe(name)

@@ -1,6 +1,7 @@
 """Readouts of two-arm experiments."""
 
 from datetime import timedelta
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,19 +14,33 @@ from eventlens.operators.events import PURCHASE, days_ago, is_named, usable
 ARMS = ("control", "treatment")
 
 
-def subjects(assignments: DataFrame) -> DataFrame:
-    """Each user's arm and first exposure per experiment, without users seen in both arms."""
+def exposures(assignments: DataFrame) -> DataFrame:
+    """Each user's first exposure per experiment, and their arm; null if they were seen in both."""
     treated = F.col("arm") == "treatment"
+    only_arm = F.when(F.bool_and(treated), "treatment").when(~F.bool_or(treated), "control")
     return (
         assignments.where(F.col("user_id").isNotNull() & F.col("arm").isin(*ARMS))
         .groupBy("experiment", "user_id")
-        .agg(
-            F.min("assigned_at").alias("assigned_at"),
-            F.when(F.bool_and(treated), "treatment")
-            .when(~F.bool_or(treated), "control")
-            .alias("arm"),
-        )
-        .where(F.col("arm").isNotNull())
+        .agg(F.min("assigned_at").alias("assigned_at"), only_arm.alias("arm"))
+    )
+
+
+def experiment_health(
+    assignments: DataFrame, treatment_share: float = 0.5, significance: float = 0.001
+) -> DataFrame:
+    """Arm sizes, users seen in both arms, and whether the split is too uneven to be chance.
+
+    Such a sample ratio mismatch (Fabijan et al., 2019) means that no readout can be trusted.
+    """
+    sizes = {f"n_{arm}": F.count_if(F.col("arm") == arm) for arm in ARMS}
+    planned = (F.col("n_control") + F.col("n_treatment")) * treatment_share
+    z_score = ratio(F.col("n_treatment") - planned, F.sqrt(planned * (1 - treatment_share)))
+    is_mismatch = F.abs(z_score) > NormalDist().inv_cdf(1 - significance / 2)
+    return (
+        exposures(assignments)
+        .groupBy("experiment")
+        .agg(*aliased(sizes), F.count_if(F.col("arm").isNull()).alias("n_in_both_arms"))
+        .withColumns({"z_score": z_score, "ratio_mismatch": is_mismatch})
     )
 
 
@@ -38,9 +53,12 @@ def _dates_around_exposure(
     decide whether it has one in the period. The join so takes user-days instead of events.
     """
     exposure, span = F.col("assigned_at"), interval(timedelta(days=days))
+    exposed_on = F.to_date(exposure)
+    first_date = assignments.agg(F.date_sub(F.min(exposed_on), days)).scalar()
+    last_date = assignments.agg(F.date_add(F.max(exposed_on), days)).scalar()
     active = (
         usable(events)
-        .where(counted)
+        .where(counted & F.col("event_date").between(first_date, last_date))
         .groupBy("user_id", "event_date")
         .agg(F.min("event_time").alias("first_at"), F.max("event_time").alias("last_at"))
     )
@@ -49,8 +67,8 @@ def _dates_around_exposure(
         return F.count_if((F.col("last_at") >= start) & (F.col("first_at") < end))
 
     return (
-        subjects(assignments)
-        .where(exposure <= days_ago(events, days))
+        exposures(assignments)
+        .where(F.col("arm").isNotNull() & (exposure <= days_ago(events, days)))
         .join(active, "user_id", "left")
         .groupBy("user_id", "experiment", "arm", "assigned_at")
         .agg(

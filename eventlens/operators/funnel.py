@@ -21,6 +21,8 @@ from eventlens.functions.columns import aliased, record, rows_of
 from eventlens.functions.dates import count_dates, interval, seconds_between, week_of
 from eventlens.functions.ratios import percent, ratio, rounded_percent
 from eventlens.operators.events import CART, CHECKOUT, PURCHASE, VIEW, days_ago, is_named, usable
+from eventlens.operators.sieve import sieve
+from eventlens.session import materialize
 
 
 class Step(NamedTuple):
@@ -44,6 +46,12 @@ STEPS = (
 FIRST_SESSION = timedelta(hours=24)
 
 
+def steps_named(view: str, cart: str, checkout: str, purchase: str) -> list[Step]:
+    """The four standard steps for a log that calls their events something else."""
+    names = (view, cart, checkout, purchase)
+    return [step._replace(event=name) for step, name in zip(STEPS, names, strict=True)]
+
+
 def adjacent_tests(steps: Sequence[Step]) -> list[Column]:
     """Per step, whether a row of step times passes it under the adjacent rule."""
     times = [F.col(step.time) for step in steps]
@@ -76,31 +84,40 @@ def funnel_user_stages(
     window: timedelta = FIRST_SESSION,
     keys: Sequence[str] = ("user_id",),
 ) -> DataFrame:
-    """One row per entrant, with the time of each step in ``[entry, entry + window)``."""
+    """One row per entrant, with the time of each step in ``[entry, entry + window)``.
+
+    For nearly everybody, a step's first time ever is also its first time since entry, which one
+    aggregation finds. Only those with a step before their entry need a second look at the log.
+    """
     if len(steps) < 2:
         raise ValueError("a funnel needs at least two steps")
     entry, *later = steps
     log = usable(events).dropna(subset=list(keys))
-    entries = (
-        log.where(is_named(entry.event)).groupBy(*keys).agg(F.min("event_time").alias(entry.time))
-    )
-
-    # Matching on the date as well spreads a very busy user over many tasks. It is an inner join
-    # so that adaptive execution can split a single busy date further.
     opens = F.col(entry.time)
     closes = opens + interval(window)
-    open_dates = F.explode(F.sequence(F.to_date(opens), F.to_date(closes)))
-    inside = (
-        log.where(F.col("event_name").isin([step.event for step in later]))
-        .join(entries.withColumn("event_date", open_dates), [*keys, "event_date"])
-        .where((F.col("event_time") >= opens) & (F.col("event_time") < closes))
-        .select(*keys, "event_name", "event_time")
-    )
-    return (
-        entries.unionByName(inside, allowMissingColumns=True)
-        .groupBy(*keys)
-        .agg(F.min(entry.time).alias(entry.time), *first_times(later))
+
+    def events_of(wanted: Sequence[Step]) -> DataFrame:
+        return log.where(F.col("event_name").isin([step.event for step in wanted]))
+
+    firsts = events_of(steps).groupBy(*keys).agg(*first_times(steps))
+    entrants = materialize(firsts.where(opens.isNotNull()))
+    began_early = F.least(*(step.time for step in steps)) < opens
+    early = entrants.where(began_early).select(*keys, opens)
+
+    # Matching on the date as well keeps the rest of a very busy user's history out of the join.
+    # It is an inner join so that adaptive execution can split a single busy date.
+    dates = F.explode(F.sequence(F.to_date(opens), F.to_date(closes)))
+    open_dates, dated_keys = early.withColumn("event_date", dates), [*keys, "event_date"]
+    retimed = (
+        sieve(events_of(later), open_dates, dated_keys)
+        .join(open_dates, dated_keys)
+        .where(F.col("event_time") >= opens)
+        .unionByName(early, allowMissingColumns=True)
+        .groupBy(*keys, opens)
+        .agg(*first_times(later))
     )
+    in_time = {step.time: F.when(F.col(step.time) < closes, F.col(step.time)) for step in later}
+    return entrants.where(~began_early).unionByName(retimed).withColumns(in_time)
 
 
 def funnel_overall(
@@ -205,6 +222,23 @@ def funnel_stage_trend(
     )
 
 
+def funnel_window_sensitivity(
+    events: DataFrame, hours: Sequence[int] = (1, 6, 24, 72, 168), steps: Sequence[Step] = STEPS
+) -> DataFrame:
+    """The strict funnel under windows of several lengths, from the step times of the longest."""
+    first, last = steps[0], steps[-1]
+    closes = F.col(first.time) + F.make_dt_interval(hours="window_hours")
+    tests = [test & (F.col(step.time) < closes) for step, test in zip(steps, strict_tests(steps))]
+    return (
+        funnel_user_stages(events, steps, timedelta(hours=max(hours)))
+        .withColumn("window_hours", F.explode(F.lit(sorted(set(hours)))))
+        .groupBy("window_hours")
+        .agg(*step_counts(steps, tests))
+        .withColumn(f"pct_{first.label}_to_{last.label}", percent(last.reached, first.reached))
+        .orderBy("window_hours")
+    )
+
+
 def funnel_time_percentiles(
     events: DataFrame,
     users: DataFrame,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.columns import total
 from eventlens.functions.dates import week_of
-from eventlens.functions.ratios import percent
+from eventlens.functions.ratios import percent, without_noise
 from eventlens.operators.events import PURCHASE, is_named, today, usable
 from eventlens.operators.retention import cohort_grid
 
@@ -116,10 +116,11 @@ def guardrail_scorecard(
 
     refund_rate = _recent_refund_rate(payments, refunds, last_date, days)
     promoter_scores = _promoter_scores(answers, last_date, days)
+    drift = without_noise(F.abs(observed - baseline))
     return (
         verdict("refund_rate", refund_rate, observed < baseline)
         .union(verdict("w4_retention", _week_4_retention(events, users), observed >= baseline))
-        .union(verdict("nps", promoter_scores, F.abs(observed - baseline) <= NPS_DRIFT_LIMIT))
+        .union(verdict("nps", promoter_scores, drift <= NPS_DRIFT_LIMIT))
     )
 
 

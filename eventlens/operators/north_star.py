@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.columns import aliased, record, rows_of, total
 from eventlens.functions.dates import count_dates, interval
-from eventlens.functions.ratios import dollars, percent, ratio, rounded_percent
+from eventlens.functions.ratios import dollars, percent, ratio, rounded_percent, without_noise
 from eventlens.operators.events import (
     CART,
     PURCHASE,
@@ -29,7 +29,12 @@ PERIODS = ("this_week", "prev_week")
 
 
 def buyer_days(events: DataFrame, purchase: str = PURCHASE) -> DataFrame:
-    """One row per buyer and date with their spend. A null user stands for all other events."""
+    """One row per buyer and date of purchase. A null user stands for all other events."""
+    return usable(events).select(buyer_id(purchase), "event_date").distinct()
+
+
+def daily_spend(events: DataFrame, purchase: str = PURCHASE) -> DataFrame:
+    """The rows of :func:`buyer_days` with their ``revenue_cents``."""
     per_day = usable(events).groupBy(buyer_id(purchase), "event_date")
     return per_day.agg(F.sum(purchase_cents(purchase)).alias("revenue_cents"))
 
@@ -71,7 +76,7 @@ def wpau_recent(
 def wpau_revenue_weighted(events: DataFrame, days: int = 7, purchase: str = PURCHASE) -> DataFrame:
     """WPAU beside what those buyers spent inside the window."""
     return rolling_distinct(
-        buyer_days(events, purchase),
+        daily_spend(events, purchase),
         {"wpau": F.col("user_id").isNotNull()},
         days,
         aggregates={"revenue_dollars": dollars(F.sum("revenue_cents"))},
@@ -263,8 +268,8 @@ def gaming_signals(
 
     now, before = (levels(F.col(period)) for period in PERIODS)
     changes = {name: percent(now[name] - before[name], before[name]) for name in now}
-    up = {name: change > flat_pct for name, change in changes.items()}
-    down = {name: change < -flat_pct for name, change in changes.items()}
+    up = {name: without_noise(change) > flat_pct for name, change in changes.items()}
+    down = {name: without_noise(change) < -flat_pct for name, change in changes.items()}
     wpau_flat = ~up["wpau"] & ~down["wpau"]
     flags = {
         "low_intent_traffic": up["wau"] & down["conversion"] & wpau_flat,

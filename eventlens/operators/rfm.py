@@ -22,6 +22,7 @@ from eventlens.operators.events import (
     usable,
 )
 from eventlens.operators.ranking import with_tiles
+from eventlens.operators.sieve import sieve
 from eventlens.session import materialize
 
 # Each score and the measure that it grades.
@@ -38,12 +39,6 @@ def _totals(purchase: str, counted: Column, prefix: str = "") -> list[Column]:
     ]
 
 
-def _days_before_latest(frame: DataFrame, time: str, latest_of: str) -> Column:
-    """Calendar days from the column ``time`` to the latest value of ``latest_of`` in ``frame``."""
-    latest = frame.agg(F.unix_date(F.to_date(F.max(latest_of)))).first()[0]
-    return F.lit(latest).cast("long") - F.unix_date(F.to_date(time))
-
-
 def purchase_totals(
     events: DataFrame, as_of: datetime | None = None, purchase: str = PURCHASE
 ) -> DataFrame:
@@ -56,8 +51,9 @@ def purchase_totals(
 
 def with_recency(totals: DataFrame, prefixes: Sequence[str] = ("",)) -> DataFrame:
     """The purchasers among stored :func:`purchase_totals`, with days since their last purchase."""
-    times = {f"{prefix}recency_days": f"{prefix}last_purchase_at" for prefix in prefixes}
-    recencies = {name: _days_before_latest(totals, time, time) for name, time in times.items()}
+    days = {f"{p}recency_days": F.unix_date(F.to_date(f"{p}last_purchase_at")) for p in prefixes}
+    latest = totals.agg(*(F.max(day).alias(name) for name, day in days.items())).first()
+    recencies = {name: F.lit(latest[name]).cast("long") - day for name, day in days.items()}
     return totals.where(F.col("user_id").isNotNull()).withColumns(recencies)
 
 
@@ -212,40 +208,29 @@ def reengagement_audience(
 
     That is the product they viewed last among those they never bought, the smallest id on a tie.
     """
-    per_product = (
-        usable(events)
-        .groupBy("user_id", "product_id")
-        .agg(
-            F.max("event_time").alias("last_event_at"),
-            F.max(F.when(is_named(view), F.col("event_time"))).alias("last_view_at"),
-            *_totals(purchase, is_named(purchase)),
-        )
+    lapsed = rfm_scores(events, purchase=purchase).where(
+        (F.col("m_score") >= min_m_score) & (F.col("r_score") <= max_r_score)
     )
-    product, viewed_at = F.col("product_id"), F.col("last_view_at")
-    unbought = product.isNotNull() & viewed_at.isNotNull() & F.col("frequency").isNull()
+    product, viewed_at = F.col("product_id"), F.col("viewed_at")
+    unbought = product.isNotNull() & viewed_at.isNotNull() & F.col("bought_on").isNull()
     appeal = F.when(unbought, F.struct(viewed_at, F.bitwise_not(product)))
-    per_user = materialize(
-        per_product.groupBy("user_id").agg(
-            *(F.max(time).alias(time) for time in ("last_event_at", "last_purchase_at")),
-            *(F.sum(amount).alias(amount) for amount in ("frequency", "monetary_cents")),
+    histories = (
+        sieve(usable(events), lapsed, ["user_id"])
+        .groupBy("user_id", product)
+        .agg(
+            F.max("event_date").alias("active_on"),
+            F.max(F.when(is_named(purchase), F.col("event_date"))).alias("bought_on"),
+            F.max(F.when(is_named(view), F.col("event_time"))).alias("viewed_at"),
+        )
+        .groupBy("user_id")
+        .agg(
+            F.datediff(F.max("active_on"), F.max("bought_on")).alias("days_lingered"),
             F.max_by(product, appeal).alias("product_id"),
         )
     )
-    idle = {
-        "recency_days": _days_before_latest(per_user, "last_purchase_at", "last_event_at"),
-        "days_inactive": _days_before_latest(per_user, "last_event_at", "last_event_at"),
-    }
+    inactive = (F.col("recency_days") - F.col("days_lingered")).alias("days_inactive")
     return (
-        _with_scores(per_user.where(F.col("frequency") > 0).withColumns(idle), tiles=5)
-        .where((F.col("m_score") >= min_m_score) & (F.col("r_score") <= max_r_score))
+        lapsed.join(histories, "user_id")
         .join(users.select("user_id", "country", "device"), "user_id")
-        .select(
-            "user_id",
-            "country",
-            "device",
-            "recency_days",
-            "monetary_cents",
-            "days_inactive",
-            "product_id",
-        )
+        .select("user_id", "country", "device", "recency_days", "monetary_cents", inactive, product)
     )

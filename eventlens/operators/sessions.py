@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.dates import interval, time_slot
+from eventlens.functions.ratios import dollars, percent
 from eventlens.operators.events import purchase_cents, usable
-from eventlens.operators.funnel import STEPS, Step, first_times, strict_tests
+from eventlens.operators.funnel import STEPS, Step, first_times, step_counts, strict_tests
 
 SESSION_GAP = timedelta(minutes=30)
 
@@ -57,3 +58,30 @@ def session_funnel(
             "revenue_cents",
         )
     )
+
+
+def repeat_session_conversion(
+    events: DataFrame,
+    pool_from: int = 10,
+    gap: timedelta = SESSION_GAP,
+    steps: Sequence[Step] = STEPS,
+) -> DataFrame:
+    """The strict funnel and revenue per session number; the last row pools all later sessions."""
+    first, last = steps[0], steps[-1]
+    return (
+        session_funnel(events, gap, steps)
+        .groupBy(F.least("session_no", F.lit(pool_from)).alias("session_no"))
+        .agg(
+            F.count("*").alias("sessions"),
+            *step_counts(steps, [F.col("depth") > passed for passed in range(len(steps))]),
+            dollars(F.avg("revenue_cents")).alias("dollars_per_session"),
+        )
+        .select(
+            "session_no",
+            "sessions",
+            *(step.reached for step in steps),
+            percent(last.reached, first.reached).alias(f"pct_{first.label}_to_{last.label}"),
+            "dollars_per_session",
+        )
+        .orderBy("session_no")
+    )

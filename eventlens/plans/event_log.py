@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.functions.columns import aliased
 from eventlens.operators.events import purchase_cents, usable
-from eventlens.session import cached
+from eventlens.operators.sieve import sieve
+from eventlens.session import materialize
 from eventlens.sources.schemas import DATE, DELIVERED_EVENTS, EVENTS, declare
 from eventlens.sources.stored import StoredTable
 
@@ -24,35 +26,53 @@ class EventLog:
         self.events = StoredTable(spark, f"{folder}/events", schema, partition_by=["event_date"])
         self.earlier_receipts = StoredTable(spark, f"{folder}/earlier_receipts", schema, _IDENTITY)
 
-    def read(self) -> DataFrame:
-        events = self.events.read()
+    def read(self, dates: set[str] | None = None) -> DataFrame:
+        """The whole log, or only the given dates."""
+        events = self.events.read(dates)
         if not self.earlier_receipts.versions():
             return events
         earlier = self.earlier_receipts.read()
         same_event = [events[name].eqNullSafe(earlier[name]) for name in _IDENTITY]
-        received_at = F.least(events["received_at"], earlier["received_at"]).alias("received_at")
-        columns = (received_at if name == "received_at" else events[name] for name in events.columns)
-        return events.join(earlier, same_event, "left").select(*columns)
+        columns = {name: events[name] for name in events.columns}
+        columns["received_at"] = F.least(events["received_at"], earlier["received_at"])
+        return events.join(earlier, same_event, "left").select(*aliased(columns))
 
     def merge(self, delivery: DataFrame) -> None:
-        """Add a delivery's unseen events, reading only the stored dates that it touches."""
-        arrived = usable(delivery)
-        dates = [row.event_date for row in arrived.select("event_date").distinct().collect()]
-        stored = self.read().where(F.col("event_date").isin(dates))
+        """Add a delivery's unseen events. Merging it again writes nothing."""
+        self.absorb(self.compare(delivery))
+
+    def compare(self, delivery: DataFrame) -> DataFrame:
+        """Each event of a delivery with its ``copies`` there, and ``stored_at`` if the log has it.
+
+        Only the stored dates that the delivery touches are read, and of those only the rows that
+        resemble one of its events are shuffled.
+        """
+        arrived, date = usable(delivery), F.col("event_date")
+        if dates := self.events.partitions():
+            dates &= {str(row.event_date) for row in arrived.select(date).distinct().collect()}
+        late = arrived.where(date.isin([F.lit(day).cast("date") for day in dates]))
+        stored = sieve(self.read(dates), late, ["user_id", "event_time"])
         stored = stored.withColumnRenamed("received_at", "stored_at")
-        is_new = F.col("stored_at").isNull()
-        news = (
+        return materialize(
             arrived.unionByName(stored, allowMissingColumns=True)
             .groupBy(*_IDENTITY)
-            .agg(*(F.min(time).alias(time) for time in ("received_at", "stored_at")))
-            .where(is_new | (F.col("received_at") < F.col("stored_at")))
+            .agg(
+                F.min("received_at").alias("received_at"),
+                F.count("received_at").alias("copies"),
+                F.min("stored_at").alias("stored_at"),
+            )
+            .where(F.col("copies") > 0)
         )
-        with cached(news):
-            new, earlier = news.agg(F.count_if(is_new), F.count_if(~is_new)).first()
-            if new:
-                self.events.append(news.where(is_new))
-            if earlier:
-                self.earlier_receipts.upsert(news.where(~is_new))
+
+    def absorb(self, compared: DataFrame) -> None:
+        """Store what :meth:`compare` found to be new."""
+        is_new = F.col("stored_at").isNull()
+        is_earlier = F.col("received_at") < F.col("stored_at")
+        new, earlier = compared.agg(F.count_if(is_new), F.count_if(is_earlier)).first()
+        if new:
+            self.events.append(compared.where(is_new))
+        if earlier:
+            self.earlier_receipts.upsert(compared.where(is_earlier))
 
 
 def describe_log(log: DataFrame) -> DataFrame:

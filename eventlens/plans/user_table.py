@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.operators.sieve import sieve
 from eventlens.session import run_together
 from eventlens.sources.schemas import TABLES, USERS
 from eventlens.sources.stored import StoredTable
@@ -35,12 +36,13 @@ class UserTable:
         is_valid = F.col("user_id").isNotNull() & is_known
         rank = F.struct("changed_at", "update_id")
         payload = F.struct(*changes.drop("user_id").columns)
+        stored = sieve(self.users.read(), changes, ["user_id"])
         winners = (
             changes.where(is_valid)
             .groupBy("user_id")
             .agg(F.max_by(payload, rank).alias("change"))
             .select("user_id", "change.*")
-            .join(self.users.read().select("user_id", rank.alias("stored")), "user_id", "left")
+            .join(stored.select("user_id", rank.alias("stored")), "user_id", "left")
             .where(F.col("stored.update_id").isNull() | (rank > F.col("stored")))
         )
         run_together(

@@ -1,7 +1,5 @@
 """The published WPAU series, restated as new and late events arrive."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +8,9 @@ from eventlens.operators.north_star import buyer_days, weekly_buyers
 from eventlens.session import materialize
 from eventlens.sources.stored import StoredTable
 
+# Buyers are stored in partitions of this many dates.
+_BLOCK_DAYS = 14
+
 
 class WpauSeries:
     """The ``series`` table, and the ``buyer_days`` behind it that spare a reread of the log."""
@@ -17,14 +18,19 @@ class WpauSeries:
     def __init__(self, spark: SparkSession, folder: str, days: int = 7, purchase: str = PURCHASE):
         self.days = days
         self.purchase = purchase
-        self.buyers = StoredTable(spark, f"{folder}/buyer_days", "user_id bigint, event_date date")
+        self.buyers = StoredTable(
+            spark,
+            f"{folder}/buyer_days",
+            "user_id bigint, event_date date, block int",
+            partition_by=["block"],
+        )
         self.series = StoredTable(
             spark, f"{folder}/series", "report_date date, wpau bigint", ["report_date"]
         )
 
     def start_from(self, events: DataFrame) -> None:
         """Publish the series of these events in place of any earlier one."""
-        self.buyers.replace(buyer_days(events, self.purchase))
+        self.buyers.replace(_with_block(buyer_days(events, self.purchase)))
         self.series.replace(weekly_buyers(self.buyers.read(), self.days))
 
     def update(self, events: DataFrame) -> None:
@@ -32,22 +38,27 @@ class WpauSeries:
 
         Only windows that the events can reach are recounted. Repeating an update writes nothing.
         """
-        arrived = materialize(buyer_days(events, self.purchase).select("user_id", "event_date"))
-        first, last = arrived.agg(F.min("event_date"), F.max("event_date")).first()
-        if first is None:
-            return
-        reach = timedelta(days=self.days - 1)
-        nearby = self.buyers.read().where(F.col("event_date").between(first - reach, last + reach))
+        arrived = materialize(buyer_days(events, self.purchase))
+        day, ages = F.unix_date("event_date"), range(self.days)
+        reached = {n + age for (n,) in arrived.select(day).distinct().collect() for age in ages}
+        needed = {n - age for n in reached for age in ages}
+        nearby = self.buyers.read({str(n // _BLOCK_DAYS) for n in needed})
+        nearby = nearby.where(day.isin(needed)).drop("block")
+
         unseen = materialize(arrived.subtract(nearby))
         recounted = weekly_buyers(nearby.union(unseen), self.days)
-        recounted = recounted.where(F.col("report_date").between(first, last + reach))
+        recounted = recounted.where(F.unix_date("report_date").isin(reached))
         changed = materialize(recounted.subtract(self.series.read()))
         if not unseen.isEmpty():
-            self.buyers.append(unseen)
+            self.buyers.append(_with_block(unseen))
         if not changed.isEmpty():
             self.series.upsert(changed)
 
 
+def _with_block(buyers: DataFrame) -> DataFrame:
+    return buyers.withColumn("block", F.floor(F.unix_date("event_date") / _BLOCK_DAYS))
+
+
 def restatement(before: DataFrame, after: DataFrame) -> DataFrame:
     """Compare two states of the series: each date is ``inserted``, ``updated`` or ``unchanged``."""
     earlier = F.col("wpau_before")

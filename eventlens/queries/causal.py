@@ -16,6 +16,26 @@ subjects AS (
 )"""
 
 
+def experiment_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each experiment split its users evenly and cleanly, before its effect is read."""
+    return experiments.experiment_health(scan_table(spark, data_dir, "experiment_assignments"))
+
+
+EXPERIMENT_HEALTH_SQL = """
+SELECT experiment, count(*) FILTER (arms = ['control']) AS n_control,
+       count(*) FILTER (arms = ['treatment']) AS n_treatment,
+       count(*) FILTER (len(arms) = 2) AS n_in_both_arms,
+       (n_treatment - n_control) / sqrt(nullif(n_treatment + n_control, 0)) AS z_score,
+       abs(z_score) > 3.2905267 AS ratio_mismatch
+FROM (
+    SELECT experiment, user_id, list(DISTINCT arm) AS arms
+    FROM experiment_assignments
+    WHERE user_id IS NOT NULL AND arm IN ('control', 'treatment')
+    GROUP BY ALL
+)
+GROUP BY experiment"""
+
+
 def experiment_cuped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each experiment's effect on active days, with the noise of earlier habits taken out."""
     assignments = scan_table(spark, data_dir, "experiment_assignments")

@@ -18,6 +18,9 @@ _ADJACENT_COUNTS = """count(*) AS viewed, count(*) FILTER (cart) AS carted,
 _STRICT_COUNTS = """count(*) AS viewed, count(*) FILTER (cart) AS carted,
     count(*) FILTER (cart AND till) AS checkout,
     count(*) FILTER (cart AND till AND sale) AS purchased"""
+_STEP_TIMES = """min(event_time) FILTER (event_name = 'add_to_cart') AS t1,
+    min(event_time) FILTER (event_name = 'checkout') AS t2,
+    min(event_time) FILTER (event_name = 'purchase') AS t3"""
 _STEP_RATES = f"""{rounded_percent_sql("carted", "viewed")} AS pct_view_to_cart,
     {rounded_percent_sql("checkout", "carted")} AS pct_cart_to_checkout,
     {rounded_percent_sql("purchased", "checkout")} AS pct_checkout_to_purchase"""
@@ -97,9 +100,7 @@ anchored AS (
 ),
 timed AS (
     SELECT user_id, product_id, t0,
-           min(event_time) FILTER (event_name = 'add_to_cart') AS t1,
-           min(event_time) FILTER (event_name = 'checkout') AS t2,
-           min(event_time) FILTER (event_name = 'purchase') AS t3
+           {_STEP_TIMES}
     FROM anchored
     WHERE event_time >= t0 AND event_time < t0 + INTERVAL 1 DAY
     GROUP BY ALL
@@ -131,6 +132,24 @@ SELECT w.*, w.conversion - p.conversion AS conversion_change
 FROM weeks w LEFT JOIN weeks p ON p.view_week = w.view_week - 7"""
 
 
+def funnel_window_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strict funnel for windows from an hour to a week, to show what 24 hours leave out."""
+    return funnel.funnel_window_sensitivity(read_events(spark, data_dir))
+
+
+FUNNEL_WINDOW_SENSITIVITY_SQL = f"""
+WITH {STAGES_CTE},
+timed AS (
+    SELECT window_hours, user_id, t0, {_STEP_TIMES}
+    FROM (SELECT *, unnest([1, 6, 24, 72, 168]) AS window_hours FROM anchored)
+    WHERE event_time >= t0 AND event_time < t0 + to_hours(window_hours)
+    GROUP BY ALL
+)
+SELECT window_hours, {_STRICT_COUNTS}, {percent_sql("purchased", "viewed")} AS pct_view_to_purchase
+FROM (SELECT window_hours, t1 > t0 AS cart, t2 > t1 AS till, t3 > t2 AS sale FROM timed)
+GROUP BY window_hours"""
+
+
 def funnel_dropoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strict funnel as a chart would show it, marking the step that loses most users."""
     return funnel.funnel_dropoff(read_events(spark, data_dir))
@@ -197,9 +216,7 @@ sessions AS (
     SELECT user_id, session_no, min(event_time) AS session_start, max(event_time) AS session_end,
            count(*) AS n_events, sum(cents)::BIGINT AS revenue_cents,
            min(event_time) FILTER (event_name = 'view_product') AS t0,
-           min(event_time) FILTER (event_name = 'add_to_cart') AS t1,
-           min(event_time) FILTER (event_name = 'checkout') AS t2,
-           min(event_time) FILTER (event_name = 'purchase') AS t3
+           {_STEP_TIMES}
     FROM numbered
     GROUP BY ALL
 )
@@ -210,6 +227,21 @@ SELECT user_id, session_no, session_start, session_end, n_events,
 FROM sessions"""
 
 
+def repeat_session_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversion and revenue of first, second and later sessions: do repeat visits sell better?"""
+    return sessions.repeat_session_conversion(read_events(spark, data_dir))
+
+
+REPEAT_SESSION_CONVERSION_SQL = f"""
+SELECT least(session_no, 10) AS session_no, count(*) AS sessions,
+       count(*) FILTER (depth > 0) AS viewed, count(*) FILTER (depth > 1) AS carted,
+       count(*) FILTER (depth > 2) AS checkout, count(*) FILTER (depth > 3) AS purchased,
+       {percent_sql("purchased", "viewed")} AS pct_view_to_purchase,
+       avg(revenue_cents) / 100 AS dollars_per_session
+FROM ({SESSION_FUNNEL_SQL})
+GROUP BY 1"""
+
+
 def funnel_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and tail waits between funnel steps per device, to show where users hesitate."""
     return funnel.funnel_time_percentiles(read_events(spark, data_dir), read_users(spark, data_dir))

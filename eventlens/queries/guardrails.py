@@ -96,5 +96,5 @@ SELECT 'nps',
        {percent_sql("sum(vote) FILTER (is_recent)", "count(*) FILTER (is_recent)")} AS observed,
        {percent_sql("sum(vote) FILTER (NOT is_recent)", "count(*) FILTER (NOT is_recent)")}
            AS baseline,
-       abs(observed - baseline) <= 2
+       abs(observed - baseline) < 2 + 5e-11
 FROM opinions"""

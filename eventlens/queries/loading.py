@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.operators import quality
 from eventlens.operators.events import PURCHASE
 from eventlens.operators.guardrails import settled
 from eventlens.plans.event_log import EventLog, describe_log
@@ -28,7 +29,7 @@ SCAN_TABLE_SQL = "SELECT * FROM shop_events"
 
 
 def ingest_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Settled payments as the view ``ledger_events``, so that any analysis can run on the ledger."""
+    """Settled payments as the view ``ledger_events``, to run any analysis on the ledger."""
     columns = {
         "event_name": F.lit(PURCHASE),
         "event_time": "paid_at",
@@ -56,6 +57,24 @@ def replace_table(
 REPLACE_TABLE_SQL = "SELECT * FROM shop_users"
 
 
+def event_log_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Faulty rows per date of arrival, to catch a broken client before it moves a metric."""
+    return quality.event_log_quality(read_events(spark, data_dir))
+
+
+_STEP_NAMES = "('view_product', 'add_to_cart', 'checkout', 'purchase')"
+EVENT_LOG_QUALITY_SQL = f"""
+SELECT received_at::DATE AS received_date, count(*) AS n_rows,
+       count(*) - count(user_id) AS no_user, count(*) - count(event_time) AS no_time,
+       count(*) FILTER (lower(trim(event_name, ' ')) IN {_STEP_NAMES})
+           - count(*) FILTER (event_name IN {_STEP_NAMES}) AS misspelt_step,
+       count(*) FILTER (event_name = 'purchase' AND coalesce(revenue_cents, 0) <= 0)
+           AS unpriced_purchase,
+       count(*) FILTER (received_at < event_time) AS clock_ahead,
+       count(*) FILTER (received_at - INTERVAL 3 DAYS > event_time) AS overdue
+FROM shop_events GROUP BY 1"""
+
+
 def snapshot_rebuild(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

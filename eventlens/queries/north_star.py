@@ -24,7 +24,7 @@ WPAU_DAILY_SQL = f"WITH {WINDOWS_CTE} SELECT report_date, wpau FROM weekly"
 
 
 def wpau_recent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last 14 dates of the north-star series, for a weekly review."""
+    """The last 14 dates of the north-star series, for the weekly meeting."""
     return north_star.wpau_recent(read_events(spark, data_dir))
 
 
@@ -41,7 +41,7 @@ WITH {WINDOWS_CTE} SELECT report_date, wpau, revenue_dollars FROM weekly"""
 
 
 def wpau_change_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each date, how much of the weekly change in buyers is audience and how much conversion."""
+    """Per date, how much of the weekly change in buyers is audience and how much conversion."""
     return north_star.wpau_change_attribution(read_events(spark, data_dir))
 
 
@@ -109,13 +109,17 @@ _WEEKLY_CHANGES = ", ".join(
     for name in ("wau", "wpau", "conversion", "active_days")
 )
 GAMING_SIGNALS_SQL = f"""
-WITH {PERIODS_CTE}
-SELECT {_WEEKLY_CHANGES},
-       (wau_change_pct > 2 AND conversion_change_pct < -2 AND abs(wpau_change_pct) <= 2) IS TRUE
-           AS low_intent_traffic,
-       (wau_change_pct < -2 AND abs(wpau_change_pct) <= 2) IS TRUE AS forced_conversion,
-       (active_days_change_pct > 2 AND wpau_change_pct <= 2) IS TRUE AS notification_spam
-FROM periods t JOIN periods p ON t.period = 'this_week' AND p.period = 'prev_week'"""
+WITH {PERIODS_CTE},
+changes AS (
+    SELECT {_WEEKLY_CHANGES}, 2 + 5e-11 AS flat
+    FROM periods t JOIN periods p ON t.period = 'this_week' AND p.period = 'prev_week'
+)
+SELECT * EXCLUDE (flat),
+       (wau_change_pct > flat AND conversion_change_pct < -flat AND abs(wpau_change_pct) < flat)
+           IS TRUE AS low_intent_traffic,
+       (wau_change_pct < -flat AND abs(wpau_change_pct) < flat) IS TRUE AS forced_conversion,
+       (active_days_change_pct > flat AND wpau_change_pct < flat) IS TRUE AS notification_spam
+FROM changes"""
 
 
 def weekly_paying_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -169,7 +169,7 @@ SELECT check_name, observed::DOUBLE AS observed, passed IS TRUE AS passed FROM c
 def full_refresh_restart(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Run the full refresh in two sittings, stopping after the funnel study; return its manifest."""
+    """Run the full refresh with a stop after the funnel study, and return its manifest."""
     folder, refresh_id = output_dir or scratch_folder(spark), uuid.uuid4().hex
     full_refresh(spark, data_dir, folder, refresh_id, stop_after="funnel")
     return full_refresh(spark, data_dir, folder, refresh_id)

@@ -171,3 +171,8 @@ def revenue_share_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
 def lifetime_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each purchaser's expected purchases and value over 90 days, free of their tenure."""
     return lifetime_value.lifetime_value_forecast(read_events(spark, data_dir))
+
+
+def lifetime_value_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The value forecast of 28 days ago against what happened, to show how far to trust it."""
+    return lifetime_value.lifetime_value_backtest(read_events(spark, data_dir))

@@ -1,6 +1,7 @@
 """Cut a table into consecutive batches, to backfill an incremental job from its history."""
 
 from datetime import datetime, timedelta
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +26,9 @@ def equal_batches(table: DataFrame, order: str, batches: int) -> list[DataFrame]
 def monthly_batches(table: DataFrame, time: str) -> list[DataFrame]:
     """One batch per calendar month of the non-null column ``time``, oldest first."""
     month = F.trunc(F.to_date(time), "month")
-    months = sorted(row[0] for row in table.select(month).distinct().collect())
-    return [table.where(month == first_day) for first_day in months]
+    months = table.select(month.cast("timestamp_ntz")).distinct().collect()
+    begun = [F.col(time) >= moment(start) for (start,) in sorted(months)]
+    return [table.where(this & ~following) for this, following in pairwise([*begun, F.lit(False)])]
 
 
 def split_off_latest(table: DataFrame, time: str, span: timedelta) -> tuple[DataFrame, DataFrame]:

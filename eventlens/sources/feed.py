@@ -55,23 +55,24 @@ def validate_lines(feed: DataFrame) -> DataFrame:
     json_types = {f.name: "BIGINT" if f.dataType == LONG else "STRING" for f in EVENTS}
     mistyped = (~F.schema_of_variant(line[n]).isin(kind, "VOID") for n, kind in json_types.items())
     values = {name: line[name].try_cast(kind) for name, kind in json_types.items()}
-    written_time = values["event_time"]
-    time = F.when(written_time.rlike(_TIME_PATTERN), written_time.try_cast("timestamp_ntz"))
-    values["event_time"] = time
+    written = F.col("event_time")
+    time = F.when(written.rlike(_TIME_PATTERN), written.try_cast("timestamp_ntz"))
 
     # A variant cannot hold every JSON object, so a failed line is tried again without its fields.
     failure = F.when(_is_one_object(_parse(body, []), body), "bad_type").otherwise("bad_json")
     outcome = (
         F.when(~_is_one_object(F.col("parsed"), body), failure)
         .when(F.greatest(*mistyped), "bad_type")
-        .when(values["user_id"].isNull(), "no_user")
-        .when(time <= F.col("received_at") + interval(CLOCK_TOLERANCE), "stored")
+        .when(F.col("user_id").isNull(), "no_user")
+        .when(F.col("event_time") <= F.col("received_at") + interval(CLOCK_TOLERANCE), "stored")
         .otherwise("bad_time")
     )
     # A one-row generator keeps later filters from being pushed down, where each would parse anew.
     return (
         feed.withColumn("parsed", F.explode(F.array(_parse(body, EVENTS.names))))
+        .withColumns(values)
+        .withColumn("event_time", time)
         .withColumn("outcome", outcome)
-        .withColumns({n: F.when(F.col("outcome") == "stored", v) for n, v in values.items()})
+        .withColumns({name: F.when(F.col("outcome") == "stored", F.col(name)) for name in values})
         .drop("parsed")
     )

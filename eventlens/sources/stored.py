@@ -6,16 +6,16 @@ table as it was, a job may read the table that it replaces, and nothing is ever
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Iterator, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventlens.sources.files import Folder
 
-# Upserts are folded into a new full version once a read would have to merge this many writes.
+# A table is due for compaction once a read would have to merge this many writes.
 COMPACT_AFTER = 16
 
 _FOLDER_NAME = re.compile(r"version=(\d{8})-(full|added)(?:-([\w.-]+))?", re.ASCII)
@@ -37,7 +37,9 @@ class StoredTable:
     """A table made of its newest full write and the writes added since.
 
     ``keys`` identify a row for :meth:`upsert`. With a ``schema``, which a partitioned table needs,
-    the table reads as empty until it is first written. A table has one writer at a time.
+    the table reads as empty until it is first written. ``rebalance`` shuffles a partitioned write
+    so that each partition gets few files, yet a very large one is split. A table has one writer
+    at a time.
     """
 
     def __init__(
@@ -47,12 +49,14 @@ class StoredTable:
         schema: StructType | str | None = None,
         keys: Sequence[str] = (),
         partition_by: Sequence[str] = (),
+        rebalance: bool = True,
     ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
         self.partition_by = list(partition_by)
+        self.rebalance = rebalance
         self._folder = Folder(spark, path)
 
     def versions(self) -> list[Version]:
@@ -68,17 +72,22 @@ class StoredTable:
         """The label of the newest finished write."""
         return next((version.label for version in self.versions()), None)
 
-    def read(self) -> DataFrame:
-        paths = [f"{self.path}/{version.folder}" for version in self.versions()]
+    def partitions(self) -> set[str]:
+        """The values of the first partition column, as they are spelt in folder names."""
+        return {value for value, _ in self._partition_folders()}
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The table or, without listing the files of the others, some of its :meth:`partitions`."""
+        if partitions is None:
+            paths = [f"{self.path}/{version.folder}" for version in self.versions()]
+        else:
+            paths = [path for value, path in self._partition_folders() if value in partitions]
         if not paths and self.schema is None:
             raise FileNotFoundError(f"no finished table at {self.path}")
         reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
-        if len(paths) <= 1:
-            rows = reader.parquet(*paths)
-        else:
-            writes = reader.option("basePath", self.path).parquet(*paths)
-            rows = self._newest_per_key(writes) if self.keys else writes.drop("version")
-        return rows if self.schema is None else rows.select(*self.schema.names)
+        writes = reader.option("basePath", self.path).parquet(*paths) if paths else reader.parquet()
+        rows = self._newest_per_key(writes) if self.keys and len(paths) > 1 else writes
+        return rows.drop("version") if self.schema is None else rows.select(*self.schema.names)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -95,12 +104,17 @@ class StoredTable:
         if not self.keys:
             raise ValueError(f"{self.path} has no keys to upsert by")
         self.append(rows, label)
+        self.compact_if_due()
+
+    def compact_if_due(self, keep: Column | None = None) -> None:
+        """Once it has many writes, rewrite the table as one, with only the rows to ``keep``."""
         if len(self.versions()) >= COMPACT_AFTER:
-            self.compact()
+            self.replace(self.read() if keep is None else self.read().where(keep), self.label())
 
-    def compact(self) -> None:
-        """Rewrite the table as one version, so that reads need none of the earlier ones."""
-        self.replace(self.read())
+    def superseded(self) -> list[str]:
+        """The folders from before the newest full write, which its owner may expire."""
+        oldest = min((version.number for version in self.versions()), default=0)
+        return [f"{self.path}/{v.folder}" for v in self._started() if v.number < oldest]
 
     def _started(self) -> list[Version]:
         matches = filter(None, map(_FOLDER_NAME.fullmatch, self._folder.names()))
@@ -109,6 +123,14 @@ class StoredTable:
     def _finished(self, version: Version) -> bool:
         return self._folder.holds(f"{version.folder}/_SUCCESS")
 
+    def _partition_folders(self) -> Iterator[tuple[str, str]]:
+        for version in self.versions():
+            folder = Folder(self.spark, f"{self.path}/{version.folder}")
+            for name in folder.names():
+                column, _, value = name.partition("=")
+                if column == self.partition_by[0]:
+                    yield value, f"{folder.path}/{name}"
+
     def _newest_per_key(self, writes: DataFrame) -> DataFrame:
         columns = writes.drop("version").columns
         newest = [F.max_by(c, "version").alias(c) for c in columns if c not in self.keys]
@@ -121,8 +143,7 @@ class StoredTable:
             raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {label!r}")
         if self.schema is not None:
             rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        if self.partition_by:
-            # Gathers each partition's rows into few files, yet splits a very large partition.
+        if self.partition_by and self.rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/{folder}", partitionBy=self.partition_by or None)

@@ -18,7 +18,9 @@ def backfill(job: StreamJob, *histories: tuple[DataFrame, str], deliveries: int
     spark = job.spark
     routes, streams = [], []
     for number, (table, arrival) in enumerate(histories):
-        staging = StoredTable(spark, f"{job.folder}/staging-{number}", partition_by=["delivery"])
+        staging = StoredTable(
+            spark, f"{job.folder}/staging-{number}", partition_by=["delivery"], rebalance=False
+        )
         if not staging.versions():
             staging.replace(table.withColumn("delivery", batch_number(table, arrival, deliveries)))
         inbox = Folder(spark, f"{job.folder}/inbox-{number}")

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.columns import each_of
 from eventlens.functions.dates import interval, moment, time_slot
-from eventlens.operators.events import CART, PURCHASE, is_named, is_usable
+from eventlens.operators.events import CART, MAX_DELAY, PURCHASE, is_named, is_overdue, is_usable
 from eventlens.session import materialize
 from eventlens.sources.schemas import LONG, TEXT, TIME, declare
-from eventlens.streaming.ingest import MAX_DELAY, is_overdue
 from eventlens.streaming.job import StreamJob
 
 PAY_WITHIN = timedelta(hours=24)
@@ -48,8 +47,6 @@ class AbandonedCarts(StreamJob):
     than that.
     """
 
-    output_mode = "append"
-
     def __init__(
         self,
         spark: SparkSession,

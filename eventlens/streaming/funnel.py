@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.columns import record, rows_of
 from eventlens.operators.events import usable
 from eventlens.operators.funnel import FIRST_SESSION, STEPS, Step, funnel_user_stages
+from eventlens.operators.sieve import sieve
 from eventlens.session import materialize
 from eventlens.sources.schemas import LONG, TEXT, TIME, declare
 from eventlens.streaming.job import StreamJob
@@ -23,8 +24,6 @@ class FunnelStages(StreamJob):
     steps from before the first view known so far, so only those are kept, in ``early_steps``.
     """
 
-    output_mode = "append"
-
     def __init__(
         self,
         spark: SparkSession,
@@ -45,8 +44,9 @@ class FunnelStages(StreamJob):
 
     def store(self, batch: DataFrame, label: str) -> None:
         entry = self.steps[0]
-        touched = batch.select("user_id").distinct()
-        known = materialize(touched.join(self.stages.read(), "user_id", "left"))
+        touched = materialize(batch.select("user_id").distinct())
+        stored = sieve(self.stages.read(), touched, ["user_id"])
+        known = materialize(touched.join(stored, "user_id", "left"))
         as_events = (
             record(event_name=F.lit(step.event), event_time=F.col(step.time)) for step in self.steps
         )
@@ -63,6 +63,7 @@ class FunnelStages(StreamJob):
         )
         self.early_steps.append(early, label)
         self.stages.upsert(stages.subtract(known), label)
+        self.early_steps.compact_if_due()
 
     def result(self) -> DataFrame:
         return self.stages.read()

@@ -1,73 +1,51 @@
 """Continuous loading of the event log."""
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.functions.dates import interval
-from eventlens.operators.events import is_usable, purchase_cents
-from eventlens.session import materialize, run_together
+from eventlens.operators.events import MAX_DELAY, is_overdue, is_usable, purchase_cents
+from eventlens.plans.event_log import EventLog
+from eventlens.session import run_together
 from eventlens.sources.schemas import DELIVERED_EVENTS, EVENTS, LONG, TEXT, declare
 from eventlens.streaming.job import StreamJob
-from eventlens.streaming.state import with_watermark
-
-MAX_DELAY = timedelta(hours=72)
-
-
-def is_overdue(max_delay: timedelta) -> Column:
-    return F.col("received_at") > F.col("event_time") + interval(max_delay)
 
 
 class EventIngest(StreamJob):
-    """Store each event once, with its earliest arrival.
+    """Merge a stream into an :class:`EventLog`: each event once, with its earliest arrival.
 
-    Rows without user or time and rows later than ``max_delay`` go to ``quarantine``. The number
-    of times that an event was resent goes to ``repeats``.
+    Rows without user or time and rows later than ``max_delay`` go to ``quarantine``, and resent
+    events to ``repeats`` with their number of copies. The log itself is the job's memory; the
+    limit on delay keeps each batch to its last few dates.
     """
 
     def __init__(self, spark: SparkSession, folder: str, max_delay: timedelta = MAX_DELAY):
         super().__init__(spark, folder)
         self.max_delay = max_delay
-        self.events = self._table("events", DELIVERED_EVENTS)
+        self.log = EventLog(spark, folder)
         self.quarantine = self._table("quarantine", declare(DELIVERED_EVENTS, reason=TEXT))
-        self.repeats = self._table("repeats", declare(EVENTS, repeats=LONG), EVENTS.names)
+        self.repeats = self._table("repeats", declare(EVENTS, copies=LONG))
 
     def transform(self, events: DataFrame) -> DataFrame:
         reason = F.when(~is_usable(), "invalid").when(is_overdue(self.max_delay), "too_late")
-        # A micro-batch has one current time, also when it is run again. An event whose rows all
-        # carry the same one is therefore seen for the first time.
-        accepted = events.where(reason.isNull()).withColumn("batch_time", F.current_timestamp())
-        distinct = (
-            with_watermark(accepted, "event_clock", F.col("event_time"), self.max_delay)
-            .groupBy(*EVENTS.names, "event_clock")
-            .agg(
-                F.min("received_at").alias("received_at"),
-                (F.count("*") - 1).alias("repeats"),
-                (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-            )
-            .drop("event_clock")
-        )
-
-        # A second watermark, over all arrivals, keeps a client's fast clock from evicting state.
-        arrivals = with_watermark(events, "arrival_clock", F.col("received_at"), self.max_delay)
-        refused = (
-            arrivals.withColumn("reason", F.when(F.col("arrival_clock").isNotNull(), reason))
-            .where(F.col("reason").isNotNull())
-            .drop("arrival_clock")
-        )
-        return distinct.unionByName(refused, allowMissingColumns=True)
+        return events.withColumn("reason", reason)
 
     def store(self, batch: DataFrame, label: str) -> None:
-        rows = materialize(batch)
+        is_accepted = F.col("reason").isNull()
         run_together(
             self.spark,
-            partial(self.events.append, rows.where("is_new"), label),
-            partial(self.repeats.upsert, rows.where(F.col("repeats") > 0), label),
-            partial(self.quarantine.append, rows.where(F.col("reason").isNotNull()), label),
+            lambda: self._merge(batch.where(is_accepted), label),
+            lambda: self.quarantine.append(batch.where(~is_accepted), label),
         )
 
+    def _merge(self, accepted: DataFrame, label: str) -> None:
+        compared = self.log.compare(accepted)
+        spare = F.col("copies") - F.col("stored_at").isNull().cast("int")
+        # Repeats go first: once the log has the events, a rerun would take all of them for repeats.
+        self.repeats.append(compared.where(spare > 0).withColumn("copies", spare), label)
+        self.log.absorb(compared)
+
     def result(self) -> DataFrame:
         """Rows and purchase revenue per event date and outcome, which add up to the input."""
 
@@ -80,8 +58,8 @@ class EventIngest(StreamJob):
             )
 
         return (
-            entries(self.events.read(), F.lit("stored"), F.lit(1))
-            .union(entries(self.repeats.read(), F.lit("repeat"), F.col("repeats")))
+            entries(self.log.read(), F.lit("stored"), F.lit(1))
+            .union(entries(self.repeats.read(), F.lit("repeat"), F.col("copies")))
             .union(entries(self.quarantine.read(), F.col("reason"), F.lit(1)))
             .groupBy("event_date", "outcome")
             .agg(*(F.sum(name).alias(name) for name in ("n_rows", "revenue_cents")))

@@ -1,4 +1,4 @@
-"""Live metrics whose running totals are kept in Spark's state store."""
+"""Live metrics: the north star, daily figures, retention and purchaser totals."""
 
 from datetime import timedelta
 
@@ -10,44 +10,32 @@ from eventlens.functions.dates import week_of
 from eventlens.functions.ratios import dollars, ratio
 from eventlens.operators import retention, rfm
 from eventlens.operators.events import PURCHASE, is_named, purchase_cents, usable
+from eventlens.operators.sieve import sieve
+from eventlens.plans.wpau_series import WpauSeries
 from eventlens.session import materialize, once
 from eventlens.streaming.job import StreamJob
 from eventlens.streaming.state import thin_repeats, with_watermark
 
 
 class WpauDaily(StreamJob):
-    """The WPAU series. Events count however late they come, so its state is never evicted."""
+    """The WPAU series, restated with each batch.
+
+    Events count however late they come, so no state could ever be evicted. The buyers of past
+    dates therefore rest in a table, of which a batch reads only the dates that it can reach.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, days: int = 7, purchase: str = PURCHASE):
         super().__init__(spark, folder)
-        self.days = days
-        self.purchase = purchase
-        self.series = self._table("series", "report_date date, wpau bigint", ["report_date"])
+        self.published = WpauSeries(spark, folder, days, purchase)
 
     def transform(self, events: DataFrame) -> DataFrame:
-        # Every event marks its own date with a null buyer; a purchase also enters each window.
-        age = F.col("age")
-        sightings = (
-            usable(events)
-            .withColumn("age", each_of(-1, is_named(self.purchase).cast("int") * self.days - 1))
-            .select(
-                F.when(age >= 0, F.col("user_id")).alias("buyer"),
-                F.date_add("event_date", F.greatest(age, F.lit(0))).alias("report_date"),
-            )
-        )
-        return (
-            thin_repeats(sightings)
-            .dropDuplicates()
-            .groupBy("report_date")
-            .agg(F.count("buyer").alias("wpau"), F.count("*").alias("sightings"))
-            .where(F.col("sightings") > F.col("wpau"))
-        )
+        return events.select("user_id", "event_name", "event_time")
 
     def store(self, batch: DataFrame, label: str) -> None:
-        self.series.upsert(batch)
+        self.published.update(batch)
 
     def result(self) -> DataFrame:
-        return self.series.read().orderBy("report_date")
+        return self.published.series.read().orderBy("report_date")
 
 
 class DailyKpis(StreamJob):
@@ -56,6 +44,8 @@ class DailyKpis(StreamJob):
     Later events only raise its ``late_events``, so the state holds the users of open dates alone.
     """
 
+    output_mode = "update"
+
     def __init__(
         self, spark: SparkSession, folder: str, grace_days: int = 3, purchase: str = PURCHASE
     ):
@@ -108,7 +98,10 @@ class DailyKpis(StreamJob):
 
 
 class RetentionWeekly(StreamJob):
-    """The cohort retention matrix against a fixed user table. Events count however late."""
+    """The cohort retention matrix against a fixed user table. Events count however late.
+
+    The state passes on each user's week once, and a batch adds those to the stored matrix.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, users: DataFrame, horizon: int = 12):
         super().__init__(spark, folder)
@@ -119,17 +112,25 @@ class RetentionWeekly(StreamJob):
             "retention",
             "cohort_week date, week_offset int, retention_pct double, active_users bigint, "
             "cohort_size bigint",
-            ["cohort_week", "week_offset"],
         )
 
     def transform(self, events: DataFrame) -> DataFrame:
         weeks = usable(events).select("user_id", week_of("event_date").alias("active_week"))
-        activity = thin_repeats(weeks).dropDuplicates()
-        return retention.active_members(activity, self.users, self.horizon)
+        return thin_repeats(weeks).dropDuplicates()
 
     def store(self, batch: DataFrame, label: str) -> None:
-        # The join might skip an input, and a batch must be read whole for its state to be saved.
-        self.matrix.upsert(retention.retention_matrix(materialize(batch), self._sizes()))
+        # Even a batch that is already stored must be read whole, or its state would not be saved.
+        activity = materialize(batch)
+        if self.matrix.label() == label:
+            return
+        members = sieve(self.users, activity, ["user_id"])
+        gained = retention.active_members(activity, members, self.horizon)
+        active = (
+            gained.union(self.matrix.read().select(*gained.columns))
+            .groupBy("cohort_week", "week_offset")
+            .agg(F.sum("active_users").alias("active_users"))
+        )
+        self.matrix.replace(retention.retention_matrix(active, self._sizes()), label)
 
     def result(self) -> DataFrame:
         return self.matrix.read().orderBy("cohort_week", "week_offset")
@@ -142,6 +143,8 @@ class PurchaserTotals(StreamJob):
     writes only the purchasers that it touched.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, folder: str, purchase: str = PURCHASE):
         super().__init__(spark, folder)
         self.purchase = purchase

@@ -11,7 +11,7 @@ from eventlens.functions.ratios import percent
 from eventlens.operators.guardrails import REFUND_LIMIT_PCT, settled
 from eventlens.session import materialize
 from eventlens.streaming.job import StreamJob
-from eventlens.streaming.state import with_watermark
+from eventlens.streaming.state import thin_repeats, with_watermark
 
 REFUND_WITHIN = timedelta(days=14)
 
@@ -23,8 +23,6 @@ class RefundMatching(StreamJob):
     in the join's state until the slower stream has passed it.
     """
 
-    output_mode = "append"
-
     def __init__(
         self,
         spark: SparkSession,
@@ -54,7 +52,7 @@ class RefundMatching(StreamJob):
             F.col("amount_cents").alias("refunded_cents"),
             refunded_at,
         )
-        notices = with_watermark(notices, "refund_clock", refunded_at, timedelta())
+        notices = with_watermark(thin_repeats(notices), "refund_clock", refunded_at, timedelta())
 
         # The bound on the watermarked clocks lets Spark evict state; the next one is exact.
         paid_clock, roughly = F.col("paid_clock"), interval(self.within + timedelta(days=1))

@@ -12,6 +12,7 @@ from eventlens.operators.events import (
     PURCHASE,
     VIEW,
     is_named,
+    latest_time,
     purchase_cents,
     since,
     trailing,
@@ -32,8 +33,6 @@ class SegmentScoring(StreamJob):
     event by event, from ``recent_events``.
     """
 
-    output_mode = "append"
-
     def __init__(
         self,
         spark: SparkSession,
@@ -58,7 +57,7 @@ class SegmentScoring(StreamJob):
 
     def start_from(self, history: DataFrame) -> None:
         """Take in the events from before the stream begins."""
-        self.store(self.transform(trailing(history, self.days)), "history")
+        self.store(self.transform(trailing(history, self.days, latest_time(history))), "history")
 
     def transform(self, events: DataFrame) -> DataFrame:
         amounts = {
@@ -78,10 +77,11 @@ class SegmentScoring(StreamJob):
             return
 
         start, date = latest - timedelta(days=self.days), F.col("event_date")
+        start_date = F.to_date(moment(start))
         self.recent_events.append(since(batch, moment(start)), label)
-        cut_date = since(self.recent_events.read(), moment(start)).where(date == start.date())
+        cut_date = since(self.recent_events.read([str(start.date())]), moment(start))
         features = (
-            user_days.where(date > start.date())
+            user_days.where(date > start_date)
             .unionByName(cut_date)
             .groupBy("user_id")
             .agg(*sums, count_dates(date, self.days + 1).alias("active_days_28d"))
@@ -89,6 +89,8 @@ class SegmentScoring(StreamJob):
         )
         assigned = self.model.assign(features).withColumn("centre", self.model.centre_of())
         self.assignments.replace(assigned, label)
+        for table in (self.user_days, self.recent_events):
+            table.compact_if_due(keep=date >= start_date)
 
     def result(self) -> DataFrame:
         return self.assignments.read()

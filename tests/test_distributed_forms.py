@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from eventlens.operators.identity import identity_resolution
 from eventlens.operators.ranking import with_tiles
 from eventlens.operators.rolling import covering_distinct, rolling_distinct
+from eventlens.operators.sieve import sieve
 from eventlens.session import session_settings
 from eventlens.sources.tables import small_frame
 from tests.support import assert_same_rows, at, rows, table, users
@@ -37,7 +38,7 @@ def day(number: int) -> date:
 def test_tiles_equal_ntile(spark, values, tiles):
     frame = small_frame(spark, zip(range(99, -99, -3), values), "user_id bigint, value bigint")
     orders = {"up": F.col("value"), "down": -F.col("value")}
-    literal = {name: F.ntile(tiles).over(Window.orderBy(orders[name], "user_id")) for name in orders}
+    literal = {key: F.ntile(tiles).over(Window.orderBy(orders[key], "user_id")) for key in orders}
     expected = rows(frame.dropna().withColumns(literal))
     expected += [(*row, None, None) for row in rows(frame) if row[1] is None]
     with session_settings(spark, SPREAD_OUT):
@@ -84,6 +85,14 @@ def test_covering_counts_equal_a_scan_of_all_spans(spark, spans):
     assert_same_rows(found.collect(), expected)
 
 
+def test_sieve_keeps_every_wanted_row_and_few_others(spark):
+    everything = spark.range(-100_000, 100_000).selectExpr("nullif(id, 0) AS key")
+    wanted = everything.where("key IS NULL OR key % 10 = 0")
+    kept = sieve(everything, wanted.union(wanted), ["key"])
+    assert wanted.subtract(kept).isEmpty()
+    assert wanted.count() <= kept.count() < wanted.count() + 100
+
+
 @pytest.mark.parametrize("shuffled_ids", [False, True])
 def test_persons_equal_a_flood_fill_over_chains_stars_and_cycles(spark, shuffled_ids):
     rng = random.Random(0)

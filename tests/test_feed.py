@@ -59,7 +59,8 @@ def assert_agrees_with_python(spark, bodies):
 
 
 def test_only_exactly_one_object_is_json(spark):
-    around = ["{} x", "{}{}", "{},{}", "{},", "[{}]", "{}]", "{}]}", " \t{}\r\n", "\ufeff{}", "{}//"]
+    around = ["{} x", "{}{}", "{},{}", "{},", "[{}]", "{}]", "{}]}", " \t{}\r\n"]
+    around += ["\ufeff{}", "{}//"]
     whole = [None, "", " ", "null", "[]", "{}", "7", '""', '"text"', "true", GOOD[:-1]]
     extras = ['"a":NaN', "'a':1", "a:1", '"a":01', '"a":"\\x"', '"a":"\n"', "", '"a":[1', '"a":1.']
     extras += ['"a":1,"a":2', '"a":{"user_id":"x"}', '"User_Id":"x"', '"_line_hash":[1]']

@@ -64,6 +64,12 @@ def test_steps_and_window_are_parameters(spark):
         funnel.funnel_overall(log, steps[:1])
 
 
+def test_standard_steps_can_have_other_event_names(journeys):
+    shouted = journeys.selectExpr("user_id", "upper(event_name) AS event_name", "event_time")
+    steps = funnel.steps_named("VIEW_PRODUCT", "ADD_TO_CART", "CHECKOUT", "PURCHASE")
+    assert rows(funnel.funnel_overall(shouted, steps)) == rows(funnel.funnel_overall(journeys))
+
+
 def test_product_funnel_ignores_steps_on_other_products(spark):
     log = events(
         spark,

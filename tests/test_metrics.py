@@ -72,7 +72,7 @@ def test_as_of_sets_now_and_hides_later_events(seven_purchasers):
 def test_as_of_equals_running_on_the_log_of_that_time(spark, datasets, operator):
     log = read_events(spark, datasets["odd"])
     earlier = log.where(F.col("event_time") <= moment(latest_time(log) - timedelta(days=9)))
-    assert_same_rows(operator(log, as_of=latest_time(earlier)).collect(), operator(earlier).collect())
+    assert_same_rows(rows(operator(log, as_of=latest_time(earlier))), rows(operator(earlier)))
 
 
 def test_28_days_touch_29_dates(spark):
@@ -125,6 +125,13 @@ def test_gaming_flags_against_a_week_of_50_visitors_and_10_buyers(
     assert rows(north_star.gaming_signals(log))[0][4:] == flags
 
 
+def test_a_change_of_exactly_two_percent_is_flat(spark):
+    visits = [(n, PURCHASE, day) for n in range(50) for day in ("01-07", "01-14")]
+    (signals,) = north_star.gaming_signals(events(spark, *visits, (0, VIEW, "01-13"))).collect()
+    assert signals.active_days_change_pct == pytest.approx(2)
+    assert not signals.notification_spam
+
+
 def test_a_subscription_ending_at_midnight_does_not_touch_that_date(spark):
     log = events(spark, (1, PURCHASE, "01-10"), (9, VIEW, "01-11"))
     periods = [

@@ -26,7 +26,8 @@ def area_under_curve(scores, outcomes):
 
 def test_churn_model_beats_counting_active_dates_on_the_held_out_period(spark, datasets, tmp_path):
     data_dir = datasets["sf0.01"]
-    found = engagement.churn_prediction(spark, data_dir, str(tmp_path)).orderBy("user_id").toPandas()
+    predictions = engagement.churn_prediction(spark, data_dir, str(tmp_path))
+    found = predictions.orderBy("user_id").toPandas()
     truth = sql(
         data_dir,
         f"""WITH {LOG_CTE}
@@ -120,6 +121,24 @@ def test_forecasts_follow_the_closed_form(spark, datasets):
         assert (row.p_alive, row.expected_transactions) == pytest.approx(expected, abs=1e-8)
 
 
+def test_forecast_is_close_on_held_out_dates(spark, datasets):
+    found = value.lifetime_value_backtest(spark, datasets["sf0.01"])
+    truth = f"""WITH {LOG_CTE},
+        purchasers AS (
+            SELECT count(DISTINCT day) FILTER (known) - 1 AS repeats,
+                   count(DISTINCT day) FILTER (NOT known) AS later,
+                   coalesce(sum(cents) FILTER (NOT known), 0) AS spent
+            FROM (SELECT *, day <= (SELECT today - 28 FROM latest) AS known FROM log WHERE bought)
+            GROUP BY user_id HAVING repeats >= 0
+        )
+        SELECT least(repeats, 7), count(*), sum(later), sum(spent) FROM purchasers GROUP BY 1"""
+    actual = found.drop("expected_transactions", "expected_value_cents")
+    assert_same_rows(actual.collect(), sql(datasets["sf0.01"], truth).fetchall())
+    totals = found.toPandas().sum()
+    assert totals.expected_transactions == pytest.approx(totals.actual_transactions, rel=0.15)
+    assert totals.expected_value_cents == pytest.approx(totals.actual_value_cents, rel=0.15)
+
+
 @pytest.mark.parametrize(
     "histories",
     [

@@ -105,20 +105,27 @@ def test_refund_matching_forgets_what_both_streams_have_passed(spark, datasets,
     assert kept[-1] < 3 * kept[0]
 
 
-@pytest.mark.parametrize("job_class", [EventIngest, DailyKpis])
-def test_state_is_evicted_by_arrival_time_and_not_by_a_fast_clock(spark, job_class, tmp_path):
-    job = job_class(spark, str(tmp_path))
+def deliveries_with_a_fast_clock(spark):
     crowd = [(user, VIEW, "01-01") for user in range(100)]
-    assert deliver(job, events(spark, *crowd, (1, VIEW, "12-24", None, 0, "01-01"))) >= 100
-    assert deliver(job, events(spark, (1, VIEW, "01-02"))) >= 100
-    deliver(job, events(spark, (1, VIEW, "01-01", None, 0, "01-03"), (1, VIEW, "01-20")))
-    assert deliver(job, events(spark, (1, VIEW, "12-24", None, 0, "01-21"))) < 10
-
-    if job_class is DailyKpis:
-        assert [row.dau for row in job.result().collect()] == [100, 1, 1, 1]
-    else:
-        outcomes = dict(rows(job.result().groupBy("outcome").sum("n_rows")))
-        assert outcomes == {"stored": 103, "repeat": 2}
+    return [
+        events(spark, *crowd, (1, VIEW, "12-24", None, 0, "01-01")),
+        events(spark, (1, VIEW, "01-02")),
+        events(spark, (1, VIEW, "01-01", None, 0, "01-03"), (1, VIEW, "01-20")),
+        events(spark, (1, VIEW, "12-24", None, 0, "01-21")),
+    ]
+
+
+def test_state_is_evicted_by_arrival_time_and_not_by_a_fast_clock(spark, tmp_path):
+    job = DailyKpis(spark, str(tmp_path))
+    kept = [deliver(job, delivery) for delivery in deliveries_with_a_fast_clock(spark)]
+    assert min(kept[:2]) >= 100 and kept[-1] < 10
+    assert [row.dau for row in job.result().collect()] == [100, 1, 1, 1]
+
+
+def test_ingest_finds_repeats_across_batches_without_state(spark, tmp_path):
+    job = EventIngest(spark, str(tmp_path))
+    assert [deliver(job, delivery) for delivery in deliveries_with_a_fast_clock(spark)] == [0] * 4
+    assert dict(rows(job.result().groupBy("outcome").sum("n_rows"))) == {"stored": 103, "repeat": 2}
 
 
 def test_a_late_view_moves_the_funnel_window(spark, tmp_path):

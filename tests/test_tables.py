@@ -32,7 +32,8 @@ def test_a_missing_table_is_an_error(spark, tmp_path):
 def test_missing_and_mistyped_columns_are_reported_together(spark, tmp_path):
     wrong = users(spark, (1,)).drop("device").withColumn("user_id", F.lit("one"))
     wrong.write.parquet(f"{tmp_path}/shop_users.parquet")
-    with pytest.raises(SchemaError, match="user_id should be bigint but is string.*device.*missing"):
+    both_problems = "user_id should be bigint but is string.*device.*missing"
+    with pytest.raises(SchemaError, match=both_problems):
         scan_table(spark, str(tmp_path), "shop_users")
 
 
@@ -45,7 +46,7 @@ def test_narrower_types_are_widened_and_extra_columns_dropped(spark, tmp_path):
 
 
 def test_ingest_maps_columns_and_names_a_view(spark):
-    raw = spark.sql("SELECT '7' AS uid, 'purchase' AS event_name, '2025-01-06 12:00' AS ts, 2 AS usd")
+    raw = spark.sql("SELECT '7' uid, 'purchase' event_name, '2025-01-06 12:00' ts, 2 usd")
     columns = {"user_id": "uid", "event_time": "ts", "revenue_cents": F.col("usd") * 100}
     with pytest.raises(SchemaError, match="product_id"):
         ingest_table(raw, EVENTS, columns)
@@ -83,6 +84,7 @@ def test_upserts_keep_the_newest_row_per_key_through_compaction(spark, tmp_path,
         expected |= change
         assert_same_rows(table.read().collect(), expected.items())
     assert len(table.versions()) == 2
+    assert table.superseded() == [f"{tmp_path}/version=0000000{n}-added" for n in (1, 2, 3)]
 
 
 def test_a_label_cannot_leave_the_table_folder(spark, tmp_path):
