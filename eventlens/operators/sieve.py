@@ -14,9 +14,9 @@ _WORDS = 2**22
 def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep the ``rows`` whose ``keys`` occur in ``wanted``, and a few others, without a shuffle.
 
-    This is a Bloom filter with one hash. The keys must have the same types on both sides, and an
-    exact join must follow. Of the unwanted keys, 0.4% get through when a million are wanted and
-    31% when a hundred million are.
+    This is a Bloom filter with one hash, for key sets far beyond the few megabytes up to which
+    Spark adds one by itself. Of the unwanted keys, 0.4% get through when a million are wanted and
+    31% when a hundred million are. The keys must have the same types on both sides.
     """
     digest = F.xxhash64(*keys)
     word, bit = F.pmod(F.shiftright(digest, 6), F.lit(_WORDS)), single_bit(digest)

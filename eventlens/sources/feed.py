@@ -1,6 +1,6 @@
 """Validate the collector's raw JSON lines against the event schema."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +12,9 @@ from eventlens.sources.schemas import EVENTS, LONG
 # How far a client's clock may run ahead of the collector's.
 CLOCK_TOLERANCE = timedelta(hours=24)
 
+# Spark refuses anything but an integer for a bigint, yet takes any value for a string. Names and
+# times are therefore read as variants, which keep their JSON type.
+_FIELD_TYPES = {field.name: "bigint" if field.dataType == LONG else "variant" for field in EVENTS}
 _TIME_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?\z"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -20,26 +23,6 @@ _STRICT_JSON = {
 }
 
 
-def _parse(body: Column, names: Sequence[str]) -> Column:
-    """Parse a line into variant fields, which keep each value's JSON type.
-
-    ``from_json`` ignores whatever follows the first value. The line is therefore wrapped in a list
-    that ends with its own hash, which is found in second place only if the line is one value.
-    """
-    fields = "".join(f"{name}: variant, " for name in names)
-    schema = f"items array<struct<{fields}_line_hash: variant>>, broken string"
-    sealed = F.concat(
-        F.lit('{"items":['), body, F.lit(',{"_line_hash":"'), F.md5(body), F.lit('"}]}')
-    )
-    return F.from_json(sealed, schema, _STRICT_JSON)
-
-
-def _is_one_object(parsed: Column, body: Column) -> Column:
-    line, seal = F.get(parsed["items"], 0), F.get(parsed["items"], 1)["_line_hash"]
-    is_sealed = seal.try_cast("string").eqNullSafe(F.md5(body))
-    return parsed["broken"].isNull() & line.isNotNull() & is_sealed
-
-
 def validate_lines(feed: DataFrame) -> DataFrame:
     """Add each line's ``outcome``, and the typed event columns where that is ``stored``.
 
@@ -52,27 +35,49 @@ def validate_lines(feed: DataFrame) -> DataFrame:
       lies more than :data:`CLOCK_TOLERANCE` after the line was received.
     """
     body, line = F.col("body"), F.get("parsed.items", 0)
-    json_types = {f.name: "BIGINT" if f.dataType == LONG else "STRING" for f in EVENTS}
-    mistyped = (~F.schema_of_variant(line[n]).isin(kind, "VOID") for n, kind in json_types.items())
-    values = {name: line[name].try_cast(kind) for name, kind in json_types.items()}
+    texts = [name for name, kind in _FIELD_TYPES.items() if kind == "variant"]
+    values = {name: line[name] for name in EVENTS.names}
+    values |= {name: line[name].try_cast("string") for name in texts}
+    not_text = (~F.schema_of_variant(line[name]).isin("STRING", "VOID") for name in texts)
     written = F.col("event_time")
     time = F.when(written.rlike(_TIME_PATTERN), written.try_cast("timestamp_ntz"))
 
-    # A variant cannot hold every JSON object, so a failed line is tried again without its fields.
-    failure = F.when(_is_one_object(_parse(body, []), body), "bad_type").otherwise("bad_json")
+    # Only a line that failed is parsed again, without its fields, to tell what was wrong with it.
+    failure = F.when(_is_one_object(_parse(body, {}), body), "bad_type").otherwise("bad_json")
     outcome = (
         F.when(~_is_one_object(F.col("parsed"), body), failure)
-        .when(F.greatest(*mistyped), "bad_type")
+        .when(F.greatest(*not_text), "bad_type")
         .when(F.col("user_id").isNull(), "no_user")
         .when(F.col("event_time") <= F.col("received_at") + interval(CLOCK_TOLERANCE), "stored")
         .otherwise("bad_time")
     )
     # A one-row generator keeps later filters from being pushed down, where each would parse anew.
     return (
-        feed.withColumn("parsed", F.explode(F.array(_parse(body, EVENTS.names))))
+        feed.withColumn("parsed", F.explode(F.array(_parse(body, _FIELD_TYPES))))
         .withColumns(values)
         .withColumn("event_time", time)
         .withColumn("outcome", outcome)
         .withColumns({name: F.when(F.col("outcome") == "stored", F.col(name)) for name in values})
         .drop("parsed")
     )
+
+
+def _parse(body: Column, fields: Mapping[str, str]) -> Column:
+    """Parse a line into ``items[0]``.
+
+    ``from_json`` ignores whatever follows the first value. The line is therefore wrapped in a list
+    that ends with its own hash, which is found in second place only if the line is one value.
+    """
+    declared = "".join(f"{name}: {kind}, " for name, kind in fields.items())
+    schema = f"items array<struct<{declared}_line_hash: string>>, broken string"
+    opening, middle, closing = map(F.lit, ('{"items":[', ',{"_line_hash":"', '"}]}'))
+    return F.from_json(F.concat(opening, body, middle, _seal(body), closing), schema, _STRICT_JSON)
+
+
+def _seal(body: Column) -> Column:
+    return F.hex(F.xxhash64(body))
+
+
+def _is_one_object(parsed: Column, body: Column) -> Column:
+    line, seal = F.get(parsed["items"], 0), F.get(parsed["items"], 1)["_line_hash"]
+    return parsed["broken"].isNull() & line.isNotNull() & seal.eqNullSafe(_seal(body))

@@ -10,7 +10,7 @@ from eventlens.functions.columns import record, rows_of
 from eventlens.operators.events import usable
 from eventlens.operators.funnel import FIRST_SESSION, STEPS, Step, funnel_user_stages
 from eventlens.operators.sieve import sieve
-from eventlens.session import materialize
+from eventlens.session import materialize, run_together
 from eventlens.sources.schemas import LONG, TEXT, TIME, declare
 from eventlens.streaming.job import StreamJob
 
@@ -21,7 +21,8 @@ class FunnelStages(StreamJob):
     """Each viewer's step times, however late and out of order their events arrive.
 
     A late view can only move a window earlier. All that it can bring into the window are the
-    steps from before the first view known so far, so only those are kept, in ``early_steps``.
+    steps from before the first view known so far, so ``early_steps`` keeps only the dates on
+    which a user has such a step.
     """
 
     def __init__(
@@ -55,14 +56,19 @@ class FunnelStages(StreamJob):
         )
         stages = materialize(funnel_user_stages(evidence, self.steps, self.window))
 
-        entered = F.col(entry.time)
-        early = (
-            batch.where(F.col("event_name") != entry.event)
-            .join(stages.select("user_id", entered), "user_id", "left")
-            .where(entered.isNull() | (F.col("event_time") < entered))
+        entered, dated = F.col(entry.time), ["user_id", "event_date"]
+        later_steps = usable(batch).where(F.col("event_name") != entry.event)
+        early_dates = (
+            later_steps.groupBy(*dated)
+            .agg(F.min("event_time").alias("first_at"))
+            .join(stages, "user_id", "left")
+            .where(entered.isNull() | (F.col("first_at") < entered))
+        )
+        run_together(
+            self.spark,
+            lambda: self.early_steps.append(sieve(later_steps, early_dates, dated), label),
+            lambda: self.stages.upsert(stages.subtract(known), label),
         )
-        self.early_steps.append(early, label)
-        self.stages.upsert(stages.subtract(known), label)
         self.early_steps.compact_if_due()
 
     def result(self) -> DataFrame:

@@ -78,7 +78,7 @@ class RefundMatching(StreamJob):
         self.ledger.append(entries, label)
         self.rates.upsert(
             self.ledger.read()
-            .where(F.col("paid_date").between(first, last))
+            .where(F.col("paid_date").between(str(first), str(last)))
             .groupBy("paid_date")
             .agg(
                 F.sum("payments").alias("n_payments"),

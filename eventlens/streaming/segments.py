@@ -18,6 +18,7 @@ from eventlens.operators.events import (
     trailing,
     usable,
 )
+from eventlens.session import run_together
 from eventlens.sources.schemas import DATE, LONG, TIME, declare
 from eventlens.streaming.job import StreamJob
 
@@ -70,7 +71,12 @@ class SegmentScoring(StreamJob):
     def store(self, batch: DataFrame, label: str) -> None:
         sums = [F.sum(name).alias(name) for name in _AMOUNTS.names]
         last_time = F.max("event_time").alias("event_time")
-        self.user_days.append(batch.groupBy("user_id", "event_date").agg(*sums, last_time), label)
+        new_days = batch.groupBy("user_id", "event_date").agg(*sums, last_time)
+        run_together(
+            self.spark,
+            lambda: self.user_days.append(new_days, label),
+            lambda: self.recent_events.append(batch, label),
+        )
         user_days = self.user_days.read()
         latest = user_days.agg(last_time).first()[0]
         if latest is None:
@@ -78,7 +84,6 @@ class SegmentScoring(StreamJob):
 
         start, date = latest - timedelta(days=self.days), F.col("event_date")
         start_date = F.to_date(moment(start))
-        self.recent_events.append(since(batch, moment(start)), label)
         cut_date = since(self.recent_events.read([str(start.date())]), moment(start))
         features = (
             user_days.where(date > start_date)

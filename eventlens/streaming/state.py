@@ -16,10 +16,10 @@ ORDER_SLACK = timedelta(days=1)
 def with_watermark(stream: DataFrame, name: str, time: Column, delay: timedelta) -> DataFrame:
     """Add the watermarked column ``name`` that follows the wall-clock ``time``.
 
-    Watermarks need instants after 1970. Counting from year 1 gives every time one, in any zone.
-    With several watermarks in a query, the one that is furthest behind decides what is evicted.
+    Watermarks need instants after 1970. Counting from before year 1 gives every time one, in any
+    zone. With several watermarks in a query, the one furthest behind decides what is evicted.
     """
-    clock = F.timestamp_seconds(seconds_between(moment(datetime.min), time))
+    clock = F.timestamp_seconds(seconds_between(moment(datetime.min), time) + 1)
     seconds = (delay + ORDER_SLACK) // timedelta(seconds=1)
     return stream.withColumn(name, clock).withWatermark(name, f"{seconds} seconds")
 

@@ -93,7 +93,9 @@ def odd_tables(seed: int, n_users: int = 60) -> dict[str, list[tuple]]:
         )
         for number, (user, _, at, _, cents, _) in enumerate(sales)
     ]
-    payments.append((-1, 3, 100, "settled", datetime(1969, 12, 25)))
+    # Clients that lack a clock report the first moment of year 1.
+    events.append((3, "purchase", datetime.min, 1, 100, datetime.min))
+    payments.append((-1, 3, 100, "settled", datetime.min))
     waits = [timedelta(), -TICK, timedelta(days=2), timedelta(days=14), timedelta(days=14) + TICK]
     refunded = [payments[-1], *rng.choices(payments, k=len(payments) // 3)]
     refunds = [

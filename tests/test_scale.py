@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlens.catalogue import QUERIES
-from eventlens.operators import engagement, north_star
+from eventlens.operators import engagement, funnel, north_star
 from eventlens.plans.snapshot import rebuild_snapshot
 from eventlens.queries.common import read_events
 from eventlens.session import session_settings
+from eventlens.streaming.carts import PAY_WITHIN, unpaid_carts
 from tests.support import assert_same_rows
 
 ANALYSES = [n for n in QUERIES if "output_dir" not in inspect.signature(QUERIES[n]).parameters]
@@ -90,6 +91,29 @@ def test_no_task_gets_a_busy_account_and_no_join_pairs_all_rows(
     assert max(sizes, default=0) < BUSY_ROWS
 
 
+@pytest.mark.parametrize(
+    "operator",
+    [funnel.funnel_overall, lambda log: unpaid_carts(log, log.where("user_id > 7"), PAY_WITHIN)],
+)
+def test_joins_of_raw_events_are_split_when_one_account_floods_one_hour(
+    spark, run_recorded, operator
+):
+    flood = spark.range(0, 200_000, numPartitions=8).selectExpr(
+        "if(id % 1000 = 999, id, 7) AS user_id",
+        "if(id % 4 = 1, 'view_product', 'add_to_cart') AS event_name",
+        "TIMESTAMP_NTZ '2024-01-01' + make_dt_interval(0, 0, 0, id / 100) AS event_time",
+        "1 AS product_id",
+    )
+    scaled_down = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    }
+    with session_settings(spark, NO_SHORTCUTS | scaled_down):
+        nodes = run_recorded(lambda: operator(flood))
+    assert "SortMergeJoin(skew=true)" in {node.nodeName() for node in nodes}
+
+
 @pytest.mark.parametrize(
     "name, passes, columns",
     [
