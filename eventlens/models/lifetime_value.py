@@ -27,7 +27,10 @@ MAX_PASSES = 100
 
 # The best fit can lie at zero or infinity, so the parameters' logarithms are kept within bounds.
 _LOG_LIMIT = 18.0
+_MAX_RADIUS = 3.0
 _NUDGE = 1e-5
+# First guesses at (r, alpha, a, b): typical, uneven, all-or-nothing and loyal purchasers.
+_STARTS = ((1, 30, 0.5, 2), (0.3, 5, 2, 10), (3, 30, 0.3, 0.3), (1, 30, 0.1, 20))
 
 
 class Parameters(NamedTuple):
@@ -136,38 +139,47 @@ def transactions_if_active(model: Parameters, repeats: int, age: int, horizon: i
 
 
 def fit_parameters(vectors: Vectors) -> Parameters:
-    """Maximise the likelihood by trust-region Newton steps on the parameters' logarithms.
+    """Maximise the likelihood of all histories.
 
     The surface can have several peaks, so a few climbs share each distributed pass.
     """
-    starts = np.log([(1, 30, 0.5, 2), (0.3, 5, 2, 10), (3, 30, 0.3, 0.3), (1, 30, 0.1, 20)])
-    trials = dict(enumerate(starts))
-    radii = dict.fromkeys(trials, 1.0)
-    reached: dict[int, tuple[float, np.ndarray, np.ndarray]] = {}
+    climbs = [_Climb(np.log(start)) for start in _STARTS]
     for _ in range(MAX_PASSES):
-        if not trials:
+        climbing = [climb for climb in climbs if not climb.is_done]
+        if not climbing:
             break
-        users, *sums = vectors.total(partial(_measure_slopes, list(trials.values())))
-        for climb, terms in zip(list(trials), np.reshape(sums, (-1, 5, 5)) / max(users, 1)):
-            if climb not in reached or terms[0, 0] > reached[climb][0]:
-                reached[climb] = (terms[0, 0], trials[climb], terms[:, 1:])
-                radii[climb] = min(radii[climb] * 1.5, 3.0)
-            else:
-                radii[climb] = np.linalg.norm(trials[climb] - reached[climb][1]) / 4
-            _, point, slopes = reached[climb]
-            trials[climb] = _newton_step(point, slopes, radii[climb])
-            if slopes[0] @ (trials[climb] - point) < TOLERANCE:
-                del trials[climb]
-    _, peak, _ = max(reached.values(), key=lambda climb: climb[0])
-    return Parameters(*np.exp(peak).tolist())
-
-
-def _newton_step(point: np.ndarray, slopes: np.ndarray, radius: float) -> np.ndarray:
-    """Go uphill along each axis of curvature by the Newton step, but no further than ``radius``."""
-    hessian = (slopes[1:] - slopes[0]) / _NUDGE
-    curvatures, axes = np.linalg.eigh((hessian + hessian.T) / 2)
-    lengths = np.clip(slopes[0] @ axes / (np.abs(curvatures) + 1e-9), -radius, radius)
-    return np.clip(point + axes @ lengths, -_LOG_LIMIT, _LOG_LIMIT)
+        users, *sums = vectors.total(partial(_measure_slopes, [climb.trial for climb in climbing]))
+        for climb, terms in zip(climbing, np.reshape(sums, (-1, 5, 5)) / max(users, 1)):
+            gradient, nudged_gradients = terms[0, 1:], terms[1:, 1:]
+            climb.advance(terms[0, 0], gradient, (nudged_gradients - gradient) / _NUDGE)
+    highest = max(climbs, key=lambda climb: climb.height)
+    return Parameters(*np.exp(highest.point).tolist())
+
+
+class _Climb:
+    """Trust-region Newton ascent on the parameters' logarithms."""
+
+    def __init__(self, start: np.ndarray):
+        self.point = self.trial = start
+        self.height = -np.inf
+        self.gradient = np.zeros(len(start))
+        self.hessian = np.eye(len(start))
+        self.radius = 1.0
+        self.is_done = False
+
+    def advance(self, height: float, gradient: np.ndarray, hessian: np.ndarray) -> None:
+        """Take the measurements at ``trial``: move there if it is higher, and choose the next."""
+        if height > self.height:
+            self.point, self.height = self.trial, height
+            self.gradient, self.hessian = gradient, (hessian + hessian.T) / 2
+            self.radius = min(self.radius * 1.5, _MAX_RADIUS)
+        else:
+            self.radius = np.linalg.norm(self.trial - self.point) / 4
+        curvatures, axes = np.linalg.eigh(self.hessian)
+        uphill = self.gradient @ axes / (np.abs(curvatures) + 1e-9)
+        step = axes @ np.clip(uphill, -self.radius, self.radius)
+        self.trial = np.clip(self.point + step, -_LOG_LIMIT, _LOG_LIMIT)
+        self.is_done = self.gradient @ (self.trial - self.point) < TOLERANCE
 
 
 def _measure_slopes(points: list[np.ndarray], rows: np.ndarray, weights: np.ndarray) -> np.ndarray:

@@ -89,5 +89,6 @@ def distinct_vectors(frame: DataFrame, columns: Sequence[str]) -> Iterator[Vecto
     """Hold the distinct vectors of the non-null ``columns`` on the executors during a fit."""
     features = (F.col(name).cast("double").alias(name) for name in columns)
     counted = frame.groupBy(*features).agg(F.count("*").cast("double").alias("weight"))
-    with cached(materialize(counted)) as held:
+    # Sorted, the vectors are summed in the same order however the input's rows were arranged.
+    with cached(materialize(counted.sortWithinPartitions(*columns))) as held:
         yield Vectors(held)

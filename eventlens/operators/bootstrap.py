@@ -5,7 +5,7 @@ multinomial draw over the histogram of outcomes. Spark builds the histogram and
 it, which makes a resample cost the same for a billion users as for a thousand.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -21,6 +21,8 @@ from eventlens.session import materialize
 
 # Spend is cut into this many bands per doubling, so 64-bit amounts make at most 1,009 bands.
 _BANDS_PER_DOUBLING = 16
+# A task holds about this many histogram bars of all resamples at a time.
+_DRAWS_AT_ONCE = 1_000_000
 
 
 def _tails(confidence: float) -> list[float]:
@@ -91,29 +93,8 @@ def revenue_share_bootstrap(
         .groupBy(band.alias("band"), "revenue_cents")
         .agg(F.count("*").alias("purchasers"))
     )
-    bands = dict(sorted(histogram.groupBy("band").sum("purchasers").collect(), reverse=True))
-    sizes = np.array(list(bands.values()) or [1])
-    n = sizes.sum()
-
-    # Resample 0 is the observed data.
-    dealt = np.vstack([sizes, np.random.default_rng(seed).multinomial(n, sizes / n, resamples)])
-    ranked_above = dealt.cumsum(axis=1) - dealt
-    place_of = {band: place for place, band in enumerate(bands)}
-    seats = np.array([-(-n * pct // 100) for pct in top_pcts])
-
-    def spend_in_band(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("revenue_cents", ascending=False)
-        place = place_of[rows["band"].iloc[0]]
-        spend, purchasers = rows["revenue_cents"].to_numpy(float), rows["purchasers"].to_numpy()
-        free_seats = seats[:, None] - ranked_above[:, place]
-        random = np.random.default_rng([seed, place + 1])
-        parts = []
-        for chunk, drawn in _draw_in_chunks(random, dealt[:, place], purchasers):
-            ahead = drawn.cumsum(axis=1) - drawn
-            seated = np.clip(free_seats[:, chunk, None] - ahead, 0, drawn)
-            top, whole = (seated * spend).sum(axis=2), (drawn * spend).sum(axis=1)
-            parts.append(pd.DataFrame({"resample": chunk, "top": list(top.T), "whole": whole}))
-        return pd.concat(parts)
+    band_sizes = dict(histogram.groupBy("band").sum("purchasers").collect())
+    resampler = _BandResampler(band_sizes, top_pcts, resamples, seed)
 
     shares = (
         record(top_pct=F.lit(pct), share=ratio(F.sum(F.col("top")[index]), F.sum("whole")))
@@ -124,7 +105,7 @@ def revenue_share_bootstrap(
     return (
         histogram.repartition(events.sparkSession.sparkContext.defaultParallelism, "band")
         .groupBy("band")
-        .applyInPandas(spend_in_band, "resample int, top array<double>, whole double")
+        .applyInPandas(lambda bars: resampler.spend_in_band(bars), _BandResampler.SCHEMA)
         .groupBy("resample")
         .agg(F.array(*shares).alias("shares"))
         .select("resample", F.inline("shares"))
@@ -137,13 +118,35 @@ def revenue_share_bootstrap(
     )
 
 
-def _draw_in_chunks(
-    random: np.random.Generator, draws: np.ndarray, counts: np.ndarray, cells: int = 1_000_000
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Yield resample numbers and their draws per histogram bar, about ``cells`` at a time."""
-    per_chunk = max(1, cells // len(counts))
-    for start in range(0, len(draws), per_chunk):
-        chunk = np.arange(start, min(start + per_chunk, len(draws)))
-        drawn = random.multinomial(draws[chunk], counts / counts.sum())
-        drawn[chunk == 0] = counts
-        yield chunk, drawn
+class _BandResampler:
+    """How many purchasers each resample draws from each band. Resample 0 is the observed data."""
+
+    SCHEMA = "resample int, top array<double>, whole double"
+
+    def __init__(self, sizes: dict[int, int], top_pcts: Sequence[int], resamples: int, seed: int):
+        self.seed = seed
+        self.bands = sorted(sizes, reverse=True)
+        observed = np.array([sizes[band] for band in self.bands] or [1])
+        n = observed.sum()
+        drawn = np.random.default_rng(seed).multinomial(n, observed / n, resamples)
+        self.draws = np.vstack([observed, drawn])
+        self.top_sizes = np.array([(n * pct + 99) // 100 for pct in top_pcts])
+
+    def spend_in_band(self, bars: pd.DataFrame) -> pd.DataFrame:
+        """Per resample, one band's part of the ``top`` groups' spend and of the ``whole``."""
+        bars = bars.sort_values("revenue_cents", ascending=False)
+        spend, purchasers = bars["revenue_cents"].to_numpy(float), bars["purchasers"].to_numpy()
+        place = self.bands.index(bars["band"].iloc[0])
+        room_at_top = self.top_sizes[:, None] - self.draws[:, :place].sum(axis=1)
+        random = np.random.default_rng([self.seed, place + 1])
+
+        parts, at_once = [], max(1, _DRAWS_AT_ONCE // len(bars))
+        for first in range(0, len(self.draws), at_once):
+            chunk = np.arange(first, min(first + at_once, len(self.draws)))
+            drawn = random.multinomial(self.draws[chunk, place], purchasers / purchasers.sum())
+            drawn[chunk == 0] = purchasers
+            ahead = drawn.cumsum(axis=1) - drawn
+            at_top = np.clip(room_at_top[:, chunk, None] - ahead, 0, drawn)
+            top, whole = (at_top * spend).sum(axis=2), (drawn * spend).sum(axis=1)
+            parts.append(pd.DataFrame({"resample": chunk, "top": list(top.T), "whole": whole}))
+        return pd.concat(parts)

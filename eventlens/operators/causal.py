@@ -74,23 +74,10 @@ def rollout_staggered_did(
     """
     if weeks_before < 1:
         raise ValueError("weeks_before must include the base week")
-    plan = rollouts.select("country", "launched_on")
-    members = cohort_members(users, ["country"]).join(plan, "country")
-    cohort = ["launched_on", "cohort_week"]
-    buyers = materialize(
-        usable(events)
-        .groupBy(buyer_id(purchase), week_of("event_date").alias("bought_week"))
-        .agg(F.max("event_date").alias("last_date"))
-        .join(members, "user_id", "left")
-        .groupBy(*cohort, "bought_week")
-        .agg(F.count("*").alias("buyers"), F.max("last_date").alias("last_date"))
-    )
-    cohorts = members.groupBy(*cohort).agg(F.count("*").alias("size"))
-
-    # From here on the rows are cohort totals, whose number depends only on the calendar.
-    last_date = buyers.agg(F.max("last_date")).scalar()
+    totals = _cohort_totals(events, users, rollouts, purchase)
+    last_date = totals.agg(F.max("last_date")).scalar()
     wave = F.when(F.col("launched_on") <= last_date, week_of("launched_on"))
-    waves = plan.select(wave.alias("wave")).agg(F.collect_set("wave")).scalar()
+    waves = rollouts.select(wave.alias("wave")).agg(F.collect_set("wave")).scalar()
     week = add_weeks("launch_week", F.col("event_week"))
     groups = {"treated": F.col("wave") == F.col("launch_week"), "control": F.col("wave").isNull()}
 
@@ -104,8 +91,7 @@ def rollout_staggered_did(
     gap = F.col("treated_rate") - F.col("control_rate")
     base_gap = F.max(F.when(F.col("event_week") == -1, gap)).over(Window.partitionBy("launch_week"))
     return (
-        cohorts.unionByName(buyers.drop("last_date"), allowMissingColumns=True)
-        .withColumns({"wave": wave, "waves": waves})
+        totals.withColumns({"wave": wave, "waves": waves})
         .withColumn("launch_week", F.explode("waves"))
         .where(F.col("cohort_week") < add_weeks("launch_week", -1))
         .withColumn("event_week", each_of(-weeks_before, weeks_after))
@@ -119,3 +105,24 @@ def rollout_staggered_did(
         .where(F.least("treated_users", "control_users") > 0)
         .withColumn("effect", gap - base_gap)
     )
+
+
+def _cohort_totals(
+    events: DataFrame, users: DataFrame, rollouts: DataFrame, purchase: str
+) -> DataFrame:
+    """Per launch date and signup week: a row with its ``size``, and one per week with ``buyers``.
+
+    The number of rows depends only on the calendar. Their greatest ``last_date`` is the log's.
+    """
+    members = cohort_members(users, ["country"]).join(rollouts, "country")
+    cohort = ["launched_on", "cohort_week"]
+    sizes = members.groupBy(*cohort).agg(F.count("*").alias("size"))
+    buyers = (
+        usable(events)
+        .groupBy(buyer_id(purchase), week_of("event_date").alias("bought_week"))
+        .agg(F.max("event_date").alias("last_date"))
+        .join(members, "user_id", "left")
+        .groupBy(*cohort, "bought_week")
+        .agg(F.count("*").alias("buyers"), F.max("last_date").alias("last_date"))
+    )
+    return materialize(sizes.unionByName(buyers, allowMissingColumns=True))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.dates import interval, moment
+from eventlens.sources.schemas import STORED_LOG_MARK
 
 # The event names of the four funnel steps.
 VIEW = "view_product"
@@ -49,30 +50,42 @@ def buyer_id(purchase: str = PURCHASE) -> Column:
     return F.when(is_named(purchase), F.col("user_id")).alias("user_id")
 
 
+def _is_stored_log(events: DataFrame) -> bool:
+    return any(STORED_LOG_MARK in field.metadata for field in events.schema)
+
+
 def usable(events: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """The events that analyses count, with their ``event_date``.
 
-    A log that is partitioned by ``event_date`` keeps that column, so date filters skip folders.
+    A stored log holds only those and is partitioned by that date. Date filters on it skip whole
+    folders, and an analysis by date never reads ``event_time``.
     """
-    log = events.where(is_usable())
-    if "event_date" not in events.columns:
-        log = log.withColumn("event_date", F.to_date("event_time"))
+    log = events
+    if not _is_stored_log(events):
+        log = events.where(is_usable()).withColumn("event_date", F.to_date("event_time"))
     if as_of is None:
         return log
     end = moment(as_of)
     return log.where((F.col("event_time") <= end) & (F.col("event_date") <= F.to_date(end)))
 
 
+def _latest(events: DataFrame, minus: timedelta) -> DataFrame:
+    log = usable(events)
+    if _is_stored_log(events):
+        log = log.where(F.col("event_date") == today(events))
+    return log.agg(F.max("event_time") - interval(minus))
+
+
 def latest_time(events: DataFrame) -> datetime | None:
     """Find now at once, to pass as ``as_of`` to several operators; none for an empty log."""
-    return usable(events).agg(F.max("event_time")).first()[0]
+    return _latest(events, timedelta()).first()[0]
 
 
 def days_ago(events: DataFrame, days: int, as_of: datetime | None = None) -> Column:
     """The time ``days`` times 24 hours before now."""
     if as_of is not None:
         return moment(as_of - timedelta(days=days))
-    return usable(events).agg(F.max("event_time") - interval(timedelta(days=days))).scalar()
+    return _latest(events, timedelta(days=days)).scalar()
 
 
 def today(events: DataFrame, as_of: datetime | None = None) -> Column:

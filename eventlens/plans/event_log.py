@@ -7,7 +7,7 @@ from eventlens.functions.columns import aliased
 from eventlens.operators.events import purchase_cents, usable
 from eventlens.operators.sieve import sieve
 from eventlens.session import materialize
-from eventlens.sources.schemas import DATE, DELIVERED_EVENTS, EVENTS, declare
+from eventlens.sources.schemas import DELIVERED_EVENTS, EVENTS, LOG_PARTITION, declare
 from eventlens.sources.stored import StoredTable
 
 # Events carry no id: rows that are equal in these columns, null included, are one event.
@@ -22,7 +22,7 @@ class EventLog:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        schema = declare(DELIVERED_EVENTS, event_date=DATE)
+        schema = declare(DELIVERED_EVENTS, LOG_PARTITION)
         self.events = StoredTable(spark, f"{folder}/events", schema, partition_by=["event_date"])
         self.earlier_receipts = StoredTable(spark, f"{folder}/earlier_receipts", schema, _IDENTITY)
 

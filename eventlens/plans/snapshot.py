@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.columns import total
 from eventlens.operators.events import is_usable, usable
 from eventlens.session import run_together
-from eventlens.sources.schemas import DATE, DELIVERED_EVENTS, EVENTS, TEXT, USERS, declare
+from eventlens.sources.schemas import DELIVERED_EVENTS, EVENTS, LOG_PARTITION, TEXT, USERS, declare
 from eventlens.sources.stored import StoredTable
 from eventlens.sources.tables import scan_table
 
@@ -27,7 +27,7 @@ class Snapshot(NamedTuple):
 
 def snapshot_tables(spark: SparkSession, folder: str) -> dict[str, StoredTable]:
     """Events are partitioned by date, so analyses of recent weeks skip the rest of the log."""
-    dated = declare(EVENTS, event_date=DATE)
+    dated = declare(EVENTS, LOG_PARTITION)
     rejected = declare(DELIVERED_EVENTS, reason=TEXT)
     return {
         "users": StoredTable(spark, f"{folder}/users", USERS),

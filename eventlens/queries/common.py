@@ -2,17 +2,35 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventlens.plans.snapshot import open_snapshot
+from eventlens.sources.files import Folder
 from eventlens.sources.tables import scan_table
 
 
+def _holds_snapshot(spark: SparkSession, data_dir: str) -> bool:
+    folder = Folder(spark, data_dir)
+    return not folder.holds("shop_events.parquet") and folder.holds("rejected_events")
+
+
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scan_table(spark, data_dir, "shop_events")
+    """The events to analyse, from a folder of raw tables or from a stored snapshot."""
+    if _holds_snapshot(spark, data_dir):
+        return open_snapshot(spark, data_dir).events
+    return read_deliveries(spark, data_dir)
 
 
 def read_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users, from a folder of raw tables or from a stored snapshot."""
+    if _holds_snapshot(spark, data_dir):
+        return open_snapshot(spark, data_dir).users
     return scan_table(spark, data_dir, "shop_users")
 
 
+def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw events as they were delivered, each with its ``received_at``."""
+    return scan_table(spark, data_dir, "shop_events")
+
+
 def percent_sql(part: str, whole: str) -> str:
     return f"(100 * ({part})::DOUBLE / nullif({whole}, 0))"
 

@@ -13,7 +13,7 @@ from eventlens.plans.feed import FeedStore
 from eventlens.plans.snapshot import describe_snapshot, rebuild_snapshot
 from eventlens.plans.user_table import UserTable
 from eventlens.plans.wpau_series import WpauSeries, restatement
-from eventlens.queries.common import LOG_CTE, WINDOWS_CTE, read_events, read_users
+from eventlens.queries.common import LOG_CTE, WINDOWS_CTE, read_deliveries, read_users
 from eventlens.session import scratch_folder
 from eventlens.sources import tables
 from eventlens.sources.batches import equal_batches, monthly_batches, split_off_latest
@@ -59,7 +59,7 @@ REPLACE_TABLE_SQL = "SELECT * FROM shop_users"
 
 def event_log_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Faulty rows per date of arrival, to catch a broken client before it moves a metric."""
-    return quality.event_log_quality(read_events(spark, data_dir))
+    return quality.event_log_quality(read_deliveries(spark, data_dir))
 
 
 _STEP_NAMES = "('view_product', 'add_to_cart', 'checkout', 'purchase')"
@@ -111,7 +111,7 @@ def event_log_incremental_load(
     The newest month is merged once more, as it is after a stop, and adds nothing.
     """
     log = EventLog(spark, output_dir or scratch_folder(spark))
-    deliveries = monthly_batches(read_events(spark, data_dir), "received_at")
+    deliveries = monthly_batches(read_deliveries(spark, data_dir), "received_at")
     for delivery in deliveries + deliveries[-1:]:
         log.merge(delivery)
     return describe_log(log.read())
@@ -161,7 +161,8 @@ def wpau_restatement(
 
     The update is made twice, as it is after a stop; the second one writes nothing.
     """
-    known, later = split_off_latest(read_events(spark, data_dir), "received_at", timedelta(days=7))
+    history = read_deliveries(spark, data_dir)
+    known, later = split_off_latest(history, "received_at", timedelta(days=7))
     published = WpauSeries(spark, output_dir or scratch_folder(spark))
     published.start_from(known)
     before = published.series.read()

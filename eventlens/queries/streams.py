@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.models.segments import kmeans_segments
 from eventlens.operators.engagement import engagement_features
-from eventlens.queries.common import LOG_CTE, percent_sql, read_events, read_users
+from eventlens.queries.common import LOG_CTE, percent_sql, read_deliveries, read_users
 from eventlens.queries.funnel import FUNNEL_USER_STAGES_SQL
 from eventlens.queries.guardrails import SETTLED_CTE
 from eventlens.queries.north_star import WPAU_DAILY_SQL
@@ -25,7 +25,7 @@ from eventlens.streaming.segments import SegmentScoring
 
 
 def _event_history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
-    return read_events(spark, data_dir), "received_at"
+    return read_deliveries(spark, data_dir), "received_at"
 
 
 def stream_event_ingest(
@@ -169,7 +169,8 @@ def stream_segment_scoring(
 ) -> DataFrame:
     """Save a segmentation fitted a week ago, and keep users assigned to it as events stream in."""
     folder = output_dir or scratch_folder(spark)
-    known, later = split_off_latest(read_events(spark, data_dir), "received_at", timedelta(days=7))
+    history = read_deliveries(spark, data_dir)
+    known, later = split_off_latest(history, "received_at", timedelta(days=7))
     model_path = f"{folder}/kmeans_model"
     if not StoredTable(spark, model_path).versions():
         _, model = kmeans_segments(engagement_features(known))

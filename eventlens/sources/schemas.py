@@ -32,6 +32,9 @@ EVENTS = declare(
     user_id=LONG, event_name=TEXT, event_time=TIME, product_id=LONG, revenue_cents=LONG
 )
 DELIVERED_EVENTS = declare(EVENTS, received_at=TIME)
+# The partition column of a stored log. Its mark vouches that every row has a user and a time.
+STORED_LOG_MARK = "eventlens.stored_log"
+LOG_PARTITION = StructType([StructField("event_date", DATE, metadata={STORED_LOG_MARK: True})])
 PAYMENTS = declare(payment_id=LONG, user_id=LONG, amount_cents=LONG, status=TEXT, paid_at=TIME)
 REFUNDS = declare(refund_id=LONG, payment_id=LONG, amount_cents=LONG, refunded_at=TIME, reason=TEXT)
 

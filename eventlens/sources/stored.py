@@ -87,7 +87,9 @@ class StoredTable:
         reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
         writes = reader.option("basePath", self.path).parquet(*paths) if paths else reader.parquet()
         rows = self._newest_per_key(writes) if self.keys and len(paths) > 1 else writes
-        return rows.drop("version") if self.schema is None else rows.select(*self.schema.names)
+        if self.schema is None:
+            return rows.drop("version")
+        return rows.select(*(F.col(f.name).alias(f.name, metadata=f.metadata) for f in self.schema))
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows`` the whole table."""

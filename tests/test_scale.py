@@ -3,17 +3,18 @@
 import inspect
 import re
 import shutil
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from eventlens.catalogue import QUERIES
-from eventlens.operators import engagement, funnel, north_star
+from eventlens.catalogue import QUERIES, plain_sql
+from eventlens.operators import funnel
 from eventlens.plans.snapshot import rebuild_snapshot
 from eventlens.queries.common import read_events
 from eventlens.session import session_settings
 from eventlens.streaming.carts import PAY_WITHIN, unpaid_carts
-from tests.support import assert_same_rows
+from tests.support import assert_matches_sql
 
 ANALYSES = [n for n in QUERIES if "output_dir" not in inspect.signature(QUERIES[n]).parameters]
 # As on a large cluster, no table is small enough to broadcast and no shuffle to coalesce.
@@ -141,14 +142,27 @@ def test_the_log_is_read_no_more_than_needed(spark, datasets, run_recorded, name
         assert re.search(r"IsNotNull\(user_id\)", scan.metadata().apply("PushedFilters"))
 
 
+@pytest.fixture(scope="module")
+def snapshot_dir(spark, datasets, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("snapshot"))
+    rebuild_snapshot(spark, datasets["sf0.01"], folder)
+    return folder
+
+
 @pytest.mark.parametrize(
-    "operator, dates", [(engagement.power_user_curve, 29), (north_star.wpau_decomposition, 14)]
+    "name, dates_read",
+    [
+        ("power_user_curve", {"user_id": 29, "event_time": 29 + 1}),
+        ("wpau_decomposition", {"user_id": 14, "event_name": 14}),
+        ("retention_weekly", {"user_id": 142}),
+    ],
 )
-def test_recent_windows_skip_the_snapshots_older_dates(
-    spark, datasets, run_recorded, tmp_path, operator, dates
+def test_queries_on_a_snapshot_read_only_the_dates_and_columns_they_need(
+    spark, datasets, snapshot_dir, run_recorded, name, dates_read
 ):
-    stored = rebuild_snapshot(spark, datasets["sf0.01"], str(tmp_path)).events
-    scans = scans_of(run_recorded(lambda: operator(stored)), "events")
-    assert min(scan.metrics().apply("numPartitions").value() for scan in scans) == dates
-    raw = read_events(spark, datasets["sf0.01"])
-    assert_same_rows(operator(stored).collect(), operator(raw).collect())
+    read = Counter()
+    for scan in scans_of(run_recorded(lambda: QUERIES[name](spark, snapshot_dir)), "events"):
+        for column in scan.requiredSchema().fieldNames():
+            read[column] += scan.metrics().apply("numPartitions").value()
+    assert read == dates_read
+    assert_matches_sql(QUERIES[name](spark, snapshot_dir), datasets["sf0.01"], plain_sql(name))
