@@ -43,8 +43,8 @@ def _run(spark: SparkSession, name: str, data_dir: str, output_dir: str | None)
 def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     if options.command == "list":
-        for name, query in QUERIES.items():
-            print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")
+        purposes = {name: inspect.getdoc(query).splitlines()[0] for name, query in QUERIES.items()}
+        sys.stdout.write("".join(f"{name:32}{purpose}\n" for name, purpose in purposes.items()))
         return 0
 
     spark = SparkSession.getActiveSession() or build_session(options.master)

@@ -16,10 +16,11 @@ def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     This is a Bloom filter with one hash, for key sets far beyond the few megabytes up to which
     Spark adds one by itself. Of the unwanted keys, 0.4% get through when a million are wanted and
-    31% when a hundred million are. The keys must have the same types on both sides.
+    31% when a hundred million are.
     """
     digest = F.xxhash64(*keys)
     word, bit = F.pmod(F.shiftright(digest, 6), F.lit(_WORDS)), single_bit(digest)
-    bitmap = wanted.groupBy(word.alias("sieve_word")).agg(F.bit_or(bit).alias("sieve_bits"))
+    typed = wanted.select(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    bitmap = typed.groupBy(word.alias("sieve_word")).agg(F.bit_or(bit).alias("sieve_bits"))
     is_set = (word == F.col("sieve_word")) & (bit.bitwiseAND(F.col("sieve_bits")) != 0)
     return rows.join(F.broadcast(bitmap), is_set, "left_semi")

@@ -25,7 +25,8 @@ def scan_table(spark: SparkSession, data_dir: str, name: str = "shop_events") ->
     return tables.scan_table(spark, data_dir, name)
 
 
-SCAN_TABLE_SQL = "SELECT * FROM shop_events"
+SCAN_TABLE_SQL = """
+SELECT user_id, event_name, event_time, product_id, revenue_cents, received_at FROM shop_events"""
 
 
 def ingest_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +55,7 @@ def replace_table(
     return tables.replace_table(tables.scan_table(spark, data_dir, name), f"{folder}/{name}")
 
 
-REPLACE_TABLE_SQL = "SELECT * FROM shop_users"
+REPLACE_TABLE_SQL = "SELECT user_id, signup_date, country, device, channel FROM shop_users"
 
 
 def event_log_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,8 +111,9 @@ def event_log_incremental_load(
 
     The newest month is merged once more, as it is after a stop, and adds nothing.
     """
+    history = read_deliveries(spark, data_dir)
+    deliveries = monthly_batches(history, "received_at", scratch_folder(spark))
     log = EventLog(spark, output_dir or scratch_folder(spark))
-    deliveries = monthly_batches(read_deliveries(spark, data_dir), "received_at")
     for delivery in deliveries + deliveries[-1:]:
         log.merge(delivery)
     return describe_log(log.read())
@@ -151,7 +153,8 @@ WITH winners AS (
 SELECT user_id, signup_date, country, device, channel, update_id AS last_update_id
 FROM winners WHERE change_type = 'upsert'
 UNION ALL
-SELECT *, NULL FROM shop_users ANTI JOIN winners USING (user_id)"""
+SELECT user_id, signup_date, country, device, channel, NULL
+FROM shop_users ANTI JOIN winners USING (user_id)"""
 
 
 def wpau_restatement(

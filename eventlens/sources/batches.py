@@ -1,12 +1,25 @@
 """Cut a table into consecutive batches, to backfill an incremental job from its history."""
 
 from datetime import datetime, timedelta
-from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from eventlens.functions.dates import moment
+from eventlens.sources.schemas import LONG, declare
+from eventlens.sources.stored import StoredTable
+
+
+class StagedBatches(StoredTable):
+    """A copy of ``table`` split by a column ``batch``, so that each batch reads only its files."""
+
+    def __init__(self, table: DataFrame, path: str):
+        schema = declare(table.schema, batch=LONG)
+        super().__init__(table.sparkSession, path, schema, partition_by=["batch"])
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        """Few batches need no shuffle. Small row groups let many tasks share each of them."""
+        return rows.write.option("parquet.block.size", 4 * 2**20)
 
 
 def batch_number(table: DataFrame, order: str, batches: int) -> Column:
@@ -23,12 +36,11 @@ def equal_batches(table: DataFrame, order: str, batches: int) -> list[DataFrame]
     return [table.where(number == batch) for batch in range(batches)]
 
 
-def monthly_batches(table: DataFrame, time: str) -> list[DataFrame]:
-    """One batch per calendar month of the non-null column ``time``, oldest first."""
-    month = F.trunc(F.to_date(time), "month")
-    months = table.select(month.cast("timestamp_ntz")).distinct().collect()
-    begun = [F.col(time) >= moment(start) for (start,) in sorted(months)]
-    return [table.where(this & ~following) for this, following in pairwise([*begun, F.lit(False)])]
+def monthly_batches(table: DataFrame, time: str, path: str) -> list[DataFrame]:
+    """Stage one batch per calendar month of the non-null ``time`` at ``path``, oldest first."""
+    staged = StagedBatches(table, path)
+    staged.replace(table.withColumn("batch", F.year(time) * 100 + F.month(time)))
+    return [staged.read([month]).drop("batch") for month in sorted(staged.partitions(), key=int)]
 
 
 def split_off_latest(table: DataFrame, time: str, span: timedelta) -> tuple[DataFrame, DataFrame]:

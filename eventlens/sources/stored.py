@@ -1,15 +1,15 @@
 """Output tables that are never seen half-written.
 
-Every write goes to a new numbered Parquet folder, such as ``report/version=00000002-full``, and
-counts only once Spark has left its ``_SUCCESS`` marker there. A failed write therefore leaves the
-table as it was, a job may read the table that it replaces, and nothing is ever deleted.
+Every write goes to a new numbered Parquet folder, such as ``report/table_version=00000002-full``,
+and counts only once Spark has left its ``_SUCCESS`` marker there. A failed write therefore leaves
+the table as it was, a job may read the table that it replaces, and nothing is ever deleted.
 """
 
 import re
 from collections.abc import Collection, Iterator, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,7 +18,8 @@ from eventlens.sources.files import Folder
 # A table is due for compaction once a read would have to merge this many writes.
 COMPACT_AFTER = 16
 
-_FOLDER_NAME = re.compile(r"version=(\d{8})-(full|added)(?:-([\w.-]+))?", re.ASCII)
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_FOLDER_NAME = re.compile(r"table_version=(\d{8})-(full|added|changed)(?:-([\w.-]+))?", re.ASCII)
 
 
 class Version(NamedTuple):
@@ -30,16 +31,14 @@ class Version(NamedTuple):
 
     @property
     def folder(self) -> str:
-        return "-".join(filter(None, (f"version={self.number:08d}", self.kind, self.label)))
+        return "-".join(filter(None, (f"table_version={self.number:08d}", self.kind, self.label)))
 
 
 class StoredTable:
     """A table made of its newest full write and the writes added since.
 
     ``keys`` identify a row for :meth:`upsert`. With a ``schema``, which a partitioned table needs,
-    the table reads as empty until it is first written. ``rebalance`` shuffles a partitioned write
-    so that each partition gets few files, yet a very large one is split. A table has one writer
-    at a time.
+    the table reads as empty until it is first written. A table has one writer at a time.
     """
 
     def __init__(
@@ -49,14 +48,12 @@ class StoredTable:
         schema: StructType | str | None = None,
         keys: Sequence[str] = (),
         partition_by: Sequence[str] = (),
-        rebalance: bool = True,
     ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
         self.partition_by = list(partition_by)
-        self.rebalance = rebalance
         self._folder = Folder(spark, path)
 
     def versions(self) -> list[Version]:
@@ -78,17 +75,25 @@ class StoredTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The table or, without listing the files of the others, some of its :meth:`partitions`."""
+        versions = self.versions()
+        if not self.keys and any(version.kind == "changed" for version in versions):
+            raise ValueError(f"{self.path} holds upserts; open it with the keys of its rows")
         if partitions is None:
-            paths = [f"{self.path}/{version.folder}" for version in self.versions()]
+            paths = [f"{self.path}/{version.folder}" for version in versions]
         else:
             paths = [path for value, path in self._partition_folders() if value in partitions]
-        if not paths and self.schema is None:
+        if paths:
+            reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
+            rows = reader.option("basePath", self.path).parquet(*paths)
+        elif self.schema:
+            blanks = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
+            rows = self.spark.range(1).select(*blanks).limit(0)
+        else:
             raise FileNotFoundError(f"no finished table at {self.path}")
-        reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
-        writes = reader.option("basePath", self.path).parquet(*paths) if paths else reader.parquet()
-        rows = self._newest_per_key(writes) if self.keys and len(paths) > 1 else writes
-        if self.schema is None:
-            return rows.drop("version")
+        if self.keys and len(paths) > 1:
+            rows = self._newest_per_key(rows)
+        if not self.schema:
+            return rows.drop("table_version")
         return rows.select(*(F.col(f.name).alias(f.name, metadata=f.metadata) for f in self.schema))
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
@@ -97,15 +102,15 @@ class StoredTable:
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add ``rows``. A write whose ``label`` has finished before is not made again."""
-        earlier = (version for version in self._started() if label and version.label == label)
-        if not any(map(self._finished, earlier)):
+        if not self._has_written(label):
             self._write(rows, "added", label)
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Insert or replace one row per key, writing only those rows."""
         if not self.keys:
             raise ValueError(f"{self.path} has no keys to upsert by")
-        self.append(rows, label)
+        if not self._has_written(label):
+            self._write(rows, "changed", label)
         self.compact_if_due()
 
     def compact_if_due(self, keep: Column | None = None) -> None:
@@ -125,6 +130,9 @@ class StoredTable:
     def _finished(self, version: Version) -> bool:
         return self._folder.holds(f"{version.folder}/_SUCCESS")
 
+    def _has_written(self, label: str | None) -> bool:
+        return bool(label) and any(v.label == label and self._finished(v) for v in self._started())
+
     def _partition_folders(self) -> Iterator[tuple[str, str]]:
         for version in self.versions():
             folder = Folder(self.spark, f"{self.path}/{version.folder}")
@@ -134,8 +142,9 @@ class StoredTable:
                     yield value, f"{folder.path}/{name}"
 
     def _newest_per_key(self, writes: DataFrame) -> DataFrame:
-        columns = writes.drop("version").columns
-        newest = [F.max_by(c, "version").alias(c) for c in columns if c not in self.keys]
+        columns = writes.drop("table_version").columns
+        number = F.substring_index("table_version", "-", 1).cast("int")
+        newest = [F.max_by(c, number).alias(c) for c in columns if c not in self.keys]
         return writes.groupBy(*self.keys).agg(*newest).select(*columns)
 
     def _write(self, rows: DataFrame, kind: str, label: str | None) -> None:
@@ -145,7 +154,9 @@ class StoredTable:
             raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {label!r}")
         if self.schema is not None:
             rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        if self.partition_by and self.rebalance:
-            rows = rows.hint("rebalance", *self.partition_by)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer = self._writer(rows).option(_MARK_SUCCESS, "true")
         writer.parquet(f"{self.path}/{folder}", partitionBy=self.partition_by or None)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        """Rebalancing gives each partition few files, yet splits a very large one."""
+        return (rows.hint("rebalance", *self.partition_by) if self.partition_by else rows).write

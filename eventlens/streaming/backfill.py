@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from eventlens.sources.batches import batch_number
+from eventlens.sources.batches import StagedBatches, batch_number
 from eventlens.sources.files import Folder
-from eventlens.sources.stored import StoredTable
 from eventlens.streaming.job import StreamJob, read_inbox
 
 
@@ -18,11 +17,9 @@ def backfill(job: StreamJob, *histories: tuple[DataFrame, str], deliveries: int
     spark = job.spark
     routes, streams = [], []
     for number, (table, arrival) in enumerate(histories):
-        staging = StoredTable(
-            spark, f"{job.folder}/staging-{number}", partition_by=["delivery"], rebalance=False
-        )
+        staging = StagedBatches(table, f"{job.folder}/staging-{number}")
         if not staging.versions():
-            staging.replace(table.withColumn("delivery", batch_number(table, arrival, deliveries)))
+            staging.replace(table.withColumn("batch", batch_number(table, arrival, deliveries)))
         inbox = Folder(spark, f"{job.folder}/inbox-{number}")
         inbox.create()
         routes.append((f"{staging.path}/{staging.versions()[0].folder}", inbox.path))
@@ -30,7 +27,7 @@ def backfill(job: StreamJob, *histories: tuple[DataFrame, str], deliveries: int
 
     for delivery in range(deliveries):
         for staged, inbox_path in routes:
-            parcel = Folder(spark, f"{staged}/delivery={delivery}")
+            parcel = Folder(spark, f"{staged}/batch={delivery}")
             if parcel.exists():
                 parcel.move_to(f"{inbox_path}/delivery-{delivery}")
         job.start(*streams).awaitTermination()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from eventlens.session import session_settings
+from eventlens.session import is_local, session_settings
 from eventlens.sources.stored import StoredTable
 
 # Used unless the session says otherwise. RocksDB keeps large state off the executors' heaps.
@@ -52,8 +52,11 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume. Run ``every`` interval, or by default until the input is used up."""
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        defaults = _STREAM_DEFAULTS | {"spark.sql.shuffle.partitions": cores}
+        defaults = dict(_STREAM_DEFAULTS)
+        if is_local(self.spark):
+            # State partitions are never coalesced, and one machine has no use for 200 of them.
+            cores = self.spark.sparkContext.defaultParallelism
+            defaults["spark.sql.shuffle.partitions"] = str(cores)
         settings = {name: self.spark.conf.get(name, value) for name, value in defaults.items()}
         trigger = {"processingTime": every} if every else {"availableNow": True}
         with session_settings(self.spark, settings):

@@ -57,8 +57,10 @@ class SegmentScoring(StreamJob):
         )
 
     def start_from(self, history: DataFrame) -> None:
-        """Take in the events from before the stream begins."""
-        self.store(self.transform(trailing(history, self.days, latest_time(history))), "history")
+        """Take in the events from before the stream begins, unless that has been done."""
+        if not self.assignments.versions():
+            window = trailing(history, self.days, latest_time(history))
+            self.store(self.transform(window), "history")
 
     def transform(self, events: DataFrame) -> DataFrame:
         amounts = {

@@ -88,7 +88,7 @@ def test_covering_counts_equal_a_scan_of_all_spans(spark, spans):
 def test_sieve_keeps_every_wanted_row_and_few_others(spark):
     everything = spark.range(-100_000, 100_000).selectExpr("nullif(id, 0) AS key")
     wanted = everything.where("key IS NULL OR key % 10 = 0")
-    kept = sieve(everything, wanted.union(wanted), ["key"])
+    kept = sieve(everything, wanted.union(wanted).selectExpr("int(key) AS key"), ["key"])
     assert wanted.subtract(kept).isEmpty()
     assert wanted.count() <= kept.count() < wanted.count() + 100
 

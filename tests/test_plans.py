@@ -71,7 +71,7 @@ def test_refresh_redoes_only_unfinished_outputs(spark, datasets, tmp_path):
     full_refresh(spark, datasets["sf0.001"], folder, "monday")
     assert full_refresh(spark, data_dir, folder, "tuesday", stop_after="funnel") is None
     # A made-up write that was cut short: data files without the marker of success.
-    cut_short = tmp_path / "rfm_top" / "version=00000002-full-tuesday.1"
+    cut_short = tmp_path / "rfm_top" / "table_version=00000002-full-tuesday.1"
     no_marker = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
     spark.range(3).write.options(**no_marker).parquet(str(cut_short))
     finished = {name: files_under(tmp_path / name) for name in ("events", "funnel_overall")}

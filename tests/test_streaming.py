@@ -1,5 +1,6 @@
 """Streaming jobs give the batch answer for any cuts, and after a crash at the worst moment."""
 
+import itertools
 from datetime import timedelta
 
 import numpy as np
@@ -13,6 +14,7 @@ from eventlens.operators.engagement import engagement_features
 from eventlens.operators.events import CART, PURCHASE, VIEW
 from eventlens.queries.common import read_events, read_users
 from eventlens.queries.streams import stream_segment_scoring
+from eventlens.sources import stored
 from eventlens.sources.batches import equal_batches, split_off_latest
 from eventlens.sources.stored import StoredTable
 from eventlens.sources.tables import scan_table
@@ -49,35 +51,46 @@ def deliver(job, *tables) -> int:
     return sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators)
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_a_crash_after_any_write_neither_loses_nor_recounts_rows(
-    spark, datasets, name, tmp_path, monkeypatch
-):
-    data_dir = datasets["odd"]
-    sources = {"shop_events": "received_at"}
-    if name == "stream_refund_matching":
-        sources = {"payments": "paid_at", "refunds": "refunded_at"}
-    histories = [(scan_table(spark, data_dir, table), sources[table]) for table in sources]
-    extra = [read_users(spark, data_dir)] if name == "stream_retention_weekly" else []
+@pytest.fixture
+def despite_crashes(monkeypatch):
+    """Rerun an action until it ends, crashing it after each table's second and third write.
 
-    # Crash once after each table's second write, before Spark has committed the micro-batch.
-    write, writes, crashes = StoredTable._write, [], 0
+    The write is then durable but its micro-batch is not. Tables also compact much sooner.
+    """
+    write, writes = StoredTable._write, []
 
     def write_then_crash(table, *arguments):
         write(table, *arguments)
         writes.append(table.path)
-        if writes.count(table.path) == 2:
+        if writes.count(table.path) in (2, 3):
             raise RuntimeError("made-up crash")
 
+    def run(action):
+        for crashes in itertools.count():
+            try:
+                result = action()
+            except StreamingQueryException as error:
+                assert "made-up crash" in str(error)
+            else:
+                assert crashes >= 2
+                return result
+
     monkeypatch.setattr(StoredTable, "_write", write_then_crash)
-    while True:
-        try:
-            result = backfill(JOBS[name](spark, str(tmp_path), *extra), *histories, deliveries=5)
-            break
-        except StreamingQueryException as error:
-            assert "made-up crash" in str(error)
-            crashes += 1
-    assert crashes
+    monkeypatch.setattr(stored, "COMPACT_AFTER", 3)
+    return run
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_crashes_neither_lose_nor_recount_rows(spark, datasets, name, tmp_path, despite_crashes):
+    data_dir = datasets["odd"]
+    sources = {"shop_events": "received_at"}
+    if name == "stream_refund_matching":
+        sources = {"payments": "paid_at", "refunds": "refunded_at"}
+    histories = [(scan_table(spark, data_dir, table), sources[table]) for table in sources]
+    extra = [read_users(spark, data_dir)] if name == "stream_retention_weekly" else []
+    result = despite_crashes(
+        lambda: backfill(JOBS[name](spark, str(tmp_path), *extra), *histories, deliveries=5)
+    )
     assert_matches_sql(result, data_dir, plain_sql(name))
 
 
@@ -163,6 +176,12 @@ def test_scoring_assigns_current_features_to_the_saved_centres(spark, datasets,
         assert row.centre == model.centres[row.cluster].tolist()
 
 
+def test_scoring_survives_crashes(spark, datasets, tmp_path, despite_crashes):
+    data_dir = datasets["odd"]
+    result = despite_crashes(lambda: stream_segment_scoring(spark, data_dir, str(tmp_path)))
+    assert_matches_sql(result.drop("cluster", "centre"), data_dir, plain_sql("engagement_features"))
+
+
 def test_scoring_removes_users_whose_last_view_has_left_the_window(spark, tmp_path):
     history = events(spark, (1, VIEW, "01-01 11:59"), (2, VIEW, "01-01"), (2, VIEW, "01-01 09:00"))
     kmeans_segments(engagement_features(history))[1].save(spark, f"{tmp_path}/model")

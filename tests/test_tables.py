@@ -84,7 +84,9 @@ def test_upserts_keep_the_newest_row_per_key_through_compaction(spark, tmp_path,
         expected |= change
         assert_same_rows(table.read().collect(), expected.items())
     assert len(table.versions()) == 2
-    assert table.superseded() == [f"{tmp_path}/version=0000000{n}-added" for n in (1, 2, 3)]
+    assert table.superseded() == [f"{tmp_path}/table_version={n:08}-changed" for n in (1, 2, 3)]
+    with pytest.raises(ValueError, match="holds upserts"):
+        read_table(spark, str(tmp_path))
 
 
 def test_a_label_cannot_leave_the_table_folder(spark, tmp_path):
