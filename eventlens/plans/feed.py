@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.operators.sieve import sieve
 from eventlens.session import cached, run_together
 from eventlens.sources.feed import validate_lines
 from eventlens.sources.schemas import DELIVERED_EVENTS, EVENTS, LONG, TABLES, TEXT, declare
@@ -25,7 +26,8 @@ class FeedStore:
 
     def ingest(self, feed: DataFrame) -> None:
         """Store the lines that are not stored yet, so a repeated or resumed run is harmless."""
-        unseen = feed.join(self.lines().select("line_id"), "line_id", "left_anti")
+        seen = sieve(self.lines().select("line_id"), feed, ["line_id"])
+        unseen = feed.join(seen, "line_id", "left_anti")
         is_valid = F.col("outcome") == "stored"
         checked = validate_lines(unseen).withColumns(
             {"body": F.when(~is_valid, F.col("body")), "reason": F.col("outcome")}

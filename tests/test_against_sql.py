@@ -1,21 +1,33 @@
-"""Every query whose result SQL can state gives exactly that result."""
+"""Every query has its documented columns and, where SQL can state its result, those rows."""
+
+import re
+from pathlib import Path
 
 import pytest
 
 from eventlens.catalogue import QUERIES, plain_sql
 from tests.support import assert_matches_sql
 
+MANUAL = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+
+
+def documented_columns(name: str) -> list[tuple]:
+    listed = re.search(rf"### {name}\n[^#]*Columns: ([^#]*)", MANUAL)[1]
+    return [tuple(column.split()) for column in listed.replace("`", "").split(",")]
+
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd", "empty"])
 @pytest.mark.parametrize("name", list(filter(plain_sql, QUERIES)))
 def test_query_matches_its_sql(spark, datasets, name, dataset):
     data_dir = datasets[dataset]
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, plain_sql(name))
+    result = QUERIES[name](spark, data_dir)
+    assert result.dtypes == documented_columns(name)
+    assert_matches_sql(result, data_dir, plain_sql(name))
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if not plain_sql(name)])
 def test_other_queries_give_no_rows_for_empty_tables(spark, datasets, name):
     usual, empty = (QUERIES[name](spark, datasets[size]) for size in ("sf0.001", "empty"))
     assert usual.collect()
-    assert empty.dtypes == usual.dtypes
+    assert empty.dtypes == usual.dtypes == documented_columns(name)
     assert empty.collect() == []

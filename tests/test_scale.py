@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from eventlens.catalogue import QUERIES, plain_sql
 from eventlens.operators import funnel
-from eventlens.plans.snapshot import rebuild_snapshot
+from eventlens.plans.snapshot import rebuild_snapshot, snapshot_tables
 from eventlens.queries.common import read_events
 from eventlens.session import session_settings
 from eventlens.streaming.carts import PAY_WITHIN, unpaid_carts
@@ -154,7 +154,7 @@ def snapshot_dir(spark, datasets, tmp_path_factory):
     [
         ("power_user_curve", {"user_id": 29, "event_time": 29 + 1}),
         ("wpau_decomposition", {"user_id": 14, "event_name": 14}),
-        ("retention_weekly", {"user_id": 142}),
+        ("retention_weekly", {"user_id": "all"}),
     ],
 )
 def test_queries_on_a_snapshot_read_only_the_dates_and_columns_they_need(
@@ -164,5 +164,6 @@ def test_queries_on_a_snapshot_read_only_the_dates_and_columns_they_need(
     for scan in scans_of(run_recorded(lambda: QUERIES[name](spark, snapshot_dir)), "events"):
         for column in scan.requiredSchema().fieldNames():
             read[column] += scan.metrics().apply("numPartitions").value()
-    assert read == dates_read
+    stored = len(snapshot_tables(spark, snapshot_dir)["events"].partitions())
+    assert {column: "all" if n == stored else n for column, n in read.items()} == dates_read
     assert_matches_sql(QUERIES[name](spark, snapshot_dir), datasets["sf0.01"], plain_sql(name))
