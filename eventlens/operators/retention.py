@@ -28,17 +28,20 @@ def weekly_activity(events: DataFrame) -> DataFrame:
     return usable(events).select("user_id", week_of("event_date").alias("active_week")).distinct()
 
 
-def active_members(activity: DataFrame, users: DataFrame, horizon: int = 12) -> DataFrame:
-    """Count the rows of :func:`weekly_activity` per cohort and week since signup."""
+def member_weeks(activity: DataFrame, users: DataFrame, horizon: int = 12) -> DataFrame:
+    """The rows of :func:`weekly_activity` in a user's first weeks, with cohort and offset."""
     return (
         activity.join(cohort_members(users), "user_id")
         .withColumn("week_offset", weeks_between("cohort_week", "active_week"))
         .where(F.col("week_offset").between(0, horizon - 1))
-        .groupBy("cohort_week", "week_offset")
-        .agg(F.count("*").alias("active_users"))
     )
 
 
+def active_members(weeks: DataFrame) -> DataFrame:
+    """Count :func:`member_weeks` per cohort and offset."""
+    return weeks.groupBy("cohort_week", "week_offset").agg(F.count("*").alias("active_users"))
+
+
 def retention_matrix(active: DataFrame, sizes: DataFrame) -> DataFrame:
     """Relate :func:`active_members` to :func:`cohort_sizes`."""
     return _as_matrix(active.join(sizes.withColumnRenamed("size", "cohort_size"), "cohort_week"))
@@ -51,7 +54,7 @@ def _as_matrix(cells: DataFrame) -> DataFrame:
 
 def retention_weekly(events: DataFrame, users: DataFrame, horizon: int = 12) -> DataFrame:
     """The share of each cohort active in each of its first weeks. Empty cells have no row."""
-    active = active_members(weekly_activity(events), users, horizon)
+    active = active_members(member_weeks(weekly_activity(events), users, horizon))
     return retention_matrix(active, cohort_sizes(users)).orderBy("cohort_week", "week_offset")
 
 

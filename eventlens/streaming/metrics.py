@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.columns import each_of, total
-from eventlens.functions.dates import week_of
 from eventlens.functions.ratios import dollars, ratio
 from eventlens.operators import retention, rfm
 from eventlens.operators.events import PURCHASE, is_named, purchase_cents, usable
@@ -100,7 +99,8 @@ class DailyKpis(StreamJob):
 class RetentionWeekly(StreamJob):
     """The cohort retention matrix against a fixed user table. Events count however late.
 
-    The state passes on each user's week once, and a batch adds those to the stored matrix.
+    A batch adds the user-weeks that are not yet in ``counted``, which so holds at most
+    ``horizon`` rows per user.
     """
 
     def __init__(self, spark: SparkSession, folder: str, users: DataFrame, horizon: int = 12):
@@ -108,6 +108,7 @@ class RetentionWeekly(StreamJob):
         self.users = users
         self.horizon = horizon
         self._sizes = once(lambda: materialize(retention.cohort_sizes(users)))
+        self.counted = self._table("counted", "user_id bigint, active_week date")
         self.matrix = self._table(
             "retention",
             "cohort_week date, week_offset int, retention_pct double, active_users bigint, "
@@ -115,22 +116,26 @@ class RetentionWeekly(StreamJob):
         )
 
     def transform(self, events: DataFrame) -> DataFrame:
-        weeks = usable(events).select("user_id", week_of("event_date").alias("active_week"))
-        return thin_repeats(weeks).dropDuplicates()
+        return events.select("user_id", "event_time")
 
     def store(self, batch: DataFrame, label: str) -> None:
-        # Even a batch that is already stored must be read whole, or its state would not be saved.
-        activity = materialize(batch)
-        if self.matrix.label() == label:
-            return
+        activity = materialize(retention.weekly_activity(batch))
+        counted = sieve(self.counted.read(), activity, activity.columns)
+        uncounted = activity.join(counted, activity.columns, "left_anti")
         members = sieve(self.users, activity, ["user_id"])
-        gained = retention.active_members(activity, members, self.horizon)
-        active = (
-            gained.union(self.matrix.read().select(*gained.columns))
-            .groupBy("cohort_week", "week_offset")
-            .agg(F.sum("active_users").alias("active_users"))
-        )
-        self.matrix.replace(retention.retention_matrix(active, self._sizes()), label)
+        new_weeks = materialize(retention.member_weeks(uncounted, members, self.horizon))
+
+        # The matrix goes first: once the weeks are marked as counted, a rerun would find none.
+        if self.matrix.label() != label:
+            gained = retention.active_members(new_weeks)
+            active = (
+                gained.union(self.matrix.read().select(*gained.columns))
+                .groupBy("cohort_week", "week_offset")
+                .agg(F.sum("active_users").alias("active_users"))
+            )
+            self.matrix.replace(retention.retention_matrix(active, self._sizes()), label)
+        self.counted.append(new_weeks, label)
+        self.counted.compact_if_due()
 
     def result(self) -> DataFrame:
         return self.matrix.read().orderBy("cohort_week", "week_offset")

@@ -8,11 +8,11 @@ import pytest
 from eventlens.catalogue import QUERIES, plain_sql
 from tests.support import assert_matches_sql
 
-MANUAL = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+MANUAL = Path(__file__).parents[1] / "docs" / "queries.md"
 
 
 def documented_columns(name: str) -> list[tuple]:
-    listed = re.search(rf"### {name}\n[^#]*Columns: ([^#]*)", MANUAL)[1]
+    listed = re.search(rf"### {name}\n[^#]*Columns: ([^#]*)", MANUAL.read_text())[1]
     return [tuple(column.split()) for column in listed.replace("`", "").split(",")]
 
 
