@@ -10,9 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from eventlens.catalogue import QUERIES
 from eventlens.plans.refresh import STAGES, full_refresh
 from eventlens.plans.snapshot import IncompleteSnapshot
+from eventlens.plans.studies import SUITES
 from eventlens.session import build_session
+from eventlens.sources.schemas import TABLES
 from eventlens.sources.tables import SchemaError, replace_table
 
+_QUERY_OPTIONS = {
+    "by": {"help": "user attribute, for the queries by dimension"},
+    "suite": {"help": "study to write, for write_reports", "choices": (*SUITES, "all")},
+    "name": {"help": "table to scan or replace", "choices": TABLES, "metavar": "TABLE"},
+}
+
 
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
@@ -26,6 +34,8 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[shared], help="run one query")
     run.add_argument("query", choices=QUERIES, metavar="QUERY")
     run.add_argument("--output", help="folder for the query's tables and for its result")
+    for name, settings in _QUERY_OPTIONS.items():
+        run.add_argument(f"--{name}", **settings)
     refresh = commands.add_parser("refresh", parents=[shared], help="load and write all reports")
     refresh.add_argument("--output", required=True, help="folder for the snapshot and the reports")
     refresh.add_argument("--id", required=True, help="name of this refresh; reuse it to resume")
@@ -33,24 +43,33 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _run(spark: SparkSession, name: str, data_dir: str, output_dir: str | None) -> DataFrame:
-    query = QUERIES[name]
-    stores_tables = "output_dir" in inspect.signature(query).parameters
-    result = query(spark, data_dir, output_dir) if stores_tables else query(spark, data_dir)
-    return replace_table(result, f"{output_dir}/result") if output_dir else result
+def _query_arguments(options: argparse.Namespace, parser: argparse.ArgumentParser) -> dict:
+    """The options that go to the query itself, refusing any that it does not take."""
+    accepted = inspect.signature(QUERIES[options.query]).parameters
+    given = {name: value for name in _QUERY_OPTIONS if (value := getattr(options, name))}
+    for name in given.keys() - accepted:
+        parser.error(f"{options.query} takes no --{name}")
+    return given | ({"output_dir": options.output} if "output_dir" in accepted else {})
+
+
+def _run(spark: SparkSession, options: argparse.Namespace, arguments: dict) -> DataFrame:
+    result = QUERIES[options.query](spark, options.input, **arguments)
+    return replace_table(result, f"{options.output}/result") if options.output else result
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    options = _parser().parse_args(arguments)
+def main(command_line: Sequence[str] | None = None) -> int:
+    parser = _parser()
+    options = parser.parse_args(command_line)
     if options.command == "list":
         purposes = {name: inspect.getdoc(query).splitlines()[0] for name, query in QUERIES.items()}
         sys.stdout.write("".join(f"{name:32}{purpose}\n" for name, purpose in purposes.items()))
         return 0
 
+    arguments = _query_arguments(options, parser) if options.command == "run" else {}
     spark = SparkSession.getActiveSession() or build_session(options.master)
     try:
         if options.command == "run":
-            result = _run(spark, options.query, options.input, options.output)
+            result = _run(spark, options, arguments)
         else:
             result = full_refresh(
                 spark, options.input, options.output, options.id, options.stop_after

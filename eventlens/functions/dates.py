@@ -40,9 +40,9 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 def time_slot(time: Column, width: timedelta) -> Column:
     """Number consecutive slots, so that times in one slot are less than ``width`` apart."""
-    seconds = width // timedelta(seconds=1)
-    if seconds < 1:
-        raise ValueError("a time slot must be at least one second wide")
+    seconds, rest = divmod(width, timedelta(seconds=1))
+    if seconds < 1 or rest:
+        raise ValueError("a time slot must be a positive, whole number of seconds wide")
     return F.floor((time - moment(datetime.min)).cast("long") / seconds)
 
 

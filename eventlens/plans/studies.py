@@ -11,7 +11,8 @@ from eventlens.models.segments import cluster_names, cluster_profile, kmeans_seg
 from eventlens.operators import engagement, funnel, north_star, retention, revenue, rfm
 from eventlens.operators.events import latest_time
 from eventlens.session import materialize, once, run_together
-from eventlens.sources.tables import replace_table
+from eventlens.sources.schemas import TEXT, declare
+from eventlens.sources.tables import conform, replace_table
 
 # Reports by name. Each is built only when called, so that a restart can skip finished ones.
 Study = dict[str, Callable[[], DataFrame]]
@@ -21,11 +22,12 @@ SUITES = ("funnel", "segmentation", "north_star")
 
 def funnel_study(events: DataFrame, users: DataFrame) -> Study:
     """Where first-time viewers drop off, and whether signups come back."""
+    devices = conform(users, "users", declare(device=TEXT))
     stages = once(lambda: materialize(funnel.funnel_user_stages(events)))
     return {
         "funnel_overall": lambda: funnel.overall_conversion(stages()),
         "retention_weekly": lambda: retention.retention_weekly(events, users),
-        "funnel_by_device": lambda: funnel.conversion_by_dimension(stages(), users, "device"),
+        "funnel_by_device": lambda: funnel.conversion_by_dimension(stages(), devices, "device"),
     }
 
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.plans.snapshot import open_snapshot
 from eventlens.sources.files import Folder
-from eventlens.sources.tables import scan_table
+from eventlens.sources.schemas import ACCOUNTS, EVENTS
+from eventlens.sources.tables import conform, open_input, scan_table
 
 
 def _holds_snapshot(spark: SparkSession, data_dir: str) -> bool:
@@ -16,14 +17,14 @@ def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events to analyse, from a folder of raw tables or from a stored snapshot."""
     if _holds_snapshot(spark, data_dir):
         return open_snapshot(spark, data_dir).events
-    return read_deliveries(spark, data_dir)
+    return scan_table(spark, data_dir, "shop_events", EVENTS)
 
 
 def read_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users, from a folder of raw tables or from a stored snapshot."""
+    """The users with whatever attributes they have, from raw tables or a stored snapshot."""
     if _holds_snapshot(spark, data_dir):
         return open_snapshot(spark, data_dir).users
-    return scan_table(spark, data_dir, "shop_users")
+    return conform(open_input(spark, data_dir, "shop_users"), "shop_users", ACCOUNTS)
 
 
 def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

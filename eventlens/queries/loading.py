@@ -13,7 +13,7 @@ from eventlens.plans.feed import FeedStore
 from eventlens.plans.snapshot import describe_snapshot, rebuild_snapshot
 from eventlens.plans.user_table import UserTable
 from eventlens.plans.wpau_series import WpauSeries, restatement
-from eventlens.queries.common import LOG_CTE, WINDOWS_CTE, read_deliveries, read_users
+from eventlens.queries.common import LOG_CTE, WINDOWS_CTE, read_deliveries
 from eventlens.session import scratch_folder
 from eventlens.sources import tables
 from eventlens.sources.batches import equal_batches, monthly_batches, split_off_latest
@@ -135,7 +135,7 @@ def users_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
     The oldest batch is then merged once more, as it is after a stop, and undoes nothing.
     """
-    users = read_users(spark, data_dir)
+    users = tables.scan_table(spark, data_dir, "shop_users")
     batches = equal_batches(tables.scan_table(spark, data_dir, "user_updates"), "update_id", 3)
     table = UserTable(spark, output_dir or scratch_folder(spark))
     table.start_from(users)

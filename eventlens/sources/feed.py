@@ -28,7 +28,8 @@ def validate_lines(feed: DataFrame) -> DataFrame:
 
     The other outcomes, of which the first that applies is given:
 
-    * ``bad_json``: the body is not exactly one JSON object.
+    * ``bad_json``: the body is not exactly one JSON object, or is beyond the parser's limits of
+      1,000 levels of nesting, 1,000 digits per number and 50,000 characters per key.
     * ``bad_type``: a number is not a 64-bit JSON integer, or a name or time is not a string.
     * ``no_user``: ``user_id`` is absent or null.
     * ``bad_time``: ``event_time`` is absent, is not a real time like ``2024-04-05T09:30:00``, or

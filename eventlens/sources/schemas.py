@@ -28,6 +28,8 @@ def declare(*bases: StructType, **columns: DataType) -> StructType:
 
 USER_ATTRIBUTES = declare(signup_date=TIME, country=TEXT, device=TEXT, channel=TEXT)
 USERS = declare(declare(user_id=LONG), USER_ATTRIBUTES)
+# The part of the user table that every analysis of users needs.
+ACCOUNTS = declare(user_id=LONG, signup_date=TIME)
 EVENTS = declare(
     user_id=LONG, event_name=TEXT, event_time=TIME, product_id=LONG, revenue_cents=LONG
 )

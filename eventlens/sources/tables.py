@@ -24,30 +24,37 @@ class SchemaError(ValueError):
     """A table lacks a declared column, or holds it under another type."""
 
 
-def scan_table(
-    spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None
-) -> DataFrame:
-    """Open ``<data_dir>/<name>.parquet`` with exactly its declared columns.
-
-    Fails at once if the table is missing, or if a declared column is missing or mistyped.
-    """
-    schema = schema or TABLES[name]
+def open_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Open ``<data_dir>/<name>.parquet`` as it is, failing at once if it is missing."""
     path = f"{data_dir}/{name}.parquet"
     if not Folder(spark, path).exists():
         raise FileNotFoundError(f"input table {name} not found at {path}")
-    table = spark.read.parquet(path)
-    if table.schema == schema:
-        return table
+    return spark.read.parquet(path)
 
-    stored = dict(table.dtypes)
-    problems = []
+
+def conform(table: DataFrame, name: str, schema: StructType) -> DataFrame:
+    """Check that a table has the declared columns, and widen those of a narrower type."""
+    stored, problems, widened = dict(table.dtypes), [], {}
     for field in schema:
         declared, found = field.dataType.simpleString(), stored.get(field.name, "missing")
-        if found != declared and found not in _NARROWER_TYPES.get(declared, ()):
+        if found in _NARROWER_TYPES.get(declared, ()):
+            widened[field.name] = F.col(field.name).cast(field.dataType)
+        elif found != declared:
             problems.append(f"{field.name} should be {declared} but is {found}")
     if problems:
         raise SchemaError(f"table {name}: {'; '.join(problems)}")
-    return ingest_table(table, schema)
+    return table.withColumns(widened)
+
+
+def scan_table(
+    spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None
+) -> DataFrame:
+    """An input table with exactly its declared columns.
+
+    Fails at once if the table is missing, or if a declared column is missing or mistyped.
+    """
+    schema = schema or TABLES[name]
+    return conform(open_input(spark, data_dir, name), name, schema).select(*schema.names)
 
 
 def ingest_table(

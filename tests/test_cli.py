@@ -1,5 +1,7 @@
 """The command line."""
 
+import pytest
+
 from eventlens.catalogue import QUERIES, plain_sql
 from eventlens.cli import main
 from eventlens.sources.tables import read_table
@@ -20,6 +22,15 @@ def test_run_stores_the_reports_and_the_result(spark, datasets, tmp_path, capsys
         assert_matches_sql(read_table(spark, f"{tmp_path}/{stored}"), data_dir, plain_sql(query))
 
 
+def test_options_reach_only_queries_that_take_them(spark, datasets, capsys):
+    options = ["--input", datasets["odd"], "--by", "channel"]
+    assert main(["run", "funnel_by_dimension", *options]) == 0
+    assert "organic" in capsys.readouterr().out
+    with pytest.raises(SystemExit):
+        main(["run", "funnel_overall", *options])
+    assert "takes no --by" in capsys.readouterr().err
+
+
 def test_a_missing_input_gives_a_message_and_a_failing_status(spark, tmp_path, capsys):
     assert main(["refresh", "--input", str(tmp_path), "--output", str(tmp_path), "--id", "a"]) == 1
     assert "shop_users not found" in capsys.readouterr().err

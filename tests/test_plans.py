@@ -19,9 +19,9 @@ from eventlens.plans.snapshot import (
 )
 from eventlens.plans.user_table import UserTable
 from eventlens.plans.wpau_series import WpauSeries
-from eventlens.queries.common import read_events, read_users
+from eventlens.queries.common import read_deliveries, read_users
 from eventlens.sources.batches import equal_batches
-from eventlens.sources.tables import read_table, scan_table
+from eventlens.sources.tables import SchemaError, read_table, scan_table
 from tests.support import assert_matches_sql, assert_same_rows, at, events, files_under, rows, sql
 
 ENTRY_POINTS = [
@@ -52,6 +52,20 @@ def test_nothing_is_written_if_an_input_is_missing(spark, datasets, name, tmp_pa
     assert not (tmp_path / "out").exists()
 
 
+def test_studies_need_only_the_columns_that_they_use(spark, datasets, tmp_path):
+    data_dir, lean = datasets["odd"], str(tmp_path)
+    scan_table(spark, data_dir, "shop_events").drop("received_at").write.parquet(
+        f"{lean}/shop_events.parquet"
+    )
+    accounts = read_users(spark, data_dir).withColumnRenamed("channel", "campaign")
+    accounts.write.parquet(f"{lean}/shop_users.parquet")
+    assert_matches_sql(QUERIES["write_reports"](spark, lean), data_dir, plain_sql("write_reports"))
+    by_campaign = QUERIES["retention_by_dimension"](spark, lean, by="campaign")
+    assert_same_rows(rows(by_campaign), rows(QUERIES["retention_by_channel"](spark, data_dir)))
+    with pytest.raises(SchemaError, match="channel"):
+        rebuild_snapshot(spark, lean, f"{lean}/snapshot")
+
+
 def test_snapshot_is_readable_by_name_only_while_complete(spark, datasets, tmp_path):
     with pytest.raises(IncompleteSnapshot):
         open_snapshot(spark, str(tmp_path))
@@ -105,7 +119,7 @@ def test_log_merge_appends_only_unseen_events(spark, tmp_path):
 
 
 def test_log_is_the_same_for_any_cuts_and_order_of_deliveries(spark, datasets, tmp_path):
-    history = read_events(spark, datasets["odd"])
+    history = read_deliveries(spark, datasets["odd"])
     at_once, backwards = (EventLog(spark, f"{tmp_path}/{name}") for name in "ab")
     at_once.merge(history)
     for delivery in reversed(equal_batches(history, "received_at", 4)):
@@ -141,7 +155,7 @@ def test_series_update_writes_only_changed_dates(spark, tmp_path):
 
 
 def test_series_built_by_updates_equals_the_batch_series(spark, datasets, tmp_path):
-    history = read_events(spark, datasets["odd"])
+    history = read_deliveries(spark, datasets["odd"])
     published = WpauSeries(spark, str(tmp_path))
     batches = equal_batches(history, "event_time", 4)
     for index in (2, 0, 3, 1):

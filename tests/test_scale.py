@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from eventlens.catalogue import QUERIES, plain_sql
 from eventlens.operators import funnel
 from eventlens.plans.snapshot import rebuild_snapshot, snapshot_tables
-from eventlens.queries.common import read_events
+from eventlens.queries.common import read_deliveries
 from eventlens.session import session_settings
 from eventlens.streaming.carts import PAY_WITHIN, unpaid_carts
 from tests.support import assert_matches_sql
@@ -72,7 +72,7 @@ def busy_account(spark, datasets, tmp_path_factory):
     time = f"TIMESTAMP_NTZ '2023-12-20' + make_dt_interval(0, 0, 0, {seconds})"
     name = "array('add_to_cart', 'view_product', 'checkout', 'purchase')[int(id % 4)]"
     flood = spark.range(BUSY_ROWS).selectExpr("7L", name, time, "1L", "id % 5000", time)
-    events = read_events(spark, datasets["odd"]).where(~F.col("user_id").eqNullSafe(7))
+    events = read_deliveries(spark, datasets["odd"]).where(~F.col("user_id").eqNullSafe(7))
     events.union(flood).write.parquet(f"{folder}/shop_events.parquet")
     return str(folder)
 

@@ -12,7 +12,7 @@ from eventlens.models.kmeans import KMeansModel
 from eventlens.models.segments import kmeans_segments
 from eventlens.operators.engagement import engagement_features
 from eventlens.operators.events import CART, PURCHASE, VIEW
-from eventlens.queries.common import read_events, read_users
+from eventlens.queries.common import read_deliveries, read_users
 from eventlens.queries.streams import stream_segment_scoring
 from eventlens.sources import stored
 from eventlens.sources.batches import equal_batches, split_off_latest
@@ -164,7 +164,7 @@ def test_a_cart_is_decided_when_the_last_timely_purchase_could_have_come(spark,
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 def test_scoring_assigns_current_features_to_the_saved_centres(spark, datasets, dataset, tmp_path):
     data_dir = datasets[dataset]
-    known, _ = split_off_latest(read_events(spark, data_dir), "received_at", timedelta(days=7))
+    known, _ = split_off_latest(read_deliveries(spark, data_dir), "received_at", timedelta(days=7))
     _, model = kmeans_segments(engagement_features(known))
     for _ in range(2):
         result = stream_segment_scoring(spark, data_dir, str(tmp_path))
