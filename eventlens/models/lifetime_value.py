@@ -29,8 +29,14 @@ MAX_PASSES = 100
 _LOG_LIMIT = 18.0
 _MAX_RADIUS = 3.0
 _NUDGE = 1e-5
-# First guesses at (r, alpha, a, b): typical, uneven, all-or-nothing and loyal purchasers.
-_STARTS = ((1, 30, 0.5, 2), (0.3, 5, 2, 10), (3, 30, 0.3, 0.3), (1, 30, 0.1, 20))
+# First guesses at (r, alpha, a, b), from purchasers who differ widely to ones who are all alike.
+_STARTS = (
+    (0.3, 5, 2, 10),
+    (1, 30, 0.5, 2),
+    (1, 30, 0.1, 20),
+    (3, 30, 0.3, 0.3),
+    (100, 300, 0.01, 0.05),
+)
 
 
 class Parameters(NamedTuple):

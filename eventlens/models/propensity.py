@@ -6,7 +6,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.columns import record
@@ -17,6 +17,7 @@ from eventlens.session import materialize
 
 # With less total weight than this, the devices have no comparable users.
 LEAST_WEIGHT = 0.001
+_VANISHING = 1e-6
 
 
 def mobile_propensity_effect(
@@ -44,20 +45,27 @@ def mobile_propensity_effect(
         .withColumns({"levels": F.array(*levels), "label": is_mobile.cast("double")})
     )
 
-    if strata.isEmpty():
-        weighted = strata.withColumn("weight", F.lit(0.0))
-    else:
-        one_hot = CountVectorizer(inputCol="levels", outputCol="features", vocabSize=2**31 - 1)
-        logistic = LogisticRegression(family="binomial", weightCol="n_users", maxIter=500, tol=1e-9)
-        scored = Pipeline(stages=[one_hot, logistic]).fit(strata).transform(strata)
-        chances = vector_to_array("probability")
-        weighted = scored.withColumn("weight", F.when(is_mobile, chances[0]).otherwise(chances[1]))
-
     weight_sum = F.sum(F.col("weight") * F.col("n_users"))
     adjusted = ratio(F.sum(F.col("weight") * F.col("n_carted")), weight_sum)
+    weighted = _with_overlap_weights(strata)
     return weighted.groupBy("device").agg(
         F.sum("n_users").alias("n_users"),
         ratio(F.sum("n_carted"), F.sum("n_users")).alias("cart_rate"),
         weight_sum.alias("weight_sum"),
         F.when(weight_sum >= LEAST_WEIGHT, adjusted).alias("adjusted_cart_rate"),
     )
+
+
+def _with_overlap_weights(strata: DataFrame) -> DataFrame:
+    """Add ``weight``: the fitted probability of the label that a row does not have."""
+    if strata.isEmpty():
+        return strata.withColumn("weight", F.lit(0.0))
+    one_hot = CountVectorizer(inputCol="levels", outputCol="features", vocabSize=2**31 - 1)
+    logistic = LogisticRegression(family="binomial", weightCol="n_users", maxIter=500, tol=1e-9)
+    scored = Pipeline(stages=[one_hot, logistic]).fit(strata).transform(strata)
+    weight = F.get(vector_to_array("probability"), 1 - F.col("label").cast("int"))
+
+    # Where attributes settle the device, the fit diverges and stops just short of its limit, 0.
+    has_one_device = F.count("*").over(Window.partitionBy("levels")) == 1
+    is_settled = has_one_device & (weight < _VANISHING)
+    return scored.withColumn("weight", F.when(is_settled, 0.0).otherwise(weight))

@@ -189,3 +189,16 @@ def test_propensity_gives_no_rate_where_no_users_are_comparable(spark, second_de
     accounts = users(spark, (1, "01-01", "CA", "mobile"), (2, "01-01", "FR", second_device))
     found = mobile_propensity_effect(log, accounts)
     assert set(rows(found.select("cart_rate", "adjusted_cart_rate"))) == {(0.0, None)}
+
+
+def test_propensity_reaches_its_limit_however_many_users_are_separated(spark):
+    accounts = spark.range(1_000_000).selectExpr(
+        "id AS user_id",
+        "TIMESTAMP_NTZ '2025-01-01' AS signup_date",
+        "if(id IN (0, 11), 'shared', string(id % 12)) AS country",
+        "if(id % 12 < 5, 'mobile', 'desktop') AS device",
+        "'paid' AS channel",
+    )
+    log = accounts.selectExpr("user_id", "'view_product' event_name", "signup_date event_time")
+    weights = [row.weight_sum for row in mobile_propensity_effect(log, accounts).collect()]
+    assert weights == pytest.approx([0.5, 0.5], rel=1e-3)
