@@ -1,6 +1,6 @@
 """Readouts of two-arm experiments."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, Window
@@ -45,7 +45,7 @@ def experiment_health(
 
 
 def _dates_around_exposure(
-    assignments: DataFrame, events: DataFrame, counted: Column, days: int
+    assignments: DataFrame, events: DataFrame, counted: Column, days: int, as_of: datetime | None
 ) -> DataFrame:
     """Per subject observed for ``days``, the dates with a counted event before and after exposure.
 
@@ -57,7 +57,7 @@ def _dates_around_exposure(
     first_date = assignments.agg(F.date_sub(F.min(exposed_on), days)).scalar()
     last_date = assignments.agg(F.date_add(F.max(exposed_on), days)).scalar()
     active = (
-        usable(events)
+        usable(events, as_of)
         .where(counted & F.col("event_date").between(first_date, last_date))
         .groupBy("user_id", "event_date")
         .agg(F.min("event_time").alias("first_at"), F.max("event_time").alias("last_at"))
@@ -68,7 +68,7 @@ def _dates_around_exposure(
 
     return (
         exposures(assignments)
-        .where(F.col("arm").isNotNull() & (exposure <= days_ago(events, days)))
+        .where(F.col("arm").isNotNull() & (exposure <= days_ago(events, days, as_of)))
         .join(active, "user_id", "left")
         .groupBy("user_id", "experiment", "arm", "assigned_at")
         .agg(
@@ -78,7 +78,9 @@ def _dates_around_exposure(
     )
 
 
-def experiment_cuped(assignments: DataFrame, events: DataFrame, days: int = 28) -> DataFrame:
+def experiment_cuped(
+    assignments: DataFrame, events: DataFrame, days: int = 28, as_of: datetime | None = None
+) -> DataFrame:
     """Each experiment's effect on active dates after exposure, plain and with CUPED.
 
     CUPED (Deng et al., 2013) takes ``theta`` times the active dates before exposure off the
@@ -94,7 +96,7 @@ def experiment_cuped(assignments: DataFrame, events: DataFrame, days: int = 28)
     )
     control, treatment = arms = [F.col(arm) for arm in ARMS]
     experiments = (
-        _dates_around_exposure(assignments, events, F.lit(True), days)
+        _dates_around_exposure(assignments, events, F.lit(True), days, as_of)
         .groupBy("experiment", "arm")
         .agg(moments.alias("moments"))
         .groupBy("experiment")
@@ -134,6 +136,7 @@ def experiment_sequential_test(
     events: DataFrame,
     days: int = 7,
     prior_variance: float = 0.0001,
+    as_of: datetime | None = None,
     purchase: str = PURCHASE,
 ) -> DataFrame:
     """Daily looks at conversion within ``days`` of exposure, with an always-valid p-value.
@@ -154,7 +157,7 @@ def experiment_sequential_test(
 
     so_far = Window.partitionBy("experiment").orderBy("look_date")
     return (
-        _dates_around_exposure(assignments, events, is_named(purchase), days)
+        _dates_around_exposure(assignments, events, is_named(purchase), days, as_of)
         .groupBy("experiment", F.date_add(F.to_date("assigned_at"), days).alias("look_date"))
         .agg(*aliased(counts))
         .withColumns({name: F.sum(name).over(so_far) for name in counts})

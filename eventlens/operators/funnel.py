@@ -10,7 +10,7 @@ timed by its earliest event in the window that opens then. Two rules turn times
 
 import operator
 from collections.abc import Mapping, Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 from itertools import accumulate, pairwise
 from typing import NamedTuple
 
@@ -304,19 +304,20 @@ def acquisition_funnel(
     users: DataFrame,
     days: int = 28,
     habit_dates: int = 20,
+    as_of: datetime | None = None,
     purchase: str = PURCHASE,
 ) -> DataFrame:
     """The lifecycle funnel: visit, signup, a purchase since signup, and habitual use.
 
     Habitual use is activity on at least ``habit_dates`` dates of the trailing ``days`` days.
     """
-    recent_date = F.when(F.col("event_time") >= days_ago(events, days), F.col("event_date"))
+    recent_date = F.when(F.col("event_time") >= days_ago(events, days, as_of), F.col("event_date"))
     history = {
         "last_purchase_at": F.max(F.when(is_named(purchase), F.col("event_time"))),
         "recent_dates": count_dates(recent_date, days + 1),
     }
     visitors = (
-        usable(events)
+        usable(events, as_of)
         .groupBy("user_id")
         .agg(*aliased(history))
         .join(users.select("user_id", "signup_date"), "user_id", "left")

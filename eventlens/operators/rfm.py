@@ -86,16 +86,12 @@ def rfm_scores(
     return _with_scores(rfm_base(events, as_of, purchase), tiles)
 
 
-def best_scores(scores: DataFrame, n: int = 100) -> DataFrame:
-    """The first ``n`` rows of :func:`rfm_scores` by recency, frequency and monetary score."""
-    return scores.orderBy(*map(F.desc, SCORES), "user_id").limit(n)
-
-
 def rfm_top(
     events: DataFrame, n: int = 100, as_of: datetime | None = None, purchase: str = PURCHASE
 ) -> DataFrame:
-    """The ``n`` best purchasers, scored among all purchasers."""
-    return best_scores(rfm_scores(events, as_of=as_of, purchase=purchase), n)
+    """The ``n`` best purchasers by recency, then frequency, then monetary score."""
+    scores = rfm_scores(events, as_of=as_of, purchase=purchase)
+    return scores.orderBy(*map(F.desc, SCORES), "user_id").limit(n)
 
 
 def rfm_named_segments(
@@ -134,15 +130,19 @@ def rfm_scores_approx(
 
 
 def rfm_segment_migration(
-    events: DataFrame, days: int = 28, tiles: int = 5, purchase: str = PURCHASE
+    events: DataFrame,
+    days: int = 28,
+    tiles: int = 5,
+    as_of: datetime | None = None,
+    purchase: str = PURCHASE,
 ) -> DataFrame:
     """Count purchasers by their RFM code ``days`` ago and now; new purchasers come from null.
 
     The earlier code is what scoring the log as it stood then would have given.
     """
     totals = materialize(
-        usable(events)
-        .withColumn("is_earlier", F.col("event_time") <= days_ago(events, days))
+        usable(events, as_of)
+        .withColumn("is_earlier", F.col("event_time") <= days_ago(events, days, as_of))
         .groupBy(buyer_id(purchase))
         .agg(
             *_totals(purchase, F.col("is_earlier"), "from_"),
@@ -201,6 +201,7 @@ def reengagement_audience(
     users: DataFrame,
     min_m_score: int = 4,
     max_r_score: int = 2,
+    as_of: datetime | None = None,
     view: str = VIEW,
     purchase: str = PURCHASE,
 ) -> DataFrame:
@@ -208,14 +209,14 @@ def reengagement_audience(
 
     That is the product they viewed last among those they never bought, the smallest id on a tie.
     """
-    lapsed = rfm_scores(events, purchase=purchase).where(
+    lapsed = rfm_scores(events, as_of=as_of, purchase=purchase).where(
         (F.col("m_score") >= min_m_score) & (F.col("r_score") <= max_r_score)
     )
     product, viewed_at = F.col("product_id"), F.col("viewed_at")
     unbought = product.isNotNull() & viewed_at.isNotNull() & F.col("bought_on").isNull()
     appeal = F.when(unbought, F.struct(viewed_at, F.bitwise_not(product)))
     histories = (
-        sieve(usable(events), lapsed, ["user_id"])
+        sieve(usable(events, as_of), lapsed, ["user_id"])
         .groupBy("user_id", product)
         .agg(
             F.max("event_date").alias("active_on"),

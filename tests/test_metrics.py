@@ -1,15 +1,29 @@
 """Retention, value, engagement and north-star rules on hand-made rows."""
 
+import inspect
 from datetime import date, timedelta
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
+from eventlens.catalogue import QUERIES
 from eventlens.functions.dates import moment
 from eventlens.functions.ratios import rounded_percent
-from eventlens.operators import engagement, north_star, retention, revenue, rfm
+from eventlens.operators import (
+    candidates,
+    engagement,
+    experiments,
+    funnel,
+    north_star,
+    retention,
+    revenue,
+    rfm,
+)
 from eventlens.operators.events import PURCHASE, VIEW, latest_time
+from eventlens.operators.identity import linked_persons
 from eventlens.queries.common import read_events
+from eventlens.sources.tables import scan_table
 from tests.support import assert_same_rows, at, events, rows, table, users
 
 
@@ -59,20 +73,48 @@ def test_as_of_sets_now_and_hides_later_events(seven_purchasers):
     assert sorted(rows(base)) == [(1, 2, 1, 100), (2, 1, 2, 200)]
 
 
-@pytest.mark.parametrize(
-    "operator",
-    [
-        engagement.power_user_curve,
-        engagement.engagement_features,
-        rfm.rfm_scores,
-        north_star.wpau_decomposition,
-        north_star.gaming_signals,
-    ],
-)
-def test_as_of_equals_running_on_the_log_of_that_time(spark, datasets, operator):
+def operators_with(parameter: str) -> list:
+    modules = (candidates, engagement, experiments, funnel, north_star, retention, revenue, rfm)
+    return [
+        operator
+        for module in modules
+        for name, operator in vars(module).items()
+        if name in QUERIES and parameter in inspect.signature(operator).parameters
+    ]
+
+
+@pytest.fixture
+def run_on_odd_tables(spark, datasets):
+    """Call an operator with the given arguments, and with the odd tables for its other inputs."""
+    scan = partial(scan_table, spark, datasets["odd"])
+    tables = {
+        "users": lambda: scan("shop_users"),
+        "assignments": lambda: scan("experiment_assignments"),
+        "subscriptions": lambda: scan("subscriptions"),
+        "persons": lambda: linked_persons(scan("account_links")),
+    }
+
+    def run(operator, **arguments) -> list[tuple]:
+        needed = tables.keys() & inspect.signature(operator).parameters
+        inputs = {name: tables[name]() for name in needed}
+        return rows(operator(**inputs, **arguments))
+
+    return run
+
+
+@pytest.mark.parametrize("operator", operators_with("as_of"))
+def test_as_of_equals_running_on_the_log_of_that_time(spark, datasets, run_on_odd_tables, operator):
     log = read_events(spark, datasets["odd"])
     earlier = log.where(F.col("event_time") <= moment(latest_time(log) - timedelta(days=9)))
-    assert_same_rows(rows(operator(log, as_of=latest_time(earlier))), rows(operator(earlier)))
+    found = run_on_odd_tables(operator, events=log, as_of=latest_time(earlier))
+    assert_same_rows(found, run_on_odd_tables(operator, events=earlier))
+
+
+@pytest.mark.parametrize("operator", operators_with("purchase"))
+def test_purchases_can_have_another_name(spark, datasets, run_on_odd_tables, operator):
+    log = read_events(spark, datasets["odd"])
+    found = run_on_odd_tables(operator, events=log.replace(PURCHASE, "sale"), purchase="sale")
+    assert_same_rows(found, run_on_odd_tables(operator, events=log))
 
 
 def test_28_days_touch_29_dates(spark):
