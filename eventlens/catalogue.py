@@ -1,4 +1,4 @@
-"""Look up the ready-made queries and their SQL by name."""
+"""Look up the queries, which are the public functions of their modules, and their SQL by name."""
 
 import inspect
 import sys

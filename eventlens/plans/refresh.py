@@ -5,14 +5,14 @@ same step as the data, so the outputs themselves are the durable record of what
 """
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.plans.snapshot import open_snapshot, read_inputs, snapshot_tables
-from eventlens.plans.studies import SUITES, Study, all_studies, row_counts
+from eventlens.plans.studies import SUITES, all_studies, row_counts
 from eventlens.session import once, run_together
 from eventlens.sources.files import Folder
 from eventlens.sources.stored import StoredTable
@@ -36,16 +36,15 @@ def full_refresh(
     run = 1 + max(written_in.values(), default=0)
     label = f"{refresh_id}.{run}"
 
-    def complete(outputs: Study, tables: Mapping[str, StoredTable]) -> None:
+    def complete(tables: Mapping[str, StoredTable], rows_of: Callable[[str], DataFrame]) -> None:
         def write(name: str) -> None:
-            tables[name].replace(outputs[name](), label)
+            tables[name].replace(rows_of(name), label)
             written_in[name] = run
 
-        run_together(spark, *[partial(write, name) for name in outputs if name not in written_in])
+        run_together(spark, *[partial(write, name) for name in tables if name not in written_in])
 
-    inputs = once(lambda: read_inputs(spark, data_dir))
-    stored = snapshot_tables(spark, folder)
-    complete({name: lambda name=name: getattr(inputs(), name) for name in stored}, stored)
+    inputs = once(lambda: read_inputs(spark, data_dir)._asdict())
+    complete(snapshot_tables(spark, folder), lambda name: inputs()[name])
     if stop_after == "snapshot":
         return None
 
@@ -53,7 +52,7 @@ def full_refresh(
     reports: dict[str, StoredTable] = {}
     for stage, study in all_studies(snapshot.events, snapshot.users).items():
         reports |= {name: StoredTable(spark, f"{folder}/{name}") for name in study}
-        complete(study, reports)
+        complete(reports, lambda name: study[name]())
         if stop_after == stage:
             return None
 

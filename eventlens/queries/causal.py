@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.models import propensity
 from eventlens.operators import causal, experiments
-from eventlens.queries.common import LOG_CTE, STAGES_CTE, read_events, read_users
+from eventlens.queries.inputs import read_events, read_users
+from eventlens.queries.shared_sql import LOG_CTE, STAGES_CTE
 from eventlens.sources.tables import scan_table
 
 _SUBJECTS_CTE = f"""{LOG_CTE},

@@ -7,14 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from eventlens.models import churn, density, mixture, scaling, segments
 from eventlens.models.kmeans import MODEL_SCHEMA, KMeansModel
 from eventlens.operators import engagement, rfm
-from eventlens.queries.common import (
-    FEATURES_CTE,
-    LOG_CTE,
-    percent_sql,
-    read_events,
-    read_users,
-    rounded_percent_sql,
-)
+from eventlens.queries.inputs import read_events, read_users
+from eventlens.queries.shared_sql import FEATURES_CTE, LOG_CTE, percent_sql, rounded_percent_sql
 from eventlens.session import run_together, scratch_folder
 from eventlens.sources.tables import replace_table, small_frame
 

@@ -3,14 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.operators import bootstrap, funnel, sessions
-from eventlens.queries.common import (
-    LOG_CTE,
-    STAGES_CTE,
-    percent_sql,
-    read_events,
-    read_users,
-    rounded_percent_sql,
-)
+from eventlens.queries.inputs import read_events, read_users
+from eventlens.queries.shared_sql import LOG_CTE, STAGES_CTE, percent_sql, rounded_percent_sql
 from eventlens.sources.tables import scan_table
 
 _ADJACENT_COUNTS = """count(*) AS viewed, count(*) FILTER (cart) AS carted,

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.operators import guardrails
-from eventlens.queries.common import COHORT_GRID_CTE, LOG_CTE, percent_sql, read_events
+from eventlens.queries.inputs import read_events
+from eventlens.queries.shared_sql import COHORT_GRID_CTE, LOG_CTE, percent_sql
 from eventlens.sources.tables import scan_table
 
 SETTLED_CTE = """

@@ -13,7 +13,8 @@ from eventlens.plans.feed import FeedStore
 from eventlens.plans.snapshot import describe_snapshot, rebuild_snapshot
 from eventlens.plans.user_table import UserTable
 from eventlens.plans.wpau_series import WpauSeries, restatement
-from eventlens.queries.common import LOG_CTE, WINDOWS_CTE, read_deliveries
+from eventlens.queries.inputs import read_deliveries
+from eventlens.queries.shared_sql import LOG_CTE, WINDOWS_CTE
 from eventlens.session import scratch_folder
 from eventlens.sources import tables
 from eventlens.sources.batches import equal_batches, monthly_batches, split_off_latest

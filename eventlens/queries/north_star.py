@@ -3,14 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.operators import candidates, identity, north_star, sketches
-from eventlens.queries.common import (
-    LOG_CTE,
-    WINDOWS_CTE,
-    percent_sql,
-    read_events,
-    read_users,
-    rounded_percent_sql,
-)
+from eventlens.queries.inputs import read_events, read_users
+from eventlens.queries.shared_sql import LOG_CTE, WINDOWS_CTE, percent_sql, rounded_percent_sql
 from eventlens.session import scratch_folder
 from eventlens.sources.tables import replace_table, scan_table
 

@@ -11,7 +11,8 @@ from eventlens.plans import checks, studies
 from eventlens.plans.refresh import full_refresh
 from eventlens.plans.studies import long_form, publish
 from eventlens.queries import engagement, funnel, north_star, retention, value
-from eventlens.queries.common import FEATURES_CTE, LOG_CTE, read_events, read_users
+from eventlens.queries.inputs import read_events, read_users
+from eventlens.queries.shared_sql import FEATURES_CTE, LOG_CTE
 from eventlens.session import scratch_folder
 
 

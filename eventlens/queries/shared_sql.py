@@ -1,35 +1,4 @@
-"""The two core tables, and the SQL clauses that several queries share."""
-
-from pyspark.sql import DataFrame, SparkSession
-
-from eventlens.plans.snapshot import open_snapshot
-from eventlens.sources.files import Folder
-from eventlens.sources.schemas import ACCOUNTS, EVENTS
-from eventlens.sources.tables import conform, open_input, scan_table
-
-
-def _holds_snapshot(spark: SparkSession, data_dir: str) -> bool:
-    folder = Folder(spark, data_dir)
-    return not folder.holds("shop_events.parquet") and folder.holds("rejected_events")
-
-
-def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events to analyse, from a folder of raw tables or from a stored snapshot."""
-    if _holds_snapshot(spark, data_dir):
-        return open_snapshot(spark, data_dir).events
-    return scan_table(spark, data_dir, "shop_events", EVENTS)
-
-
-def read_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users with whatever attributes they have, from raw tables or a stored snapshot."""
-    if _holds_snapshot(spark, data_dir):
-        return open_snapshot(spark, data_dir).users
-    return conform(open_input(spark, data_dir, "shop_users"), "shop_users", ACCOUNTS)
-
-
-def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw events as they were delivered, each with its ``received_at``."""
-    return scan_table(spark, data_dir, "shop_events")
+"""The clauses that several queries' SQL statements share."""
 
 
 def percent_sql(part: str, whole: str) -> str:

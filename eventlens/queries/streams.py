@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.models.segments import kmeans_segments
 from eventlens.operators.engagement import engagement_features
-from eventlens.queries.common import LOG_CTE, percent_sql, read_deliveries, read_users
 from eventlens.queries.funnel import FUNNEL_USER_STAGES_SQL
 from eventlens.queries.guardrails import SETTLED_CTE
+from eventlens.queries.inputs import read_deliveries, read_users
 from eventlens.queries.north_star import WPAU_DAILY_SQL
 from eventlens.queries.retention import RETENTION_WEEKLY_SQL
+from eventlens.queries.shared_sql import LOG_CTE, percent_sql
 from eventlens.session import scratch_folder
 from eventlens.sources.batches import split_off_latest
 from eventlens.sources.stored import StoredTable

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.models import lifetime_value
 from eventlens.operators import bootstrap, revenue, rfm
-from eventlens.queries.common import LOG_CTE, read_events, read_users, rounded_percent_sql
+from eventlens.queries.inputs import read_events, read_users
+from eventlens.queries.shared_sql import LOG_CTE, rounded_percent_sql
 from eventlens.session import scratch_folder
 from eventlens.sources.tables import replace_table
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from eventlens.operators import bootstrap, sketches
 from eventlens.queries import funnel, north_star, retention, value
-from eventlens.queries.common import LOG_CTE, STAGES_CTE, read_events
+from eventlens.queries.inputs import read_events
+from eventlens.queries.shared_sql import LOG_CTE, STAGES_CTE
 from tests.support import assert_same_rows, events, rows, sql
 
 SIZES = ["sf0.001", "sf0.01", "odd"]

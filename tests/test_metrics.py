@@ -22,7 +22,7 @@ from eventlens.operators import (
 )
 from eventlens.operators.events import PURCHASE, VIEW, latest_time
 from eventlens.operators.identity import linked_persons
-from eventlens.queries.common import read_events
+from eventlens.queries.inputs import read_events
 from eventlens.sources.tables import scan_table
 from tests.support import assert_same_rows, at, events, rows, table, users
 

@@ -19,7 +19,7 @@ from eventlens.plans.snapshot import (
 )
 from eventlens.plans.user_table import UserTable
 from eventlens.plans.wpau_series import WpauSeries
-from eventlens.queries.common import read_deliveries, read_users
+from eventlens.queries.inputs import read_deliveries, read_users
 from eventlens.sources.batches import equal_batches
 from eventlens.sources.tables import SchemaError, read_table, scan_table
 from tests.support import assert_matches_sql, assert_same_rows, at, events, files_under, rows, sql

@@ -14,7 +14,8 @@ from eventlens.models.propensity import mobile_propensity_effect
 from eventlens.models.vectors import distinct_vectors
 from eventlens.operators.events import latest_time
 from eventlens.queries import causal, engagement, value
-from eventlens.queries.common import LOG_CTE, STAGES_CTE, read_events, read_users
+from eventlens.queries.inputs import read_events, read_users
+from eventlens.queries.shared_sql import LOG_CTE, STAGES_CTE
 from eventlens.sources.tables import read_table, small_frame
 from tests.support import assert_same_rows, events, rows, sql, users
 

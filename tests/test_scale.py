@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from eventlens.catalogue import QUERIES, plain_sql
 from eventlens.operators import funnel
 from eventlens.plans.snapshot import rebuild_snapshot, snapshot_tables
-from eventlens.queries.common import read_deliveries
+from eventlens.queries.inputs import read_deliveries
 from eventlens.session import session_settings
 from eventlens.streaming.carts import PAY_WITHIN, unpaid_carts
 from tests.support import assert_matches_sql

@@ -12,7 +12,7 @@ from eventlens.models.kmeans import KMeansModel
 from eventlens.models.segments import kmeans_segments
 from eventlens.operators.engagement import engagement_features
 from eventlens.operators.events import CART, PURCHASE, VIEW
-from eventlens.queries.common import read_deliveries, read_users
+from eventlens.queries.inputs import read_deliveries, read_users
 from eventlens.queries.streams import stream_segment_scoring
 from eventlens.sources import stored
 from eventlens.sources.batches import equal_batches, split_off_latest
@@ -141,6 +141,25 @@ def test_ingest_finds_repeats_across_batches_without_state(spark, tmp_path):
     assert dict(rows(job.result().groupBy("outcome").sum("n_rows"))) == {"stored": 103, "repeat": 2}
 
 
+def test_a_running_job_picks_up_each_new_delivery(spark, tmp_path):
+    first = events(spark, (1, PURCHASE, "01-05", None, 300))
+    late = events(spark, (1, PURCHASE, "01-02", None, -100, "01-09"), (2, VIEW, "01-09"))
+    inbox = f"{tmp_path}/inbox"
+    first.write.parquet(inbox)
+    job = PurchaserTotals(spark, str(tmp_path))
+    query = job.start(read_inbox(spark, inbox, first.schema), every="1 second")
+    try:
+        query.processAllAvailable()
+        assert rows(job.result()) == [(1, at("01-05"), 0, 1, 300)]
+        late.write.parquet(inbox, mode="append")
+        # The first wait may be ended by a trigger that listed the inbox just before that write.
+        query.processAllAvailable()
+        query.processAllAvailable()
+        assert rows(job.result()) == [(1, at("01-05"), 4, 2, 200)]
+    finally:
+        query.stop()
+
+
 def test_a_late_view_moves_the_funnel_window(spark, tmp_path):
     job = FunnelStages(spark, str(tmp_path))
     deliver(job, events(spark, (1, CART, "01-02 10:00"), (1, CART, "01-01 08:00")))
