@@ -1,6 +1,6 @@
 """Connected components by repeated contraction.
 
-In each step, every Arrow batch of edges is merged into local components, each led by a node of
+In each step, every batch of edges is merged into local components, each led by a node of
 random rank. A node that appears in several batches ties their leaders together, and those ties
 are the next, smaller graph. A hub so costs one row per batch instead of one per edge, and chains
 shrink geometrically whatever the order of their ids.
@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 
 from eventlens.session import materialize
 
+# A batch of this many edges takes about 50 MB to merge.
+EDGES_PER_BATCH = 500_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of a frame of two bigint columns, the non-null ends of undirected edges.
@@ -42,9 +45,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _elect_leaders(edges: DataFrame, step: int) -> DataFrame:
     """One row per node and batch, with its leader there and the best-ranked of all its leaders."""
+    edges = materialize(edges)
+    edges = edges.coalesce(edges.count() // EDGES_PER_BATCH + 1)
     # The sort puts a node's edges in one batch, and makes a retried task cut the same batches.
     local = edges.sortWithinPartitions("a", "b").mapInArrow(
-        partial(_merge_batches, step), "node bigint, local_leader bigint, rank bigint"
+        partial(_merge_batches, step, EDGES_PER_BATCH),
+        "node bigint, local_leader bigint, rank bigint",
     )
     by_rank = Window.partitionBy("node").orderBy("rank", "local_leader")
     return materialize(
@@ -57,8 +63,21 @@ def _elect_leaders(edges: DataFrame, step: int) -> DataFrame:
     )
 
 
-def _merge_batches(step: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+def _in_batches(size: int, pieces: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    held, rows = [], 0
+    for piece in pieces:
+        held.append(piece)
+        if (rows := rows + len(piece)) >= size:
+            yield pa.Table.from_batches(held)
+            held, rows = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _merge_batches(
+    step: int, size: int, pieces: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in _in_batches(size, pieces):
         ends = np.concatenate([column.to_numpy() for column in batch.columns])
         nodes, ends = np.unique(ends, return_inverse=True)
         ranks = pd.util.hash_array(pd.util.hash_array(nodes) ^ np.uint64(step)).view(np.int64)

@@ -94,7 +94,8 @@ def test_sieve_keeps_every_wanted_row_and_few_others(spark):
 
 
 @pytest.mark.parametrize("shuffled_ids", [False, True])
-def test_persons_equal_a_flood_fill_over_chains_stars_and_cycles(spark, shuffled_ids):
+def test_persons_equal_a_flood_fill_over_chains_stars_and_cycles(spark, monkeypatch, shuffled_ids):
+    monkeypatch.setattr("eventlens.operators.components.EDGES_PER_BATCH", 16)
     rng = random.Random(0)
     chain = [(n, n + 1) for n in range(400)]
     star = [(700, n) for n in range(500, 1000)]
