@@ -1,10 +1,10 @@
 """Word and shingle helpers that run inside tasks."""
 
+import zlib
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 
 # A word between ASCII white space, as ``bytes.split`` finds it.
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
@@ -20,17 +20,18 @@ def utf8_texts(texts: pa.Array) -> Iterator[bytes]:
 
 
 def word_hashes(words: Sequence[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    """Cheap 32-bit hashes, to propose matches that are then verified on the words."""
+    return np.fromiter(map(zlib.crc32, words), np.uint64, len(words))
 
 
 def shingle_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     """From the hashes of words, one hash per run of ``length`` consecutive words."""
     count = max(len(hashes) - length + 1, 0)
-    shingles = np.zeros(count, np.uint64)
+    shingles = np.ones(count, np.uint64)
     for offset in range(length):
-        shingles = (shingles ^ hashes[offset : offset + count]) * _ODD_MULTIPLIER
-        shingles ^= shingles >> np.uint64(29)
-    return shingles
+        shingles += hashes[offset : offset + count]
+        shingles *= _ODD_MULTIPLIER
+    return shingles ^ shingles >> np.uint64(32)
 
 
 def character_table(replace: Callable[[str], str]) -> np.ndarray:
