@@ -98,7 +98,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block each page: by rule, or by a model learned from the URLs that rules decide."""
     pages = read(spark, data_dir, "pages")
-    model = url_filter.fit_url_model(url_filter.label_by_rules(pages, URL_RULES))
+    labelled = url_filter.label_by_rules(pages, URL_RULES)
+    model = url_filter.fit_url_model(labelled, url_filter.UrlFeatures(top_level_domain=False))
     return url_filter.filter_urls(pages, model, URL_RULES)
 
 

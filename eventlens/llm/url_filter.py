@@ -18,7 +18,6 @@ from eventlens.functions.columns import record
 from eventlens.session import materialize
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
-_NGRAM_LENGTHS = (3, 4, 5)
 
 
 class Rule(NamedTuple):
@@ -29,12 +28,34 @@ class Rule(NamedTuple):
     path: str = ""
 
 
+@dataclass(frozen=True)
+class UrlFeatures:
+    """Which character n-grams describe a URL, and how many buckets they are hashed into.
+
+    Leave out the ``top_level_domain`` if the labels cover only some, or it will decide everything.
+    """
+
+    ngram_lengths: tuple[int, ...] = (3, 4, 5)
+    buckets: int = 2**16
+    top_level_domain: bool = True
+
+    def add_to(self, parsed: DataFrame) -> DataFrame:
+        """Add ``features``, a vector of unit length, to rows with a ``host`` and a ``path``."""
+        host = F.col("host") if self.top_level_domain else F.regexp_replace("host", r"\.[^.]*$", "")
+        parts = {"host": host, "path": F.col("path")}
+        grams = [_ngrams(*part, length) for part in parts.items() for length in self.ngram_lengths]
+        hashing = HashingTF(numFeatures=self.buckets, binary=True, inputCol="grams", outputCol="tf")
+        hashed = hashing.transform(parsed.withColumn("grams", F.concat(*grams)))
+        return Normalizer(inputCol="tf", outputCol="features").transform(hashed).drop("grams", "tf")
+
+
 @dataclass(frozen=True)
 class UrlModel:
     """Without examples of both classes there is no regression, and all URLs get ``base_rate``."""
 
     regression: LogisticRegressionModel | None
     base_rate: float
+    features: UrlFeatures = UrlFeatures()
 
 
 def label_by_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -44,7 +65,10 @@ def label_by_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def fit_url_model(
-    labelled: DataFrame, max_examples: int = 20_000, buckets: int = 2**16, ridge: float = 1e-4
+    labelled: DataFrame,
+    features: UrlFeatures = UrlFeatures(),
+    max_examples: int = 20_000,
+    ridge: float = 1e-4,
 ) -> UrlModel:
     """Fit on at most ``max_examples`` distinct rows of ``url`` and ``blocked``, chosen by hash.
 
@@ -52,12 +76,12 @@ def fit_url_model(
     """
     known = labelled.select("url", F.col("blocked").cast("double").alias("label")).dropna()
     sample = known.distinct().orderBy(F.xxhash64("url"), "label").limit(max_examples)
-    examples = materialize(_with_features(_parsed(sample, "label"), buckets))
+    examples = materialize(features.add_to(_parsed(sample, "label")))
     base_rate = examples.agg(F.avg("label")).first()[0] or 0.0
     if base_rate in (0.0, 1.0):
         return UrlModel(None, base_rate)
     learner = LogisticRegression(regParam=ridge, standardization=False, tol=1e-4, maxIter=200)
-    return UrlModel(learner.fit(examples), base_rate)
+    return UrlModel(learner.fit(examples), base_rate, features)
 
 
 def filter_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = ()) -> DataFrame:
@@ -69,7 +93,7 @@ def filter_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = ()) -
     """
     parsed = _parsed(pages, "page_id")
     if model.regression:
-        scored = model.regression.transform(_with_features(parsed, model.regression.numFeatures))
+        scored = model.regression.transform(model.features.add_to(parsed))
         scored = scored.withColumn("block_score", vector_to_array(F.col("probability"))[1])
     else:
         scored = parsed.withColumn("block_score", F.lit(model.base_rate))
@@ -103,16 +127,8 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
     return F.coalesce(*fitting, F.lit(None).cast("struct<rule: string, verdict: string>"))
 
 
-def _ngrams(part: str, length: int) -> Column:
+def _ngrams(name: str, part: Column, length: int) -> Column:
     """The overlapping n-grams of one part, with its ends marked and its name in front."""
-    marked = F.concat(F.lit("^"), F.col(part), F.lit("$"))
+    marked = F.concat(F.lit("^"), part, F.lit("$"))
     grams = F.regexp_extract_all(marked, F.lit(f"(?s)(?=(.{{{length}}}))."), 1)
-    return F.transform(grams, lambda gram: F.concat(F.lit(f"{part}:"), gram))
-
-
-def _with_features(parsed: DataFrame, buckets: int) -> DataFrame:
-    grams = [_ngrams(part, length) for part in ("host", "path") for length in _NGRAM_LENGTHS]
-    hashing = HashingTF(numFeatures=buckets, binary=True, inputCol="grams", outputCol="hashed")
-    hashed = hashing.transform(parsed.withColumn("grams", F.concat(*grams)))
-    scaled = Normalizer(inputCol="hashed", outputCol="features").transform(hashed)
-    return scaled.drop("grams", "hashed")
+    return F.transform(grams, lambda gram: F.concat(F.lit(f"{name}:"), gram))
