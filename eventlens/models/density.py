@@ -1,185 +1,102 @@
 """Density-based engagement segments: HDBSCAN (Campello, Moulavi and Sander, 2013).
 
-Spark first gathers all users into the cells of a fine grid, which stand for them as weighted
-points. Tasks then find each cell's core distance and, by Boruvka's method, the spanning tree under
-mutual reachability. Only that tree, one edge per cell, is condensed into clusters in one place.
-With no more distinct vectors than cells the result is exact; otherwise users move to their cell's
-mean.
+HDBSCAN's hierarchy is DBSCAN* at every radius. Here the radii form a fixed geometric ladder, and
+Spark finds the groups of all users on all its levels. Only groups large enough to be clusters
+enter the hierarchy, so its size depends on the ladder and not on the number of users.
 """
 
 import math
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
-from functools import partial
-from itertools import groupby
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Sequence
+from itertools import pairwise
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.models.kmeans import squared_distances
+from eventlens.models.dbscan import core_groups
 from eventlens.models.scaling import Scaling
-from eventlens.models.vectors import Outline, distinct_vectors, grid_cell
-from eventlens.operators.components import least_connected
 from eventlens.operators.engagement import FEATURES
 from eventlens.session import materialize
 from eventlens.sources.tables import small_frame
 
-# No neighbourhood or cluster is smaller than this, however few users there are.
+# No cluster is smaller than this, however few users there are.
 _FEWEST_USERS = 5
-# A task holds about this many distances at a time.
-_BLOCK = 100_000
+
+# A level of the ladder, and a group on it.
+Node = tuple[int, int]
 
 
 def density_segments(
     features: DataFrame,
     min_cluster_share: float = 0.02,
-    neighbour_share: float = 0.005,
+    neighbours: int = 20,
     resolution: float = 0.25,
-    max_cells: int = 8192,
+    levels_per_doubling: int = 3,
     columns: Sequence[str] = FEATURES,
 ) -> DataFrame:
     """Add ``cluster``, numbered from the largest down, and ``is_noise`` for users without one.
 
     A cluster holds at least ``min_cluster_share`` of the users. Density is measured by the radius
-    that takes in ``neighbour_share`` of them. Distances below ``resolution`` deviations count as
-    that much, so that identical users are not infinitely dense and one more active day does not
-    make a cluster. If the users never split, their densest body is the only cluster.
+    that takes in ``neighbours`` of them. Distances are rounded up to a ladder that starts at
+    ``resolution`` deviations, so that identical users are not infinitely dense and one more active
+    day does not make a cluster. If the users never split, their densest body is the only cluster.
     """
-    spark = features.sparkSession
     features = materialize(features)
-    scaling = Scaling.fit(features, columns)
-    with distinct_vectors(features, columns) as vectors:
-        outline = vectors.outline(scaling, least=max_cells, most=max_cells)
-    users = outline.weights.sum()
-
-    over_cells = partial(_measure_cells, spark, outline)
-    neighbours = min(max(_FEWEST_USERS, math.ceil(neighbour_share * users)), users)
-    cores = np.maximum(_core_distances(over_cells, outline.weights, neighbours), resolution)
-    tree = _spanning_edges(over_cells, cores)
-    least = max(_FEWEST_USERS, min_cluster_share * users)
-    clusters = select_clusters(tree, outline.weights, cores, least)
-
-    rows = ((outline.cells[i].tolist(), n) for n, members in enumerate(clusters) for i in members)
-    labels = F.broadcast(small_frame(spark, rows, "cell array<bigint>, cluster int"))
-    return (
-        features.withColumn("cell", grid_cell(scaling, outline.width))
-        .join(labels, "cell", "left")
-        .select(*features.columns, "cluster", F.col("cluster").isNull().alias("is_noise"))
-    )
-
-
-def _measure_cells(
-    spark: SparkSession, outline: Outline, measure: Callable, schema: str
-) -> DataFrame:
-    """One row per cell, which tasks derive from its distances to the bounded set of cells."""
-    points, scaling = outline.points, outline.scaling
-
-    def in_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        step = max(1, _BLOCK // max(len(points), 1))
-        for batch in batches:
-            for start in range(0, batch.num_rows, step):
-                cells = batch["id"].to_numpy()[start : start + step]
-                distances = np.sqrt(squared_distances(points[cells], points, scaling)).round(12)
-                yield pa.record_batch(measure(cells, distances))
-
-    tasks = min(spark.sparkContext.defaultParallelism, 1 + len(points) ** 2 // (10 * _BLOCK))
-    return spark.range(0, len(points), numPartitions=tasks).mapInArrow(in_blocks, schema)
-
-
-def _core_distances(over_cells: Callable, weights: np.ndarray, neighbours: float) -> np.ndarray:
-    """Per cell, the least radius that holds ``neighbours`` users, its own included."""
-
-    def measure(cells: np.ndarray, distances: np.ndarray) -> dict:
-        order = distances.argsort(axis=1)
-        enough = (weights[order].cumsum(axis=1) >= neighbours).argmax(axis=1)
-        rows = np.arange(len(cells))
-        return {"cell": cells, "core": distances[rows, order[rows, enough]]}
-
-    cores = sorted(over_cells(measure, "cell bigint, core double").collect())
-    return np.array([core for _, core in cores])
-
-
-def _spanning_edges(over_cells: Callable, cores: np.ndarray) -> list[tuple[float, int, int]]:
-    """Each pass links every group of cells to its nearest other group, at least halving them."""
-    edges, groups = [], np.arange(len(cores))
-
-    def measure(cells: np.ndarray, distances: np.ndarray) -> dict:
-        reach = np.maximum(distances, np.maximum(cores[cells, None], cores))
-        reach[groups[cells, None] == groups] = np.inf
-        nearest = {"length": reach.min(axis=1), "a": cells, "b": reach.argmin(axis=1)}
-        return {"group": groups[cells], **nearest}
-
-    while groups.any():
-        links = over_cells(measure, "group bigint, length double, a bigint, b bigint")
-        shortest = links.groupBy("group").agg(F.min(F.struct("length", "a", "b")))
-        edges += [tuple(edge) for _, edge in shortest.collect()]
-        _, a, b = map(np.array, zip(*edges))
-        groups = least_connected(a, b, len(cores))
-    return sorted(edges)
-
-
-@dataclass(eq=False)
-class _Branch:
-    """Connected cells, and the candidate cluster that they form as the density level falls."""
-
-    cells: list[int]
-    weight: float
-    # The sum over its users of the density at which they joined the candidate.
-    joined_at: float
-    # The best choice among the candidates that it was merged from, or else its densest body.
-    inner: list[list[int]]
-    inner_stability: float = 0.0
-
-    def best_choice(self, ends_at: float) -> tuple[list[list[int]], float]:
-        stability = self.joined_at - self.weight * ends_at
-        if stability > self.inner_stability:
-            return [list(self.cells)], stability
-        return self.inner, self.inner_stability
-
-    def absorb(self, others: list["_Branch"], density: float, least: float) -> None:
-        """Merge at one density. A sole candidate lives on; several end and start a new one."""
-        parts = [self, *others]
-        weight = sum(part.weight for part in parts)
-        candidates = [p for p in parts if p.weight >= least and p.joined_at > p.weight * density]
-        if len(candidates) == 1:
-            (lasting,) = candidates
-            choices = [(lasting.inner, lasting.inner_stability)]
-            joined_at = lasting.joined_at + (weight - lasting.weight) * density
-        else:
-            choices = [candidate.best_choice(density) for candidate in candidates]
-            joined_at = weight * density
-        self.inner = [cluster for clusters, _ in choices for cluster in clusters]
-        self.inner_stability = sum(stability for _, stability in choices)
-        self.weight, self.joined_at = weight, joined_at
-        self.cells += [cell for other in others for cell in other.cells]
-        if weight >= least and not candidates:
-            self.inner = [list(self.cells)]
+    z_scores = Scaling.fit(features, columns).z_scores()
+    located, users = features.withColumn("at", F.array(*z_scores.values())), features.count()
+    points = materialize(located.groupBy("at").agg(F.count("*").alias("weight")))
+    radii = ladder(resolution, levels_per_doubling, len(columns), min_cluster_share)
+    cores = materialize(core_groups(points, len(columns), radii, min(neighbours, users)))
+
+    sizes = cores.groupBy("group").agg(F.sum("weight").alias("users"))
+    large = sizes.where(F.col("users") >= max(_FEWEST_USERS, min_cluster_share * users))
+    path = F.sort_array(F.collect_list(F.struct("level", "group"))).alias("path")
+    paths = materialize(cores.join(F.broadcast(large), "group").groupBy("at", "weight").agg(path))
+    chosen = select_clusters(paths.groupBy("path").sum("weight").collect(), radii)
+
+    numbers = small_frame(features.sparkSession, enumerate(chosen), "cluster int, group bigint")
+    labels = paths.select("at", F.inline("path")).join(F.broadcast(numbers), "group")
+    labelled = located.join(labels.select("at", "cluster"), "at", "left")
+    return labelled.select(*features.columns, "cluster", F.isnull("cluster").alias("is_noise"))
+
+
+def ladder(resolution: float, per_doubling: int, dimensions: int, share: float) -> list[float]:
+    """Radii up to one at which, by Chebyshev's bound, all but ``share`` of z-scores are joined."""
+    doublings = math.log2(2 * math.sqrt(dimensions / share) / resolution)
+    levels = range(max(math.ceil(doublings * per_doubling), 0) + 2)
+    return [resolution * 2 ** (level / per_doubling) for level in levels]
 
 
 def select_clusters(
-    edges: Sequence[tuple[float, int, int]], weights: np.ndarray, cores: np.ndarray, least: float
-) -> list[list[int]]:
-    """The most stable clusters of at least ``least`` users along sorted edges, largest first.
+    paths: Iterable[tuple[Sequence[Node], int]], radii: Sequence[float]
+) -> list[int]:
+    """The groups that are the most stable clusters, largest first.
 
-    Edges of one length are added together, so the order of ties does not matter.
+    Each of ``paths`` lists the ever wider groups that some number of users belong to.
     """
-    branch_of = [
-        _Branch([cell], weight, weight * (1 / cores[cell]), [[cell]] if weight >= least else [])
-        for cell, weight in enumerate(weights)
-    ]
-    for length, tied in groupby(edges, key=lambda edge: edge[0]):
-        numbers: dict[_Branch, int] = {}
-        ends = [[numbers.setdefault(branch_of[end], len(numbers)) for end in e[1:]] for e in tied]
-        joining = defaultdict(list)
-        for branch, group in zip(numbers, least_connected(*np.transpose(ends), len(numbers))):
-            joining[group].append(branch)
-        for branches in joining.values():
-            *others, main = sorted(branches, key=lambda branch: len(branch.cells))
-            main.absorb(others, 1 / length, least)
-            for cell in (cell for other in others for cell in other.cells):
-                branch_of[cell] = main
-    chosen = branch_of[0].inner if branch_of else []
-    return sorted(map(sorted, chosen), key=lambda cells: (-weights[cells].sum(), cells))
+    users, children, roots = Counter(), defaultdict(set), set()
+    for path, weight in paths:
+        users.update(dict.fromkeys(path, weight))
+        roots.add(path[-1])
+        for child, parent in pairwise(path):
+            children[parent].add(child)
+
+    def lineage(node: Node) -> list[Node]:
+        """A cluster's groups on ever denser levels, until it splits or vanishes."""
+        line = [node]
+        while len(children[line[-1]]) == 1:
+            line += children[line[-1]]
+        return line
+
+    def best_within(nodes: Iterable[Node]) -> tuple[list[Node], float]:
+        chosen, total = [], 0.0
+        for line in map(lineage, nodes):
+            own = sum(users[n] * (1 / radii[n[0]] - 1 / radii[n[0] + 1]) for n in line)
+            inner, inner_stability = best_within(children[line[-1]])
+            chosen += line[:1] if own > inner_stability else inner
+            total += max(own, inner_stability)
+        return chosen, total
+
+    trunks = [lineage(root)[-1] for root in roots]
+    clusters = [node for trunk in trunks for node in best_within(children[trunk])[0] or [trunk]]
+    return [group for _, group in sorted(clusters, key=lambda node: (-users[node], node))]

@@ -1,8 +1,8 @@
 """K-means with many starts that share their passes over the data.
 
 MLlib fits one start at a time, and what it finds depends on how the rows are partitioned. Here
-starts are chosen on a grid outline of the data, and each distributed Lloyd pass then advances all
-unfinished runs at once. Ten starts cost as many passes as one, and a seed fixes the result.
+every distributed pass draws a centre for all starts, or advances all unfinished runs. Ten starts
+cost as many passes as the slowest of them, and a seed fixes the result.
 """
 
 from collections.abc import Iterable, Sequence
@@ -10,19 +10,20 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.models.scaling import Scaling
-from eventlens.models.vectors import Outline, Vectors
+from eventlens.models.vectors import NotConverged, Vectors
 from eventlens.sources.stored import StoredTable
 from eventlens.sources.tables import read_table, small_frame
 
 # A run ends once no more than this share of users is nearer to another cluster's mean.
 TOLERANCE = 0.001
-MAX_PASSES = 300
-# Greedy seeding finds outliers and plain seeding explores more, so every start tries both.
-_SEEDING_TRIES = (1, 2, 8)
+MAX_PASSES = 1000
+# Greedy seeding finds outliers and plain seeding explores more, so starts take these in turn.
+MIXED_TRIES = (8, 2, 1)
 
 
 @dataclass(frozen=True, eq=False)
@@ -48,6 +49,11 @@ class KMeansModel:
     def is_converged(self) -> bool:
         return self.sizes.all() and np.allclose(self.centres, self.means, rtol=1e-14, atol=0)
 
+    def reordered(self, order: np.ndarray) -> "KMeansModel":
+        """The same clusters, of which the one numbered ``order[n]`` gets the number n."""
+        parts = (self.centres, self.means, self.sizes, self.scatter)
+        return KMeansModel(self.scaling, *(part[order] for part in parts))
+
     def labels(self, points: np.ndarray) -> np.ndarray:
         return squared_distances(points, self.centres, self.scaling).argmin(axis=1)
 
@@ -117,79 +123,95 @@ def best_of(runs: Iterable[KMeansModel]) -> KMeansModel:
 
 
 def fit_best(
-    vectors: Vectors, outline: Outline, ks: Sequence[int], restarts: int, seed: int
+    vectors: Vectors, scaling: Scaling, ks: Sequence[int], restarts: int, seed: int
 ) -> list[KMeansModel]:
-    """For each of ``ks``, score ``restarts`` starts on all vectors and fit the best to the end."""
-    starts = [start for k in ks for start in choose_starts(outline, k, restarts, seed)]
-    scored = _lloyd(vectors, outline, starts, max_passes=1)
-    winners = [best_of(run for run in scored if len(run.centres) == k) for k in ks]
-    return _lloyd(vectors, outline, winners)
+    """For each of ``ks``, fit ``restarts`` starts to the end on all vectors and keep the best."""
+    seeded = seed_centres(vectors, scaling, max(ks, default=0), restarts, seed, MIXED_TRIES)
+    runs = fit_starts(vectors, scaling, [centres[:k] for k in ks for centres in seeded])
+    return [best_of(run for run in runs if len(run.centres) == k) for k in ks]
 
 
-def fit_every(
-    vectors: Vectors, outline: Outline, k: int, restarts: int, seed: int
-) -> list[KMeansModel]:
-    """Fit each of ``restarts`` starts to the end."""
-    return _lloyd(vectors, outline, choose_starts(outline, k, restarts, seed))
+def seed_centres(
+    vectors: Vectors, scaling: Scaling, k: int, starts: int, seed: int, tries: Sequence[int] = (1,)
+) -> np.ndarray:
+    """Starts by centres by features, from k-means++ (Arthur and Vassilvitskii, 2007).
 
+    The starts take the numbers in ``tries`` in turn, and keep the best of so many draws for each
+    centre. There must be at least ``k`` distinct vectors.
+    """
+    chosen, random = np.empty((starts, 0, vectors.width)), np.random.default_rng(seed)
+    for step in range(k):
+        owners = np.repeat(np.arange(starts), np.resize(tries, starts) if step else 1)
+        tickets = random.integers(2**64, size=len(owners), dtype=np.uint64)
+        drawn = vectors.lowest(partial(_race, scaling, chosen, owners, tickets), len(owners))
+        if len(owners) > starts:
+            costs = vectors.total(partial(_costs_with, scaling, chosen, owners, drawn))
+            drawn = drawn[np.lexsort((costs, owners))[np.searchsorted(owners, range(starts))]]
+        chosen = np.concatenate([chosen, drawn[:, None]], axis=1)
+    return chosen
+
+
+def _nearest(scaling: Scaling, chosen: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """Starts by points: the squared distance to the nearest centre, or 1 before there is any."""
+    if not chosen.shape[1]:
+        return np.ones((len(chosen), len(points)))
+    return np.array([squared_distances(points, centres, scaling).min(axis=1) for centres in chosen])
+
+
+def _race(
+    scaling: Scaling,
+    chosen: np.ndarray,
+    owners: np.ndarray,
+    tickets: np.ndarray,
+    points: np.ndarray,
+    weights: np.ndarray,
+) -> np.ndarray:
+    """Exponential waiting times. A vector comes first in proportion to weight times distance."""
+    identity = pd.util.hash_pandas_object(pd.DataFrame(points), index=False).to_numpy()
+    uniform = np.array([pd.util.hash_array(identity ^ ticket) for ticket in tickets]) / 2.0**64
+    with np.errstate(divide="ignore"):
+        return -np.log(uniform) / (weights * _nearest(scaling, chosen, points)[owners])
 
-def choose_starts(outline: Outline, k: int, restarts: int, seed: int) -> list[np.ndarray]:
-    """Independent starting centres, each the best of a few seedings that settled on the outline.
 
-    Centres are ordered from the greatest last feature down, so that cluster numbers keep their
+def _costs_with(
+    scaling: Scaling,
+    chosen: np.ndarray,
+    owners: np.ndarray,
+    drawn: np.ndarray,
+    points: np.ndarray,
+    weights: np.ndarray,
+) -> np.ndarray:
+    """For each drawn vector, the cost of its start if it became the next centre."""
+    to_drawn = squared_distances(points, drawn, scaling).T
+    return np.minimum(to_drawn, _nearest(scaling, chosen, points)[owners]) @ weights
+
+
+def fit_starts(
+    vectors: Vectors, scaling: Scaling, starts: Sequence[np.ndarray]
+) -> list[KMeansModel]:
+    """Run Lloyd's passes from each start's centres until all have settled.
+
+    Clusters are numbered from the greatest last feature down, so that the numbers keep their
     meaning from one fit to the next.
     """
-    starts = []
-    for run in range(restarts):
-        random = np.random.default_rng([seed, run])
-        seedings = [_seed_centres(outline, k, tries, random) for tries in _SEEDING_TRIES]
-        means = best_of(_lloyd(outline, outline, seedings)).means
-        starts.append(means[np.lexsort(-means.T)])
-    return starts
-
-
-def _seed_centres(outline: Outline, k: int, tries: int, random: np.random.Generator) -> np.ndarray:
-    """K-means++ (Arthur and Vassilvitskii, 2007), taking the best of ``tries`` for each centre."""
-    points, weights, scaling = outline.points, outline.weights, outline.scaling
-    chosen = [random.choice(len(points), p=weights / weights.sum())]
-    while len(chosen) < k:
-        nearest = squared_distances(points, points[chosen], scaling).min(axis=1)
-        pull = weights * nearest
-        candidates = random.choice(len(points), tries, p=pull / pull.sum())
-        reach = np.minimum(squared_distances(points, points[candidates], scaling), nearest[:, None])
-        chosen.append(candidates[(weights @ reach).argmin()])
-    return points[chosen]
-
-
-def _lloyd(
-    data: Vectors | Outline,
-    outline: Outline,
-    starts: Sequence[np.ndarray | KMeansModel],
-    max_passes: int = MAX_PASSES,
-) -> list[KMeansModel]:
-    """Advance runs, from centres or from a model of ``data``, until each has settled."""
-    models = {run: start for run, start in enumerate(starts) if isinstance(start, KMeansModel)}
-    settled: set[int] = set()
-    for _ in range(max_passes):
-        settled |= {run for run, model in models.items() if model.is_converged}
-        trials = {
-            run: (_next_centres(models[run], outline) if run in models else start, models.get(run))
-            for run, start in enumerate(starts)
-            if run not in settled
-        }
+    models: dict[int, KMeansModel] = {}
+    trials = {run: (centres, None) for run, centres in enumerate(starts)}
+    for _ in range(MAX_PASSES):
         if not trials:
-            break
-        tallies = data.total(partial(_tally, outline.scaling, list(trials.values())))
-        for (run, (centres, earlier)), tally in zip(trials.items(), tallies):
+            return [model.reordered(np.lexsort(-model.means.T)) for model in models.values()]
+        tallies = vectors.total(partial(_tally, scaling, list(trials.values())))
+        for run, tally in zip(list(trials), tallies):
+            centres, earlier = trials.pop(run)
             moved, sizes, cost, *sums = tally[:, : len(centres)]
             if earlier and earlier.sizes.all() and 0 < moved.sum() <= TOLERANCE * sizes.sum():
-                settled.add(run)
                 continue
             means = np.transpose(sums / np.maximum(sizes, 1))
-            offset = np.diagonal(squared_distances(means, centres, outline.scaling))
+            offset = np.diagonal(squared_distances(means, centres, scaling))
             scatter = np.maximum(cost - sizes * offset, 0)
-            models[run] = KMeansModel(outline.scaling, centres, means, sizes, scatter)
-    return [models[run] for run in range(len(starts))]
+            models[run] = model = KMeansModel(scaling, centres, means, sizes, scatter)
+            if not model.is_converged:
+                trials[run] = (_next_centres(model, vectors), model)
+    raise NotConverged(f"k-means was still moving after {MAX_PASSES} passes")
 
 
 def _tally(
@@ -210,10 +232,12 @@ def _tally(
     return np.array(tallies, dtype=float)
 
 
-def _next_centres(model: KMeansModel, outline: Outline) -> np.ndarray:
-    """The clusters' means. An empty cluster restarts at the cell farthest from all others."""
+def _next_centres(model: KMeansModel, vectors: Vectors) -> np.ndarray:
+    """The clusters' means. An empty cluster restarts at the vector farthest from all others."""
     centres, placed = model.means.copy(), model.sizes > 0
     for empty in np.flatnonzero(~placed):
-        nearest = squared_distances(outline.points, centres[placed], model.scaling).min(axis=1)
-        centres[empty], placed[empty] = outline.points[nearest.argmax()], True
+        (centres[empty],) = vectors.lowest(
+            lambda points, _: -_nearest(model.scaling, centres[None, placed], points), 1
+        )
+        placed[empty] = True
     return centres

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.columns import total
 from eventlens.functions.ratios import ratio
-from eventlens.models.vectors import Vectors, distinct_vectors
+from eventlens.models.vectors import NotConverged, Vectors, distinct_vectors
 from eventlens.operators.events import PURCHASE
 from eventlens.operators.north_star import daily_spend
 from eventlens.session import materialize
@@ -23,7 +23,7 @@ from eventlens.session import materialize
 HISTORY = ("repeats", "span_days", "age_days")
 # A climb ends once a step would add less than this to the mean log-likelihood.
 TOLERANCE = 1e-6
-MAX_PASSES = 100
+MAX_PASSES = 1000
 
 # The best fit can lie at zero or infinity, so the parameters' logarithms are kept within bounds.
 _LOG_LIMIT = 18.0
@@ -112,19 +112,22 @@ def forecast(histories: DataFrame, horizon_days: int) -> DataFrame:
 
     @F.pandas_udf("double")
     def if_active(repeats: pd.Series, age: pd.Series) -> pd.Series:
-        cases, case_of = np.unique(np.column_stack([repeats, age]), axis=0, return_inverse=True)
-        expected = [transactions_if_active(fitted, *case, horizon_days) for case in cases]
-        return pd.Series(np.take(expected, case_of.ravel()))
+        cases = zip(repeats, age)
+        return pd.Series([transactions_if_active(fitted, *case, horizon_days) for case in cases])
 
     repeats, span, age = map(F.col, HISTORY)
+    cases = histories.select(repeats, age).distinct()
+    expected = cases.withColumn("if_active", if_active(repeats, age))
     silence = (r + repeats) * F.log1p((age - span) / (alpha + span))
     odds_of_having_left = ratio(F.lit(a), b + (repeats - 1)) * F.exp(silence)
     return (
-        histories.withColumns({name: F.lit(value) for name, value in fitted._asdict().items()})
+        histories.join(expected, cases.columns)
+        .select(*histories.columns, "if_active")
+        .withColumns({name: F.lit(value) for name, value in fitted._asdict().items()})
         .withColumn("p_alive", F.when(repeats > 0, 1 / (1 + odds_of_having_left)).otherwise(1.0))
-        .withColumn("expected_transactions", F.col("p_alive") * if_active(repeats, age))
+        .withColumn("expected_transactions", F.col("p_alive") * F.col("if_active"))
         .withColumn("expected_value_cents", F.col("expected_transactions") * F.col("mean_cents"))
-        .drop("mean_cents")
+        .drop("mean_cents", "if_active")
     )
 
 
@@ -153,13 +156,13 @@ def fit_parameters(vectors: Vectors) -> Parameters:
     for _ in range(MAX_PASSES):
         climbing = [climb for climb in climbs if not climb.is_done]
         if not climbing:
-            break
+            highest = max(climbs, key=lambda climb: climb.height)
+            return Parameters(*np.exp(highest.point).tolist())
         users, *sums = vectors.total(partial(_measure_slopes, [climb.trial for climb in climbing]))
         for climb, terms in zip(climbing, np.reshape(sums, (-1, 5, 5)) / max(users, 1)):
             gradient, nudged_gradients = terms[0, 1:], terms[1:, 1:]
             climb.advance(terms[0, 0], gradient, (nudged_gradients - gradient) / _NUDGE)
-    highest = max(climbs, key=lambda climb: climb.height)
-    return Parameters(*np.exp(highest.point).tolist())
+    raise NotConverged(f"the likelihood was still rising after {MAX_PASSES} passes")
 
 
 class _Climb:

@@ -12,9 +12,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.models.kmeans import choose_starts, squared_distances
+from eventlens.models.kmeans import MIXED_TRIES, fit_starts, seed_centres
 from eventlens.models.scaling import Scaling
-from eventlens.models.vectors import Outline, Vectors, distinct_vectors
+from eventlens.models.vectors import NotConverged, Vectors, distinct_vectors
 from eventlens.operators.engagement import FEATURES
 from eventlens.session import materialize
 from eventlens.sources.tables import small_frame
@@ -22,7 +22,7 @@ from eventlens.sources.tables import small_frame
 RIDGE = 0.01
 # A fit ends once a pass adds less than this to the mean log-likelihood.
 TOLERANCE = 0.001
-MAX_PASSES = 100
+MAX_PASSES = 1000
 
 
 @dataclass(frozen=True, eq=False)
@@ -93,44 +93,53 @@ def gaussian_mixture_segments(
 ) -> tuple[DataFrame, Mixture]:
     """Fit a mixture to the standardized ``ln(1 + x)`` of the features, negatives taken as 0.
 
-    Returns the rows with ``component`` and ``probabilities``, and the mixture. Starts are compared
-    on an outline of the data, and the best is then fitted to all users.
+    Returns the rows with ``component`` and ``probabilities``, and the mixture. Every start is
+    fitted to all users, and the likeliest result is kept.
     """
     logs = {f"log_{name}": F.log1p(F.greatest(F.col(name), F.lit(0))) for name in columns}
     logged = materialize(features).withColumns(logs)
     scaling = Scaling.fit(logged, list(logs))
     with distinct_vectors(logged, scaling.columns) as vectors:
-        outline = vectors.outline(scaling, least=8 * components)
-        starts = _starts(outline, components, restarts, seed)
-        rough, _ = max((_maximize(outline, start) for start in starts), key=lambda fit: fit[1])
-        mixture, _ = _maximize(vectors, rough)
+        mixture = _likeliest_fit(vectors, _starts(vectors, scaling, components, restarts, seed))
     return mixture.assign(logged).drop(*logs), mixture
 
 
-def _starts(outline: Outline, components: int, restarts: int, seed: int) -> list[Mixture]:
-    """One mixture per distinct k-means split. Components beyond the data's get no weight."""
-    k, scaling = min(components, len(outline.points)), outline.scaling
-    starts = np.unique(choose_starts(outline, k, restarts, seed), axis=0) if k else []
-    splits = [squared_distances(outline.points, start, scaling).argmin(axis=1) for start in starts]
-    z = _z_scores(scaling, outline.points)
-    return [
-        Mixture.from_moments(scaling, _moments(z, np.eye(components)[labels], outline.weights))
-        for labels in splits or [[]]
-    ]
+def _starts(
+    vectors: Vectors, scaling: Scaling, components: int, restarts: int, seed: int
+) -> list[Mixture]:
+    """One mixture per k-means run. Components beyond the data's get no weight."""
+    k, side = min(components, vectors.frame.count()), vectors.width + 1
+    if not k:
+        return [Mixture.from_moments(scaling, np.zeros((components, side, side)))]
+    seeded = seed_centres(vectors, scaling, k, restarts, seed, MIXED_TRIES)
+    runs = fit_starts(vectors, scaling, seeded)
 
+    def of_splits(points: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        z, one_hot = _z_scores(scaling, points), np.eye(components)
+        return np.array([_moments(z, one_hot[run.labels(points)], weights) for run in runs])
 
-def _maximize(data: Vectors | Outline, mixture: Mixture) -> tuple[Mixture, float]:
-    """Expectation-maximisation; returns the mixture and its mean log-likelihood."""
-    reached = -np.inf
+    return [Mixture.from_moments(scaling, moments) for moments in vectors.total(of_splits)]
+
+
+def _likeliest_fit(vectors: Vectors, starts: Sequence[Mixture]) -> Mixture:
+    """Expectation-maximisation from all starts, which share each pass over the users."""
+    mixtures, side = list(starts), vectors.width + 1
+    reached, moving = np.full(len(starts), -np.inf), list(range(len(starts)))
     for _ in range(MAX_PASSES):
-        likelihood, *moments = data.total(partial(_expect, mixture))
-        side = mixture.means.shape[1] + 1
-        moments = np.reshape(moments, (-1, side, side))
-        mixture = Mixture.from_moments(mixture.scaling, moments)
-        earlier, reached = reached, likelihood / max(moments[:, 0, 0].sum(), 1)
-        if abs(reached - earlier) < TOLERANCE:
-            break
-    return mixture, reached
+        sums = vectors.total(partial(_expect_each, [mixtures[run] for run in moving]))
+        earlier = reached.copy()
+        for run, (likelihood, *moments) in zip(moving, sums):
+            moments = np.reshape(moments, (-1, side, side))
+            mixtures[run] = Mixture.from_moments(mixtures[run].scaling, moments)
+            reached[run] = likelihood / max(moments[:, 0, 0].sum(), 1)
+        moving = [run for run in moving if abs(reached[run] - earlier[run]) >= TOLERANCE]
+        if not moving:
+            return mixtures[reached.round(9).argmax()]
+    raise NotConverged(f"the mixture was still improving after {MAX_PASSES} passes")
+
+
+def _expect_each(mixtures: list[Mixture], points: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return np.array([_expect(mixture, points, weights) for mixture in mixtures])
 
 
 def _expect(mixture: Mixture, points: np.ndarray, weights: np.ndarray) -> np.ndarray:

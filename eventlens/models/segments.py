@@ -8,13 +8,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.ratios import dollars, percent, round_half_even
-from eventlens.models.kmeans import KMeansModel, best_of, fit_best, fit_every, squared_distances
+from eventlens.models.kmeans import (
+    KMeansModel,
+    best_of,
+    fit_best,
+    fit_starts,
+    seed_centres,
+    squared_distances,
+)
 from eventlens.models.scaling import Scaling
 from eventlens.models.vectors import distinct_vectors
 from eventlens.operators.engagement import FEATURES
 from eventlens.session import materialize
 from eventlens.sources.tables import small_frame
 
+SEGMENT_NAMES = ("power_users", "engaged_buyers", "active_browsers", "casual_visitors")
+
 
 def kmeans_segments(
     features: DataFrame,
@@ -28,12 +37,13 @@ def kmeans_segments(
     Returns the rows with ``cluster`` and ``squared_distance``, and the model with its scaling.
     There are fewer than ``k`` clusters only if there are fewer distinct vectors.
     """
+    if k < 1 or restarts < 1:
+        raise ValueError("k and restarts must be at least 1")
     features = materialize(features)
     scaling = Scaling.fit(features, columns)
     with distinct_vectors(features, columns) as vectors:
-        outline = vectors.outline(scaling, least=8 * k)
-        if k := min(k, len(outline.points)):
-            (model,) = fit_best(vectors, outline, [k], restarts, seed)
+        if k := min(k, vectors.frame.count()):
+            (model,) = fit_best(vectors, scaling, [k], restarts, seed)
         else:
             model = KMeansModel.without_clusters(scaling)
     return model.assign(features), model
@@ -54,11 +64,12 @@ def cluster_profile(labelled: DataFrame) -> DataFrame:
 def cluster_names(profile: DataFrame) -> DataFrame:
     """Give each row of :func:`cluster_profile` the first segment name whose rule it meets."""
     top_revenue = F.max("revenue_dollars").over(Window.partitionBy())
+    power_users, engaged_buyers, active_browsers, casual_visitors = SEGMENT_NAMES
     segment = (
-        F.when(F.col("revenue_dollars") == top_revenue, "power_users")
-        .when(F.col("purchase_count") >= 1, "engaged_buyers")
-        .when(F.col("active_days_28d") >= 5, "active_browsers")
-        .otherwise("casual_visitors")
+        F.when(F.col("revenue_dollars") == top_revenue, power_users)
+        .when(F.col("purchase_count") >= 1, engaged_buyers)
+        .when(F.col("active_days_28d") >= 5, active_browsers)
+        .otherwise(casual_visitors)
     )
     named = profile.select("cluster", segment.alias("segment"), *profile.drop("cluster").columns)
     return named.orderBy(F.desc("revenue_dollars"), "cluster")
@@ -81,19 +92,20 @@ def kmeans_choose_k(
     features: DataFrame,
     ks: Sequence[int] = range(2, 9),
     seed: int = 0,
-    restarts: int = 10,
+    restarts: int = 30,
     columns: Sequence[str] = FEATURES,
 ) -> tuple[DataFrame, dict[int, KMeansModel]]:
     """Inertia and silhouette for each number of clusters, and the model behind each row.
 
-    The silhouette uses squared distances and covers all users. The highest is ``chosen``.
+    The silhouette uses squared distances and covers all users. The highest is ``chosen``. Many
+    clusters have many local optima, so each kind of seeding gets ten starts.
     """
     features = materialize(features)
     scaling = Scaling.fit(features, columns)
     with distinct_vectors(features, columns) as vectors:
-        outline = vectors.outline(scaling, least=8 * max(ks))
-        ks = sorted(k for k in ks if 2 <= k <= len(outline.points))
-        models = dict(zip(ks, fit_best(vectors, outline, ks, restarts, seed)))
+        distinct = vectors.frame.count()
+        ks = sorted(k for k in ks if 2 <= k <= distinct)
+        models = dict(zip(ks, fit_best(vectors, scaling, ks, restarts, seed)))
         silhouettes = vectors.total(partial(_silhouettes, list(models.values())))
     rows = (
         (k, models[k].inertia, silhouettes[index], index == silhouettes.argmax())
@@ -131,7 +143,7 @@ def kmeans_stability(
     restarts: int = 10,
     columns: Sequence[str] = FEATURES,
 ) -> tuple[DataFrame, dict[int, KMeansModel]]:
-    """Compare single-start fits with the best of them by the adjusted Rand index.
+    """Compare fits from one plain k-means++ start each with the best, by the adjusted Rand index.
 
     Also returns each run's model. With ``k`` or fewer distinct vectors there is nothing to vary.
     """
@@ -139,9 +151,8 @@ def kmeans_stability(
     scaling = Scaling.fit(features, columns)
     runs, rows = [], []
     with distinct_vectors(features, columns) as vectors:
-        outline = vectors.outline(scaling, least=8 * k)
-        if len(outline.points) > k:
-            runs = fit_every(vectors, outline, k, restarts, seed)
+        if vectors.frame.count() > k:
+            runs = fit_starts(vectors, scaling, seed_centres(vectors, scaling, k, restarts, seed))
             best = best_of(runs)
             overlaps = vectors.total(partial(_overlaps, best, runs))
             rows = [

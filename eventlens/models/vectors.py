@@ -7,37 +7,21 @@ distinct vectors with their number of users, which gives the same answer from fa
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.models.scaling import Scaling
 from eventlens.session import cached, materialize
 
-# Maps a matrix of vectors and their weights to an array that adds up over any split of the rows.
+# A function of a matrix of vectors and of their weights.
 Statistic = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
-def grid_cell(scaling: Scaling, width: float) -> Column:
-    """A row's cell in a grid that is ``width`` deviations wide at the mean and widens outward."""
-    steps = (F.rint(F.asinh(z) / width).cast("long") for z in scaling.z_scores().values())
-    return F.array(*steps).alias("cell")
-
-
-@dataclass(frozen=True, eq=False)
-class Outline:
-    """A bounded stand-in for all vectors: the mean and weight of each occupied cell of a grid."""
-
-    scaling: Scaling
-    width: float
-    cells: np.ndarray
-    points: np.ndarray
-    weights: np.ndarray
-
-    def total(self, statistic: Statistic) -> np.ndarray:
-        return statistic(self.points, self.weights)
+class NotConverged(ArithmeticError):
+    """A fit was still moving when it reached its limit of passes."""
 
 
 @dataclass(frozen=True)
@@ -46,42 +30,39 @@ class Vectors:
 
     frame: DataFrame
 
+    @property
+    def width(self) -> int:
+        return len(self.frame.columns) - 1
+
     def total(self, statistic: Statistic) -> np.ndarray:
-        """Evaluate ``statistic`` over all vectors in one distributed pass."""
-        zero = statistic(np.empty((0, len(self.frame.columns) - 1)), np.empty(0))
+        """In one pass over all vectors, evaluate a ``statistic`` that adds up over any split."""
+        return self._fold(statistic, np.add, statistic(np.empty((0, self.width)), np.empty(0)))
 
-        def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            amounts = np.zeros(zero.shape)
+    def lowest(self, scores: Statistic, contests: int) -> np.ndarray:
+        """In one pass, the vector with the lowest score in each row of contests by vectors."""
+
+        def leaders(points: np.ndarray, weights: np.ndarray) -> np.ndarray:
+            scored = scores(points, weights)
+            return np.column_stack([scored.min(axis=1), points[scored.argmin(axis=1)]])
+
+        def better(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+            return np.where(first[:, :1] <= second[:, :1], first, second)
+
+        return self._fold(leaders, better, np.full((contests, 1 + self.width), np.inf))[:, 1:]
+
+    def _fold(self, statistic: Statistic, merge: Callable, neutral: np.ndarray) -> np.ndarray:
+        """Merge a statistic of fixed shape within each task, and then over the tasks."""
+
+        def in_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            merged = neutral
             for batch in batches:
                 *features, weights = (column.to_numpy() for column in batch.columns)
-                amounts += statistic(np.column_stack(features), weights)
-            yield pa.record_batch({"slot": np.arange(amounts.size), "amount": amounts.ravel()})
-
-        partial_sums = self.frame.mapInArrow(add_up, "slot bigint, amount double")
-        slots = sorted(partial_sums.groupBy("slot").sum("amount").collect())
-        return np.reshape([amount for _, amount in slots], zero.shape) if slots else zero
-
-    def outline(self, scaling: Scaling, least: int = 32, most: int = 4096) -> Outline:
-        """Summarise the vectors in at most ``most`` cells, and ``least`` if there are enough.
-
-        Unlike a sample, a grid never misses an outlier that deserves a cluster of its own.
-        """
-        weight = F.sum("weight")
-        mean = F.array(*(F.sum(F.col(name) * F.col("weight")) / weight for name in scaling.columns))
-        summary = (mean.alias("point"), weight.alias("weight"), F.count("*").alias("vectors"))
-
-        def occupied(width: float) -> list[Row]:
-            cells = self.frame.groupBy(grid_cell(scaling, width)).agg(*summary)
-            return sorted(cells.limit(most + 1).collect())
-
-        found = occupied(width := 1 / 8)
-        while len(found) < least and any(row.vectors > 1 for row in found) and width > 1e-15:
-            found = occupied(width := width / 8)
-        while len(found) > most:
-            found = occupied(width := width * 2)
-        shape = (len(found), len(scaling.columns))
-        cells, points = (np.reshape([row[n] for row in found], shape) for n in ("cell", "point"))
-        return Outline(scaling, width, cells, points, np.array([row.weight for row in found]))
+                merged = merge(merged, statistic(np.column_stack(features), weights))
+            yield pa.record_batch({"merged": [merged.astype(float).tobytes()]})
+
+        rows = self.frame.mapInArrow(in_task, "merged binary").collect()
+        per_task = (np.frombuffer(row.merged).reshape(neutral.shape) for row in rows)
+        return reduce(merge, per_task, neutral)
 
 
 @contextmanager

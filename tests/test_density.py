@@ -20,15 +20,18 @@ def parts_of(linked, members):
 
 
 def plain_hdbscan(points, neighbours, least, resolution):
+    """With distances rounded up to ``resolution`` times a power of the cube root of 2."""
     z = (points - points.mean(axis=0)) / points.std(axis=0)
-    apart = np.sqrt(((z[:, None] - z) ** 2).sum(axis=2))
-    cores = np.maximum(np.sort(apart, axis=1)[:, neighbours - 1], resolution)
-    reach = np.maximum(apart, np.maximum.outer(cores, cores)).round(9)
+    apart = (np.maximum(np.linalg.norm(z - point, axis=1) / resolution, 1) for point in z)
+    rungs = np.array([np.ceil(3 * np.log2(row)).astype(np.int8) for row in apart])
+    cores = np.sort(rungs, axis=1, kind="stable")[:, neighbours - 1]
+    reach = np.maximum(rungs, np.maximum.outer(cores, cores))
 
     def choose(cluster, born_at):
         members, stability = cluster, 0.0
-        for level in np.unique(reach[np.ix_([*cluster], [*cluster])])[::-1]:
-            large = [part for part in parts_of(reach < level, members) if len(part) >= least]
+        for rung in range(reach[np.ix_([*cluster], [*cluster])].max(), -1, -1):
+            level = resolution * 2 ** (rung / 3)
+            large = [part for part in parts_of(reach < rung, members) if len(part) >= least]
             staying = len(large[0]) if len(large) == 1 else 0
             stability += (len(members) - staying) * (1 / level - born_at)
             if not staying:
@@ -57,21 +60,22 @@ def test_clusters_equal_plain_hdbscan_even_with_tied_distances(spark, seed, deci
     rng = np.random.default_rng(seed)
     blobs = [rng.normal(centre, spread, (30, 2)) for centre, spread in [(0, 1), (3, 0.6), (9, 1.5)]]
     points = np.vstack([*blobs, rng.uniform(-10, 20, (10, 2))]).round(decimals)
-    found = found_clusters(spark, points, min_cluster_share=0.08, neighbour_share=0.05)
+    found = found_clusters(spark, points, min_cluster_share=0.08, neighbours=5)
     assert set(found) == plain_hdbscan(points, neighbours=5, least=8, resolution=0.05)
     assert [len(cluster) for cluster in found] == sorted(map(len, found), reverse=True)
 
 
-def test_a_coarse_grid_still_separates_rings_and_leaves_outliers_as_noise(spark):
+def test_many_vectors_give_the_clusters_of_plain_hdbscan(spark):
     rng = np.random.default_rng(0)
-    angles = rng.uniform(0, 2 * np.pi, 6000)
-    radii = np.repeat([1, 3], 3000) + rng.normal(0, 0.05, 6000)
+    angles = rng.uniform(0, 2 * np.pi, 8000)
+    radii = np.repeat([1, 3], 4000) + rng.normal(0, 0.05, 8000)
     rings = np.column_stack([np.cos(angles), np.sin(angles)]) * radii[:, None]
-    points = np.vstack([rings, [(30, 30), (-25, 4)]])
-    found = found_clusters(
-        spark, points, min_cluster_share=0.2, neighbour_share=0.03, max_cells=500
-    )
-    assert set(found) == {frozenset(range(3000)), frozenset(range(3000, 6000))}
+    points = np.vstack([rings, rng.uniform(-9, 9, (300, 2)), [(30, 30), (-25, 4)]])
+    found = found_clusters(spark, points, min_cluster_share=0.2, neighbours=30)
+    assert set(found) == plain_hdbscan(points, 30, 0.2 * len(points), resolution=0.05)
+    on_rings = {frozenset(user for user in cluster if user < 8000) for cluster in found}
+    assert on_rings == {frozenset(range(4000)), frozenset(range(4000, 8000))}
+    assert not {8300, 8301} & set().union(*found)
 
 
 def test_users_who_never_split_form_one_cluster(spark):

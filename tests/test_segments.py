@@ -3,10 +3,10 @@
 import numpy as np
 import pytest
 
-from eventlens.models import kmeans, segments
+from eventlens.models import kmeans, mixture, segments
 from eventlens.models.mixture import gaussian_mixture_segments
 from eventlens.models.scaling import Scaling, standardize_features
-from eventlens.models.vectors import distinct_vectors
+from eventlens.models.vectors import NotConverged, distinct_vectors
 from eventlens.operators.engagement import FEATURES
 from eventlens.queries import engagement as queries
 from eventlens.queries.value import RFM_NAMED_SEGMENTS_SQL
@@ -123,14 +123,50 @@ def test_kmeans_finds_four_clusters_beside_an_extreme_outlier(spark):
     assert {row.cluster for row in labelled.collect()} == {0, 1, 2, 3}
 
 
-def test_outline_is_bounded_and_keeps_all_weight(spark):
-    features = feature_frame(spark, np.random.default_rng(0).integers(0, 99, (3000, 4)).tolist())
-    scaling = Scaling.fit(features, FEATURES)
+def test_kmeans_keeps_the_best_of_ten_full_fits_on_many_vectors(spark):
+    x = np.random.default_rng(0).lognormal(3, 1, (6000, 4)).round()
+    features = feature_frame(spark, x.astype(int).tolist()).repartition(5)
+    _, model = segments.kmeans_segments(features)
     with distinct_vectors(features, FEATURES) as vectors:
-        outline = vectors.outline(scaling, most=100)
-    assert 1 < len(outline.points) <= 100
-    assert outline.weights.sum() == 3000
-    assert np.allclose(outline.weights @ outline.points / 3000, scaling.means)
+        assert vectors.frame.count() > 4096
+        starts = kmeans.seed_centres(vectors, model.scaling, 4, 10, 0, kmeans.MIXED_TRIES)
+
+    z, inertias = z_scores(x), []
+    for centres in (starts - x.mean(axis=0)) / x.std(axis=0):
+        moved, labels = len(z), None
+        nearest = distances(z, centres).argmin(axis=1)
+        while moved > kmeans.TOLERANCE * len(z):
+            labels, nearest = nearest, distances(z, means_of(z, nearest)).argmin(axis=1)
+            moved = (labels != nearest).sum()
+        inertias.append(inertia_of(z, labels))
+    assert max(inertias) > 1.01 * min(inertias)
+    assert model.inertia == pytest.approx(min(inertias))
+
+
+def test_seeding_draws_by_users_and_then_by_squared_distance(spark):
+    features = feature_frame(spark, [(0, 0, 0, 0)] * 8 + [(1, 0, 0, 0), (3, 0, 0, 0)])
+    with distinct_vectors(features, FEATURES) as vectors:
+        starts = kmeans.seed_centres(vectors, Scaling.fit(features, FEATURES), 2, 2000, 0)
+    first, second = starts[:, :, 0].T
+    assert (first == 0).mean() == pytest.approx(0.8, abs=0.03) and (first != second).all()
+    assert (second[first == 0] == 3).mean() == pytest.approx(0.9, abs=0.03)
+
+
+def test_stability_shows_a_second_local_optimum(spark):
+    # Two crowds and a few users far away: one start in several spends a centre on those few.
+    vectors = [(0, 0, 0, 0)] * 500 + [(10, 0, 0, 0)] * 500 + [(90, 0, 0, 0)] * 2
+    runs = segments.kmeans_stability(feature_frame(spark, vectors), k=2)[0].collect()
+    assert max(run.inertia for run in runs) > 1.5 * min(run.inertia for run in runs)
+    assert min(run.adjusted_rand for run in runs) < 0.1
+
+
+@pytest.mark.parametrize(
+    "module, fit", [(kmeans, segments.kmeans_segments), (mixture, gaussian_mixture_segments)]
+)
+def test_a_fit_that_runs_out_of_passes_is_an_error(spark, monkeypatch, module, fit):
+    monkeypatch.setattr(module, "MAX_PASSES", 1)
+    with pytest.raises(NotConverged):
+        fit(feature_frame(spark, [(n * n, n % 7, 0, 0) for n in range(50)]))
 
 
 def test_scaling_divides_by_n_and_zeroes_constants(spark):
