@@ -3,10 +3,12 @@
 from collections.abc import Mapping
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.dates import interval
+from eventlens.sources.json_lines import keep_fields
 from eventlens.sources.schemas import EVENTS, LONG
 
 # How far a client's clock may run ahead of the collector's.
@@ -15,6 +17,8 @@ CLOCK_TOLERANCE = timedelta(hours=24)
 # Spark refuses anything but an integer for a bigint, yet takes any value for a string. Names and
 # times are therefore read as variants, which keep their JSON type.
 _FIELD_TYPES = {field.name: "bigint" if field.dataType == LONG else "variant" for field in EVENTS}
+# Spark's parser stops at 1,000 digits, 1,000 levels and 50,000 characters per key.
+_SAFE_BYTES = 1000
 _TIME_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?\z"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -28,14 +32,13 @@ def validate_lines(feed: DataFrame) -> DataFrame:
 
     The other outcomes, of which the first that applies is given:
 
-    * ``bad_json``: the body is not exactly one JSON object, or is beyond the parser's limits of
-      1,000 levels of nesting, 1,000 digits per number and 50,000 characters per key.
+    * ``bad_json``: the body is not exactly one JSON object.
     * ``bad_type``: a number is not a 64-bit JSON integer, or a name or time is not a string.
     * ``no_user``: ``user_id`` is absent or null.
     * ``bad_time``: ``event_time`` is absent, is not a real time like ``2024-04-05T09:30:00``, or
       lies more than :data:`CLOCK_TOLERANCE` after the line was received.
     """
-    body, line = F.col("body"), F.get("parsed.items", 0)
+    body, line = F.col("parsable"), F.get("parsed.items", 0)
     texts = [name for name, kind in _FIELD_TYPES.items() if kind == "variant"]
     values = {name: line[name] for name in EVENTS.names}
     values |= {name: line[name].try_cast("string") for name in texts}
@@ -54,15 +57,28 @@ def validate_lines(feed: DataFrame) -> DataFrame:
     )
     # A one-row generator keeps later filters from being pushed down, where each would parse anew.
     return (
-        feed.withColumn("parsed", F.explode(F.array(_parse(body, _FIELD_TYPES))))
+        feed.withColumn("parsable", _within_limits(F.col("body")))
+        .withColumn("parsed", F.explode(F.array(_parse(body, _FIELD_TYPES))))
         .withColumns(values)
         .withColumn("event_time", time)
         .withColumn("outcome", outcome)
         .withColumns({name: F.when(F.col("outcome") == "stored", F.col(name)) for name in values})
-        .drop("parsed")
+        .drop("parsable", "parsed")
     )
 
 
+def _within_limits(body: Column) -> Column:
+    """The body or, if only the parser's limits make it fail, a short one with the same outcome."""
+
+    @F.arrow_udf("string")
+    def shorten(lines: pa.Array) -> pa.Array:
+        kept = (line and keep_fields(line, _FIELD_TYPES) for line in lines.to_pylist())
+        return pa.array(kept, pa.string())
+
+    has_failed = (F.octet_length(body) > _SAFE_BYTES) & ~_is_one_object(_parse(body, {}), body)
+    return F.coalesce(shorten(F.when(has_failed, body)), body)
+
+
 def _parse(body: Column, fields: Mapping[str, str]) -> Column:
     """Parse a line into ``items[0]``.
 

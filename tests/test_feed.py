@@ -89,7 +89,23 @@ def test_times_must_be_real_and_not_far_ahead(spark):
     assert_agrees_with_python(spark, [json.dumps({"user_id": 1, "event_time": t}) for t in times])
 
 
-def test_randomly_damaged_lines(spark):
+def test_lines_beyond_the_limits_of_sparks_parser(spark):
+    extras = {
+        f'"{"k" * 60_000}":1': "stored",
+        f'"a":{"9" * 1100}': "stored",
+        f'"a":{"[" * 998}{"]" * 998}': "stored",
+        '"a":' + '{"user_id":' * 50_000 + "0" + "}" * 50_000: "stored",
+        f'"product_id":{"9" * 1100}': "bad_type",
+        f'"event_name":{"[" * 2000}{"]" * 2000}': "bad_type",
+        f'"a":{"[" * 2000}{"]" * 1999}': "bad_json",
+    }
+    lines = validate_lines(feed(spark, [f"{GOOD[:-1]},{extra}}}" for extra in extras]))
+    found = rows(lines.orderBy("line_id").select("outcome", "user_id"))
+    assert found == [(outcome, 1 if outcome == "stored" else None) for outcome in extras.values()]
+
+
+@pytest.mark.parametrize("padding", ["", f',"long":{"9" * 1100}'], ids=["short", "long"])
+def test_randomly_damaged_lines(spark, padding):
     rng = random.Random(0)
     intact = GOOD[:-1] + ',"event_name":"a\\"b","x":{"y":[1,true]},"product_id":null}'
 
@@ -101,7 +117,10 @@ def test_randomly_damaged_lines(spark):
             text = text[:place] + inserted + text[place + rng.choice([0, 1, 1, 5]) :]
         return text
 
-    assert_agrees_with_python(spark, [damaged() for _ in range(5000)])
+    def padded(text: str) -> str:
+        return text.replace(',"x"', f'{padding},"x"')
+
+    assert_agrees_with_python(spark, [padded(damaged()) for _ in range(5000)])
 
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
