@@ -19,6 +19,11 @@ def interval(span: timedelta) -> Column:
     return F.expr(f"INTERVAL {span // timedelta(microseconds=1)} MICROSECONDS")
 
 
+def midnight(time: Column, days_later: int = 0) -> Column:
+    """The start of the date that lies ``days_later`` after that of a date or time."""
+    return F.date_add(F.to_date(time), days_later).cast("timestamp_ntz")
+
+
 def week_of(time: Column | str) -> Column:
     """The date of the Monday on or before a date or time."""
     return F.trunc(F.to_date(time), "week")

@@ -5,12 +5,12 @@ instead and ignore later events, which also saves the pass that finds the latest
 """
 
 from datetime import datetime, timedelta
+from weakref import WeakSet
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.dates import interval, moment
-from eventlens.sources.schemas import STORED_LOG_MARK
+from eventlens.functions.dates import interval, midnight, moment
 
 # The event names of the four funnel steps.
 VIEW = "view_product"
@@ -21,6 +21,8 @@ PURCHASE = "purchase"
 # How long after it happened an event may arrive, for the jobs that cannot wait for ever.
 MAX_DELAY = timedelta(hours=72)
 
+_STORED_LOGS: WeakSet[DataFrame] = WeakSet()
+
 
 def is_usable() -> Column:
     """Whether an event says who acted and when."""
@@ -50,28 +52,43 @@ def buyer_id(purchase: str = PURCHASE) -> Column:
     return F.when(is_named(purchase), F.col("user_id")).alias("user_id")
 
 
-def _is_stored_log(events: DataFrame) -> bool:
-    return any(STORED_LOG_MARK in field.metadata for field in events.schema)
+def declare_stored_log(events: DataFrame) -> DataFrame:
+    """Vouch that every row of this frame has a user, a time and that time's ``event_date``.
+
+    The promise covers this very frame. Any frame made from it is cleaned like raw events.
+    """
+    _STORED_LOGS.add(events)
+    return events
 
 
 def usable(events: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """The events that analyses count, with their ``event_date``.
 
-    A stored log holds only those and is partitioned by that date. Date filters on it skip whole
-    folders, and an analysis by date never reads ``event_time``.
+    A declared stored log holds only those and is partitioned by that date. Date filters on it
+    skip whole folders, and an analysis by date never reads ``event_time``.
     """
-    log = events
-    if not _is_stored_log(events):
+    if events not in _STORED_LOGS:
         log = events.where(is_usable()).withColumn("event_date", F.to_date("event_time"))
+        return log if as_of is None else log.where(F.col("event_time") <= moment(as_of))
     if as_of is None:
-        return log
+        return events
     end = moment(as_of)
-    return log.where((F.col("event_time") <= end) & (F.col("event_date") <= F.to_date(end)))
+    in_time = (F.col("event_time") <= end) & (F.col("event_date") <= F.to_date(end))
+    return declare_stored_log(events.where(in_time))
+
+
+def on_dates(log: DataFrame, first: Column, beyond: Column | None = None) -> DataFrame:
+    """The rows of a result of :func:`usable` from one midnight up to another.
+
+    Each bound must be a literal or a bare scalar subquery; only those reach a Parquet scan.
+    """
+    time = F.col("event_date").cast("timestamp_ntz") if log in _STORED_LOGS else F.col("event_time")
+    return log.where(time >= first if beyond is None else (time >= first) & (time < beyond))
 
 
 def _latest(events: DataFrame, minus: timedelta) -> DataFrame:
     log = usable(events)
-    if _is_stored_log(events):
+    if events in _STORED_LOGS:
         log = log.where(F.col("event_date") == today(events))
     return log.agg(F.max("event_time") - interval(minus))
 
@@ -95,6 +112,13 @@ def today(events: DataFrame, as_of: datetime | None = None) -> Column:
     return usable(events).agg(F.max("event_date")).scalar()
 
 
+def start_of_last_dates(events: DataFrame, dates: int, as_of: datetime | None = None) -> Column:
+    """The midnight that opens the last ``dates`` dates up to now, as a bound for a scan."""
+    if as_of is not None:
+        return midnight(today(events, as_of), 1 - dates)
+    return usable(events).agg(midnight(F.max("event_date"), 1 - dates)).scalar()
+
+
 def since(log: DataFrame, start: Column) -> DataFrame:
     """The rows of a dated log at or after the time ``start``."""
     return log.where((F.col("event_time") >= start) & (F.col("event_date") >= F.to_date(start)))

@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.columns import aliased, record
-from eventlens.functions.dates import interval
+from eventlens.functions.dates import interval, midnight
 from eventlens.functions.ratios import ratio
-from eventlens.operators.events import PURCHASE, days_ago, is_named, usable
+from eventlens.operators.events import PURCHASE, days_ago, is_named, on_dates, usable
 
 ARMS = ("control", "treatment")
 
@@ -26,13 +26,16 @@ def exposures(assignments: DataFrame) -> DataFrame:
 
 
 def experiment_health(
-    assignments: DataFrame, treatment_share: float = 0.5, significance: float = 0.001
+    assignments: DataFrame, plans: DataFrame, significance: float = 0.001
 ) -> DataFrame:
     """Arm sizes, users seen in both arms, and whether the split is too uneven to be chance.
 
     Such a sample ratio mismatch (Fabijan et al., 2019) means that no readout can be trusted.
+    Without a planned ``treatment_share`` strictly between 0 and 1, there is no verdict.
     """
     sizes = {f"n_{arm}": F.count_if(F.col("arm") == arm) for arm in ARMS}
+    treatment_share = F.col("treatment_share")
+    testable = plans.where((treatment_share > 0) & (treatment_share < 1))
     planned = (F.col("n_control") + F.col("n_treatment")) * treatment_share
     z_score = ratio(F.col("n_treatment") - planned, F.sqrt(planned * (1 - treatment_share)))
     is_mismatch = F.abs(z_score) > NormalDist().inv_cdf(1 - significance / 2)
@@ -40,6 +43,7 @@ def experiment_health(
         exposures(assignments)
         .groupBy("experiment")
         .agg(*aliased(sizes), F.count_if(F.col("arm").isNull()).alias("n_in_both_arms"))
+        .join(testable.select("experiment", treatment_share), "experiment", "left")
         .withColumns({"z_score": z_score, "ratio_mismatch": is_mismatch})
     )
 
@@ -53,12 +57,11 @@ def _dates_around_exposure(
     decide whether it has one in the period. The join so takes user-days instead of events.
     """
     exposure, span = F.col("assigned_at"), interval(timedelta(days=days))
-    exposed_on = F.to_date(exposure)
-    first_date = assignments.agg(F.date_sub(F.min(exposed_on), days)).scalar()
-    last_date = assignments.agg(F.date_add(F.max(exposed_on), days)).scalar()
+    first = assignments.agg(midnight(F.min(exposure), -days)).scalar()
+    beyond = assignments.agg(midnight(F.max(exposure), days + 1)).scalar()
     active = (
-        usable(events, as_of)
-        .where(counted & F.col("event_date").between(first_date, last_date))
+        on_dates(usable(events, as_of), first, beyond)
+        .where(counted)
         .groupBy("user_id", "event_date")
         .agg(F.min("event_time").alias("first_at"), F.max("event_time").alias("last_at"))
     )

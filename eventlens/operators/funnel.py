@@ -18,9 +18,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.columns import aliased, record, rows_of
-from eventlens.functions.dates import count_dates, interval, seconds_between, week_of
+from eventlens.functions.dates import (
+    count_dates,
+    interval,
+    midnight,
+    moment,
+    seconds_between,
+    week_of,
+)
 from eventlens.functions.ratios import percent, ratio, rounded_percent
-from eventlens.operators.events import CART, CHECKOUT, PURCHASE, VIEW, days_ago, is_named, usable
+from eventlens.operators.events import (
+    CART,
+    CHECKOUT,
+    PURCHASE,
+    VIEW,
+    days_ago,
+    is_named,
+    on_dates,
+    usable,
+)
 from eventlens.operators.sieve import sieve
 from eventlens.session import materialize
 
@@ -91,25 +107,53 @@ def funnel_user_stages(
     """
     if len(steps) < 2:
         raise ValueError("a funnel needs at least two steps")
+    log, opens = usable(events), F.col(steps[0].time)
+    keyed = _events_of(log, steps).dropna(subset=list(keys))
+    firsts = keyed.groupBy(*keys).agg(*first_times(steps))
+    entrants = materialize(firsts.where(opens.isNotNull()))
+    first, last = entrants.where(began_early(steps)).agg(F.min(opens), F.max(opens)).first()
+    if first is None:
+        return time_steps(entrants, log.limit(0), steps, window, keys)
+    bounds = midnight(moment(first)), midnight(moment(last) + interval(window), 1)
+    return time_steps(entrants, on_dates(log, *bounds), steps, window, keys)
+
+
+def began_early(steps: Sequence[Step]) -> Column:
+    """Whether a row of first times has some step before its entry."""
+    return F.least(*(step.time for step in steps)) < F.col(steps[0].time)
+
+
+def window_dates(entrants: DataFrame, opens: Column, window: timedelta) -> DataFrame:
+    """One row per entrant and ``event_date`` that their window touches."""
+    dates = F.sequence(F.to_date(opens), F.to_date(opens + interval(window)))
+    return entrants.withColumn("event_date", F.explode(dates))
+
+
+def _events_of(log: DataFrame, steps: Sequence[Step]) -> DataFrame:
+    return log.where(F.col("event_name").isin([step.event for step in steps]))
+
+
+def time_steps(
+    entrants: DataFrame,
+    log: DataFrame,
+    steps: Sequence[Step],
+    window: timedelta,
+    keys: Sequence[str] = ("user_id",),
+) -> DataFrame:
+    """Turn the entrants' :func:`first_times` into their first times inside the window.
+
+    ``log`` needs to hold only the windows of those who :func:`began_early`.
+    """
     entry, *later = steps
-    log = usable(events).dropna(subset=list(keys))
     opens = F.col(entry.time)
     closes = opens + interval(window)
-
-    def events_of(wanted: Sequence[Step]) -> DataFrame:
-        return log.where(F.col("event_name").isin([step.event for step in wanted]))
-
-    firsts = events_of(steps).groupBy(*keys).agg(*first_times(steps))
-    entrants = materialize(firsts.where(opens.isNotNull()))
-    began_early = F.least(*(step.time for step in steps)) < opens
-    early = entrants.where(began_early).select(*keys, opens)
+    early = entrants.where(began_early(steps)).select(*keys, opens)
 
     # Matching on the date as well keeps the rest of a very busy user's history out of the join.
     # It is an inner join so that adaptive execution can split a single busy date.
-    dates = F.explode(F.sequence(F.to_date(opens), F.to_date(closes)))
-    open_dates, dated_keys = early.withColumn("event_date", dates), [*keys, "event_date"]
+    open_dates, dated_keys = window_dates(early, opens, window), [*keys, "event_date"]
     retimed = (
-        sieve(events_of(later), open_dates, dated_keys)
+        sieve(_events_of(log, later), open_dates, dated_keys)
         .join(open_dates, dated_keys)
         .where(F.col("event_time") >= opens)
         .unionByName(early, allowMissingColumns=True)
@@ -117,7 +161,7 @@ def funnel_user_stages(
         .agg(*first_times(later))
     )
     in_time = {step.time: F.when(F.col(step.time) < closes, F.col(step.time)) for step in later}
-    return entrants.where(~began_early).unionByName(retimed).withColumns(in_time)
+    return entrants.where(~began_early(steps)).unionByName(retimed).withColumns(in_time)
 
 
 def funnel_overall(

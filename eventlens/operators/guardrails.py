@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.columns import total
-from eventlens.functions.dates import week_of
+from eventlens.functions.dates import midnight, moment, week_of
 from eventlens.functions.ratios import percent, without_noise
-from eventlens.operators.events import PURCHASE, is_named, today, usable
+from eventlens.operators.events import PURCHASE, is_named, latest_time, usable
 from eventlens.operators.retention import cohort_grid
 
 REFUND_LIMIT_PCT = 3.0
@@ -108,14 +108,14 @@ def guardrail_scorecard(
 
     A figure without data is null, and so is its verdict.
     """
-    last_date = today(events)
+    now = moment(latest) if (latest := latest_time(events)) else F.lit(None).cast("timestamp_ntz")
     observed, baseline = F.col("observed"), F.col("baseline")
 
     def verdict(name: str, figures: DataFrame, passed: Column) -> DataFrame:
         return figures.select(F.lit(name).alias("guardrail"), "*", passed.alias("passed"))
 
-    refund_rate = _recent_refund_rate(payments, refunds, last_date, days)
-    promoter_scores = _promoter_scores(answers, last_date, days)
+    refund_rate = _recent_refund_rate(payments, refunds, now, days)
+    promoter_scores = _promoter_scores(answers, now, days)
     drift = without_noise(F.abs(observed - baseline))
     return (
         verdict("refund_rate", refund_rate, observed < baseline)
@@ -124,12 +124,16 @@ def guardrail_scorecard(
     )
 
 
+def _on_last_dates(time: str, now: Column, dates: int) -> Column:
+    return (F.col(time) >= midnight(now, 1 - dates)) & (F.col(time) < midnight(now, 1))
+
+
 def _recent_refund_rate(
-    payments: DataFrame, refunds: DataFrame, last_date: Column, days: int
+    payments: DataFrame, refunds: DataFrame, now: Column, days: int
 ) -> DataFrame:
     """The refunded share of the last ``days`` dates' payments, against the fixed limit."""
-    age = F.datediff(last_date, F.to_date("paid_at"))
-    return with_refunds(settled(payments).where(age.between(0, days - 1)), refunds).agg(
+    recent = settled(payments).where(_on_last_dates("paid_at", now, days))
+    return with_refunds(recent, refunds).agg(
         percent(F.count("refunded_cents"), F.count("*")).alias("observed"),
         F.lit(REFUND_LIMIT_PCT).alias("baseline"),
     )
@@ -144,13 +148,13 @@ def _week_4_retention(events: DataFrame, users: DataFrame) -> DataFrame:
     return cohorts.agg(percent(*newest).alias("observed"), percent(*earlier).alias("baseline"))
 
 
-def _promoter_scores(answers: DataFrame, last_date: Column, days: int) -> DataFrame:
+def _promoter_scores(answers: DataFrame, now: Column, days: int) -> DataFrame:
     """Net promoter score of each user's latest answer in this period, against the one before."""
     score = F.col("score")
     latest = (
         answers.where(F.col("user_id").isNotNull() & score.between(0, 10))
-        .withColumn("periods_ago", F.floor(F.datediff(last_date, F.to_date("answered_at")) / days))
-        .where(F.col("periods_ago").isin(0, 1))
+        .where(_on_last_dates("answered_at", now, 2 * days))
+        .withColumn("periods_ago", (~_on_last_dates("answered_at", now, days)).cast("int"))
         .groupBy("periods_ago", "user_id")
         .agg(F.max_by(score, F.struct("answered_at", "answer_id")).alias("score"))
     )

@@ -18,8 +18,9 @@ from eventlens.operators.events import (
     PURCHASE,
     buyer_id,
     is_named,
+    on_dates,
     purchase_cents,
-    today,
+    start_of_last_dates,
     usable,
 )
 from eventlens.operators.rolling import covering_distinct, rolling_distinct
@@ -87,7 +88,7 @@ def _active_and_buying(suffix: str = "") -> dict[str, Column]:
     return {f"wau{suffix}": F.lit(True), f"wpau{suffix}": F.col("purchases") > 0}
 
 
-def wpau_change_attribution(
+def wpau_driver_attribution(
     events: DataFrame, days: int = 7, purchase: str = PURCHASE
 ) -> DataFrame:
     """Split each date's change in WPAU over ``days`` into an audience and a conversion effect.
@@ -171,11 +172,11 @@ def _period_users(
     events: DataFrame, days: int, as_of: datetime | None, measures: Mapping[str, Column]
 ) -> DataFrame:
     """One row per user and each of the two latest periods in which they were active."""
-    last_date = today(events, as_of)
+    start = start_of_last_dates(events, days * len(PERIODS), as_of)
+    last_date = F.date_add(F.to_date(start), days * len(PERIODS) - 1)
     periods_ago = F.floor(F.datediff(last_date, "event_date") / days).cast("int")
     return (
-        usable(events, as_of)
-        .where(F.col("event_date") > F.date_sub(last_date, days * len(PERIODS)))
+        on_dates(usable(events, as_of), start)
         .withColumn("periods_ago", periods_ago)
         .groupBy("user_id", "periods_ago")
         .agg(*aliased(measures))

@@ -7,7 +7,8 @@ from eventlens.functions.columns import aliased
 from eventlens.operators.events import purchase_cents, usable
 from eventlens.operators.sieve import sieve
 from eventlens.session import materialize
-from eventlens.sources.schemas import DELIVERED_EVENTS, EVENTS, LOG_PARTITION, declare
+from eventlens.sources.dated import DatedTable, dates_of
+from eventlens.sources.schemas import DATE, DELIVERED_EVENTS, EVENTS, declare
 from eventlens.sources.stored import StoredTable
 
 # Events carry no id: rows that are equal in these columns, null included, are one event.
@@ -22,8 +23,8 @@ class EventLog:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        schema = declare(DELIVERED_EVENTS, LOG_PARTITION)
-        self.events = StoredTable(spark, f"{folder}/events", schema, partition_by=["event_date"])
+        schema = declare(DELIVERED_EVENTS, event_date=DATE)
+        self.events = DatedTable(spark, f"{folder}/events", schema, "event_date")
         self.earlier_receipts = StoredTable(spark, f"{folder}/earlier_receipts", schema, _IDENTITY)
 
     def read(self, dates: set[str] | None = None) -> DataFrame:
@@ -47,11 +48,9 @@ class EventLog:
         Only the stored dates that the delivery touches are read, and of those only the rows that
         resemble one of its events are shuffled.
         """
-        arrived, date = usable(delivery), F.col("event_date")
-        if dates := self.events.partitions():
-            dates &= {str(row.event_date) for row in arrived.select(date).distinct().collect()}
-        late = arrived.where(date.isin([F.lit(day).cast("date") for day in dates]))
-        stored = sieve(self.read(dates), late, ["user_id", "event_time"])
+        arrived = usable(delivery)
+        of_those_dates = self.read(dates_of(arrived, "event_date"))
+        stored = sieve(of_those_dates, arrived, ["user_id", "event_time"])
         stored = stored.withColumnRenamed("received_at", "stored_at")
         return materialize(
             arrived.unionByName(stored, allowMissingColumns=True)

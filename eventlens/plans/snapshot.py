@@ -8,15 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.columns import total
-from eventlens.operators.events import is_usable, usable
+from eventlens.operators.events import declare_stored_log, is_usable, usable
 from eventlens.session import run_together
-from eventlens.sources.schemas import DELIVERED_EVENTS, EVENTS, LOG_PARTITION, TEXT, USERS, declare
-from eventlens.sources.stored import StoredTable
+from eventlens.sources.schemas import DATE, DELIVERED_EVENTS, EVENTS, TEXT, USERS, declare
+from eventlens.sources.stored import StoredTable, Version
 from eventlens.sources.tables import scan_table
 
 
 class IncompleteSnapshot(RuntimeError):
-    """The snapshot's tables are missing, or do not all come from one load."""
+    """No load has finished all of the snapshot's tables."""
 
 
 class Snapshot(NamedTuple):
@@ -27,7 +27,7 @@ class Snapshot(NamedTuple):
 
 def snapshot_tables(spark: SparkSession, folder: str) -> dict[str, StoredTable]:
     """Events are partitioned by date, so analyses of recent weeks skip the rest of the log."""
-    dated = declare(EVENTS, LOG_PARTITION)
+    dated = declare(EVENTS, event_date=DATE)
     rejected = declare(DELIVERED_EVENTS, reason=TEXT)
     return {
         "users": StoredTable(spark, f"{folder}/users", USERS),
@@ -53,20 +53,33 @@ def rebuild_snapshot(spark: SparkSession, data_dir: str, folder: str) -> Snapsho
 
 
 def open_snapshot(spark: SparkSession, folder: str) -> Snapshot:
-    """Read a complete snapshot, and name its tables ``users`` and ``events`` for SQL.
+    """Read the newest load that all tables have finished, as ``users`` and ``events`` for SQL.
 
-    The tables of one load carry the same label up to its first dot.
+    The tables of one load carry the same label up to its first dot. A load that is under way, or
+    that failed, leaves the one before it readable.
     """
     tables = snapshot_tables(spark, folder)
-    loads = {name: (table.label() or "").partition(".")[0] for name, table in tables.items()}
-    if not all(loads.values()) or len(set(loads.values())) > 1:
-        raise IncompleteSnapshot(f"rebuild the snapshot in {folder}; its loads are {loads}")
-    snapshot = Snapshot(**{name: table.read() for name, table in tables.items()})
+    for candidate in tables["events"].replacements():
+        writes = {name: _write_of(table, _load_of(candidate)) for name, table in tables.items()}
+        if all(writes.values()):
+            break
+    else:
+        raise IncompleteSnapshot(f"no load has finished in {folder}; rebuild the snapshot")
+    snapshot = Snapshot(**{name: tables[name].read_replacement(writes[name]) for name in tables})
+    declare_stored_log(snapshot.events)
     snapshot.users.createOrReplaceTempView("users")
     snapshot.events.createOrReplaceTempView("events")
     return snapshot
 
 
+def _load_of(write: Version) -> str:
+    return (write.label or "").partition(".")[0]
+
+
+def _write_of(table: StoredTable, load: str) -> Version | None:
+    return next((write for write in table.replacements() if _load_of(write) == load), None)
+
+
 def describe_snapshot(snapshot: Snapshot) -> DataFrame:
     """Rows, distinct users and revenue per table, outcome and date, to reconcile with the input."""
 

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from eventlens.operators.events import PURCHASE
 from eventlens.operators.north_star import buyer_days, weekly_buyers
 from eventlens.session import materialize
+from eventlens.sources.dated import DatedTable
+from eventlens.sources.files import Folder
 from eventlens.sources.stored import StoredTable
 
 # Buyers are stored in partitions of this many dates.
@@ -18,19 +20,23 @@ class WpauSeries:
     def __init__(self, spark: SparkSession, folder: str, days: int = 7, purchase: str = PURCHASE):
         self.days = days
         self.purchase = purchase
-        self.buyers = StoredTable(
-            spark,
-            f"{folder}/buyer_days",
-            "user_id bigint, event_date date, block int",
-            partition_by=["block"],
-        )
+        self.spark = spark
+        self._restarts = Folder(spark, f"{folder}/buyer_days")
         self.series = StoredTable(
             spark, f"{folder}/series", "report_date date, wpau bigint", ["report_date"]
         )
 
+    @property
+    def buyers(self) -> DatedTable:
+        """The buyers of each date, in the folder of the latest :meth:`start_from`."""
+        path = f"{self._restarts.path}/{max(map(int, self._restarts.names()), default=0)}"
+        return DatedTable(self.spark, path, "user_id bigint, event_date date, block int", "block")
+
     def start_from(self, events: DataFrame) -> None:
         """Publish the series of these events in place of any earlier one."""
-        self.buyers.replace(_with_block(buyer_days(events, self.purchase)))
+        number = 1 + max(map(int, self._restarts.names()), default=0)
+        Folder(self.spark, f"{self._restarts.path}/{number}").create()
+        self.buyers.append(_with_block(buyer_days(events, self.purchase)))
         self.series.replace(weekly_buyers(self.buyers.read(), self.days))
 
     def update(self, events: DataFrame) -> None:

@@ -18,23 +18,30 @@ subjects AS (
 
 
 def experiment_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each experiment split its users evenly and cleanly, before its effect is read."""
-    return experiments.experiment_health(scan_table(spark, data_dir, "experiment_assignments"))
+    """Whether each experiment split its users as planned and cleanly, before its effect is read."""
+    names = ("experiment_assignments", "experiment_plans")
+    return experiments.experiment_health(*(scan_table(spark, data_dir, name) for name in names))
 
 
 EXPERIMENT_HEALTH_SQL = """
-SELECT experiment, count(*) FILTER (arms = ['control']) AS n_control,
-       count(*) FILTER (arms = ['treatment']) AS n_treatment,
-       count(*) FILTER (len(arms) = 2) AS n_in_both_arms,
-       (n_treatment - n_control) / sqrt(nullif(n_treatment + n_control, 0)) AS z_score,
-       abs(z_score) > 3.2905267 AS ratio_mismatch
-FROM (
+WITH users AS (
     SELECT experiment, user_id, list(DISTINCT arm) AS arms
     FROM experiment_assignments
     WHERE user_id IS NOT NULL AND arm IN ('control', 'treatment')
     GROUP BY ALL
-)
-GROUP BY experiment"""
+),
+sizes AS (
+    SELECT experiment, count(*) FILTER (arms = ['control']) AS n_control,
+           count(*) FILTER (arms = ['treatment']) AS n_treatment,
+           count(*) FILTER (len(arms) = 2) AS n_in_both_arms
+    FROM users GROUP BY experiment
+),
+plans AS (SELECT experiment, treatment_share AS p FROM experiment_plans WHERE p > 0 AND p < 1)
+SELECT sizes.*, p AS treatment_share,
+       (n_treatment * (1 - p) - n_control * p)
+           / sqrt(nullif(n_treatment + n_control, 0) * p * (1 - p)) AS z_score,
+       abs(z_score) > 3.2905267 AS ratio_mismatch
+FROM sizes LEFT JOIN plans USING (experiment)"""
 
 
 def experiment_cuped(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Where do first-time viewers drop off?"""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.operators import bootstrap, funnel, sessions
@@ -26,17 +28,19 @@ _STEP_LOSSES = f"""
     WINDOW steps AS (ORDER BY step_index)"""
 
 
-def funnel_user_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+def funnel_user_stages(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
+) -> DataFrame:
     """Each viewer's first view, and their first cart, checkout and purchase within 24 hours."""
-    return funnel.funnel_user_stages(read_events(spark, data_dir))
+    return funnel.funnel_user_stages(read_events(spark, data_dir, as_of))
 
 
 FUNNEL_USER_STAGES_SQL = f"WITH {STAGES_CTE} SELECT * FROM stages"
 
 
-def funnel_overall(spark: SparkSession, data_dir: str) -> DataFrame:
+def funnel_overall(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Users at each step of their first 24 hours, and the conversion from step to step."""
-    return funnel.funnel_overall(read_events(spark, data_dir))
+    return funnel.funnel_overall(read_events(spark, data_dir, as_of))
 
 
 FUNNEL_OVERALL_SQL = f"""
@@ -144,9 +148,9 @@ FROM (SELECT window_hours, t1 > t0 AS cart, t2 > t1 AS till, t3 > t2 AS sale FRO
 GROUP BY window_hours"""
 
 
-def funnel_dropoff(spark: SparkSession, data_dir: str) -> DataFrame:
+def funnel_dropoff(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The strict funnel as a chart would show it, marking the step that loses most users."""
-    return funnel.funnel_dropoff(read_events(spark, data_dir))
+    return funnel.funnel_dropoff(read_events(spark, data_dir, as_of))
 
 
 FUNNEL_DROPOFF_SQL = f"""

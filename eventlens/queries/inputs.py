@@ -1,7 +1,10 @@
 """Open the two core tables of a data folder."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from eventlens.operators.events import usable
 from eventlens.plans.snapshot import open_snapshot
 from eventlens.sources.files import Folder
 from eventlens.sources.schemas import ACCOUNTS, EVENTS
@@ -13,11 +16,13 @@ def _holds_snapshot(spark: SparkSession, data_dir: str) -> bool:
     return not folder.holds("shop_events.parquet") and folder.holds("rejected_events")
 
 
-def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events to analyse, from a folder of raw tables or from a stored snapshot."""
+def read_events(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """The events of a folder of raw tables or of a snapshot, as if the log ended at ``as_of``."""
     if _holds_snapshot(spark, data_dir):
-        return open_snapshot(spark, data_dir).events
-    return scan_table(spark, data_dir, "shop_events", EVENTS)
+        events = open_snapshot(spark, data_dir).events
+    else:
+        events = scan_table(spark, data_dir, "shop_events", EVENTS)
+    return events if as_of is None else usable(events, as_of)
 
 
 def read_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The north star, weekly purchasing active users (WPAU), with its factors and its rivals."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.operators import candidates, identity, north_star, sketches
@@ -9,17 +11,17 @@ from eventlens.session import scratch_folder
 from eventlens.sources.tables import replace_table, scan_table
 
 
-def wpau_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def wpau_daily(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The north-star series: for each date, the distinct buyers of the seven dates up to it."""
-    return north_star.wpau_daily(read_events(spark, data_dir))
+    return north_star.wpau_daily(read_events(spark, data_dir, as_of))
 
 
 WPAU_DAILY_SQL = f"WITH {WINDOWS_CTE} SELECT report_date, wpau FROM weekly"
 
 
-def wpau_recent(spark: SparkSession, data_dir: str) -> DataFrame:
+def wpau_recent(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The last 14 dates of the north-star series, for the weekly meeting."""
-    return north_star.wpau_recent(read_events(spark, data_dir))
+    return north_star.wpau_recent(read_events(spark, data_dir, as_of))
 
 
 WPAU_RECENT_SQL = f"{WPAU_DAILY_SQL} ORDER BY report_date DESC LIMIT 14"
@@ -34,12 +36,12 @@ WPAU_REVENUE_WEIGHTED_SQL = f"""
 WITH {WINDOWS_CTE} SELECT report_date, wpau, revenue_dollars FROM weekly"""
 
 
-def wpau_change_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def wpau_driver_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per date, how much of the weekly change in buyers is audience and how much conversion."""
-    return north_star.wpau_change_attribution(read_events(spark, data_dir))
+    return north_star.wpau_driver_attribution(read_events(spark, data_dir))
 
 
-WPAU_CHANGE_ATTRIBUTION_SQL = f"""
+WPAU_DRIVER_ATTRIBUTION_SQL = f"""
 WITH {WINDOWS_CTE},
 rates AS (SELECT report_date, wau, wpau, wpau / wau AS conversion FROM weekly)
 SELECT r.*, r.wpau - p.wpau AS wpau_change,
@@ -71,18 +73,21 @@ periods AS (
 )"""
 
 
-def wpau_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+def wpau_decomposition(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
+) -> DataFrame:
     """Weekly buyers as active users times conversion, for this week and the one before."""
-    return north_star.wpau_decomposition(read_events(spark, data_dir))
+    return north_star.wpau_decomposition(read_events(spark, data_dir, as_of))
 
 
 WPAU_DECOMPOSITION_SQL = f"""
 WITH {PERIODS_CTE} SELECT period, wau, wpau, purchase_conversion_pct FROM periods"""
 
 
-def north_star_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+def north_star_tree(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The four team metrics under the north star, for this week and the one before."""
-    return north_star.north_star_tree(read_events(spark, data_dir), read_users(spark, data_dir))
+    events = read_events(spark, data_dir, as_of)
+    return north_star.north_star_tree(events, read_users(spark, data_dir))
 
 
 NORTH_STAR_TREE_SQL = f"""
@@ -93,9 +98,9 @@ SELECT period, wau, new_users, wau - new_users AS returning_users, cart_users, w
 FROM periods"""
 
 
-def gaming_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+def gaming_signals(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Flags for weeks in which a team's own metric moves while the north star does not."""
-    return north_star.gaming_signals(read_events(spark, data_dir))
+    return north_star.gaming_signals(read_events(spark, data_dir, as_of))
 
 
 _WEEKLY_CHANGES = ", ".join(

@@ -1,5 +1,7 @@
 """Who are the most valuable purchasers, and who is slipping away?"""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.models import lifetime_value
@@ -22,37 +24,37 @@ _SCORES_OF = """
 _SCORES_CTE = f"{LOG_CTE}, scores AS ({_SCORES_OF.format(log='log')})"
 
 
-def rfm_base(spark: SparkSession, data_dir: str) -> DataFrame:
+def rfm_base(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Each purchaser's recency, frequency and spend, before any scoring."""
-    return rfm.rfm_base(read_events(spark, data_dir))
+    return rfm.rfm_base(read_events(spark, data_dir, as_of))
 
 
 RFM_BASE_SQL = f"""
 WITH {_SCORES_CTE} SELECT user_id, recency_days, frequency, monetary_cents FROM scores"""
 
 
-def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def rfm_scores(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Exact recency, frequency and monetary quintiles for every purchaser."""
-    return rfm.rfm_scores(read_events(spark, data_dir))
+    return rfm.rfm_scores(read_events(spark, data_dir, as_of))
 
 
 RFM_SCORES_SQL = f"WITH {_SCORES_CTE} SELECT * FROM scores"
 
 
-def rfm_top(spark: SparkSession, data_dir: str) -> DataFrame:
+def rfm_top(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The 100 purchasers with the best scores, recency counting most."""
-    return rfm.rfm_top(read_events(spark, data_dir))
+    return rfm.rfm_top(read_events(spark, data_dir, as_of))
 
 
 RFM_TOP_SQL = f"{RFM_SCORES_SQL} ORDER BY rfm_segment DESC, user_id LIMIT 100"
 
 
 def rfm_named_segments(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime | None = None
 ) -> DataFrame:
     """Store the list of champions, lost and other purchasers for lifecycle marketing."""
     folder = output_dir or scratch_folder(spark)
-    named = rfm.rfm_named_segments(read_events(spark, data_dir))
+    named = rfm.rfm_named_segments(read_events(spark, data_dir, as_of))
     return replace_table(named, f"{folder}/rfm_named_segments")
 
 
@@ -69,9 +71,11 @@ def rfm_scores_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm.rfm_scores_approx(read_events(spark, data_dir))
 
 
-def rfm_segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+def rfm_segment_migration(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
+) -> DataFrame:
     """The flows of purchasers between RFM segments over the last 28 days."""
-    return rfm.rfm_segment_migration(read_events(spark, data_dir))
+    return rfm.rfm_segment_migration(read_events(spark, data_dir, as_of))
 
 
 RFM_SEGMENT_MIGRATION_SQL = f"""
@@ -132,9 +136,9 @@ LEFT JOIN reminders USING (user_id)
 WHERE m_score >= 4 AND r_score <= 2"""
 
 
-def revenue_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_deciles(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Every purchaser's exact decile of lifetime spend."""
-    return revenue.revenue_deciles(read_events(spark, data_dir))
+    return revenue.revenue_deciles(read_events(spark, data_dir, as_of))
 
 
 REVENUE_DECILES_SQL = f"""
@@ -144,9 +148,11 @@ SELECT user_id, sum(cents)::BIGINT AS revenue_cents,
 FROM log WHERE bought GROUP BY user_id"""
 
 
-def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_concentration(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
+) -> DataFrame:
     """How much of all revenue each spending decile brings, to weigh loyalty against reach."""
-    return revenue.revenue_concentration(read_events(spark, data_dir))
+    return revenue.revenue_concentration(read_events(spark, data_dir, as_of))
 
 
 REVENUE_CONCENTRATION_SQL = f"""
@@ -169,9 +175,11 @@ def revenue_share_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     return bootstrap.revenue_share_bootstrap(read_events(spark, data_dir))
 
 
-def lifetime_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def lifetime_value_forecast(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
+) -> DataFrame:
     """Each purchaser's expected purchases and value over 90 days, free of their tenure."""
-    return lifetime_value.lifetime_value_forecast(read_events(spark, data_dir))
+    return lifetime_value.lifetime_value_forecast(read_events(spark, data_dir, as_of))
 
 
 def lifetime_value_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

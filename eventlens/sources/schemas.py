@@ -6,6 +6,7 @@ Times are on one wall clock without a zone, and money is whole cents.
 from pyspark.sql.types import (
     DataType,
     DateType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -34,9 +35,6 @@ EVENTS = declare(
     user_id=LONG, event_name=TEXT, event_time=TIME, product_id=LONG, revenue_cents=LONG
 )
 DELIVERED_EVENTS = declare(EVENTS, received_at=TIME)
-# The partition column of a stored log. Its mark vouches that every row has a user and a time.
-STORED_LOG_MARK = "eventlens.stored_log"
-LOG_PARTITION = StructType([StructField("event_date", DATE, metadata={STORED_LOG_MARK: True})])
 PAYMENTS = declare(payment_id=LONG, user_id=LONG, amount_cents=LONG, status=TEXT, paid_at=TIME)
 REFUNDS = declare(refund_id=LONG, payment_id=LONG, amount_cents=LONG, refunded_at=TIME, reason=TEXT)
 
@@ -57,6 +55,7 @@ TABLES = {
     ),
     "account_links": declare(user_id=LONG, other_user_id=LONG, linked_at=TIME),
     "experiment_assignments": declare(user_id=LONG, experiment=TEXT, arm=TEXT, assigned_at=TIME),
+    "experiment_plans": declare(experiment=TEXT, treatment_share=DoubleType()),
     "country_rollouts": declare(country=TEXT, launched_on=DATE),
     "products": declare(product_id=LONG, title=TEXT, category=TEXT, list_price_cents=LONG),
 }

@@ -22,6 +22,19 @@ _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _FOLDER_NAME = re.compile(r"table_version=(\d{8})-(full|added|changed)(?:-([\w.-]+))?", re.ASCII)
 
 
+def check_label(label: str | None) -> None:
+    """Labels become parts of folder names."""
+    if label and not re.fullmatch(r"[\w-][\w.-]*", label, re.ASCII):
+        raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {label!r}")
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty frame that the optimizer knows to be empty."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    blanks = (F.lit(None).cast(field.dataType).alias(field.name) for field in fields)
+    return spark.range(1).select(*blanks).limit(0)
+
+
 class Version(NamedTuple):
     """One write to a stored table."""
 
@@ -86,15 +99,21 @@ class StoredTable:
             reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
             rows = reader.option("basePath", self.path).parquet(*paths)
         elif self.schema:
-            blanks = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-            rows = self.spark.range(1).select(*blanks).limit(0)
+            rows = no_rows(self.spark, self.schema)
         else:
             raise FileNotFoundError(f"no finished table at {self.path}")
         if self.keys and len(paths) > 1:
             rows = self._newest_per_key(rows)
-        if not self.schema:
-            return rows.drop("table_version")
-        return rows.select(*(F.col(f.name).alias(f.name, metadata=f.metadata) for f in self.schema))
+        return rows.select(*self.schema.names) if self.schema else rows.drop("table_version")
+
+    def replacements(self) -> Iterator[Version]:
+        """The finished full writes that are still on disk, newest first."""
+        return (v for v in reversed(self._started()) if v.kind == "full" and self._finished(v))
+
+    def read_replacement(self, version: Version) -> DataFrame:
+        """A table with a schema, as one of its :meth:`replacements` left it."""
+        rows = self.spark.read.schema(self.schema).parquet(f"{self.path}/{version.folder}")
+        return rows.select(*self.schema.names)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -105,13 +124,13 @@ class StoredTable:
         if not self._has_written(label):
             self._write(rows, "added", label)
 
-    def upsert(self, rows: DataFrame, label: str | None = None) -> None:
-        """Insert or replace one row per key, writing only those rows."""
+    def upsert(self, rows: DataFrame, label: str | None = None, keep: Column | None = None) -> None:
+        """Insert or replace one row per key, writing only those rows; then compact if due."""
         if not self.keys:
             raise ValueError(f"{self.path} has no keys to upsert by")
         if not self._has_written(label):
             self._write(rows, "changed", label)
-        self.compact_if_due()
+        self.compact_if_due(keep)
 
     def compact_if_due(self, keep: Column | None = None) -> None:
         """Once it has many writes, rewrite the table as one, with only the rows to ``keep``."""
@@ -148,10 +167,9 @@ class StoredTable:
         return writes.groupBy(*self.keys).agg(*newest).select(*columns)
 
     def _write(self, rows: DataFrame, kind: str, label: str | None) -> None:
+        check_label(label)
         number = 1 + max((version.number for version in self._started()), default=0)
         folder = Version(number, kind, label).folder
-        if not _FOLDER_NAME.fullmatch(folder):
-            raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {label!r}")
         if self.schema is not None:
             rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
         writer = self._writer(rows).option(_MARK_SUCCESS, "true")

@@ -1,28 +1,37 @@
 """Backfill a streaming job from stored history."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from eventlens.sources.batches import StagedBatches, batch_number
 from eventlens.sources.files import Folder
 from eventlens.streaming.job import StreamJob, read_inbox
 
 
+class InputChanged(RuntimeError):
+    """A job's folder holds the backfill of other rows than those given."""
+
+
 def backfill(job: StreamJob, *histories: tuple[DataFrame, str], deliveries: int = 3) -> DataFrame:
     """Feed tables to a job in order of arrival, and return its result.
 
     Each of ``histories`` is a table and its arrival-time column, for one of the job's streams.
     The job runs once per delivery and resumes from its checkpoint, as it would on a schedule.
     Calling again with the same job folder finishes an interrupted backfill and repeats nothing.
+    It is an error if the tables have changed since, because their new rows would be ignored.
     """
     spark = job.spark
     routes, streams = [], []
     for number, (table, arrival) in enumerate(histories):
         staging = StagedBatches(table, f"{job.folder}/staging-{number}")
-        if not staging.versions():
+        is_resumed = bool(staging.versions())
+        if not is_resumed:
             staging.replace(table.withColumn("batch", batch_number(table, arrival, deliveries)))
         inbox = Folder(spark, f"{job.folder}/inbox-{number}")
         inbox.create()
         routes.append((f"{staging.path}/{staging.versions()[0].folder}", inbox.path))
+        if is_resumed:
+            _require_same_rows(table, *routes[-1])
         streams.append(read_inbox(spark, inbox.path, table.schema))
 
     for delivery in range(deliveries):
@@ -32,3 +41,12 @@ def backfill(job: StreamJob, *histories: tuple[DataFrame, str], deliveries: int
                 parcel.move_to(f"{inbox_path}/delivery-{delivery}")
         job.start(*streams).awaitTermination()
     return job.result()
+
+
+def _require_same_rows(table: DataFrame, staged: str, inbox: str) -> None:
+    spark = table.sparkSession
+    delivered = [f"{inbox}/{n}" for n in Folder(spark, inbox).names() if n.startswith("delivery-")]
+    reader = spark.read.schema(table.schema).option("recursiveFileLookup", "true")
+    checksum = F.sum(F.xxhash64(*table.columns).cast("decimal(38,0)"))
+    if table.agg(checksum).first() != reader.parquet(staged, *delivered).agg(checksum).first():
+        raise InputChanged(f"the input differs from what was backfilled; add new rows to {inbox}")

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.columns import each_of
-from eventlens.functions.dates import interval, moment, time_slot
+from eventlens.functions.dates import interval, moment, time_slot, week_of
 from eventlens.operators.events import CART, MAX_DELAY, PURCHASE, is_named, is_overdue, is_usable
 from eventlens.session import materialize
-from eventlens.sources.schemas import LONG, TEXT, TIME, declare
+from eventlens.sources.schemas import DATE, LONG, TEXT, TIME, declare
 from eventlens.streaming.job import StreamJob
 
 PAY_WITHIN = timedelta(hours=24)
@@ -62,8 +62,8 @@ class AbandonedCarts(StreamJob):
         self.cart = cart
         self.purchase = purchase
         self.open_items = self._table("open_items", _ITEMS)
-        self.triggers = self._table(
-            "triggers", declare(user_id=LONG, product_id=LONG, carted_at=TIME)
+        self.triggers = self._dated(
+            "triggers", declare(user_id=LONG, product_id=LONG, carted_at=TIME, week=DATE), "week"
         )
 
     def transform(self, events: DataFrame) -> DataFrame:
@@ -82,8 +82,9 @@ class AbandonedCarts(StreamJob):
         is_due = F.col("event_time") <= moment(clock) - interval(self.within + self.max_delay)
         due_carts = items.where(is_named(self.cart) & is_due)
         purchases = items.where(is_named(self.purchase))
-        self.triggers.append(unpaid_carts(due_carts, purchases, self.within), label)
+        unpaid = unpaid_carts(due_carts, purchases, self.within)
+        self.triggers.append(unpaid.withColumn("week", week_of("carted_at")), label)
         self.open_items.replace(items.where(~is_due), label)
 
     def result(self) -> DataFrame:
-        return self.triggers.read()
+        return self.triggers.read().drop("week")

@@ -6,25 +6,38 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.functions.columns import record, rows_of
+from eventlens.functions.dates import interval, week_of
 from eventlens.operators.events import usable
-from eventlens.operators.funnel import FIRST_SESSION, STEPS, Step, funnel_user_stages
+from eventlens.operators.funnel import (
+    FIRST_SESSION,
+    STEPS,
+    Step,
+    began_early,
+    first_times,
+    time_steps,
+    window_dates,
+)
 from eventlens.operators.sieve import sieve
-from eventlens.session import materialize, run_together
-from eventlens.sources.schemas import LONG, TEXT, TIME, declare
-from eventlens.streaming.job import StreamJob
+from eventlens.session import materialize
+from eventlens.sources.dated import dates_of
+from eventlens.sources.schemas import DATE, LONG, TEXT, TIME, declare
+from eventlens.streaming.job import StreamJob, batch_number_of
+from eventlens.streaming.state import earliest_in_batch, with_batch_time
 
-_STEP_EVENTS = declare(user_id=LONG, event_name=TEXT, event_time=TIME)
+_STEP_EVENTS = declare(user_id=LONG, event_name=TEXT, event_time=TIME, event_date=DATE)
 
 
 class FunnelStages(StreamJob):
     """Each viewer's step times, however late and out of order their events arrive.
 
-    A late view can only move a window earlier. All that it can bring into the window are the
-    steps from before the first view known so far, so ``early_steps`` keeps only the dates on
-    which a user has such a step.
+    Spark's state store holds the first time of each user's steps, which settles nearly everybody.
+    A user with a step before their first view is looked up in ``early_steps``, at the dates of
+    their window. A late view can only move a window earlier, so that table needs no steps from
+    after it. ``changes`` gains a row whenever an event may have changed a user's stages.
     """
 
+    output_mode = "update"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -35,41 +48,41 @@ class FunnelStages(StreamJob):
         super().__init__(spark, folder)
         self.steps = steps
         self.window = window
-        times = {step.time: TIME for step in steps}
-        self.stages = self._table("stages", declare(user_id=LONG, **times), ["user_id"])
-        self.early_steps = self._table("early_steps", _STEP_EVENTS)
+        self._times = [step.time for step in steps]
+        stages = declare(user_id=LONG, **dict.fromkeys(self._times, TIME))
+        self.changes = self._dated("stages", declare(stages, batch=LONG, week=DATE), "week")
+        self.early_steps = self._dated("early_steps", declare(_STEP_EVENTS, week=DATE), "week")
 
     def transform(self, events: DataFrame) -> DataFrame:
-        is_step = F.col("event_name").isin([step.event for step in self.steps])
-        return usable(events).where(is_step).select(*_STEP_EVENTS.names)
+        names = [step.event for step in self.steps]
+        log = usable(events).where(F.col("event_name").isin(names)).select(*_STEP_EVENTS.names)
+        earliest = earliest_in_batch(F.col("event_time")).alias("earliest_new")
+        firsts = with_batch_time(log).groupBy("user_id").agg(*first_times(self.steps), earliest)
+        later_steps = log.where(F.col("event_name") != names[0])
+        return firsts.unionByName(later_steps, allowMissingColumns=True)
 
     def store(self, batch: DataFrame, label: str) -> None:
-        entry = self.steps[0]
-        touched = materialize(batch.select("user_id").distinct())
-        stored = sieve(self.stages.read(), touched, ["user_id"])
-        known = materialize(touched.join(stored, "user_id", "left"))
-        as_events = (
-            record(event_name=F.lit(step.event), event_time=F.col(step.time)) for step in self.steps
-        )
-        evidence = batch.union(known.select("user_id", rows_of(*as_events))).union(
-            self.early_steps.read().join(known, "user_id", "left_semi")
-        )
-        stages = materialize(funnel_user_stages(evidence, self.steps, self.window))
-
-        entered, dated = F.col(entry.time), ["user_id", "event_date"]
-        later_steps = usable(batch).where(F.col("event_name") != entry.event)
-        early_dates = (
+        batch, dated = materialize(batch), ["user_id", "event_date"]
+        opens = F.col(self._times[0])
+        closes = opens + interval(self.window)
+        firsts = batch.where("event_name IS NULL").select("user_id", *self._times, "earliest_new")
+        later_steps = batch.where("event_name IS NOT NULL").select(*_STEP_EVENTS.names)
+        needed_dates = (
             later_steps.groupBy(*dated)
             .agg(F.min("event_time").alias("first_at"))
-            .join(stages, "user_id", "left")
-            .where(entered.isNull() | (F.col("first_at") < entered))
-        )
-        run_together(
-            self.spark,
-            lambda: self.early_steps.append(sieve(later_steps, early_dates, dated), label),
-            lambda: self.stages.upsert(stages.subtract(known), label),
+            .join(firsts, "user_id")
+            .where(opens.isNull() | (F.col("first_at") < closes))
         )
-        self.early_steps.compact_if_due()
+        needed = sieve(later_steps, needed_dates, dated)
+        self.early_steps.append(needed.withColumn("week", week_of("event_date")), label)
+
+        affected = firsts.where(F.col("earliest_new") < closes).drop("earliest_new")
+        unsettled = window_dates(affected.where(began_early(self.steps)), opens, self.window)
+        log = self.early_steps.read(dates_of(unsettled, week_of("event_date")))
+        stages = time_steps(affected, log, self.steps, self.window)
+        placed = {"batch": F.lit(batch_number_of(label)), "week": week_of(opens)}
+        self.changes.append(stages.withColumns(placed), label)
 
     def result(self) -> DataFrame:
-        return self.stages.read()
+        newest = (F.max_by(time, "batch").alias(time) for time in self._times)
+        return self.changes.read().groupBy("user_id").agg(*newest)

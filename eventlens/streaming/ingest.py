@@ -5,10 +5,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.functions.dates import week_of
 from eventlens.operators.events import MAX_DELAY, is_overdue, is_usable, purchase_cents
 from eventlens.plans.event_log import EventLog
 from eventlens.session import run_together
-from eventlens.sources.schemas import DELIVERED_EVENTS, EVENTS, LONG, TEXT, declare
+from eventlens.sources.schemas import DATE, DELIVERED_EVENTS, EVENTS, LONG, TEXT, declare
 from eventlens.streaming.job import StreamJob
 
 
@@ -24,12 +25,13 @@ class EventIngest(StreamJob):
         super().__init__(spark, folder)
         self.max_delay = max_delay
         self.log = EventLog(spark, folder)
-        self.quarantine = self._table("quarantine", declare(DELIVERED_EVENTS, reason=TEXT))
-        self.repeats = self._table("repeats", declare(EVENTS, copies=LONG))
+        refused = declare(DELIVERED_EVENTS, reason=TEXT, week=DATE)
+        self.quarantine = self._dated("quarantine", refused, "week")
+        self.repeats = self._dated("repeats", declare(EVENTS, copies=LONG, week=DATE), "week")
 
     def transform(self, events: DataFrame) -> DataFrame:
         reason = F.when(~is_usable(), "invalid").when(is_overdue(self.max_delay), "too_late")
-        return events.withColumn("reason", reason)
+        return events.withColumns({"reason": reason, "week": week_of("received_at")})
 
     def store(self, batch: DataFrame, label: str) -> None:
         is_accepted = F.col("reason").isNull()
@@ -42,8 +44,9 @@ class EventIngest(StreamJob):
     def _merge(self, accepted: DataFrame, label: str) -> None:
         compared = self.log.compare(accepted)
         spare = F.col("copies") - F.col("stored_at").isNull().cast("int")
+        placed = {"copies": spare, "week": week_of("received_at")}
         # Repeats go first: once the log has the events, a rerun would take all of them for repeats.
-        self.repeats.append(compared.where(spare > 0).withColumn("copies", spare), label)
+        self.repeats.append(compared.where(spare > 0).withColumns(placed), label)
         self.log.absorb(compared)
 
     def result(self) -> DataFrame:

@@ -1,14 +1,18 @@
 """What the streaming jobs share: starting, resuming and storing micro-batches."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from eventlens.session import is_local, session_settings
+from eventlens.sources.dated import DatedTable
 from eventlens.sources.stored import StoredTable
+from eventlens.sources.tables import small_frame
+from eventlens.streaming.state import ORDER_SLACK
 
 # Used unless the session says otherwise. RocksDB keeps large state off the executors' heaps.
 _STREAM_DEFAULTS = {
@@ -18,6 +22,15 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
+_CLOCKS = "stream string, latest_arrival timestamp_ntz"
+
+
+class OutOfOrderDelivery(RuntimeError):
+    """A delivery lies so far behind earlier ones that a job has evicted the state it needs."""
+
+
+def batch_number_of(label: str) -> int:
+    return int(label.removeprefix("batch"))
 
 
 def read_inbox(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
@@ -69,11 +82,29 @@ class StreamJob(ABC):
                 .start()
             )
 
-    def _table(
-        self,
-        name: str,
-        schema: StructType | str,
-        keys: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
-    ) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/{name}", schema, keys, partition_by)
+    def _table(self, name: str, schema: StructType | str, keys: Sequence[str] = ()) -> StoredTable:
+        return StoredTable(self.spark, f"{self.folder}/{name}", schema, keys)
+
+    def _dated(self, name: str, schema: StructType | str, date: str) -> DatedTable:
+        return DatedTable(self.spark, f"{self.folder}/{name}", schema, date)
+
+    def _require_order(self, arrivals: Mapping[str, Sequence[datetime | None]], label: str) -> None:
+        """Refuse a batch whose rows the state may have dropped, before any of it is stored.
+
+        ``arrivals`` has the earliest and the latest arrival time of each stream in this batch.
+        """
+        table = self._table("arrival_clocks", _CLOCKS)
+        if table.label() == label:
+            return
+        clocks = dict(table.read().collect())
+        for stream, (earliest, latest) in arrivals.items():
+            if earliest is None:
+                continue
+            clock = clocks.get(stream, earliest)
+            if clock - earliest > ORDER_SLACK:
+                raise OutOfOrderDelivery(
+                    f"{stream} of {earliest} came after those of {clock}; "
+                    "replay the deliveries in order into a new job folder"
+                )
+            clocks[stream] = max(clock, latest)
+        table.replace(small_frame(self.spark, clocks.items(), _CLOCKS), label)

@@ -12,8 +12,14 @@ from eventlens.operators.events import PURCHASE, is_named, purchase_cents, usabl
 from eventlens.operators.sieve import sieve
 from eventlens.plans.wpau_series import WpauSeries
 from eventlens.session import materialize, once
+from eventlens.sources.dated import dates_of
 from eventlens.streaming.job import StreamJob
-from eventlens.streaming.state import thin_repeats, with_watermark
+from eventlens.streaming.state import (
+    earliest_in_batch,
+    thin_repeats,
+    with_batch_time,
+    with_watermark,
+)
 
 
 class WpauDaily(StreamJob):
@@ -41,6 +47,7 @@ class DailyKpis(StreamJob):
     """Daily users, buyers and revenue. A date closes ``grace_days`` dates after it ends.
 
     Later events only raise its ``late_events``, so the state holds the users of open dates alone.
+    A delivery that is out of order by more than a day stops the job.
     """
 
     output_mode = "update"
@@ -73,12 +80,13 @@ class DailyKpis(StreamJob):
         # A second watermark, over all arrivals, keeps a client's fast clock from evicting state.
         amounts = with_watermark(log, "clock", F.col("received_at"), open_for).select(
             "report_date",
+            "received_at",
             is_late.alias("is_late"),
             F.when(is_order, purchase_cents(self.purchase)).alias("order_cents"),
         )
         revenue = dollars(total("order_cents"))
         return (
-            people.unionByName(amounts, allowMissingColumns=True)
+            people.unionByName(with_batch_time(amounts), allowMissingColumns=True)
             .groupBy("report_date")
             .agg(
                 F.count_if(F.col("role") == 0).alias("dau"),
@@ -86,10 +94,15 @@ class DailyKpis(StreamJob):
                 revenue.alias("revenue_dollars"),
                 ratio(revenue, F.count("order_cents")).alias("aov_dollars"),
                 F.count_if("is_late").alias("late_events"),
+                earliest_in_batch(F.col("received_at")).alias("earliest"),
+                F.max("received_at").alias("latest"),
             )
         )
 
     def store(self, batch: DataFrame, label: str) -> None:
+        batch = materialize(batch)
+        arrivals = batch.agg(F.min("earliest"), F.max("latest")).first()
+        self._require_order({"events": arrivals}, label)
         self.figures.upsert(batch)
 
     def result(self) -> DataFrame:
@@ -100,7 +113,7 @@ class RetentionWeekly(StreamJob):
     """The cohort retention matrix against a fixed user table. Events count however late.
 
     A batch adds the user-weeks that are not yet in ``counted``, which so holds at most
-    ``horizon`` rows per user.
+    ``horizon`` rows per user. Only the weeks that the batch touches are read.
     """
 
     def __init__(self, spark: SparkSession, folder: str, users: DataFrame, horizon: int = 12):
@@ -108,7 +121,7 @@ class RetentionWeekly(StreamJob):
         self.users = users
         self.horizon = horizon
         self._sizes = once(lambda: materialize(retention.cohort_sizes(users)))
-        self.counted = self._table("counted", "user_id bigint, active_week date")
+        self.counted = self._dated("counted", "user_id bigint, active_week date", "active_week")
         self.matrix = self._table(
             "retention",
             "cohort_week date, week_offset int, retention_pct double, active_users bigint, "
@@ -120,7 +133,8 @@ class RetentionWeekly(StreamJob):
 
     def store(self, batch: DataFrame, label: str) -> None:
         activity = materialize(retention.weekly_activity(batch))
-        counted = sieve(self.counted.read(), activity, activity.columns)
+        of_those_weeks = self.counted.read(dates_of(activity, "active_week"))
+        counted = sieve(of_those_weeks, activity, activity.columns)
         uncounted = activity.join(counted, activity.columns, "left_anti")
         members = sieve(self.users, activity, ["user_id"])
         new_weeks = materialize(retention.member_weeks(uncounted, members, self.horizon))
@@ -135,7 +149,6 @@ class RetentionWeekly(StreamJob):
             )
             self.matrix.replace(retention.retention_matrix(active, self._sizes()), label)
         self.counted.append(new_weeks, label)
-        self.counted.compact_if_due()
 
     def result(self) -> DataFrame:
         return self.matrix.read().orderBy("cohort_week", "week_offset")

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.columns import total
-from eventlens.functions.dates import interval
+from eventlens.functions.dates import interval, week_of
 from eventlens.functions.ratios import percent
 from eventlens.operators.guardrails import REFUND_LIMIT_PCT, settled
 from eventlens.session import materialize
+from eventlens.sources.dated import dates_of
 from eventlens.streaming.job import StreamJob
 from eventlens.streaming.state import thin_repeats, with_watermark
 
@@ -20,7 +21,8 @@ class RefundMatching(StreamJob):
     """Per date of payment: the share refunded ``within`` the limit, and an alert if it is high.
 
     Each stream must come in order of its own time. Either may run ahead of the other: a row waits
-    in the join's state until the slower stream has passed it.
+    in the join's state until the slower stream has passed it. A delivery that is out of its own
+    stream's order by more than a day stops the job.
     """
 
     def __init__(
@@ -33,8 +35,10 @@ class RefundMatching(StreamJob):
         super().__init__(spark, folder)
         self.within = within
         self.limit_pct = limit_pct
-        self.ledger = self._table(
-            "ledger", "paid_date date, refunded_id bigint, payments bigint, refunded_cents bigint"
+        self.ledger = self._dated(
+            "ledger",
+            "paid_date date, refunded_id bigint, payments bigint, refunded_cents bigint, week date",
+            "week",
         )
         self.rates = self._table(
             "daily_rates",
@@ -52,6 +56,7 @@ class RefundMatching(StreamJob):
             F.col("amount_cents").alias("refunded_cents"),
             refunded_at,
         )
+        clocks = charges.select(paid_at).unionByName(notices.select(refunded_at), True)
         notices = with_watermark(thin_repeats(notices), "refund_clock", refunded_at, timedelta())
 
         # The bound on the watermarked clocks lets Spark evict state; the next one is exact.
@@ -63,22 +68,28 @@ class RefundMatching(StreamJob):
             & refunded_at.between(paid_at, paid_at + interval(self.within)),
         )
         refunded = matches.select(paid_at, "refunded_id", "refunded_cents")
-        return charges.select(paid_at).unionByName(refunded, allowMissingColumns=True)
+        return clocks.unionByName(refunded, allowMissingColumns=True)
 
     def store(self, batch: DataFrame, label: str) -> None:
+        arrival = F.when(F.col("refunded_id").isNull(), F.coalesce("paid_at", "refunded_at"))
         entries = materialize(
             batch.groupBy(F.to_date("paid_at").alias("paid_date"), "refunded_id").agg(
                 F.count_if(F.col("refunded_id").isNull()).alias("payments"),
                 total("refunded_cents").alias("refunded_cents"),
+                F.min(arrival).alias("earliest"),
+                F.max(arrival).alias("latest"),
             )
         )
-        first, last = entries.agg(F.min("paid_date"), F.max("paid_date")).first()
-        if first is None:
+        stream = F.when(F.col("paid_date").isNull(), "refunds").otherwise("payments")
+        spans = entries.groupBy(stream).agg(F.struct(F.min("earliest"), F.max("latest")))
+        self._require_order(dict(spans.collect()), label)
+
+        entries = entries.dropna(subset="paid_date").withColumn("week", week_of("paid_date"))
+        if not (weeks := dates_of(entries, "week")):
             return
         self.ledger.append(entries, label)
         self.rates.upsert(
-            self.ledger.read()
-            .where(F.col("paid_date").between(str(first), str(last)))
+            self.ledger.read(weeks)
             .groupBy("paid_date")
             .agg(
                 F.sum("payments").alias("n_payments"),

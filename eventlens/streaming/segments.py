@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.columns import aliased
 from eventlens.functions.dates import count_dates, moment
 from eventlens.models.kmeans import KMeansModel
+from eventlens.operators.engagement import FEATURES
 from eventlens.operators.events import (
     PURCHASE,
     VIEW,
@@ -29,9 +30,9 @@ _ACTIVITY = declare(_AMOUNTS, user_id=LONG, event_time=TIME, event_date=DATE)
 class SegmentScoring(StreamJob):
     """Keep every recent viewer's features and cluster current. The model is never refitted.
 
-    The window slides for all users with each batch, so ``assignments`` is replaced each time. It
-    is summed from ``user_days``; only the one date that the window's start cuts through is read
-    event by event, from ``recent_events``.
+    The window slides for all users with each batch, so their features are summed anew from
+    ``user_days``; only the one date that the window's start cuts through is read event by event,
+    from ``recent_events``. ``assignments`` gets only the users who changed or were removed.
     """
 
     def __init__(
@@ -49,11 +50,12 @@ class SegmentScoring(StreamJob):
         self.view = view
         self.purchase = purchase
         self.user_days = self._table("user_days", _ACTIVITY)
-        self.recent_events = self._table("recent_events", _ACTIVITY, partition_by=["event_date"])
+        self.recent_events = self._dated("recent_events", _ACTIVITY, "event_date")
         self.assignments = self._table(
             "assignments",
             "user_id bigint, views_28d bigint, active_days_28d bigint, purchase_count bigint, "
             "revenue_cents bigint, cluster int, centre array<double>",
+            ["user_id"],
         )
 
     def start_from(self, history: DataFrame) -> None:
@@ -94,10 +96,16 @@ class SegmentScoring(StreamJob):
             .agg(*sums, count_dates(date, self.days + 1).alias("active_days_28d"))
             .where(F.col("views_28d") > 0)
         )
-        assigned = self.model.assign(features).withColumn("centre", self.model.centre_of())
-        self.assignments.replace(assigned, label)
-        for table in (self.user_days, self.recent_events):
-            table.compact_if_due(keep=date >= start_date)
+        self._write_changes(features, label)
+        self.user_days.compact_if_due(keep=date >= start_date)
+
+    def _write_changes(self, features: DataFrame, label: str) -> None:
+        """A removed user is written with null features, and dropped at the next compaction."""
+        stored = self.result().select("user_id", F.struct(*FEATURES).alias("stored"))
+        both = features.join(stored, "user_id", "full")
+        changed = both.where(~F.col("stored").eqNullSafe(F.struct(*FEATURES)))
+        assigned = self.model.assign(changed).withColumn("centre", self.model.centre_of())
+        self.assignments.upsert(assigned, label, keep=F.col("views_28d").isNotNull())
 
     def result(self) -> DataFrame:
-        return self.assignments.read()
+        return self.assignments.read().where(F.col("views_28d").isNotNull())

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.functions.columns import record
 from eventlens.functions.dates import moment, seconds_between
 
 # Streams are read in order of arrival; state outlives its last use by this much in case they slip.
@@ -24,6 +25,16 @@ def with_watermark(stream: DataFrame, name: str, time: Column, delay: timedelta)
     return stream.withColumn(name, clock).withWatermark(name, f"{seconds} seconds")
 
 
+def with_batch_time(stream: DataFrame) -> DataFrame:
+    """Add ``batch_time``: when Spark first started the micro-batch, which a rerun repeats."""
+    return stream.withColumn("batch_time", F.unix_micros(F.current_timestamp()))
+
+
+def earliest_in_batch(time: Column) -> Column:
+    """Streaming aggregate: the least ``time`` among a group's rows of the newest ``batch_time``."""
+    return F.min(F.when(time.isNotNull(), record(age=-F.col("batch_time"), time=time)))["time"]
+
+
 def thin_repeats(stream: DataFrame) -> DataFrame:
     """Drop repeated rows inside each task, ahead of a streaming ``dropDuplicates``.
 

@@ -1,11 +1,15 @@
 """One Spark session and the folders of tables that the tests run on."""
 
 import os
+import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
+from eventlens.queries.inputs import read_deliveries
 from eventlens.session import build_session
 from tests.odd_tables import empty_tables, odd_tables, write_tables
+from tests.support import BUSY_ROWS
 
 
 @pytest.fixture(scope="session")
@@ -24,8 +28,30 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def datasets(tmp_path_factory):
+def data_root():
+    """The folder that holds the sample tables in sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 2)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def datasets(data_root, tmp_path_factory):
     """Folders of input tables by name: two given sizes, made-up odd rows, and no rows at all."""
-    given = {name: f"{os.environ['TEST_DATA_DIR']}/{name}" for name in ("sf0.001", "sf0.01")}
+    given = {name: f"{data_root}/{name}" for name in ("sf0.001", "sf0.01")}
     made = {"odd": odd_tables(seed=1), "empty": empty_tables()}
     return given | {name: write_tables(tmp_path_factory.mktemp(name), made[name]) for name in made}
+
+
+@pytest.fixture(scope="session")
+def busy_account(spark, datasets, tmp_path_factory):
+    """The odd tables with one account that did nearly everything, some of it before any view."""
+    folder = tmp_path_factory.mktemp("busy") / "tables"
+    shutil.copytree(datasets["odd"], folder, ignore=shutil.ignore_patterns("shop_events.*"))
+    seconds = "id * 20 + pmod(xxhash64(id), 1000000) / 1000000"
+    time = f"TIMESTAMP_NTZ '2023-12-20' + make_dt_interval(0, 0, 0, {seconds})"
+    name = "array('add_to_cart', 'view_product', 'checkout', 'purchase')[int(id % 4)]"
+    flood = spark.range(BUSY_ROWS).selectExpr("7L", name, time, "1L", "id % 5000", time)
+    events = read_deliveries(spark, datasets["odd"]).where(~F.col("user_id").eqNullSafe(7))
+    events.union(flood).write.parquet(f"{folder}/shop_events.parquet")
+    return str(folder)

@@ -135,6 +135,7 @@ def odd_tables(seed: int, n_users: int = 60) -> dict[str, list[tuple]]:
         "experiment_assignments": with_copies(
             [(maybe(pick(ids)), pick("aabbc"), pick(arms), time()) for _ in range(n_users * 3)]
         ),
+        "experiment_plans": [("a", 0.5), ("b", 0.1), ("c", None), ("A", 1.0)],
         "country_rollouts": [
             ("CA", None),
             ("NA", date(2030, 1, 1)),

@@ -7,20 +7,17 @@ from pathlib import Path
 import pytest
 
 from eventlens.catalogue import QUERIES, plain_sql
+from eventlens.operators.candidates import daily_kpis
 from eventlens.operators.events import PURCHASE, VIEW
 from eventlens.operators.north_star import wpau_daily
 from eventlens.plans.event_log import EventLog
 from eventlens.plans.refresh import full_refresh
-from eventlens.plans.snapshot import (
-    IncompleteSnapshot,
-    open_snapshot,
-    rebuild_snapshot,
-    snapshot_tables,
-)
+from eventlens.plans.snapshot import IncompleteSnapshot, open_snapshot, rebuild_snapshot
 from eventlens.plans.user_table import UserTable
 from eventlens.plans.wpau_series import WpauSeries
 from eventlens.queries.inputs import read_deliveries, read_users
 from eventlens.sources.batches import equal_batches
+from eventlens.sources.stored import StoredTable
 from eventlens.sources.tables import SchemaError, read_table, scan_table
 from tests.support import assert_matches_sql, assert_same_rows, at, events, files_under, rows, sql
 
@@ -66,18 +63,34 @@ def test_studies_need_only_the_columns_that_they_use(spark, datasets, tmp_path):
         rebuild_snapshot(spark, lean, f"{lean}/snapshot")
 
 
-def test_snapshot_is_readable_by_name_only_while_complete(spark, datasets, tmp_path):
+def test_the_last_complete_snapshot_is_readable_by_name(spark, datasets, tmp_path, monkeypatch):
     with pytest.raises(IncompleteSnapshot):
         open_snapshot(spark, str(tmp_path))
-    snapshot = rebuild_snapshot(spark, datasets["odd"], str(tmp_path))
+    rebuild_snapshot(spark, datasets["odd"], str(tmp_path))
+    replace = StoredTable.replace
+
+    def fail_on_events(table, *arguments):
+        if table.path.endswith("/events"):
+            raise RuntimeError("made-up failure")
+        replace(table, *arguments)
+
+    monkeypatch.setattr(StoredTable, "replace", fail_on_events)
+    with pytest.raises(RuntimeError, match="made-up"):
+        rebuild_snapshot(spark, datasets["sf0.001"], str(tmp_path))
+
+    open_snapshot(spark, str(tmp_path))
     stored = "SELECT user_id, event_name, event_time, product_id, revenue_cents FROM {}"
     usable = stored.format("shop_events WHERE user_id IS NOT NULL AND event_time IS NOT NULL")
     assert_matches_sql(spark.sql(stored.format("events")), datasets["odd"], usable)
     assert_matches_sql(spark.table("users"), datasets["odd"], "SELECT * FROM shop_users")
 
-    snapshot_tables(spark, str(tmp_path))["users"].replace(snapshot.users, "a-load-that-stopped")
-    with pytest.raises(IncompleteSnapshot):
-        open_snapshot(spark, str(tmp_path))
+
+def test_raw_rows_added_to_a_snapshot_are_cleaned(spark, datasets, tmp_path):
+    snapshot = rebuild_snapshot(spark, datasets["odd"], str(tmp_path))
+    dirty = events(spark, (None, VIEW, "01-05"), (1, VIEW, None, 1, 0, "01-05"), (2, VIEW, "01-06"))
+    mixed = snapshot.events.unionByName(dirty, allowMissingColumns=True)
+    raw = read_deliveries(spark, datasets["odd"]).union(dirty)
+    assert_same_rows(rows(daily_kpis(mixed)), rows(daily_kpis(raw)))
 
 
 def test_refresh_redoes_only_unfinished_outputs(spark, datasets, tmp_path):

@@ -2,28 +2,18 @@
 
 import inspect
 import re
-import shutil
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from eventlens.catalogue import QUERIES, plain_sql
 from eventlens.operators import funnel
 from eventlens.plans.snapshot import rebuild_snapshot, snapshot_tables
-from eventlens.queries.inputs import read_deliveries
 from eventlens.session import session_settings
 from eventlens.streaming.carts import PAY_WITHIN, unpaid_carts
-from tests.support import assert_matches_sql
+from tests.support import BUSY_ROWS, NO_SHORTCUTS, assert_matches_sql
 
 ANALYSES = [n for n in QUERIES if "output_dir" not in inspect.signature(QUERIES[n]).parameters]
-# As on a large cluster, no table is small enough to broadcast and no shuffle to coalesce.
-NO_SHORTCUTS = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.shuffle.partitions": "16",
-}
-BUSY_ROWS = 400_000
 
 
 def nodes_of(plan):
@@ -63,20 +53,6 @@ def scans_of(nodes, table: str) -> list:
     return [scan for scan in scans if table in scan.relation().location().rootPaths().toString()]
 
 
-@pytest.fixture(scope="module")
-def busy_account(spark, datasets, tmp_path_factory):
-    """The odd tables with one account that did nearly everything, some of it before any view."""
-    folder = tmp_path_factory.mktemp("busy") / "tables"
-    shutil.copytree(datasets["odd"], folder, ignore=shutil.ignore_patterns("shop_events.*"))
-    seconds = "id * 20 + pmod(xxhash64(id), 1000000) / 1000000"
-    time = f"TIMESTAMP_NTZ '2023-12-20' + make_dt_interval(0, 0, 0, {seconds})"
-    name = "array('add_to_cart', 'view_product', 'checkout', 'purchase')[int(id % 4)]"
-    flood = spark.range(BUSY_ROWS).selectExpr("7L", name, time, "1L", "id % 5000", time)
-    events = read_deliveries(spark, datasets["odd"]).where(~F.col("user_id").eqNullSafe(7))
-    events.union(flood).write.parquet(f"{folder}/shop_events.parquet")
-    return str(folder)
-
-
 @pytest.mark.parametrize("name", ANALYSES)
 def test_no_task_gets_a_busy_account_and_no_join_pairs_all_rows(
     spark, busy_account, run_recorded, name
@@ -142,6 +118,26 @@ def test_the_log_is_read_no_more_than_needed(spark, datasets, run_recorded, name
         assert re.search(r"IsNotNull\(user_id\)", scan.metadata().apply("PushedFilters"))
 
 
+@pytest.mark.parametrize(
+    "name, table, time",
+    [
+        ("wpau_decomposition", "shop_events", "event_time"),
+        ("north_star_tree", "shop_events", "event_time"),
+        ("gaming_signals", "shop_events", "event_time"),
+        ("funnel_overall", "shop_events", "event_time"),
+        ("experiment_cuped", "shop_events", "event_time"),
+        ("experiment_sequential_test", "shop_events", "event_time"),
+        ("guardrail_scorecard", "payments", "paid_at"),
+        ("guardrail_scorecard", "survey_answers", "answered_at"),
+    ],
+)
+def test_time_bounds_reach_the_scan_of_raw_tables(spark, datasets, run_recorded, name, table, time):
+    scans = scans_of(run_recorded(lambda: QUERIES[name](spark, datasets["odd"])), table)
+    pushed = [scan.metadata().apply("PushedFilters") for scan in scans]
+    unbounded = [filters for filters in pushed if f"GreaterThanOrEqual({time}," not in filters]
+    assert len(unbounded) <= 1 and len(unbounded) < len(pushed)
+
+
 @pytest.fixture(scope="module")
 def snapshot_dir(spark, datasets, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("snapshot"))

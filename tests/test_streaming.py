@@ -16,17 +16,18 @@ from eventlens.queries.inputs import read_deliveries, read_users
 from eventlens.queries.streams import stream_segment_scoring
 from eventlens.sources import stored
 from eventlens.sources.batches import equal_batches, split_off_latest
+from eventlens.sources.dated import DatedTable
 from eventlens.sources.stored import StoredTable
 from eventlens.sources.tables import scan_table
-from eventlens.streaming.backfill import backfill
+from eventlens.streaming.backfill import InputChanged, backfill
 from eventlens.streaming.carts import AbandonedCarts
 from eventlens.streaming.funnel import FunnelStages
 from eventlens.streaming.ingest import EventIngest
-from eventlens.streaming.job import read_inbox
+from eventlens.streaming.job import OutOfOrderDelivery, read_inbox
 from eventlens.streaming.metrics import DailyKpis, PurchaserTotals, RetentionWeekly, WpauDaily
 from eventlens.streaming.refunds import RefundMatching
 from eventlens.streaming.segments import SegmentScoring
-from tests.support import assert_matches_sql, at, events, rows
+from tests.support import assert_matches_sql, at, deliver, events, rows, table
 
 JOBS = {
     "stream_event_ingest": EventIngest,
@@ -40,30 +41,22 @@ JOBS = {
 }
 
 
-def deliver(job, *tables) -> int:
-    """Run one micro-batch of the given rows; return the number of rows left in its state."""
-    streams = []
-    for number, table in enumerate(tables):
-        table.write.parquet(inbox := f"{job.folder}/inbox-{number}", mode="append")
-        streams.append(read_inbox(job.spark, inbox, table.schema))
-    query = job.start(*streams)
-    query.awaitTermination()
-    return sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators)
-
-
 @pytest.fixture
 def despite_crashes(monkeypatch):
     """Rerun an action until it ends, crashing it after each table's second and third write.
 
     The write is then durable but its micro-batch is not. Tables also compact much sooner.
     """
-    write, writes = StoredTable._write, []
+    writes = []
+
+    def crashing(write):
+        def write_then_crash(target, *arguments):
+            write(target, *arguments)
+            writes.append(target.path)
+            if writes.count(target.path) in (2, 3):
+                raise RuntimeError("made-up crash")
 
-    def write_then_crash(table, *arguments):
-        write(table, *arguments)
-        writes.append(table.path)
-        if writes.count(table.path) in (2, 3):
-            raise RuntimeError("made-up crash")
+        return write_then_crash
 
     def run(action):
         for crashes in itertools.count():
@@ -75,7 +68,8 @@ def despite_crashes(monkeypatch):
                 assert crashes >= 2
                 return result
 
-    monkeypatch.setattr(StoredTable, "_write", write_then_crash)
+    monkeypatch.setattr(StoredTable, "_write", crashing(StoredTable._write))
+    monkeypatch.setattr(DatedTable, "append", crashing(DatedTable.append))
     monkeypatch.setattr(stored, "COMPACT_AFTER", 3)
     return run
 
@@ -210,3 +204,42 @@ def test_scoring_removes_users_whose_last_view_has_left_the_window(spark, tmp_pa
     deliver(job, events(spark, (1, PURCHASE, "01-29")))
     assert [row[:2] for row in rows(job.result())] == [(2, 1)]
     assert np.array_equal(KMeansModel.load(spark, f"{tmp_path}/model").centres, job.model.centres)
+
+
+def test_scoring_writes_only_changed_and_removed_users(spark, tmp_path):
+    history = events(spark, (1, VIEW, "01-01"), *((n, VIEW, "01-20") for n in range(2, 50)))
+    kmeans_segments(engagement_features(history))[1].save(spark, f"{tmp_path}/model")
+    job = SegmentScoring(spark, str(tmp_path), f"{tmp_path}/model")
+    job.start_from(history)
+    deliver(job, events(spark, (2, VIEW, "01-30")))
+    newest = spark.read.parquet(f"{job.assignments.path}/{job.assignments.versions()[0].folder}")
+    assert dict(rows(newest.select("user_id", "views_28d"))) == {1: None, 2: 2}
+    assert job.result().count() == 48
+
+
+def test_a_delivery_out_of_order_is_refused_before_it_is_counted(spark, tmp_path):
+    job = DailyKpis(spark, str(tmp_path))
+    deliver(job, events(spark, (1, VIEW, "01-01"), (1, VIEW, "02-01")))
+    deliver(job, events(spark, (2, VIEW, "01-31 13:00")))
+    counted = rows(job.result())
+    with pytest.raises(StreamingQueryException, match=OutOfOrderDelivery.__name__):
+        deliver(job, events(spark, (3, PURCHASE, "01-01", None, 500)))
+    assert rows(job.result()) == counted and len(counted) == 3
+
+
+def test_refunds_out_of_order_are_refused(spark, tmp_path):
+    def notice(number, on):
+        return table(spark, "refunds", [(number, 1, 5, at(on), None)])
+
+    job = RefundMatching(spark, str(tmp_path))
+    payments = table(spark, "payments", [(1, 1, 5, "settled", at("01-01"))])
+    deliver(job, payments, notice(1, "03-01"))
+    with pytest.raises(StreamingQueryException, match=OutOfOrderDelivery.__name__):
+        deliver(job, payments.limit(0), notice(2, "01-02"))
+
+
+def test_a_backfill_refuses_changed_input(spark, tmp_path):
+    job, history = PurchaserTotals(spark, str(tmp_path)), events(spark, (1, PURCHASE, "01-01"))
+    backfill(job, (history, "received_at"), deliveries=1)
+    with pytest.raises(InputChanged):
+        backfill(job, (history.union(history), "received_at"), deliveries=1)

@@ -7,6 +7,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from eventlens.sources import stored
+from eventlens.sources.dated import DatedTable
+from eventlens.sources.files import Folder
 from eventlens.sources.schemas import EVENTS, USERS
 from eventlens.sources.stored import StoredTable
 from eventlens.sources.tables import (
@@ -92,3 +94,16 @@ def test_upserts_keep_the_newest_row_per_key_through_compaction(spark, tmp_path,
 def test_a_label_cannot_leave_the_table_folder(spark, tmp_path):
     with pytest.raises(ValueError, match="label"):
         StoredTable(spark, str(tmp_path)).replace(spark.range(1), "../other")
+
+
+def test_a_dated_table_shows_each_finished_write_once(spark, tmp_path, monkeypatch):
+    table = DatedTable(spark, str(tmp_path), "id bigint, day int", "day")
+    batch = spark.range(6).selectExpr("id", "id % 2 AS day")
+    with monkeypatch.context() as patch:
+        # A made-up stop between writing the files and marking the write as finished.
+        patch.setattr(Folder, "create", lambda folder: None)
+        table.append(batch, "batch-0")
+    assert rows(table.read()) == []
+    for _ in range(2):
+        table.append(batch, "batch-0")
+    assert sorted(rows(table.read(["1", "7"]))) == [(1, 1), (3, 1), (5, 1)]
