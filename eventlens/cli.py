@@ -4,6 +4,7 @@ import argparse
 import inspect
 import sys
 from collections.abc import Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,14 +15,24 @@ from eventlens.plans.studies import SUITES
 from eventlens.session import build_session
 from eventlens.sources.schemas import TABLES
 from eventlens.sources.tables import SchemaError, replace_table
+from eventlens.streaming.backfill import InputChanged
 
 _QUERY_OPTIONS = {
     "by": {"help": "user attribute, for the queries by dimension"},
     "suite": {"help": "study to write, for write_reports", "choices": (*SUITES, "all")},
     "name": {"help": "table to scan or replace", "choices": TABLES, "metavar": "TABLE"},
+    "k": {"help": "number of clusters", "type": int},
+    "seed": {"help": "seed of the random choices", "type": int},
+    "as_of": {"help": "ignore events after this time", "type": datetime.fromisoformat},
+    "dates": {"help": "dates for report_backfill", "type": date.fromisoformat, "nargs": "+"},
+    "redo": {"help": "build finished dates anew", "action": "store_true", "default": None},
 }
 
 
+def _flag(option: str) -> str:
+    return f"--{option.replace('_', '-')}"
+
+
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--input", required=True, help="folder of the <table>.parquet inputs")
@@ -35,7 +46,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("query", choices=QUERIES, metavar="QUERY")
     run.add_argument("--output", help="folder for the query's tables and for its result")
     for name, settings in _QUERY_OPTIONS.items():
-        run.add_argument(f"--{name}", **settings)
+        run.add_argument(_flag(name), **settings)
     refresh = commands.add_parser("refresh", parents=[shared], help="load and write all reports")
     refresh.add_argument("--output", required=True, help="folder for the snapshot and the reports")
     refresh.add_argument("--id", required=True, help="name of this refresh; reuse it to resume")
@@ -46,9 +57,10 @@ def _parser() -> argparse.ArgumentParser:
 def _query_arguments(options: argparse.Namespace, parser: argparse.ArgumentParser) -> dict:
     """The options that go to the query itself, refusing any that it does not take."""
     accepted = inspect.signature(QUERIES[options.query]).parameters
-    given = {name: value for name in _QUERY_OPTIONS if (value := getattr(options, name))}
+    values = {name: getattr(options, name) for name in _QUERY_OPTIONS}
+    given = {name: value for name, value in values.items() if value is not None}
     for name in given.keys() - accepted:
-        parser.error(f"{options.query} takes no --{name}")
+        parser.error(f"{options.query} takes no {_flag(name)}")
     return given | ({"output_dir": options.output} if "output_dir" in accepted else {})
 
 
@@ -74,7 +86,7 @@ def main(command_line: Sequence[str] | None = None) -> int:
             result = full_refresh(
                 spark, options.input, options.output, options.id, options.stop_after
             )
-    except (FileNotFoundError, SchemaError, IncompleteSnapshot) as error:
+    except (FileNotFoundError, SchemaError, IncompleteSnapshot, InputChanged) as error:
         print(f"eventlens: {error}", file=sys.stderr)
         return 1
     if result is not None:

@@ -6,8 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.columns import record
+from eventlens.functions.columns import record, rows_of, total
 from eventlens.functions.ratios import ratio
+from eventlens.models.segments import SEGMENT_NAMES
 
 CHECKED_REPORTS = (
     "funnel_overall",
@@ -56,3 +57,33 @@ def report_checks(reports: Mapping[str, DataFrame], devices: int = 3) -> DataFra
         for name in CHECKED_REPORTS
     )
     return reduce(DataFrame.union, results)
+
+
+def cluster_cohort_checks(
+    reports: Mapping[str, DataFrame],
+    features: DataFrame,
+    cohorts: DataFrame,
+    k: int = 4,
+    least_week0_pct: float = 90.0,
+) -> DataFrame:
+    """Three rules for ``engagement_segmentation``, and one per cohort for ``retention_weekly``.
+
+    The clusters must hold all users of ``features``, number ``k`` and have known names. Nearly all
+    of a cohort must be active in the week of their signup.
+    """
+    viewers, rows = features.agg(F.count("*")).scalar(), F.count("*")
+    is_invalid = ~F.col("segment").isin(*SEGMENT_NAMES).eqNullSafe(True)
+    filled = F.count_if(F.col("n_users") >= 1)
+    rules = F.array(
+        _check("clustered_users", total("n_users"), lambda x: (x > 0) & (x == viewers)),
+        _check("filled_clusters", filled, lambda x: (x == k) & (x == rows)),
+        _check("invalid_names", F.count_if(is_invalid), lambda x: x == 0),
+    )
+    clusters = reports["engagement_segmentation"].agg(rules.alias("checks"))
+    signup_weeks = reports["retention_weekly"].where(F.col("week_offset") == 0)
+    share = F.coalesce("retention_pct", F.lit(0.0))
+    weeks = cohorts.join(signup_weeks, "cohort_week", "left").select(
+        "cohort_week", rows_of(_check("week0_retention", share, lambda x: x >= least_week0_pct))
+    )
+    both = clusters.select(F.inline("checks")).unionByName(weeks, allowMissingColumns=True)
+    return both.select("check_name", "cohort_week", "observed", "passed")

@@ -6,7 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.functions.columns import record, rows_of
+from eventlens.functions.columns import record, rows_of, total
 from eventlens.models.segments import cluster_names, cluster_profile, kmeans_segments
 from eventlens.operators import engagement, funnel, north_star, retention, revenue, rfm
 from eventlens.operators.events import latest_time
@@ -107,4 +107,45 @@ def long_form(reports: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]
         labels = (F.lit(name).alias("report"), row_key.alias("row_key"))
         return reports[name].select(*labels, rows_of(*values))
 
-    return reduce(DataFrame.union, map(cells, reports))
+    return reduce(DataFrame.union, map(cells, keys))
+
+
+def funnel_cells(written: Mapping[str, DataFrame]) -> DataFrame:
+    """The funnel study in :func:`long_form`."""
+    keys = {
+        "funnel_overall": [],
+        "retention_weekly": ["cohort_week", "week_offset"],
+        "funnel_by_device": ["device"],
+    }
+    return long_form(written, keys)
+
+
+def segmentation_cells(written: Mapping[str, DataFrame]) -> DataFrame:
+    """The segmentation study in :func:`long_form`, with its clusters only counted."""
+    clusters = written["engagement_segmentation"].agg(
+        F.count("*").alias("clusters"), total("n_users").alias("n_users")
+    )
+    keys = {
+        "rfm_top": ["user_id"],
+        "power_user_curve": ["l_value"],
+        "revenue_concentration": ["revenue_decile"],
+        "engagement_segmentation": [],
+    }
+    return long_form({**written, "engagement_segmentation": clusters}, keys)
+
+
+def north_star_summary(written: Mapping[str, DataFrame]) -> DataFrame:
+    """Both weeks of the decomposition, and the last dates of the series."""
+    series, weeks = written["wpau_daily"], written["wpau_decomposition"]
+    today = series.agg(F.max("report_date")).scalar()
+    week_end = F.date_sub(today, F.when(F.col("period") == "prev_week", 7).otherwise(0))
+    weeks = weeks.select("period", week_end.alias("report_date"), *weeks.drop("period").columns)
+    dates = north_star.latest_dates(series).withColumn("period", F.lit("daily"))
+    return weeks.unionByName(dates, allowMissingColumns=True)
+
+
+def all_cells(written: Mapping[str, DataFrame]) -> DataFrame:
+    """All three studies in :func:`long_form`."""
+    summary = {"north_star": north_star_summary(written)}
+    star = long_form(summary, {"north_star": ["period", "report_date"]})
+    return funnel_cells(written).union(segmentation_cells(written)).union(star)

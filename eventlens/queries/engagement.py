@@ -1,21 +1,24 @@
 """How engaged are users, and which segments do they fall into?"""
 
 from collections.abc import Mapping
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlens.models import churn, density, mixture, scaling, segments
+from eventlens.models import audience, churn, density, mixture, scaling, segments
 from eventlens.models.kmeans import MODEL_SCHEMA, KMeansModel
 from eventlens.operators import engagement, rfm
+from eventlens.operators.events import latest_time
+from eventlens.plans.releases import release_segments, segment_moves
 from eventlens.queries.inputs import read_events, read_users
 from eventlens.queries.shared_sql import FEATURES_CTE, LOG_CTE, percent_sql, rounded_percent_sql
 from eventlens.session import run_together, scratch_folder
 from eventlens.sources.tables import replace_table, small_frame
 
 
-def active_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_days(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """On how many dates of the last 28 days each user was active."""
-    return engagement.active_days(read_events(spark, data_dir))
+    return engagement.active_days(read_events(spark, data_dir, as_of))
 
 
 ACTIVE_DAYS_SQL = f"""
@@ -23,9 +26,11 @@ WITH {FEATURES_CTE}
 SELECT user_id, count(DISTINCT day) AS active_days_in_28 FROM recent GROUP BY ALL"""
 
 
-def power_user_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def power_user_curve(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
+) -> DataFrame:
     """Users by number of active days, to see whether the product has a tail of habitual users."""
-    return engagement.power_user_curve(read_events(spark, data_dir))
+    return engagement.power_user_curve(read_events(spark, data_dir, as_of))
 
 
 POWER_USER_CURVE_SQL = f"""
@@ -55,9 +60,11 @@ SELECT report_date, window_days, l_value, count(*) AS users,
 FROM levels GROUP BY 1, 2, 3"""
 
 
-def engagement_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def engagement_features(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
+) -> DataFrame:
     """Views, active days, purchases and revenue over 28 days: the input to all segmentations."""
-    return engagement.engagement_features(read_events(spark, data_dir))
+    return engagement.engagement_features(read_events(spark, data_dir, as_of))
 
 
 ENGAGEMENT_FEATURES_SQL = f"WITH {FEATURES_CTE} SELECT * FROM features"
@@ -81,31 +88,48 @@ _Z_SCORES = ", ".join(
 STANDARDIZE_FEATURES_SQL = f"WITH {FEATURES_CTE} SELECT *, {_Z_SCORES} FROM features"
 
 
-def kmeans_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def kmeans_segments(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    k: int = 4,
+    seed: int = 0,
+    as_of: datetime | None = None,
+) -> DataFrame:
     """Each recent viewer's cluster among four. Stores centres and scaling as ``kmeans_model``."""
     folder = output_dir or scratch_folder(spark)
-    labelled, model = segments.kmeans_segments(engagement_features(spark, data_dir))
+    labelled, model = segments.kmeans_segments(engagement_features(spark, data_dir, as_of), k, seed)
     model.save(spark, f"{folder}/kmeans_model")
     return labelled
 
 
-def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_profile(
+    spark: SparkSession, data_dir: str, k: int = 4, seed: int = 0, as_of: datetime | None = None
+) -> DataFrame:
     """The size and average behaviour of each of the four engagement clusters."""
-    labelled, _ = segments.kmeans_segments(engagement_features(spark, data_dir))
+    labelled, _ = segments.kmeans_segments(engagement_features(spark, data_dir, as_of), k, seed)
     return segments.cluster_profile(labelled)
 
 
-def cluster_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_names(
+    spark: SparkSession, data_dir: str, k: int = 4, seed: int = 0, as_of: datetime | None = None
+) -> DataFrame:
     """The cluster profiles with a business name for each; nothing is stored."""
-    return segments.cluster_names(cluster_profile(spark, data_dir))
+    return segments.cluster_names(cluster_profile(spark, data_dir, k, seed, as_of))
 
 
 def engagement_segmentation(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    k: int = 4,
+    seed: int = 0,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Four named engagement segments. Stores the model and ``user_clusters`` behind them."""
     folder = output_dir or scratch_folder(spark)
-    labelled = replace_table(kmeans_segments(spark, data_dir, folder), f"{folder}/user_clusters")
+    labelled = kmeans_segments(spark, data_dir, folder, k, seed, as_of)
+    labelled = replace_table(labelled, f"{folder}/user_clusters")
     return segments.cluster_names(segments.cluster_profile(labelled))
 
 
@@ -130,20 +154,22 @@ def _save_models(
     replace_table(small_frame(spark, rows, f"{key} int, {MODEL_SCHEMA}"), path)
 
 
-def kmeans_choose_k(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def kmeans_choose_k(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0
+) -> DataFrame:
     """Elbow and silhouette figures for 2 to 8 clusters. Stores ``centres_by_k``."""
     folder = output_dir or scratch_folder(spark)
-    figures, models = segments.kmeans_choose_k(engagement_features(spark, data_dir))
+    figures, models = segments.kmeans_choose_k(engagement_features(spark, data_dir), seed=seed)
     _save_models(spark, models, "k", f"{folder}/centres_by_k")
     return figures
 
 
 def kmeans_stability(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 4, seed: int = 0
 ) -> DataFrame:
     """How far the four clusters depend on the random start. Stores ``centres_by_run``."""
     folder = output_dir or scratch_folder(spark)
-    figures, models = segments.kmeans_stability(engagement_features(spark, data_dir))
+    figures, models = segments.kmeans_stability(engagement_features(spark, data_dir), k, seed)
     _save_models(spark, models, "run_no", f"{folder}/centres_by_run")
     return figures
 
@@ -173,3 +199,43 @@ def churn_prediction(
     predictions = replace_table(predictions, f"{folder}/churn_predictions")
     replace_table(churn.churn_by_cluster(predictions), f"{folder}/churn_by_cluster")
     return predictions
+
+
+def churn_target_audience(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0
+) -> DataFrame:
+    """Split the riskiest recoverable cluster into test arms. Stores them and ``cluster_risks``."""
+    folder = output_dir or scratch_folder(spark)
+    events, users = read_events(spark, data_dir), read_users(spark, data_dir)
+    members, risks = audience.churn_target_audience(events, users, seed=seed)
+    subjects = members.dropna(subset="arm").select("user_id", "arm", "active_days_28d")
+    replace_table(subjects, f"{folder}/experiment_arms")
+    replace_table(risks, f"{folder}/cluster_risks")
+    return members
+
+
+def segmentation_release(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    k: int = 4,
+    seed: int = 0,
+    as_of: datetime | None = None,
+) -> DataFrame:
+    """Store a new release of the segments, numbered like the one before; show its profiles."""
+    folder = output_dir or scratch_folder(spark)
+    return release_segments(read_events(spark, data_dir), folder, k, seed, as_of).profiles
+
+
+def segmentation_refit(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    k: int = 5,
+    seed: int = 1,
+    as_of: datetime | None = None,
+) -> DataFrame:
+    """Release the segments of 28 days ago and those of now, and show who moved between them."""
+    folder, events = output_dir or scratch_folder(spark), read_events(spark, data_dir, as_of)
+    then = (latest_time(events) or datetime.max) - timedelta(days=28)
+    return segment_moves(*(release_segments(events, folder, k, seed, end) for end in (then, as_of)))

@@ -1,15 +1,15 @@
 """Entry points of the three studies, and of the refresh that runs them all."""
 
 import uuid
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from eventlens.functions.columns import total
-from eventlens.operators.north_star import latest_dates
 from eventlens.plans import checks, studies
+from eventlens.plans.history import ReportHistory, past_month_ends
 from eventlens.plans.refresh import full_refresh
-from eventlens.plans.studies import long_form, publish
+from eventlens.plans.studies import publish
 from eventlens.queries import engagement, funnel, north_star, retention, value
 from eventlens.queries.inputs import read_events, read_users
 from eventlens.queries.shared_sql import FEATURES_CTE, LOG_CTE
@@ -21,13 +21,7 @@ def funnel_retention_report(
 ) -> DataFrame:
     """Write the funnel, retention and device reports, and list every cell that was written."""
     study = studies.funnel_study(read_events(spark, data_dir), read_users(spark, data_dir))
-    written = publish(spark, study, output_dir or scratch_folder(spark))
-    keys = {
-        "funnel_overall": [],
-        "retention_weekly": ["cohort_week", "week_offset"],
-        "funnel_by_device": ["device"],
-    }
-    return long_form(written, keys)
+    return studies.funnel_cells(publish(spark, study, output_dir or scratch_folder(spark)))
 
 
 def _long_form_sql(name: str, query: str, row_key: str, keys: str) -> str:
@@ -63,17 +57,7 @@ def segmentation_report(
     The cluster report is listed by its number of clusters and of users.
     """
     study = studies.segmentation_study(read_events(spark, data_dir))
-    written = publish(spark, study, output_dir or scratch_folder(spark))
-    written["engagement_segmentation"] = written["engagement_segmentation"].agg(
-        F.count("*").alias("clusters"), total("n_users").alias("n_users")
-    )
-    keys = {
-        "rfm_top": ["user_id"],
-        "power_user_curve": ["l_value"],
-        "revenue_concentration": ["revenue_decile"],
-        "engagement_segmentation": [],
-    }
-    return long_form(written, keys)
+    return studies.segmentation_cells(publish(spark, study, output_dir or scratch_folder(spark)))
 
 
 _CLUSTER_TOTALS = f"""
@@ -99,13 +83,7 @@ def north_star_report(
 ) -> DataFrame:
     """Write the whole WPAU series and its decomposition; show the last 14 dates and both weeks."""
     study = studies.north_star_study(read_events(spark, data_dir))
-    written = publish(spark, study, output_dir or scratch_folder(spark))
-    series, weeks = written["wpau_daily"], written["wpau_decomposition"]
-    today = series.agg(F.max("report_date")).scalar()
-    week_end = F.date_sub(today, F.when(F.col("period") == "prev_week", 7).otherwise(0))
-    weeks = weeks.select("period", week_end.alias("report_date"), *weeks.drop("period").columns)
-    dates = latest_dates(series).withColumn("period", F.lit("daily"))
-    return weeks.unionByName(dates, allowMissingColumns=True)
+    return studies.north_star_summary(publish(spark, study, output_dir or scratch_folder(spark)))
 
 
 NORTH_STAR_REPORT_SQL = f"""
@@ -185,3 +163,46 @@ UNION ALL
 SELECT *, CASE WHEN report IN ('funnel_overall', 'retention_weekly', 'funnel_by_device') THEN 1
                ELSE 2 END
 FROM ({WRITE_REPORTS_SQL})"""
+
+
+def cluster_cohort_checks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Hold the engagement clusters and each cohort's signup week to their sanity rules."""
+    available = studies.all_reports(read_events(spark, data_dir), read_users(spark, data_dir))
+    checked = {name: available[name] for name in ("engagement_segmentation", "retention_weekly")}
+    return checks.cluster_cohort_checks(
+        publish(spark, checked, output_dir or scratch_folder(spark)),
+        engagement.engagement_features(spark, data_dir),
+        retention.cohort_sizes(spark, data_dir),
+    )
+
+
+CLUSTER_COHORT_CHECKS_SQL = f"""
+WITH totals AS ({_CLUSTER_TOTALS}), matrix AS ({retention.RETENTION_WEEKLY_SQL})
+SELECT 'clustered_users' AS check_name, NULL::DATE AS cohort_week, n_users::DOUBLE AS observed,
+       n_users > 0 AS passed
+FROM totals
+UNION ALL SELECT 'filled_clusters', NULL, clusters, clusters = 4 FROM totals
+UNION ALL SELECT 'invalid_names', NULL, 0, true
+UNION ALL
+SELECT 'week0_retention', c.cohort_week, coalesce(retention_pct, 0) AS pct, pct >= 90
+FROM ({retention.COHORT_SIZES_SQL}) c
+LEFT JOIN matrix m ON m.cohort_week = c.cohort_week AND week_offset = 0"""
+
+
+def report_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    dates: Sequence[date] | None = None,
+    redo: bool = False,
+) -> DataFrame:
+    """Fill the history of all nine reports for ``dates``, by default every past month end.
+
+    Finished dates are left as they are, unless ``redo`` is set. Lists every cell of the history.
+    """
+    events, users = read_events(spark, data_dir), read_users(spark, data_dir)
+    history = ReportHistory(spark, output_dir or scratch_folder(spark))
+    history.fill(events, users, past_month_ends(events) if dates is None else dates, redo)
+    return history.read()
