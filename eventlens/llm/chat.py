@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from eventlens.llm.documents import whole_text
+from eventlens.llm.documents import readable_text
 from eventlens.llm.joins import broadcast_if_small
 from eventlens.session import materialize
 
@@ -129,7 +129,7 @@ def _with_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
         "conv_id",
         "turn",
         F.coalesce("role", F.lit("")).alias("role"),
-        whole_text().alias("text"),
+        readable_text(),
         block.alias("block"),
     )
     size = F.octet_length("role") + F.octet_length("text") + len(TURN_START + TURN_END)

@@ -16,6 +16,11 @@ def whole_text() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
+def readable_text() -> Column:
+    """The whole ``text`` with U+FFFD for bytes that are not UTF-8, for code that decodes it."""
+    return F.make_valid_utf8(whole_text()).alias("text")
+
+
 def document_key() -> Column:
     """What tells a document from all others but its own repeated rows."""
     doc_id = F.col("doc_id").cast("long").alias("doc_id")

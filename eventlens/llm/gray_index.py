@@ -98,7 +98,8 @@ def _descend_to_pages(
     pairs = crowded.select(F.col("summary").alias("left"), F.col("summary").alias("right"))
     placed = []
     while not crowded.isEmpty():
-        sized = materialize(lookup(entries, crowded.select("node", "size"), ["node"], "rank", "left"))
+        sizes = crowded.select("node", "size")
+        sized = materialize(lookup(entries, sizes, ["node"], "rank", "left"))
         placed.append(sized.where(F.col("size").isNull()).drop("size"))
         depth = min(depth + _BITS_PER_LEVEL, _BITS)
         entries = sized.where(F.col("size").isNotNull()).drop("size")
@@ -162,6 +163,7 @@ def _page_links(left: np.ndarray, right: np.ndarray, max_distance: int) -> list[
     values, index = np.unique(np.concatenate([left, right]), return_inverse=True)
     leader = np.arange(len(values))
     for a, b in _close_pairs(left, right, max_distance):
-        leader = least_connected(leader[index[a]], leader[index[len(left) + b]], len(values))[leader]
+        merged = least_connected(leader[index[a]], leader[index[len(left) + b]], len(values))
+        leader = merged[leader]
     follows = leader != np.arange(len(values))
     return list(zip(values[follows].tolist(), values[leader[follows]].tolist(), strict=True))

@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.llm.documents import readable_text
 from eventlens.llm.joins import broadcast_if_small
 from eventlens.llm.text import character_table, translate
 from eventlens.session import materialize
@@ -68,7 +69,7 @@ def fit_languages(
     All rows are counted, repeated ones too; those with a null text or language add nothing. The
     model keeps the ``max_features`` entries of highest relative frequency, which bounds its size.
     """
-    texts = labelled.select("lang", "text").dropna()
+    texts = labelled.select("lang", readable_text()).dropna()
     words = materialize(_summed(texts.mapInArrow(partial(_count_words, _letters()), _COUNTS)))
     ngrams = materialize(_summed(words.mapInArrow(partial(_count_ngrams, longest_ngram), _COUNTS)))
     counts = words.union(ngrams)
@@ -102,7 +103,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     guess = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     if model.languages:
-        guess = F.when(F.col("text").rlike(r"\p{L}"), predict("text")).otherwise(guess)
+        guess = F.when(F.col("text").rlike(r"\p{L}"), predict(readable_text())).otherwise(guess)
     return documents.select("doc_id", guess.alias("guess")).select("doc_id", "guess.*")
 
 
@@ -175,7 +176,7 @@ def _sum_rows(table: np.ndarray, rows: np.ndarray, owners: np.ndarray, size: int
 
 
 def _predict(model: LanguageModel, letters: np.ndarray, texts: pa.Array) -> pa.Array:
-    plain = pa.array([translate(text.as_py() or "", letters).strip() for text in texts])
+    plain = pa.array([translate(text.as_py(), letters).strip() for text in texts])
     words = pc.ascii_split_whitespace(plain)
     coded = words.flatten().dictionary_encode()
     scores = model.word_scores(coded.dictionary.to_pylist())

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.columns import total
+from eventlens.llm.documents import readable_text
 from eventlens.llm.folding import folded_words, folding_table, spellings
 from eventlens.llm.text import shingle_hashes, word_hashes
 from eventlens.session import materialize
@@ -24,8 +25,9 @@ from eventlens.sources.tables import small_frame
 
 # Added to every length, so that one word cannot give a short text a huge density.
 _PADDING_WORDS = 100
-# Before any evidence, the chance that a word is a toxic term.
-_PRIOR = 0.001
+# Before any evidence, this many of the words are taken to be toxic terms, and at most 1%.
+_EXPECTED_TERMS = 200
+_MAX_PRIOR = 0.01
 # How many times a toxic term raises the odds that its document is toxic.
 _LIFT = 200
 _LEAST_WEIGHT = 0.25
@@ -104,7 +106,7 @@ def fit_lexicon(
     words from both classes, ``starter`` is returned.
     """
     sample = F.broadcast(_sample_labels(labels, max_examples_per_class))
-    examples = materialize(documents.select("doc_id", "text").join(sample, "doc_id"))
+    examples = materialize(documents.select("doc_id", readable_text()).join(sample, "doc_id"))
     uses = examples.mapInArrow(
         partial(_word_uses, folding_table()), "term string, context bigint, toxic boolean"
     )
@@ -113,10 +115,11 @@ def fit_lexicon(
         .groupBy("term")
         .agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean"))
     )
-    toxic, clean = counts.agg(total("toxic"), total("clean")).first()
+    toxic, clean, words = counts.agg(total("toxic"), total("clean"), F.count("*")).first()
     if not (toxic and clean):
         return starter
-    weights = _posterior_weights(counts, toxic / clean, starter)
+    prior = min(_EXPECTED_TERMS / words, _MAX_PRIOR)
+    weights = _posterior_weights(counts, toxic / clean, starter, prior)
     strongest = weights.where(F.col("weight") >= _LEAST_WEIGHT).orderBy(F.desc("weight"), "term")
     learned = replace(starter, weights=dict(strongest.limit(max_terms).collect()))
     return replace(learned, threshold=_threshold(examples, learned))
@@ -132,7 +135,7 @@ def _density(text: Column | str, lexicon: Lexicon) -> Column:
             words = (folded_words(text.as_py(), table) for text in texts)
             yield pa.array([_weigh(automaton, each) for each in words], pa.float64())
 
-    return density(text)
+    return density(F.make_valid_utf8(text))
 
 
 def _automaton(lexicon: Lexicon, table: np.ndarray) -> ahocorasick.Automaton:
@@ -189,12 +192,14 @@ def _word_uses(table: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator
             )
 
 
-def _posterior_weights(counts: DataFrame, base_odds: float, starter: Lexicon) -> DataFrame:
+def _posterior_weights(
+    counts: DataFrame, base_odds: float, starter: Lexicon, unlisted: float
+) -> DataFrame:
     """Bayes' rule between "occurs like any word" and "occurs ``_LIFT`` times more if toxic"."""
     table = folding_table()
     priors = {" ".join(folded_words(term, table)): p for term, p in starter.weights.items()}
     listed = small_frame(counts.sparkSession, priors.items(), "term string, prior double")
-    terms = counts.join(listed, "term", "full").fillna({"toxic": 0, "clean": 0, "prior": _PRIOR})
+    terms = counts.join(listed, "term", "full").fillna({"toxic": 0, "clean": 0, "prior": unlisted})
     per_clean_use = math.log((1 + base_odds) / (1 + _LIFT * base_odds))
     per_toxic_use = math.log(_LIFT) + per_clean_use
     evidence = F.col("toxic") * per_toxic_use + F.col("clean") * per_clean_use

@@ -12,8 +12,8 @@ CLASHING = ("key", "row", "size", "salt", "run", "score", "kept", "copies", "hos
 
 def prose(seed: int, length: int) -> list[str]:
     """Words that almost surely share no passage with those of another seed."""
-    draw = random.Random(seed)
-    return ["".join(draw.choices("abcdefghkmnoprstuv", k=draw.randint(3, 7))) for _ in range(length)]
+    draw, letters = random.Random(seed), "abcdefghkmnoprstuv"
+    return ["".join(draw.choices(letters, k=draw.randint(3, 7))) for _ in range(length)]
 
 
 def with_clashes(frame):

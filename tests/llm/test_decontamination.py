@@ -35,7 +35,8 @@ def plain_overlap(text, windows, containment=1.0):
         starts = range(max(len(stretch) - 3, 1))
         needed = math.ceil(containment * len(starts))
         alike = (window for window in windows if len(window) == len(stretch))
-        return [w for w in alike if sum(w[i : i + 4] == stretch[i : i + 4] for i in starts) >= needed]
+        shared = {w: sum(w[i : i + 4] == stretch[i : i + 4] for i in starts) for w in alike}
+        return [window for window in shared if shared[window] >= needed]
 
     words, hit, items = words_of(text), set(), set()
     for size in {len(window) for window in windows}:
@@ -65,7 +66,8 @@ def test_odd_rows_and_a_tiny_vocabulary(spark, containment):
         return " ".join(draw.choices(["x", "Y,", "é"], [6, 3, 1], k=length))
 
     items = [(n, babble(draw.randint(5, 14))) for n in range(8)]
-    items += [(20, item), (20, item), (21, item), (22, "Solo"), (None, "no id"), (23, "?"), (24, None)]
+    items += [(20, item), (20, item), (21, item), (22, "Solo")]
+    items += [(None, "no id"), (23, "?"), (24, None)]
     corpus = [(n, babble(draw.randint(0, 60))) for n in range(40)]
     corpus += [(50, None), (51, "solo_SOLO solos"), (51, "solo_SOLO solos"), (None, "No-id")]
     corpus += [(52, item[: len(item) // 2]), (53, "pad " * 5000 + item.upper())]

@@ -45,7 +45,7 @@ def test_odd_rows_through_many_rounds(spark):
     assert_same_rows(rows(exact_dedup.exact_duplicates(docs, fan_in=2).drop("key")), expected)
 
 
-@pytest.mark.parametrize(("runs", "fan_in", "rounds"), [(1, 2, 1), (8, 2, 3), (9, 2, 4), (64, 8, 2)])
+@pytest.mark.parametrize("runs, fan_in, rounds", [(1, 2, 1), (8, 2, 3), (9, 2, 4), (64, 8, 2)])
 def test_each_round_is_one_exchange_of_sorted_runs(spark, runs, fan_in, rounds):
     leaves = spark.range(runs, numPartitions=4).selectExpr(
         "id AS run", "id * 0 AS signature", "struct(id) AS keeper", "1 AS copies"

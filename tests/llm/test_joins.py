@@ -13,6 +13,7 @@ SHUFFLED = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.en
 
 def test_a_key_with_most_rows_is_spread_over_tasks(spark):
     skewed = spark.range(4000).withColumn("k", F.greatest(F.col("id") - 3600, F.lit(0)))
+    expected = [(i, 1 if i > 3600 else 3601) for i in range(4000)]
     with session_settings(spark, SHUFFLED):
         counts = skewed.groupBy("k").agg(F.count("*").alias("n"))
         for joined in (
@@ -20,7 +21,7 @@ def test_a_key_with_most_rows_is_spread_over_tasks(spark):
             joins.with_group_figures(skewed, ["k"], "id", F.count("*").alias("n")),
         ):
             found = rows(joined.select("id", "n", F.spark_partition_id()))
-            assert sorted(r[:2] for r in found) == [(i, 1 if i > 3600 else 3601) for i in range(4000)]
+            assert sorted(r[:2] for r in found) == expected
             tasks = [task for *_, task in found]
             assert max(map(tasks.count, set(tasks))) < 2000
 

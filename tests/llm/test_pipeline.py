@@ -46,4 +46,5 @@ def test_empty_tables_pass_through_all_stages(spark, tmp_path):
     folder = write_tables(spark, tmp_path, documents=[], labels=[], benchmark=[])
     result = corpus_pipeline.run(spark, folder, f"{folder}/out")
     assert result.count() == 0 and result.columns[-1] == "copy_no"
-    assert {path.name for path in (tmp_path / "out").iterdir()} == dict(corpus_pipeline.STAGES).keys()
+    written = {path.name for path in (tmp_path / "out").iterdir()}
+    assert written == dict(corpus_pipeline.STAGES).keys()

@@ -11,7 +11,11 @@ from tests.support import rows
 
 SCHEMA = "doc_id bigint, text string, repository string, owner string"
 ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
-PLAIN = [("assign", ASSIGNMENT, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
+PLAIN = [
+    ("assign", ASSIGNMENT, 2, 8),
+    ("access", "AKIA[A-Z0-9]+", 0, 16),
+    ("hex", "[0-9a-f]+", 0, 32),
+]
 HEX = hashlib.sha1(b"made up").hexdigest()
 
 

@@ -28,8 +28,9 @@ def test_parsing_and_the_longest_rule(spark):
 def test_held_out_accuracy(spark):
     def address(n):
         host, page = prose(n, 2)
-        forms = [f"{host}casino.org/{page}", f"{host}.org/{page}/crack", f"{host}.org/casino/{page}"]
-        return f"http://{[*forms, f'{host}.org/{page}'][n % 4]}"
+        forms = [f"{host}casino.org/{page}", f"{host}.org/{page}/crack"]
+        forms += [f"{host}.org/casino/{page}", f"{host}.org/{page}"]
+        return f"http://{forms[n % 4]}"
 
     labelled = [(address(n), n % 4 < 2) for n in range(300)] + [(None, True), ("x", None)]
     model = url_filter.fit_url_model(small_frame(spark, labelled, LABELLED))
