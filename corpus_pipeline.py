@@ -3,8 +3,12 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables,
 and works on all that the stage before it kept. Every stage passes extra columns through, reads
 texts whole, treats a null text as empty, and turns no rows into no rows.
+
+    spark-submit --conf spark.checkpoint.dir=<shared> corpus_pipeline.py <input> <output>
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.llm.decontamination import find_contamination
@@ -15,7 +19,7 @@ from eventlens.llm.queries import standard_lexicon, standard_mix
 from eventlens.llm.simhash import near_duplicates
 from eventlens.llm.tables import read
 from eventlens.llm.toxicity import drop_toxic
-from eventlens.session import scratch_folder
+from eventlens.session import build_session, scratch_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,3 +69,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("input", help="folder of the documents, labels and benchmark tables")
+    parser.add_argument("output", help="folder that gets one new Parquet table per stage")
+    options = parser.parse_args()
+    run(build_session(), options.input, options.output)
