@@ -10,9 +10,9 @@ from eventlens.functions.columns import single_bit
 _BITS_PER_LONG = 64
 
 
-def moment(value: datetime) -> Column:
+def moment(value: datetime | None) -> Column:
     """A wall-clock literal."""
-    return F.lit(value.isoformat()).cast("timestamp_ntz")
+    return F.lit(value and value.isoformat()).cast("timestamp_ntz")
 
 
 def interval(span: timedelta) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.columns import aliased, record
-from eventlens.functions.dates import interval, midnight
+from eventlens.functions.dates import interval, midnight, moment
 from eventlens.functions.ratios import ratio
 from eventlens.operators.events import PURCHASE, days_ago, is_named, on_dates, usable
 
@@ -57,10 +57,9 @@ def _dates_around_exposure(
     decide whether it has one in the period. The join so takes user-days instead of events.
     """
     exposure, span = F.col("assigned_at"), interval(timedelta(days=days))
-    first = assignments.agg(midnight(F.min(exposure), -days)).scalar()
-    beyond = assignments.agg(midnight(F.max(exposure), days + 1)).scalar()
+    first, last = map(moment, assignments.agg(F.min(exposure), F.max(exposure)).first())
     active = (
-        on_dates(usable(events, as_of), first, beyond)
+        on_dates(usable(events, as_of), midnight(first, -days), midnight(last, days + 1))
         .where(counted)
         .groupBy("user_id", "event_date")
         .agg(F.min("event_time").alias("first_at"), F.max("event_time").alias("last_at"))

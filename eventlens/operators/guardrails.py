@@ -108,7 +108,7 @@ def guardrail_scorecard(
 
     A figure without data is null, and so is its verdict.
     """
-    now = moment(latest) if (latest := latest_time(events)) else F.lit(None).cast("timestamp_ntz")
+    now = moment(latest_time(events))
     observed, baseline = F.col("observed"), F.col("baseline")
 
     def verdict(name: str, figures: DataFrame, passed: Column) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventlens.sources.files import Folder
-from eventlens.sources.stored import check_label, no_rows
+from eventlens.sources.stored import MARK_SUCCESS, check_label, no_rows
 
 
 def dates_of(rows: DataFrame, date: Column | str) -> set[str]:
@@ -57,7 +57,8 @@ class DatedTable:
         write = f"{label or 'unlabelled'}-{uuid.uuid4().hex}"
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
         named = typed.hint("rebalance", self.date).withColumn("write", F.lit(write))
-        named.write.parquet(self.path, mode="append", partitionBy=[self.date, "write"])
+        writer = named.write.option(MARK_SUCCESS, "false")
+        writer.parquet(self.path, mode="append", partitionBy=[self.date, "write"])
         self._entry(write).create()
 
     def _entry(self, write: str) -> Folder:

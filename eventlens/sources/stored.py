@@ -18,7 +18,7 @@ from eventlens.sources.files import Folder
 # A table is due for compaction once a read would have to merge this many writes.
 COMPACT_AFTER = 16
 
-_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _FOLDER_NAME = re.compile(r"table_version=(\d{8})-(full|added|changed)(?:-([\w.-]+))?", re.ASCII)
 
 
@@ -172,7 +172,7 @@ class StoredTable:
         folder = Version(number, kind, label).folder
         if self.schema is not None:
             rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        writer = self._writer(rows).option(_MARK_SUCCESS, "true")
+        writer = self._writer(rows).option(MARK_SUCCESS, "true")
         writer.parquet(f"{self.path}/{folder}", partitionBy=self.partition_by or None)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
