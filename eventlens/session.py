@@ -1,5 +1,7 @@
 """Spark session set-up, and where intermediate results are kept."""
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
@@ -48,14 +50,15 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data that every executor can reach.
 
     The cluster names it in ``spark.checkpoint.dir``. Only a session on one machine may go
-    without, and then gets a temporary folder that lasts until the application ends.
+    without, and then gets a temporary folder that is removed when Python exits.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = _temporary_folder(spark, tempfile.gettempdir())
+        folder = tempfile.mkdtemp(prefix="eventlens-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -63,11 +66,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder inside the shared one. It lasts until the application ends."""
-    return _temporary_folder(spark, shared_folder(spark))
-
-
-def _temporary_folder(spark: SparkSession, parent: str) -> str:
-    folder = Folder(spark, f"{parent.rstrip('/')}/eventlens-{uuid.uuid4().hex}")
+    folder = Folder(spark, f"{shared_folder(spark).rstrip('/')}/eventlens-{uuid.uuid4().hex}")
     folder.create_temporary()
     return folder.path
 
