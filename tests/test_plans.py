@@ -125,8 +125,8 @@ def test_log_merge_appends_only_unseen_events(spark, tmp_path):
     log.merge(resent_and_late)
 
     assert before.items() <= after.items() and files_under(tmp_path) == after
-    added = {Path(path).parent.name for path in after.keys() - before if path.endswith(".parquet")}
-    assert added == {"event_date=2025-01-05"}
+    added = (Path(path) for path in after.keys() - before if path.endswith(".parquet"))
+    assert {path.parents[1].name for path in added} == {"event_date=2025-01-05"}
     receipts = sorted(rows(log.read().select("user_id", "received_at")))
     assert receipts == [(1, at("01-05")), (2, at("01-06")), (3, at("02-01"))]
 
