@@ -10,7 +10,8 @@ import numpy as np
 
 from eventlens.llm.text import character_table, translate
 
-# Lower-case Cyrillic, Greek and phonetic letters, under the Latin letter that they pass for.
+# Cyrillic, Greek and phonetic letters, under the Latin letter that they pass for. A capital is
+# listed only where it passes for another letter than its lower case does.
 HOMOGLYPHS = {
     "a": "аαɑ",
     "b": "вβ",
@@ -18,13 +19,13 @@ HOMOGLYPHS = {
     "d": "ԁ",
     "e": "еε",
     "g": "ɡ",
-    "h": "нһ",
+    "h": "нһΗ",
     "i": "іιı",
     "j": "ј",
     "k": "кκ",
     "l": "ӏ",
     "m": "мμ",
-    "n": "η",
+    "n": "ηΝ",
     "o": "оο",
     "p": "рρ",
     "s": "ѕ",
@@ -33,7 +34,8 @@ HOMOGLYPHS = {
     "v": "ν",
     "w": "ԝω",
     "x": "хχ",
-    "y": "у",
+    "y": "уΥ",
+    "z": "Ζ",
 }
 # Digits and symbols, and what they are read as. "1" stands for either i or l.
 SUBSTITUTES = {
@@ -68,7 +70,7 @@ def folding_table() -> np.ndarray:
             return ""
         if category[0] in "LMN" or character in SUBSTITUTES:
             lower = character.lower()[0]
-            return latin.get(lower, lower)
+            return latin.get(character) or latin.get(lower, lower)
         return " "
 
     return character_table(replace)

@@ -17,6 +17,7 @@ LABELS = "doc_id bigint, toxic int"
     [
         ("M0R0N, $tup\u200bid!", "moron stupid"),
         ("mоrοn ｍｏｒｏｎ 𝐦𝐨𝐫𝐨𝐧", "moron moron moron"),
+        ("ΜΟRΟΝ ТRАSΗ", "moron trash"),
         ("@name paid 455 in 2024!", "name paid 455 in 2024"),
         ("tr@sh id!ot café", "trash id1ot café"),
     ],
