@@ -101,10 +101,10 @@ def _signed(text: str, min_words: int, banding: Banding) -> Column:
 
     def buckets(words: list[bytes]) -> np.ndarray:
         shingles = shingle_hashes(word_hashes(words), banding.shingle_words)
-        pieces = range(0, len(shingles), _SHINGLES_AT_ONCE)
-        signature = np.full(bands * rows, np.iinfo(np.uint64).max, np.uint64)
-        for piece in (shingles[start : start + _SHINGLES_AT_ONCE, None] for start in pieces):
-            signature = np.minimum(signature, (piece * permutations).min(axis=0))
+        signature = permutations * shingles[0]
+        for start in range(0, len(shingles), _SHINGLES_AT_ONCE):
+            permuted = permutations[:, None] * shingles[start : start + _SHINGLES_AT_ONCE]
+            signature = np.minimum(signature, permuted.min(axis=1))
         return (signature * mixers).reshape(bands, rows).sum(axis=1).view(np.int64)
 
     def lines(whole: bytes) -> Iterator[tuple]:
@@ -232,9 +232,9 @@ def _may_link_out(members: DataFrame, wording: DataFrame, banding: Banding) -> D
 
     paragraphs = members.select("paragraph", "cluster").distinct().join(wording, "paragraph")
     sets = materialize(paragraphs.select("paragraph", "cluster", shingles("text").alias("all")))
-    uses = sets.select("paragraph", "cluster", F.size("all").alias("n"), F.explode("all").alias("s"))
-    is_bridge = (F.min("cluster") < F.max("cluster")).alias("is_bridge")
-    bridges = with_group_figures(uses, ["s"], "paragraph", is_bridge, having=F.col("is_bridge"))
+    uses = sets.withColumn("n", F.size("all")).withColumn("shingle", F.explode("all")).drop("all")
+    is_bridge = (F.min("cluster") < F.max("cluster")).alias("bridge")
+    bridges = with_group_figures(uses, ["shingle"], "paragraph", is_bridge, having=F.col("bridge"))
     counted = bridges.groupBy("paragraph", "n").count()
     viable = counted.where(F.col("count") / F.col("n") >= banding.threshold)
     return materialize(members.join(viable, "paragraph", "semi"))

@@ -7,7 +7,6 @@ two thirds of the window (Groot Koerkamp and Pibiri, 2024). Equal windows pick e
 wherever they stand, and neighbouring windows mostly pick the same one.
 """
 
-import re
 from collections.abc import Iterable, Iterator
 from functools import partial
 
@@ -19,11 +18,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from eventlens.llm.documents import keyed_texts
+from eventlens.llm.documents import keyed_texts, readable_text
 from eventlens.llm.paragraphs import Banding, cluster_paragraphs
-from eventlens.llm.text import SPACED_WORD, shingle_hashes, utf8_texts, word_hashes
+from eventlens.llm.text import shingle_hashes, utf8_texts, word_hashes
 
-_WORD = re.compile(SPACED_WORD)
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 _CUT = pa.struct(
     {
@@ -62,10 +60,10 @@ def remove_repeated_passages(
     @F.arrow_udf(from_arrow_type(_CUT))
     def cut(batch: pa.Array, spans: pa.Array) -> pa.Array:
         pairs = zip(batch, spans, strict=True)
-        return pa.array([_cut(text.as_py(), cuts.as_py()) for text, cuts in pairs], _CUT)
+        return pa.array([_cut(text.as_py(), cuts.values) for text, cuts in pairs], _CUT)
 
-    edited = texts.join(cuts, "key", "left").select("key.doc_id", cut("text", "cuts").alias("edit"))
-    return edited.select("doc_id", "edit.*")
+    edited = texts.join(cuts, "key", "left").withColumn("edit", cut(readable_text(), "cuts"))
+    return edited.select("key.doc_id", "edit.*")
 
 
 def _repeated_excerpts(texts: DataFrame, min_words: int, shingle_words: int) -> DataFrame:
@@ -74,14 +72,15 @@ def _repeated_excerpts(texts: DataFrame, min_words: int, shingle_words: int) ->
     length = 2 * stride + shingle_words
     excerpts = texts.select("key.*", "text").mapInArrow(
         partial(_excerpts, shingle_words, stride, length),
-        "doc_id bigint, checksum bigint, start int, high bigint, low bigint, is_repeat boolean",
+        "doc_id long, checksum long, high long, low long, is_repeat boolean, start_list array<int>",
     )
     # Repeats found inside a batch stay apart, so a common excerpt gathers one row per batch.
     same = Window.partitionBy("high", "low", F.when(F.col("is_repeat"), F.col("doc_id")))
     is_repeat = F.col("is_repeat") | (F.col("doc_id") > F.min("doc_id").over(same))
     repeats = excerpts.withColumn("is_repeat", is_repeat).where("is_repeat")
     key = F.struct("doc_id", "checksum").alias("key")
-    return repeats.select(key, "start", (F.col("start") + length).alias("end"))
+    starts = repeats.select(key, F.explode("start_list").alias("start"))
+    return starts.withColumn("end", F.col("start") + length)
 
 
 def _excerpt_starts(words: list[bytes], shingle_words: int, stride: int) -> np.ndarray:
@@ -91,8 +90,17 @@ def _excerpt_starts(words: list[bytes], shingle_words: int, stride: int) -> np.n
     covered = 1
     while step := min(covered, 3 * stride - covered):
         least, covered = np.minimum(least[:-step], least[step:]), covered + step
-    windows = np.arange(len(least))
-    return np.unique(windows + ((least & _LOW_HALF).astype(np.int64) - windows) % stride)
+    windows, is_start = np.arange(len(least), dtype=np.uint32), np.zeros(len(words), bool)
+    is_start[windows + (least.astype(np.uint32) - windows) % stride] = True
+    return np.flatnonzero(is_start)
+
+
+def _digests(words: list[bytes], starts: np.ndarray, length: int) -> bytes:
+    """Sixteen bytes for each excerpt of ``length`` words."""
+    spaced = b" ".join([b"", *words, b""])
+    spaces = np.flatnonzero(np.frombuffer(spaced, np.uint8) == ord(" "))
+    bounds = zip(spaces[starts].tolist(), spaces[starts + length].tolist(), strict=True)
+    return b"".join([xxhash.xxh3_128_digest(spaced[first:last]) for first, last in bounds])
 
 
 def _excerpts(
@@ -103,12 +111,11 @@ def _excerpts(
         for text in utf8_texts(batch["text"]):
             words = text.lower().split()
             starts.append(_excerpt_starts(words, shingle_words, stride))
-            for start in starts[-1].tolist():
-                digests += xxhash.xxh3_128_digest(b" ".join(words[start : start + length]))
+            digests += _digests(words, starts[-1], length)
         owners = np.repeat(np.arange(len(batch)), [len(each) for each in starts])
         high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
         ids = pd.Series(batch["doc_id"].to_numpy()[owners])
-        yield pa.record_batch(
+        found = pa.table(
             {
                 "doc_id": ids.to_numpy(),
                 "checksum": batch["checksum"].take(owners),
@@ -118,20 +125,24 @@ def _excerpts(
                 "is_repeat": (ids > ids.groupby([high, low]).transform("min")).to_numpy(),
             }
         )
+        per_document = found.group_by(found.drop_columns("start").column_names, use_threads=False)
+        yield from per_document.aggregate([("start", "list")]).to_batches()
+
+
+def _runs(flags: np.ndarray) -> np.ndarray:
+    """The start and the end of each run of true values."""
+    return np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2)
 
 
-def _cut(text: str, cuts: list[list[int]] | None) -> tuple[str, int, list[tuple[int, int]]]:
-    """Remove ranges of words from a text; the white space around each range stays."""
+def _cut(text: str, cuts: pa.Array | None) -> tuple[str, int, list[tuple[int, int]]]:
+    """Remove ranges of words, which may overlap. The white space around them stays."""
     if not cuts:
         return text, 0, []
-    merged: list[list[int]] = []
-    for start, end in sorted(cuts):
-        if merged and start <= merged[-1][1]:
-            merged[-1][1] = max(merged[-1][1], end)
-        else:
-            merged.append([start, end])
-    words = np.fromiter((word.span() for word in _WORD.finditer(text)), (np.int64, 2))
-    spans = [(int(words[start, 0]), int(words[end - 1, 1])) for start, end in merged]
-    edges = [0, *(edge for span in spans for edge in span), len(text)]
-    kept = "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2], strict=True))
-    return kept, sum(end - start for start, end in merged), spans
+    points = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    words = _runs((points != ord(" ")) & ((points < ord("\t")) | (points > ord("\r"))))
+    ranges = cuts.flatten().to_numpy().reshape(-1, 2)
+    opened, closed = (np.bincount(edge, minlength=len(words) + 1) for edge in ranges.T)
+    first, beyond = _runs(np.cumsum(opened - closed) > 0).T
+    starts, ends = words[first, 0].tolist(), words[beyond - 1, 1].tolist()
+    kept = "".join(text[a:b] for a, b in zip([0, *ends], [*starts, len(text)], strict=True))
+    return kept, int((beyond - first).sum()), list(zip(starts, ends, strict=True))
