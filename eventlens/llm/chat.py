@@ -89,8 +89,8 @@ def format_chats(
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into training sequences.
 
     Returns ``conv_id``, ``part``, ``token_ids`` and a ``loss_mask`` that covers the texts of
-    ``trained_roles``, and with ``train_on_turn_end`` their end markers. A conversation is one row
-    with part 0. Only one longer than ``part_bytes`` continues in higher parts, cut between turns.
+    ``trained_roles``, and with ``train_on_turn_end`` their end markers. A conversation is one row,
+    with part 0 and ``is_whole``. Only one longer than ``part_bytes`` is cut, between turns.
 
     Rows are ordered by turn, null last, then by role and text. A null role or text is empty,
     repeated rows are repeated turns, and null ids form one conversation. Other columns are
@@ -104,10 +104,10 @@ def format_chats(
             yield pa.array([build(each.as_py()) for each in conversations], _ASSEMBLED)
 
     turn = F.struct(F.col("turn").isNull(), "turn", "role", "text")
-    parts = _with_parts(turns, part_bytes).groupBy("conv_id", "part")
+    parts = _with_parts(turns, part_bytes).groupBy("conv_id", "part", "is_whole")
     ordered = parts.agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    built = ordered.select("conv_id", "part", assemble("turns").alias("built"))
-    return built.select("conv_id", "part", "built.*")
+    built = ordered.withColumn("built", assemble("turns"))
+    return built.select("conv_id", "part", "is_whole", "built.*")
 
 
 def audit_chats(formatted: DataFrame, vocabulary: dict[bytes, int]) -> DataFrame:
@@ -115,11 +115,13 @@ def audit_chats(formatted: DataFrame, vocabulary: dict[bytes, int]) -> DataFrame
 
     Returns ``conv_id``, ``n_turns``, ``turns_sha256`` (over role, newline, text and newline of
     each turn), ``loss_chars`` and ``loss_sha256`` (the unescaped text under the mask),
-    ``formatted_chars``, ``n_tokens`` and ``loss_tokens``. Parts are digested one after another,
-    so a conversation is never held whole.
+    ``formatted_chars``, ``n_tokens`` and ``loss_tokens``. Only conversations that were cut are
+    shuffled, and their parts are digested one after another.
     """
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return ordered.mapInArrow(partial(_audit_batches, vocabulary), from_arrow_schema(_AUDIT))
+    audit, schema = partial(_audit_batches, vocabulary), from_arrow_schema(_AUDIT)
+    whole, cut = formatted.where("is_whole"), formatted.where("NOT is_whole")
+    ordered = cut.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return whole.mapInArrow(audit, schema).union(ordered.mapInArrow(audit, schema))
 
 
 def _with_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
@@ -136,8 +138,11 @@ def _with_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
     so_far = Window.partitionBy("block.conv_id").orderBy(F.asc_nulls_last("block.number"))
     part = F.floor((F.sum("size").over(so_far) - F.col("size")) / part_bytes)
     blocks = rows.groupBy("block").agg(F.sum(size).alias("size"))
-    later = materialize(blocks.select("block", part.alias("part")).where(F.col("part") > 0))
-    return rows.join(broadcast_if_small(later), "block", "left").fillna(0, ["part"])
+    last_part = F.max("part").over(Window.partitionBy("block.conv_id"))
+    numbered = blocks.withColumn("part", part).withColumn("last_part", last_part)
+    of_long_ones = materialize(numbered.where("last_part > 0").select("block", "part"))
+    placed = rows.join(broadcast_if_small(of_long_ones), "block", "left")
+    return placed.withColumn("is_whole", F.isnull("part")).fillna(0, ["part"])
 
 
 def _encode(encoding: tiktoken.Encoding, text: str) -> list[int]:
