@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.functions.columns import each_of, total
+from eventlens.functions.columns import each_of, record, total
 from eventlens.llm.documents import document_key, whole_text
 from eventlens.llm.joins import broadcast_if_small
 from eventlens.llm.text import SPACED_WORD
@@ -88,15 +88,12 @@ def repeat_documents(documents: DataFrame, mix: DataFrame) -> DataFrame:
 
     All other columns pass through; an earlier ``copy_no`` is replaced.
     """
-    tally = mix.groupBy("key", "source").agg(
+    source = F.xxhash64("source")
+    tally = mix.groupBy(record(key=F.col("key"), source=source).alias("name")).agg(
         F.sum("copies").alias("copies"), F.count("*").alias("rows")
     )
-    changed = materialize(
-        tally.where("copies != 1 OR rows > 1").select(
-            F.struct("key", "source").alias("name"), "copies", "rows"
-        )
-    )
-    name = F.struct(document_key().alias("key"), "source").alias("name")
+    changed = materialize(tally.where("copies != 1 OR rows > 1"))
+    name = record(key=document_key(), source=source).alias("name")
     packed = documents.drop("copy_no").select(name, F.struct("*").alias("row"))
     rows = packed.join(broadcast_if_small(changed), "name", "left").fillna(1, ["copies", "rows"])
     if not changed.where("rows > 1").isEmpty():

@@ -1,6 +1,9 @@
 """The corpus pipeline from end to end. The documents are made up for the tests."""
 
+import pytest
+
 import corpus_pipeline
+from eventlens.llm import joins
 from eventlens.llm.tables import SCHEMAS
 from eventlens.session import materialize
 from eventlens.sources.tables import small_frame
@@ -13,7 +16,9 @@ def write_tables(spark, folder, **tables):
     return str(folder)
 
 
-def test_each_stage_removes_its_own_cases(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_rows", [joins.BROADCAST_ROWS, -1])
+def test_each_stage_removes_its_own_cases(spark, tmp_path, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
     long, item = " ".join(prose(0, 50_000)), " ".join(prose(1, 12))
     texts = [
         (1, "you idiot, you moron"),
