@@ -1,8 +1,8 @@
 """Score toxicity with a weighted lexicon.
 
-Texts are folded, then one Aho-Corasick pass finds all terms and exception phrases as whole
-words. The weights of the terms outside exceptions, divided by the length, are the text's density.
-A lexicon can be written by hand, or learned from labelled documents in any language.
+Texts are folded, then one Aho-Corasick pass finds all terms and exception phrases, as whole words
+or as stems. The weights of the terms outside exceptions, divided by the length, are the text's
+density. A lexicon can be written by hand, or learned from labelled documents in any language.
 """
 
 import math
@@ -31,11 +31,18 @@ _MAX_PRIOR = 0.01
 # How many times a toxic term raises the odds that its document is toxic.
 _LIFT = 200
 _LEAST_WEIGHT = 0.25
+# Words below this weight pool their evidence by their first letters, if several forms are toxic.
+_CERTAIN_WEIGHT = 0.99
+_STEM_LETTERS = 5
+_LEAST_FORMS = 3
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Words or phrases with weights up to 1, harmless phrases, and the density that scores 0.5."""
+    """Words or phrases with weights up to 1, harmless phrases, and the density that scores 0.5.
+
+    A final ``*`` stands for any ending. Of the terms that begin at one word, the heaviest counts.
+    """
 
     weights: Mapping[str, float]
     exceptions: tuple[str, ...] = ()
@@ -101,6 +108,8 @@ def fit_lexicon(
     """Extend and reweigh ``starter`` from the documents that ``labels`` marks as ``toxic`` or not.
 
     A word's weight is the probability that it is a toxic term, given the documents it occurs in.
+    Forms that are too rare to judge alone are judged together, under their common stem.
+
     The fit reads at most ``max_examples_per_class`` documents of each label, chosen by a hash of
     their id. Null labels and ids are skipped, and an id labelled both ways is toxic. Without
     words from both classes, ``starter`` is returned.
@@ -138,12 +147,17 @@ def _density(text: Column | str, lexicon: Lexicon) -> Column:
     return density(F.make_valid_utf8(text))
 
 
+def _folded_term(term: str, table: np.ndarray) -> str:
+    return " ".join(folded_words(term, table)) + "*" * term.endswith("*")
+
+
 def _automaton(lexicon: Lexicon, table: np.ndarray) -> ahocorasick.Automaton:
-    """Maps each phrase, between spaces, to its length and weight; an exception weighs None."""
+    """Maps each phrase, with the spaces that bound it, to its length and weight or None."""
     automaton = ahocorasick.Automaton()
     for phrase, weight in {**lexicon.weights, **dict.fromkeys(lexicon.exceptions)}.items():
-        for spelling in filter(None, spellings(" ".join(folded_words(phrase, table)))):
-            automaton.add_word(f" {spelling} ", (len(spelling), weight))
+        for spelling in spellings(_folded_term(phrase, table)):
+            if (pattern := f" {spelling} ".removesuffix("* ")).strip():
+                automaton.add_word(pattern, (len(pattern), weight))
     automaton.make_automaton()
     return automaton
 
@@ -154,13 +168,13 @@ def _weigh(automaton: ahocorasick.Automaton, words: list[str]) -> float:
     matches = automaton.iter(f" {' '.join(words)} ")
     # By start and longest first, so that an exception precedes the terms inside it.
     spans = sorted((end - length, -end, weight) for end, (length, weight) in matches)
-    weights, excused_until = 0.0, -1
-    for _, minus_end, weight in spans:
+    heaviest, excused_until = {}, -1
+    for start, minus_end, weight in spans:
         if weight is None:
             excused_until = max(excused_until, -minus_end)
         elif -minus_end > excused_until:
-            weights += weight
-    return weights / (len(words) + _PADDING_WORDS)
+            heaviest[start] = max(weight, heaviest.get(start, weight))
+    return sum(heaviest.values()) / (len(words) + _PADDING_WORDS)
 
 
 def _sample_labels(labels: DataFrame, per_class: int) -> DataFrame:
@@ -197,7 +211,7 @@ def _posterior_weights(
 ) -> DataFrame:
     """Bayes' rule between "occurs like any word" and "occurs ``_LIFT`` times more if toxic"."""
     table = folding_table()
-    priors = {" ".join(folded_words(term, table)): p for term, p in starter.weights.items()}
+    priors = {_folded_term(term, table): p for term, p in starter.weights.items()}
     listed = small_frame(counts.sparkSession, priors.items(), "term string, prior double")
     terms = counts.join(listed, "term", "full").fillna({"toxic": 0, "clean": 0, "prior": unlisted})
     per_clean_use = math.log((1 + base_odds) / (1 + _LIFT * base_odds))
@@ -205,7 +219,21 @@ def _posterior_weights(
     evidence = F.col("toxic") * per_toxic_use + F.col("clean") * per_clean_use
     prior = F.col("prior")
     posterior = F.try_divide(prior, prior + (1 - prior) * F.exp(-evidence))
-    return terms.select("term", F.when(prior < 1, posterior).otherwise(prior).alias("weight"))
+    weight = F.when(prior < 1, posterior).otherwise(prior)
+    stems = _pool_by_stem(terms.where(weight < _CERTAIN_WEIGHT)).join(listed, "term", "anti")
+    candidates = terms.unionByName(stems.withColumn("prior", F.lit(unlisted)))
+    return candidates.select("term", weight.alias("weight"))
+
+
+def _pool_by_stem(words: DataFrame) -> DataFrame:
+    """Add up the counts of words that begin alike. A common clean word so vetoes its stem."""
+    stem = F.concat(F.substring("term", 1, _STEM_LETTERS), F.lit("*")).alias("term")
+    pooled = words.groupBy(stem).agg(
+        F.sum("toxic").alias("toxic"),
+        F.sum("clean").alias("clean"),
+        F.count_if(F.col("toxic") > 0).alias("forms"),
+    )
+    return pooled.where(F.col("forms") >= _LEAST_FORMS).drop("forms")
 
 
 def _threshold(examples: DataFrame, lexicon: Lexicon) -> float:

@@ -60,6 +60,24 @@ def test_learning_finds_terms_and_ignores_copies_of_one_text(spark):
     assert "clown" not in lexicon.weights and lexicon.weights["idiot"] == pytest.approx(0.9)
 
 
+def test_a_stem_matches_any_ending_and_a_word_counts_once(spark):
+    lexicon = toxicity.Lexicon({"grumb*": 0.5, "grumbix": 1.0, "*": 1.0}, ("grumbl*",), 0.01)
+    weights = {"grumb": 0.5, "GRUM8ERS": 0.5, "grumbix": 1.0, "grumbled": 0.0, "ungrumb": 0.0}
+    scored = toxicity.score_documents(documents(spark, list(enumerate(weights))), lexicon)
+    expected = [weight / (weight + 0.01 * 101) for weight in weights.values()]
+    assert [score for _, score, _ in sorted(rows(scored))] == pytest.approx(expected)
+
+
+def test_rare_forms_are_learned_by_their_stem_unless_a_clean_word_shares_it(spark):
+    endings = ["a", "en", "er", "ix", "os", "ung"]
+    toxic = [[*prose(n, 20), f"grumb{end}", f"plain{end}"] for n, end in enumerate(endings)]
+    clean = [[*prose(n, 40), "plainly"] for n in range(100, 130)]
+    corpus = [(n, " ".join(words)) for n, words in enumerate([*toxic, *clean])]
+    labels = small_frame(spark, [(n, int(n < len(toxic))) for n, _ in corpus], LABELS)
+    lexicon = toxicity.fit_lexicon(documents(spark, corpus), labels)
+    assert {term for term in lexicon.weights if term.endswith("*")} == {"grumb*"}
+
+
 def test_held_out_accuracy(spark, data_root):
     folder = f"{data_root}/sf0.1"
     scored = queries.toxicity_scores(spark, folder).where("held_out")
