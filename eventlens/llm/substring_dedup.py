@@ -1,28 +1,20 @@
 """Cut repeated passages out of documents, and leave each in the document with the smallest id.
 
 Paragraphs that repeat exactly or nearly are found by MinHash banding and go whole. That cannot
-see a passage pasted into the middle of a paragraph, or spread over short lines. For those, every
-window of ``min_words`` words is given a single MinHash, whose position picks an excerpt of about
-two thirds of the window (Groot Koerkamp and Pibiri, 2024). Equal windows pick equal excerpts
-wherever they stand, and neighbouring windows mostly pick the same one.
+see a passage pasted into the middle of a paragraph, or spread over short lines. Those are found by
+a sliding MinHash, and cut exactly where they begin and end.
 """
 
-from collections.abc import Iterable, Iterator
-from functools import partial
-
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from eventlens.llm.documents import keyed_texts, readable_text
 from eventlens.llm.paragraphs import Banding, cluster_paragraphs
-from eventlens.llm.text import shingle_hashes, utf8_texts, word_hashes
+from eventlens.llm.passages import repeated_passages
 
-_LOW_HALF = np.uint64(0xFFFFFFFF)
 _CUT = pa.struct(
     {
         "text": pa.string(),
@@ -38,9 +30,9 @@ def remove_repeated_passages(
     """Remove what a document repeats from one with a smaller id.
 
     A line of ``min_words`` or more words goes if its cluster of similar lines holds one from such
-    a document. A verbatim passage of that length always goes, wherever it stands, except for
-    fewer than ``min_words`` / 3 words at either end. Repeats under two thirds of that length
-    never go. Words lie between ASCII white space and are compared with A-Z lower-cased.
+    a document. Any other word goes if, and only if, it lies in ``min_words`` consecutive words
+    that such a document has too. Words lie between ASCII white space and are compared with A-Z
+    lower-cased.
 
     Returns one row per input row: ``doc_id``, the remaining ``text``, ``removed_words`` and the
     ``removed_spans`` in code points of the original, end exclusive. A null text becomes empty.
@@ -48,13 +40,11 @@ def remove_repeated_passages(
     read whole, other columns are ignored, and no rows give no rows.
     """
     banding = banding or Banding()
-    if min_words < banding.shingle_words + 2:
-        raise ValueError("min_words must exceed the shingle length by at least 2")
     texts = keyed_texts(documents)
     named = keyed_texts(documents.where(F.col("doc_id").isNotNull()))
+    passages = repeated_passages(texts, min_words, banding.shingle_words)
     lines = cluster_paragraphs(named, min_words, banding).where("key.doc_id > keep_id")
-    excerpts = _repeated_excerpts(named, min_words, banding.shingle_words)
-    repeats = lines.drop("keep_id").unionByName(excerpts)
+    repeats = lines.drop("keep_id").unionByName(passages)
     cuts = repeats.groupBy("key").agg(F.collect_list(F.array("start", "end")).alias("cuts"))
 
     @F.arrow_udf(from_arrow_type(_CUT))
@@ -66,69 +56,6 @@ def remove_repeated_passages(
     return edited.select("key.doc_id", "edit.*")
 
 
-def _repeated_excerpts(texts: DataFrame, min_words: int, shingle_words: int) -> DataFrame:
-    """``key``, ``start`` and ``end`` of the excerpts that a document with a smaller id also has."""
-    stride = (min_words - shingle_words + 1) // 3
-    length = 2 * stride + shingle_words
-    excerpts = texts.select("key.*", "text").mapInArrow(
-        partial(_excerpts, shingle_words, stride, length),
-        "doc_id long, checksum long, high long, low long, is_repeat boolean, start_list array<int>",
-    )
-    # Repeats found inside a batch stay apart, so a common excerpt gathers one row per batch.
-    same = Window.partitionBy("high", "low", F.when(F.col("is_repeat"), F.col("doc_id")))
-    is_repeat = F.col("is_repeat") | (F.col("doc_id") > F.min("doc_id").over(same))
-    repeats = excerpts.withColumn("is_repeat", is_repeat).where("is_repeat")
-    key = F.struct("doc_id", "checksum").alias("key")
-    starts = repeats.select(key, F.explode("start_list").alias("start"))
-    return starts.withColumn("end", F.col("start") + length)
-
-
-def _excerpt_starts(words: list[bytes], shingle_words: int, stride: int) -> np.ndarray:
-    """For each window of three strides of shingles: its least one's place, modulo the stride."""
-    shingles = shingle_hashes(word_hashes(words), shingle_words)
-    least = shingles & ~_LOW_HALF | np.arange(len(shingles), dtype=np.uint64)
-    covered = 1
-    while step := min(covered, 3 * stride - covered):
-        least, covered = np.minimum(least[:-step], least[step:]), covered + step
-    windows, is_start = np.arange(len(least), dtype=np.uint32), np.zeros(len(words), bool)
-    is_start[windows + (least.astype(np.uint32) - windows) % stride] = True
-    return np.flatnonzero(is_start)
-
-
-def _digests(words: list[bytes], starts: np.ndarray, length: int) -> bytes:
-    """Sixteen bytes for each excerpt of ``length`` words."""
-    spaced = b" ".join([b"", *words, b""])
-    spaces = np.flatnonzero(np.frombuffer(spaced, np.uint8) == ord(" "))
-    bounds = zip(spaces[starts].tolist(), spaces[starts + length].tolist(), strict=True)
-    return b"".join([xxhash.xxh3_128_digest(spaced[first:last]) for first, last in bounds])
-
-
-def _excerpts(
-    shingle_words: int, stride: int, length: int, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        starts, digests = [], bytearray()
-        for text in utf8_texts(batch["text"]):
-            words = text.lower().split()
-            starts.append(_excerpt_starts(words, shingle_words, stride))
-            digests += _digests(words, starts[-1], length)
-        owners = np.repeat(np.arange(len(batch)), [len(each) for each in starts])
-        high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
-        ids = pd.Series(batch["doc_id"].to_numpy()[owners])
-        found = pa.table(
-            {
-                "doc_id": ids.to_numpy(),
-                "checksum": batch["checksum"].take(owners),
-                "start": np.concatenate(starts).astype(np.int32),
-                "high": high,
-                "low": low,
-                "is_repeat": (ids > ids.groupby([high, low]).transform("min")).to_numpy(),
-            }
-        )
-        per_document = found.group_by(found.drop_columns("start").column_names, use_threads=False)
-        yield from per_document.aggregate([("start", "list")]).to_batches()
-
-
 def _runs(flags: np.ndarray) -> np.ndarray:
     """The start and the end of each run of true values."""
     return np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2)
@@ -140,7 +67,7 @@ def _cut(text: str, cuts: pa.Array | None) -> tuple[str, int, list[tuple[int, in
         return text, 0, []
     points = np.frombuffer(text.encode("utf-32-le"), "<u4")
     words = _runs((points != ord(" ")) & ((points < ord("\t")) | (points > ord("\r"))))
-    ranges = cuts.flatten().to_numpy().reshape(-1, 2)
+    ranges = cuts.flatten().to_numpy().reshape(-1, 2).clip(0, len(words))
     opened, closed = (np.bincount(edge, minlength=len(words) + 1) for edge in ranges.T)
     first, beyond = _runs(np.cumsum(opened - closed) > 0).T
     starts, ends = words[first, 0].tolist(), words[beyond - 1, 1].tolist()

@@ -6,6 +6,7 @@ import pytest
 
 from eventlens.llm.documents import keyed_texts
 from eventlens.llm.paragraphs import Banding, cluster_paragraphs
+from eventlens.llm.passages import repeated_passages
 from eventlens.llm.substring_dedup import remove_repeated_passages
 from tests.llm.corpus import components, documents, prose
 from tests.support import rows
@@ -41,8 +42,35 @@ def test_clusters_equal_those_of_all_pairs(spark, block_words):
     assert dict(rows(found.select("key.doc_id", "keep_id"))) == expected
 
 
+@pytest.mark.parametrize(("size", "lot_rows"), [(50, 250_000), (50, 1), (50, 60), (12, 200)])
+def test_passages_equal_those_of_all_windows(spark, size, lot_rows):
+    draw, stock, corpus = random.Random(size), prose(0, 12 * size) + ["la", "di"] * size, []
+    for number in range(90):
+        words = []
+        for _ in range(draw.randint(1, 3)):
+            start = draw.randrange(len(stock))
+            words += stock[start : start + draw.randint(size // 2, 2 * size)]
+            words += prose(1000 + number, draw.choice([0, 1, 9]))
+        corpus.append((draw.randrange(-40, 40), tuple(words)))
+    corpus += [corpus[0], (50, corpus[1][1]), (51, tuple(stock)), (52, tuple(stock[:size]))]
+    windows = [(row, at) for row in sorted(corpus) for at in range(len(row[1]) - size + 1)]
+    first_ids, expected = {}, set()
+    for (doc_id, words), at in windows:
+        if first_ids.setdefault(words[at : at + size], doc_id) < doc_id:
+            expected |= {(doc_id, " ".join(words), word) for word in range(at, at + size)}
+
+    texts = keyed_texts(documents(spark, [(n, " ".join(words)) for n, words in corpus]))
+    spans = repeated_passages(texts, size, 5, lot_rows).join(texts, "key").collect()
+    assert len(expected) > 20 * size
+    assert expected == {
+        (span.key.doc_id, span.text, word)
+        for span in spans
+        for word in range(max(span.start, 0), min(span.end, len(span.text.split())))
+    }
+
+
 def test_passages_are_cut_wherever_they_stand(spark):
-    passage, paragraph, brief = prose(100, 50), prose(101, 120), prose(102, 30)
+    passage, paragraph, brief = prose(100, 50), prose(101, 120), prose(102, 49)
     edited = [*paragraph[:40], "é😀", *paragraph[41:80], "other", *paragraph[81:]]
     texts = {
         n: " ".join([*prose(n, 7 * n), *passage, *prose(50 + n, 20), *brief]) for n in range(1, 21)
@@ -69,7 +97,7 @@ def test_passages_are_cut_wherever_they_stand(spark):
         elif row.doc_id == 31:
             assert row.text == "😀 before\n\nafter"
         else:
-            assert len(removed) >= 35 and " ".join(removed) in " ".join(passage)
+            assert removed == passage
 
 
 def test_no_rows(spark):
