@@ -19,7 +19,7 @@ from urllib.parse import quote, unquote
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -38,6 +38,8 @@ _TO_ESCAPE, _ESCAPED = re.compile(f"<{_CONTROL_TAIL}"), re.compile(rf"<\\{_CONTR
 # Merging is quadratic in the length of an unbroken run, so such runs are encoded in pieces.
 _LONG_RUN = re.compile(r"(\S{1000}|\s{1000})")
 _TURNS_PER_BLOCK = 16
+# The bounds of a range sort are sampled, so they hold only this much of a text.
+_BOUND_CHARS = 200
 _ROWS_PER_BATCH = 1000
 
 _ASSEMBLED = pa.struct({"token_ids": pa.list_(pa.int32()), "loss_mask": pa.list_(pa.bool_())})
@@ -134,15 +136,43 @@ def _with_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
         readable_text(),
         block.alias("block"),
     )
-    size = F.octet_length("role") + F.octet_length("text") + len(TURN_START + TURN_END)
-    so_far = Window.partitionBy("block.conv_id").orderBy(F.asc_nulls_last("block.number"))
-    part = F.floor((F.sum("size").over(so_far) - F.col("size")) / part_bytes)
-    blocks = rows.groupBy("block").agg(F.sum(size).alias("size"))
-    last_part = F.max("part").over(Window.partitionBy("block.conv_id"))
-    numbered = blocks.withColumn("part", part).withColumn("last_part", last_part)
-    of_long_ones = materialize(numbered.where("last_part > 0").select("block", "part"))
+    blocks = rows.groupBy("block").agg(F.sum(_turn_bytes()).alias("size"), F.count("*").alias("n"))
+    size, offset, is_crowded = F.col("size"), F.col("offset"), F.col("is_crowded")
+    conversation = Window.partitionBy("block.conv_id")
+    located = blocks.select(
+        "block",
+        _sum_before(size, conversation.orderBy(F.asc_nulls_last("block.number"))).alias("offset"),
+        ((F.col("n") > _TURNS_PER_BLOCK) & (size > part_bytes)).alias("is_crowded"),
+    )
+    is_cut = F.bool_or(is_crowded | (offset >= part_bytes)).over(conversation)
+    of_long_ones = materialize(located.withColumn("is_cut", is_cut).where("is_cut").drop("is_cut"))
     placed = rows.join(broadcast_if_small(of_long_ones), "block", "left")
-    return placed.withColumn("is_whole", F.isnull("part")).fillna(0, ["part"])
+    if not of_long_ones.where(is_crowded).isEmpty():
+        tied = _offset_each_row(placed.where(is_crowded))
+        placed = placed.where(~is_crowded.eqNullSafe(True)).unionByName(tied)
+    part = F.coalesce(F.floor(offset / part_bytes), F.lit(0))
+    return placed.withColumns({"part": part, "is_whole": offset.isNull()})
+
+
+def _offset_each_row(crowded: DataFrame) -> DataFrame:
+    """Tied or null turn numbers put any number of rows in a block; a range sort spreads them."""
+    order = [F.asc_nulls_last("turn"), "role"]
+    ranged = crowded.repartitionByRange("block", *order, F.substring("text", 1, _BOUND_CHARS))
+    rows = materialize(ranged.withColumn("range", F.spark_partition_id()))
+    ranges = rows.groupBy("block", "range").agg(F.sum(_turn_bytes()).alias("size"))
+    ahead = _sum_before(F.col("size"), Window.partitionBy("block").orderBy("range"))
+    in_range = Window.partitionBy("block", "range").orderBy(*order, "text")
+    offset = F.col("offset") + F.col("ahead") + _sum_before(_turn_bytes(), in_range)
+    joined = rows.join(ranges.select("block", "range", ahead.alias("ahead")), ["block", "range"])
+    return joined.withColumn("offset", offset).drop("range", "ahead")
+
+
+def _turn_bytes() -> Column:
+    return F.octet_length("role") + F.octet_length("text") + len(TURN_START + TURN_END)
+
+
+def _sum_before(size: Column, order: WindowSpec) -> Column:
+    return F.sum(size).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - size
 
 
 def _encode(encoding: tiktoken.Encoding, text: str) -> list[int]:
