@@ -4,6 +4,10 @@ Identical paragraphs are merged first. The distinct ones that agree on a band of
 signatures share a bucket, where their exact Jaccard similarity decides which of them link.
 Clusters are the connected components of those links.
 
+Every line is a paragraph, however short. One changed word can take a short line below the
+threshold, so such a line is also compared together with the words around it, among the lines
+that stand between the same two shingles.
+
 Buckets are verified in blocks of bounded size, and only links that join something new are
 emitted. A bucket of several blocks gets a second, exact look across its blocks. That look skips
 paragraphs with too few shingles in other clusters, and all pairs inside the largest cluster.
@@ -26,12 +30,14 @@ from eventlens.llm.text import shingle_hashes, utf8_texts, word_hashes
 from eventlens.operators.components import connected_components
 from eventlens.session import materialize
 
-_SHINGLES_AT_ONCE = 8192
+_HASHES_AT_ONCE = 400_000
 _SIGNED = pa.list_(
     pa.struct(
         {
             "start": pa.int32(),
             "end": pa.int32(),
+            "line_start": pa.int32(),
+            "line_end": pa.int32(),
             "digest": pa.binary(),
             "buckets": pa.list_(pa.int64()),
         }
@@ -66,10 +72,11 @@ class Banding:
 
 
 def cluster_paragraphs(texts: DataFrame, min_words: int, banding: Banding) -> DataFrame:
-    """The lines of at least ``min_words`` words whose cluster reaches into several documents.
+    """The lines whose cluster reaches into several documents.
 
     ``texts`` is a result of ``keyed_texts``. Each line gives its document's ``key``, its ``start``
-    and ``end`` in words, and ``keep_id``: the smallest document id in its cluster.
+    and ``end`` in words, and ``keep_id``: the smallest document id in its cluster. A line of under
+    ``min_words`` words may give a second row, for the cluster of the ``min_words`` around it.
     """
     places = materialize(texts.select("key", F.inline(_signed("text", min_words, banding))))
     distinct = materialize(
@@ -80,7 +87,8 @@ def cluster_paragraphs(texts: DataFrame, min_words: int, banding: Banding) -> Da
     )
     labelled = _labelled(distinct.drop("buckets"), _components(texts, distinct, banding))
     shared = labelled.where(F.col("is_linked") | (F.col("copies") > 1))
-    members = lookup(places.drop("buckets"), shared.select("digest", "cluster"), ["digest"], "key")
+    lines = places.selectExpr("key", "line_start AS start", "line_end AS end", "digest")
+    members = lookup(lines, shared.select("digest", "cluster"), ["digest"], "key").drop("digest")
     return with_group_figures(
         materialize(members),
         ["cluster"],
@@ -92,28 +100,50 @@ def cluster_paragraphs(texts: DataFrame, min_words: int, banding: Banding) -> Da
 
 
 def _signed(text: str, min_words: int, banding: Banding) -> Column:
-    """A text's long lines, each with a digest of its words and one bucket per band."""
-    bands, rows = banding.shape()
+    """A text's lines and the surroundings of its short ones, each with a digest and buckets."""
+    (bands, rows), width = banding.shape(), banding.shingle_words
     multipliers = np.random.default_rng(banding.seed).integers(
         2**64, size=(2, bands * rows), dtype=np.uint64
     )
     permutations, mixers = multipliers | np.uint64(1)
 
-    def buckets(words: list[bytes]) -> np.ndarray:
-        shingles = shingle_hashes(word_hashes(words), banding.shingle_words)
-        signature = permutations * shingles[0]
-        for start in range(0, len(shingles), _SHINGLES_AT_ONCE):
-            permuted = permutations[:, None] * shingles[start : start + _SHINGLES_AT_ONCE]
-            signature = np.minimum(signature, permuted.min(axis=1))
-        return (signature * mixers).reshape(bands, rows).sum(axis=1).view(np.int64)
+    def buckets(words: list[bytes], spans: list[tuple[int, int]]) -> list[list[int]]:
+        # The padding lets every line's edges index the shingles.
+        shingles = shingle_hashes(word_hashes(words + [b""] * width), width)
+        edges = np.maximum(np.array(spans) - (0, width - 1), 0).ravel()
+        step = max(_HASHES_AT_ONCE // len(shingles), 1)
+        least = [
+            np.minimum.reduceat(permutations[at : at + step, None] * shingles, edges, axis=1)
+            for at in range(0, len(permutations), step)
+        ]
+        mixed = np.concatenate(least)[:, ::2].T * mixers
+        return mixed.reshape(-1, bands, rows).sum(axis=2).view(np.int64).tolist()
+
+    def bands_needed(shingles: int) -> int:
+        """Without a shingle only the digest can match, and equal sets agree on the first band."""
+        if shingles < 1:
+            return 0
+        return 1 if shingles / (shingles + 1) < banding.threshold else bands
+
+    def surroundings(words: list[bytes], start: int, end: int) -> tuple:
+        first = min(max((start + end - min_words) // 2, 0), len(words) - min_words)
+        sides = [*words[max(start - width, 0) : start], b"\n", *words[end : end + width]]
+        bucket = xxhash.xxh3_64_intdigest(b" ".join(sides)) >> 1
+        digest = xxhash.xxh3_128_digest(b" ".join(words[first : first + min_words]), bucket)
+        return first, first + min_words, start, end, digest, [bucket]
 
     def lines(whole: bytes) -> Iterator[tuple]:
-        start = 0
-        for words in map(bytes.split, whole.lower().splitlines()):
-            if len(words) >= min_words:
-                digest = xxhash.xxh3_128_digest(b" ".join(words))
-                yield start, start + len(words), digest, buckets(words)
-            start += len(words)
+        words, spans = [], []
+        for line in filter(None, map(bytes.split, whole.lower().splitlines())):
+            spans.append((len(words), len(words) + len(line)))
+            words += line
+        if not words:
+            return
+        for (start, end), banded in zip(spans, buckets(words, spans), strict=True):
+            digest = xxhash.xxh3_128_digest(b" ".join(words[start:end]))
+            yield start, end, start, end, digest, banded[: bands_needed(end - start - width + 1)]
+            if end - start < min_words <= len(words):
+                yield surroundings(words, start, end)
 
     @F.arrow_udf(from_arrow_type(_SIGNED))
     def sign(batch: pa.Array) -> pa.Array:

@@ -1,8 +1,8 @@
 """Cut repeated passages out of documents, and leave each in the document with the smallest id.
 
-Paragraphs that repeat exactly or nearly are found by MinHash banding and go whole. That cannot
-see a passage pasted into the middle of a paragraph, or spread over short lines. Those are found by
-a sliding MinHash, and cut exactly where they begin and end.
+Paragraphs that repeat exactly or nearly are found by MinHash banding, and go whole where they add
+up to a passage. That cannot see a passage pasted into the middle of a paragraph, or broken into
+other lines. Those are found by a sliding MinHash, and cut exactly where they begin and end.
 """
 
 import numpy as np
@@ -14,7 +14,10 @@ from pyspark.sql.pandas.types import from_arrow_type
 from eventlens.llm.documents import keyed_texts, readable_text
 from eventlens.llm.paragraphs import Banding, cluster_paragraphs
 from eventlens.llm.passages import repeated_passages
+from eventlens.session import session_settings
 
+# Each step of the search ends in a checkpoint, after which nothing reads its shuffle files.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _CUT = pa.struct(
     {
         "text": pa.string(),
@@ -29,10 +32,11 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Remove what a document repeats from one with a smaller id.
 
-    A line of ``min_words`` or more words goes if its cluster of similar lines holds one from such
-    a document. Any other word goes if, and only if, it lies in ``min_words`` consecutive words
-    that such a document has too. Words lie between ASCII white space and are compared with A-Z
-    lower-cased.
+    A line is repeated if its cluster of similar lines holds one from such a document; a short
+    line may also be similar by the ``min_words`` words around it. Consecutive repeated lines go if
+    together they have ``min_words`` or more words. Any other word goes if, and only if, it lies in
+    ``min_words`` consecutive words that such a document has too. Words lie between ASCII white
+    space and are compared with A-Z lower-cased.
 
     Returns one row per input row: ``doc_id``, the remaining ``text``, ``removed_words`` and the
     ``removed_spans`` in code points of the original, end exclusive. A null text becomes empty.
@@ -42,17 +46,25 @@ def remove_repeated_passages(
     banding = banding or Banding()
     texts = keyed_texts(documents)
     named = keyed_texts(documents.where(F.col("doc_id").isNotNull()))
-    passages = repeated_passages(texts, min_words, banding.shingle_words)
-    lines = cluster_paragraphs(named, min_words, banding).where("key.doc_id > keep_id")
-    repeats = lines.drop("keep_id").unionByName(passages)
-    cuts = repeats.groupBy("key").agg(F.collect_list(F.array("start", "end")).alias("cuts"))
+    with session_settings(documents.sparkSession, _RELEASE_SHUFFLES):
+        passages = repeated_passages(texts, min_words, banding.shingle_words)
+        clustered = cluster_paragraphs(named, min_words, banding)
+    later = clustered.where("key.doc_id > keep_id")
+    repeats = later.unionByName(passages, allowMissingColumns=True)
+    span, is_line = F.array("start", "end"), F.col("keep_id").isNotNull()
+    cuts = repeats.groupBy("key").agg(
+        F.collect_list(F.when(is_line, span)).alias("lines"),
+        F.collect_list(F.when(~is_line, span)).alias("passages"),
+    )
 
     @F.arrow_udf(from_arrow_type(_CUT))
-    def cut(batch: pa.Array, spans: pa.Array) -> pa.Array:
-        pairs = zip(batch, spans, strict=True)
-        return pa.array([_cut(text.as_py(), cuts.values) for text, cuts in pairs], _CUT)
+    def cut(batch: pa.Array, lines: pa.Array, passages: pa.Array) -> pa.Array:
+        each = zip(batch, lines, passages, strict=True)
+        edits = [_cut(text.as_py(), a.values, b.values, min_words) for text, a, b in each]
+        return pa.array(edits, _CUT)
 
-    edited = texts.join(cuts, "key", "left").withColumn("edit", cut(readable_text(), "cuts"))
+    edit = cut(readable_text(), "lines", "passages")
+    edited = texts.join(cuts, "key", "left").withColumn("edit", edit)
     return edited.select("key.doc_id", "edit.*")
 
 
@@ -61,15 +73,26 @@ def _runs(flags: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2)
 
 
-def _cut(text: str, cuts: pa.Array | None) -> tuple[str, int, list[tuple[int, int]]]:
-    """Remove ranges of words, which may overlap. The white space around them stays."""
-    if not cuts:
+def _covered(ranges: pa.Array, size: int) -> np.ndarray:
+    """Which of ``size`` words lie in any of the ranges, which may overlap."""
+    edges = ranges.flatten().to_numpy().reshape(-1, 2).clip(0, size)
+    opened, closed = (np.bincount(edge, minlength=size + 1) for edge in edges.T)
+    return np.cumsum(opened - closed) > 0
+
+
+def _cut(
+    text: str, lines: pa.Array | None, passages: pa.Array | None, min_words: int
+) -> tuple[str, int, list[tuple[int, int]]]:
+    """Remove the passages and the long enough runs of lines. The white space around them stays."""
+    if not lines and not passages:
         return text, 0, []
     points = np.frombuffer(text.encode("utf-32-le"), "<u4")
     words = _runs((points != ord(" ")) & ((points < ord("\t")) | (points > ord("\r"))))
-    ranges = cuts.flatten().to_numpy().reshape(-1, 2).clip(0, len(words))
-    opened, closed = (np.bincount(edge, minlength=len(words) + 1) for edge in ranges.T)
-    first, beyond = _runs(np.cumsum(opened - closed) > 0).T
+    goes = _covered(passages, len(words))
+    for start, end in _runs(_covered(lines, len(words))):
+        if end - start >= min_words:
+            goes[start:end] = True
+    first, beyond = _runs(goes).T
     starts, ends = words[first, 0].tolist(), words[beyond - 1, 1].tolist()
     kept = "".join(text[a:b] for a, b in zip([0, *ends], [*starts, len(text)], strict=True))
     return kept, int((beyond - first).sum()), list(zip(starts, ends, strict=True))

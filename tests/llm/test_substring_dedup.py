@@ -100,5 +100,34 @@ def test_passages_are_cut_wherever_they_stand(spark):
             assert removed == passage
 
 
+def remaining_lines(spark, corpus: dict[int, list[list[str]]]) -> dict[int, list[list[str]]]:
+    texts = [(n, "\n".join(map(" ".join, lines))) for n, lines in corpus.items()]
+    result = remove_repeated_passages(documents(spark, texts)).collect()
+    return {row.doc_id: [line.split() for line in row.text.split("\n") if line] for row in result}
+
+
+def test_short_lines_go_where_they_add_up_to_a_passage(spark):
+    original = [prose(n, size) for n, size in enumerate([31, 2, 26, 10, 40, 6, 18, 19])]
+    near = [[*line[:-1], "changed"] if len(line) > 10 else line for line in original]
+    corpus = {
+        1: original,
+        2: [["heading"], *near[:3], [], *near[3:], ["footer"]],
+        3: [near[4], prose(30, 12), near[0], prose(31, 3), near[2]],
+        4: [near[6], near[0]],
+        5: [near[7], near[0]],
+    }
+    assert remaining_lines(spark, corpus) == corpus | {2: [["heading"], ["footer"]], 5: []}
+
+
+def test_edits_inside_the_lines_of_a_wrapped_passage_do_not_hide_it(spark):
+    original = [prose(n, 10) for n in range(15)]
+    near = [list(line) for line in original]
+    near[2][5] = near[7][4] = "changed"
+    del near[12][3]
+    interrupted = [*original[:3], prose(40, 10), *original[4:7]]
+    corpus = {1: original, 2: near, 3: interrupted}
+    assert remaining_lines(spark, corpus) == corpus | {2: []}
+
+
 def test_no_rows(spark):
     assert rows(remove_repeated_passages(documents(spark, []))) == []
