@@ -2,22 +2,25 @@
 
 A word that the model knows is scored by its log frequency in each language. Any other word is
 scored by its longest known character n-grams. A text takes the language with the best sum.
+
+A model keeps every feature that it counted. If they are too many to send to each task, only the
+most frequent words are sent, and all other words are scored by joins to the whole table.
 """
 
 import unicodedata
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from functools import cache, partial
+from dataclasses import dataclass, replace
+from functools import cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.llm.documents import readable_text
-from eventlens.llm.joins import broadcast_if_small
+from eventlens.llm.joins import BROADCAST_ROWS, broadcast_if_small, lookup
 from eventlens.llm.text import character_table, translate
 from eventlens.session import materialize
 
@@ -25,21 +28,27 @@ UNDETERMINED = "und"
 
 # Whole words are counted as features of this order, beside n-grams of orders 1 and up.
 _WORD = 0
-# The most features times languages in a model: 128 MB.
+# The most features times languages that are held in memory: 128 MB.
 _MAX_CELLS = 32_000_000
 # How far below the rarest feature's log frequency a language scores on a feature it lacks.
 _ABSENCE_PENALTY = 2.0
 _TEXTS_AT_ONCE = 2000
 _COUNTS = "lang string, order int, feature string, n bigint"
+_GUESS = "struct<lang_pred: string, score: double>"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``log_frequency[rows[order][feature]]`` holds one value for each of ``languages``."""
+    """``log_frequency[rows[order][feature]]`` holds one value for each of ``languages``.
+
+    A model that is too large for memory holds only frequent words there. Its ``table`` then has
+    the ``scores`` of every ``order`` and ``feature``.
+    """
 
     languages: list[str]
     rows: list[dict[str, int]]
     log_frequency: np.ndarray
+    table: DataFrame | None = None
 
     def evidence(self, word: str) -> list[int]:
         """The word's own row, or else the rows of its longest known n-grams."""
@@ -67,22 +76,33 @@ def fit_languages(
     """Count the words and n-grams of every ``text`` by its ``lang``.
 
     All rows are counted, repeated ones too; those with a null text or language add nothing. The
-    model keeps the ``max_features`` entries of highest relative frequency, which bounds its size.
+    model keeps every feature. At most ``max_features`` of them are held in memory, which affects
+    only the speed.
     """
     texts = labelled.select("lang", readable_text()).dropna()
     words = materialize(_summed(texts.mapInArrow(partial(_count_words, _letters()), _COUNTS)))
     ngrams = materialize(_summed(words.mapInArrow(partial(_count_ngrams, longest_ngram), _COUNTS)))
     counts = words.union(ngrams)
-    totals = materialize(counts.groupBy("lang", "order").agg(F.sum("n").alias("total")))
-    limit = min(max_features, _MAX_CELLS // max(totals.where(F.col("order") == _WORD).count(), 1))
-    frequent = (
+    totals = materialize(
+        counts.groupBy("lang", "order").agg(F.sum("n").alias("total"), F.min("n").alias("least"))
+    )
+    rarest = dict(totals.groupBy("lang").agg(F.min(F.col("least") / F.col("total"))).collect())
+    languages = sorted(rarest)
+    absent = float(np.log(min(rarest.values(), default=1))) - _ABSENCE_PENALTY
+    frequency = F.log(F.col("n") / F.col("total"))
+    seen = [F.max(F.when(F.col("lang") == lang, frequency)) for lang in languages]
+    scores = F.array(*(F.coalesce(score, F.lit(absent)) for score in seen))
+    table = materialize(
         counts.join(broadcast_if_small(totals), ["lang", "order"])
-        .select("lang", "order", "feature", (F.col("n") / F.col("total")).alias("frequency"))
-        .where(F.col("frequency") >= 1 / max_features)
-        .orderBy(F.desc("frequency"), "lang", "order", "feature")
-        .limit(limit)
+        .groupBy("order", "feature")
+        .agg(scores.cast("array<float>").alias("scores"))
     )
-    return _tabulate(frequent.toArrow().to_pydict(), longest_ngram)
+    limit = min(max_features, _MAX_CELLS // max(len(languages), 1))
+    if table.count() <= limit:
+        return LanguageModel(languages, *_tabulate(table, len(languages), longest_ngram))
+    ranked = table.where(F.col("order") == _WORD).orderBy(F.array_max("scores").desc(), "feature")
+    held = _tabulate(ranked.limit(limit), len(languages), longest_ngram)
+    return LanguageModel(languages, *held, table)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -92,21 +112,88 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     fitted on nothing. Tied languages go to the first by name. Every input row gives one row, and
     only ``text`` affects it.
     """
+    if model.table is not None:
+        return _identify_by_joins(documents, model)
     letters = _letters()
 
-    @F.arrow_udf("struct<lang_pred: string, score: double>")
+    @F.arrow_udf(_GUESS)
     def predict(texts: pa.Array) -> pa.Array:
-        starts = range(0, len(texts), _TEXTS_AT_ONCE)
-        return pa.concat_arrays(
-            [_predict(model, letters, texts.slice(start, _TEXTS_AT_ONCE)) for start in starts]
-        )
+        return pa.concat_arrays([_predict(model, letters, some) for some in _slices(texts)])
 
-    guess = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+    guess = _no_guess()
     if model.languages:
-        guess = F.when(F.col("text").rlike(r"\p{L}"), predict(readable_text())).otherwise(guess)
+        guess = F.when(_has_letter(), predict(readable_text())).otherwise(guess)
     return documents.select("doc_id", guess.alias("guess")).select("doc_id", "guess.*")
 
 
+def _identify_by_joins(documents: DataFrame, model: LanguageModel) -> DataFrame:
+    """Sum the words that are held in memory during the scan, and add the others from the table."""
+    letters, held = _letters(), replace(model, table=None)
+    languages, width = model.languages, len(model.languages)
+
+    @F.arrow_udf("struct<sums: array<double>, length: int, others: array<string>>")
+    def scan(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_sum_held(held, letters, some) for some in _slices(texts)])
+
+    @F.arrow_udf(_GUESS)
+    def decide(sums: pa.Array, lengths: pa.Array) -> pa.Array:
+        return _decide(languages, sums.flatten().to_numpy().reshape(-1, width), lengths.to_numpy())
+
+    scanned = materialize(
+        documents.select("doc_id", _has_letter().alias("lettered"), scan(readable_text()))
+        .toDF("doc_id", "lettered", "scan")
+        .select(F.monotonically_increasing_id().alias("row"), "doc_id", "lettered", "scan.*")
+    )
+    uses = scanned.select("row", F.explode("others").alias("word"))
+    added = (
+        lookup(uses, _joined_scores(uses.select("word").distinct(), model), ["word"], "row")
+        .groupBy("row")
+        .agg(F.array(*(F.sum(F.col("scores")[n]) for n in range(width))).alias("added"))
+    )
+    sums = F.array(*(F.col("sums")[n] + F.zeroifnull(F.col("added")[n]) for n in range(width)))
+    guess = F.when(F.col("lettered"), decide(sums, "length")).otherwise(_no_guess())
+    guessed = scanned.join(added, "row", "left").select("doc_id", guess.alias("guess"))
+    return guessed.select("doc_id", "guess.*")
+
+
+def _joined_scores(words: DataFrame, model: LanguageModel) -> DataFrame:
+    """The ``scores`` of each ``word`` that has any evidence in the model's table."""
+
+    def of_order(order: int) -> DataFrame:
+        return model.table.where(F.col("order") == order).select("feature", "scores")
+
+    means = F.array(*(F.avg(F.col("scores")[n]) for n in range(len(model.languages))))
+    whole = words.join(of_order(_WORD).toDF("word", "scores"), "word", "left")
+    # A word can be very long, so its n-grams carry a number in its place.
+    steps = [materialize(whole.withColumn("id", F.monotonically_increasing_id()))]
+    for order in range(len(model.rows) - 1, 0, -1):
+        unknown = steps[-1].where("scores IS NULL")
+        if unknown.isEmpty():
+            break
+        padded = F.concat(F.lit(" "), "word", F.lit(" ")) if order > 1 else F.col("word")
+        ngrams = F.regexp_extract_all(padded, F.lit(f"(?=(.{{{order}}}))."))
+        pieces, known = unknown.select("id", F.explode(ngrams).alias("feature")), of_order(order)
+        if known.count() * len(model.languages) <= BROADCAST_ROWS:
+            evidence = pieces.join(F.broadcast(known), "feature")
+        else:
+            evidence = lookup(pieces, known, ["feature"], "id")
+        found = evidence.groupBy("id").agg(means.cast("array<float>").alias("scores"))
+        steps.append(materialize(unknown.drop("scores").join(found, "id", "left")))
+    return reduce(DataFrame.unionByName, steps).where("scores IS NOT NULL").drop("id")
+
+
+def _has_letter() -> Column:
+    return F.col("text").rlike(r"\p{L}")
+
+
+def _no_guess() -> Column:
+    return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+
+
+def _slices(texts: pa.Array) -> Iterator[pa.Array]:
+    return (texts.slice(start, _TEXTS_AT_ONCE) for start in range(0, len(texts), _TEXTS_AT_ONCE))
+
+
 @cache
 def _letters() -> np.ndarray:
     """Letters and their marks in lower case, and a space for everything else."""
@@ -155,19 +242,14 @@ def _as_batches(counts: dict[tuple[str, int], Counter]) -> Iterator[pa.RecordBat
         )
 
 
-def _tabulate(entries: dict[str, list], longest_ngram: int) -> LanguageModel:
-    languages = sorted(set(entries["lang"]))
-    column = {lang: index for index, lang in enumerate(languages)}
-    features = list(zip(entries["order"], entries["feature"], strict=True))
+def _tabulate(table: DataFrame, width: int, longest_ngram: int) -> tuple[list[dict], np.ndarray]:
+    """Collect a bounded table as a model's ``rows`` and ``log_frequency``."""
+    orders, features, scores = table.toArrow().columns
     rows = [{} for _ in range(longest_ngram + 1)]
-    for row, (order, feature) in enumerate(dict.fromkeys(features)):
+    entries = zip(orders.to_pylist(), features.to_pylist(), strict=True)
+    for row, (order, feature) in enumerate(entries):
         rows[order][feature] = row
-    values = np.log(entries["frequency"])
-    absent = values.min(initial=0) - _ABSENCE_PENALTY
-    table = np.full((sum(map(len, rows)), len(languages)), absent, np.float32)
-    entry_rows = [rows[order][feature] for order, feature in features]
-    table[entry_rows, [column[lang] for lang in entries["lang"]]] = values
-    return LanguageModel(languages, rows, table)
+    return rows, pc.list_flatten(scores).to_numpy().reshape(len(scores), width)
 
 
 def _sum_rows(table: np.ndarray, rows: np.ndarray, owners: np.ndarray, size: int) -> np.ndarray:
@@ -175,15 +257,37 @@ def _sum_rows(table: np.ndarray, rows: np.ndarray, owners: np.ndarray, size: int
     return np.column_stack([np.bincount(owners, column[rows], size) for column in table.T])
 
 
-def _predict(model: LanguageModel, letters: np.ndarray, texts: pa.Array) -> pa.Array:
+def _split(letters: np.ndarray, texts: pa.Array) -> pa.ListArray:
     plain = pa.array([translate(text.as_py(), letters).strip() for text in texts])
-    words = pc.ascii_split_whitespace(plain)
+    return pc.ascii_split_whitespace(plain)
+
+
+def _predict(model: LanguageModel, letters: np.ndarray, texts: pa.Array) -> pa.Array:
+    words = _split(letters, texts)
     coded = words.flatten().dictionary_encode()
     scores = model.word_scores(coded.dictionary.to_pylist())
     owners = pc.list_parent_indices(words).to_numpy()
     sums = _sum_rows(scores, coded.indices.to_numpy(), owners, len(texts))
+    return _decide(model.languages, sums, words.value_lengths().to_numpy())
+
+
+def _sum_held(model: LanguageModel, letters: np.ndarray, texts: pa.Array) -> pa.Array:
+    """Per text: the sums over its words that are held in memory, its length, and the others."""
+    words, held = _split(letters, texts), model.rows[_WORD]
+    coded, owners = words.flatten().dictionary_encode(), pc.list_parent_indices(words).to_numpy()
+    rows = np.array([held.get(word, -1) for word in coded.dictionary.to_pylist()], np.int64)
+    rows = rows[coded.indices.to_numpy()]
+    is_held = rows >= 0
+    sums = _sum_rows(model.log_frequency, rows[is_held], owners[is_held], len(texts))
+    offsets = np.searchsorted(owners[~is_held], np.arange(len(texts) + 1)).astype(np.int32)
+    others = pa.ListArray.from_arrays(offsets, words.flatten().filter(~is_held))
+    fields = [pa.array(sums.tolist(), pa.list_(pa.float64())), words.value_lengths(), others]
+    return pa.StructArray.from_arrays(fields, ["sums", "length", "others"])
+
+
+def _decide(languages: list[str], sums: np.ndarray, lengths: np.ndarray) -> pa.Array:
     # The words of a text are not independent, so confidence grows with the root of their number.
-    lead = (sums - sums.max(axis=1, keepdims=True)) / np.sqrt(words.value_lengths())[:, None]
-    best = pa.array(model.languages).take(sums.argmax(axis=1))
+    lead = (sums - sums.max(axis=1, keepdims=True)) / np.sqrt(lengths)[:, None]
+    best = pa.array(languages).take(sums.argmax(axis=1))
     confidence = pa.array(1 / np.exp(lead).sum(axis=1))
     return pa.StructArray.from_arrays([best, confidence], ["lang_pred", "score"])

@@ -55,6 +55,28 @@ def test_odd_rows(spark, model):
         assert lang == cases[doc_id][1] and (score == 0) == (lang == "und")
 
 
+@pytest.mark.parametrize("max_features", [300_000, 2])
+def test_a_rare_word_of_a_large_language_stays_known(spark, max_features):
+    training = [(1, "the " * 400_000 + "zeitgeist", "en"), (2, "zeit geist", "de")]
+    fitted = language.fit_languages(documents(spark, training, SCHEMA), max_features=max_features)
+    guess = language.identify_languages(documents(spark, [(1, "zeitgeist")]), fitted)
+    assert guess.first().lang_pred == "en"
+
+
+def test_joins_give_the_scores_of_a_model_in_memory(spark, model, monkeypatch):
+    monkeypatch.setattr(language, "BROADCAST_ROWS", 150)
+    texts = ["THE weather ist", "Schulzeitung xöx xthx", "хорошо 語 𠀀the𠀀", "語", "12", "", None]
+    corpus = documents(spark, [*enumerate(texts), (1, texts[1]), (None, "die xschx " * 2)])
+    joined = language.fit_languages(documents(spark, TRAINING, SCHEMA), max_features=4)
+    assert model.table is None and len(joined.log_frequency) == 4
+    expected, found = (
+        language.identify_languages(corpus, each).orderBy("doc_id").collect()
+        for each in (model, joined)
+    )
+    assert [row[:2] for row in found] == [row[:2] for row in expected]
+    assert [row.score for row in found] == pytest.approx([row.score for row in expected])
+
+
 def test_no_rows(spark, model):
     nothing = documents(spark, [], SCHEMA)
     assert rows(language.identify_languages(nothing, model)) == []
