@@ -1,5 +1,7 @@
 """Each corpus operator with its production settings, as a function of ``(spark, data_dir)``."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -61,8 +63,13 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets. A document stands for a repository, and its source for the owner."""
-    scanned = scan_secrets(read(spark, data_dir, "documents"), repository="doc_id", owner="source")
+    """Each document's secrets. A document stands for a repository, and its source for the owner.
+
+    The span of an assignment runs from its keyword to the end of its value.
+    """
+    documents = read(spark, data_dir, "documents")
+    detectors = [replace(detector, whole_match=not detector.speculative) for detector in DETECTORS]
+    scanned = scan_secrets(documents, repository="doc_id", owner="source", detectors=detectors)
     base_kinds = [detector.kind for detector in DETECTORS if not detector.speculative]
 
     def having(field: str, *values: str) -> Column:
