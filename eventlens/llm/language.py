@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from eventlens.llm.documents import readable_text
 from eventlens.llm.joins import BROADCAST_ROWS, broadcast_if_small, lookup
 from eventlens.llm.text import character_table, translate
-from eventlens.session import materialize
+from eventlens.session import materialize, session_settings
 
 UNDETERMINED = "und"
 
@@ -35,6 +35,7 @@ _ABSENCE_PENALTY = 2.0
 _TEXTS_AT_ONCE = 2000
 _COUNTS = "lang string, order int, feature string, n bigint"
 _GUESS = "struct<lang_pred: string, score: double>"
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
@@ -80,10 +81,10 @@ def fit_languages(
     only the speed.
     """
     texts = labelled.select("lang", readable_text()).dropna()
-    words = materialize(_summed(texts.mapInArrow(partial(_count_words, _letters()), _COUNTS)))
-    ngrams = materialize(_summed(words.mapInArrow(partial(_count_ngrams, longest_ngram), _COUNTS)))
+    words = _stored(_summed(texts.mapInArrow(partial(_count_words, _letters()), _COUNTS)))
+    ngrams = _stored(_summed(words.mapInArrow(partial(_count_ngrams, longest_ngram), _COUNTS)))
     counts = words.union(ngrams)
-    totals = materialize(
+    totals = _stored(
         counts.groupBy("lang", "order").agg(F.sum("n").alias("total"), F.min("n").alias("least"))
     )
     rarest = dict(totals.groupBy("lang").agg(F.min(F.col("least") / F.col("total"))).collect())
@@ -92,7 +93,7 @@ def fit_languages(
     frequency = F.log(F.col("n") / F.col("total"))
     seen = [F.max(F.when(F.col("lang") == lang, frequency)) for lang in languages]
     scores = F.array(*(F.coalesce(score, F.lit(absent)) for score in seen))
-    table = materialize(
+    table = _stored(
         counts.join(broadcast_if_small(totals), ["lang", "order"])
         .groupBy("order", "feature")
         .agg(scores.cast("array<float>").alias("scores"))
@@ -139,49 +140,70 @@ def _identify_by_joins(documents: DataFrame, model: LanguageModel) -> DataFrame:
     def decide(sums: pa.Array, lengths: pa.Array) -> pa.Array:
         return _decide(languages, sums.flatten().to_numpy().reshape(-1, width), lengths.to_numpy())
 
-    scanned = materialize(
+    scanned = _stored(
         documents.select("doc_id", _has_letter().alias("lettered"), scan(readable_text()))
         .toDF("doc_id", "lettered", "scan")
         .select(F.monotonically_increasing_id().alias("row"), "doc_id", "lettered", "scan.*")
     )
-    uses = scanned.select("row", F.explode("others").alias("word"))
-    added = (
-        lookup(uses, _joined_scores(uses.select("word").distinct(), model), ["word"], "row")
-        .groupBy("row")
-        .agg(F.array(*(F.sum(F.col("scores")[n]) for n in range(width))).alias("added"))
-    )
+    added = _joined_sums(scanned.select("row", F.explode("others").alias("word")), model)
     sums = F.array(*(F.col("sums")[n] + F.zeroifnull(F.col("added")[n]) for n in range(width)))
     guess = F.when(F.col("lettered"), decide(sums, "length")).otherwise(_no_guess())
     guessed = scanned.join(added, "row", "left").select("doc_id", guess.alias("guess"))
     return guessed.select("doc_id", "guess.*")
 
 
-def _joined_scores(words: DataFrame, model: LanguageModel) -> DataFrame:
-    """The ``scores`` of each ``word`` that has any evidence in the model's table."""
+def _joined_sums(uses: DataFrame, model: LanguageModel) -> DataFrame:
+    """For each ``row``, the scores ``added`` by all its uses of a ``word``.
+
+    The uses are shuffled once, and adaptive execution splits the join of a very frequent word.
+    Known words are summed where they meet the table; only unknown ones go on to their n-grams.
+    """
+    sums = F.array(*(F.sum(F.col("scores")[n]) for n in range(len(model.languages))))
+    parts = _stored(
+        uses.join(_of_order(model, _WORD).toDF("word", "scores"), "word", "left")
+        .groupBy("row", F.when(F.col("scores").isNull(), F.col("word")).alias("word"))
+        .agg(sums.alias("scores"), F.count("*").alias("n"))
+    )
+    known, unknown = parts.where("word IS NULL"), parts.where("word IS NOT NULL").drop("scores")
+    guessed = unknown.join(_ngram_scores(unknown.select("word").distinct(), model), "word")
+    repeated = F.transform("scores", lambda score: score.cast("double") * F.col("n"))
+    scored = known.select("row", "scores").union(guessed.select("row", repeated))
+    return _stored(scored.groupBy("row").agg(sums.alias("added")))
 
-    def of_order(order: int) -> DataFrame:
-        return model.table.where(F.col("order") == order).select("feature", "scores")
 
+def _ngram_scores(words: DataFrame, model: LanguageModel) -> DataFrame:
+    """The ``scores`` of each ``word`` that has any n-gram in the model's table."""
     means = F.array(*(F.avg(F.col("scores")[n]) for n in range(len(model.languages))))
-    whole = words.join(of_order(_WORD).toDF("word", "scores"), "word", "left")
+    unscored = words.withColumn("scores", F.lit(None).cast("array<float>"))
     # A word can be very long, so its n-grams carry a number in its place.
-    steps = [materialize(whole.withColumn("id", F.monotonically_increasing_id()))]
+    steps = [_stored(unscored.withColumn("id", F.monotonically_increasing_id()))]
     for order in range(len(model.rows) - 1, 0, -1):
         unknown = steps[-1].where("scores IS NULL")
         if unknown.isEmpty():
             break
         padded = F.concat(F.lit(" "), "word", F.lit(" ")) if order > 1 else F.col("word")
         ngrams = F.regexp_extract_all(padded, F.lit(f"(?=(.{{{order}}}))."))
-        pieces, known = unknown.select("id", F.explode(ngrams).alias("feature")), of_order(order)
+        pieces = unknown.select("id", F.explode(ngrams).alias("feature"))
+        known = _of_order(model, order)
         if known.count() * len(model.languages) <= BROADCAST_ROWS:
             evidence = pieces.join(F.broadcast(known), "feature")
         else:
             evidence = lookup(pieces, known, ["feature"], "id")
         found = evidence.groupBy("id").agg(means.cast("array<float>").alias("scores"))
-        steps.append(materialize(unknown.drop("scores").join(found, "id", "left")))
+        steps.append(_stored(unknown.drop("scores").join(found, "id", "left")))
     return reduce(DataFrame.unionByName, steps).where("scores IS NOT NULL").drop("id")
 
 
+def _of_order(model: LanguageModel, order: int) -> DataFrame:
+    return model.table.where(F.col("order") == order).select("feature", "scores")
+
+
+def _stored(frame: DataFrame) -> DataFrame:
+    """Materialize a step and let Spark release its shuffle files, which nothing reads again."""
+    with session_settings(frame.sparkSession, _RELEASE_SHUFFLES):
+        return materialize(frame)
+
+
 def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
 

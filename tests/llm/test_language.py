@@ -4,8 +4,10 @@ import pytest
 
 from eventlens.llm import language, queries
 from eventlens.llm.tables import read
-from tests.llm.corpus import documents
-from tests.support import rows
+from eventlens.session import session_settings
+from tests.llm.corpus import documents, prose
+from tests.support import NO_SHORTCUTS, rows
+from tests.test_scale import nodes_of
 
 SCHEMA = "doc_id bigint, text string, lang string"
 # Made-up sentences.
@@ -24,6 +26,27 @@ def model(spark):
     return language.fit_languages(documents(spark, TRAINING, SCHEMA))
 
 
+@pytest.fixture
+def run_by_joins(spark, monkeypatch):
+    """Identify texts by joins, compare with a model in memory and return the operators that ran."""
+
+    def run(training, texts) -> list:
+        labelled, corpus = documents(spark, training, SCHEMA), documents(spark, enumerate(texts))
+        in_memory = language.fit_languages(labelled)
+        expected = sorted(language.identify_languages(corpus, in_memory).collect())
+        joined = language.fit_languages(labelled, max_features=4)
+        steps, store = [], language.materialize
+        monkeypatch.setattr(language, "materialize", lambda step: steps.append(step) or store(step))
+        with session_settings(spark, NO_SHORTCUTS):
+            steps.append(language.identify_languages(corpus, joined))
+            found = sorted(steps[-1].collect())
+        assert [row[:2] for row in found] == [row[:2] for row in expected]
+        assert [row.score for row in found] == pytest.approx([row.score for row in expected])
+        return [n for step in steps for n in nodes_of(step._jdf.queryExecution().executedPlan())]
+
+    return run
+
+
 def test_held_out_accuracy(spark, datasets):
     predicted = queries.language_id(spark, datasets["sf0.01"]).where("held_out")
     found = predicted.join(read(spark, datasets["sf0.01"], "documents"), "doc_id").collect()
@@ -77,6 +100,25 @@ def test_joins_give_the_scores_of_a_model_in_memory(spark, model, monkeypatch):
     assert [row.score for row in found] == pytest.approx([row.score for row in expected])
 
 
+def test_each_use_of_a_known_word_is_shuffled_once(run_by_joins):
+    english, german = (" ".join(prose(seed, 500)) for seed in (1, 2))
+    nodes = run_by_joins([(1, english, "en"), (2, german, "de")], [f"{english} {german}"] * 20)
+    shuffles = (node.metrics() for node in nodes if node.nodeName() == "Exchange")
+    shuffled = sum(metrics.apply("shuffleRecordsWritten").value() for metrics in shuffles)
+    assert 20_000 < shuffled < 25_000
+
+
+def test_the_join_of_a_very_frequent_unknown_word_is_split(spark, run_by_joins):
+    scaled_down = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    }
+    with session_settings(spark, scaled_down):
+        nodes = run_by_joins(TRAINING, ["the Schulzeitung Schulzeitung"] * 5000)
+    assert [node.nodeName() for node in nodes].count("SortMergeJoin(skew=true)") == 2
+
+
 def test_no_rows(spark, model):
     nothing = documents(spark, [], SCHEMA)
     assert rows(language.identify_languages(nothing, model)) == []
