report_backfill: share the passes over the log between all dates

Symptom: Every as-of date scanned the whole event log eleven times, so five month ends read it 56 times and each further date added eleven.
Evidence: On 0.10 GB (6.7 million events) it read 377.2 million rows in 560 stages and used 119 CPU seconds; scan stages took three quarters of the JVM time.
Fix: Read the log five times however many dates are filled. Funnel times are found once and cut at each date, and the other reports run on a log condensed to users and dates, split where an engagement window opens.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1858 -> 1112 s, shuffle 1.15 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 32.91 -> 4.80 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 197 -> 201 MB; at 6 GB of input CPU 5392 -> 3267 s, shuffle 9.56 -> 9.53 GB, spill 0.00 -> 0.00 GB, read 195.60 -> 28.24 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 302 -> 638 MB; with hot keys, at 1 GB of input CPU 1527 -> 1102 s, shuffle 1.07 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 31.96 -> 4.27 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 180 -> 180 MB.

@@ -6,10 +6,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.functions.columns import each_of, record, rows_of
+from eventlens.functions.columns import each_of, record, rows_of, total
 from eventlens.functions.dates import count_dates
 from eventlens.functions.ratios import percent, rounded_percent
-from eventlens.operators.events import PURCHASE, VIEW, is_named, purchase_cents, trailing, usable
+from eventlens.operators.events import (
+    PURCHASE,
+    VIEW,
+    events_per_row,
+    is_named,
+    purchase_cents,
+    trailing,
+    usable,
+)
 
 FEATURES = ("views_28d", "active_days_28d", "purchase_count", "revenue_cents")
 
@@ -78,13 +86,14 @@ def engagement_features(
     purchase: str = PURCHASE,
 ) -> DataFrame:
     """The four :data:`FEATURES` over the trailing window, for each user with a view in it."""
+    weight = events_per_row(events)
     return (
         trailing(events, days, as_of)
         .groupBy("user_id")
         .agg(
-            F.count_if(is_named(view)).alias("views_28d"),
+            total(F.when(is_named(view), weight)).alias("views_28d"),
             count_dates(F.col("event_date"), days + 1).alias("active_days_28d"),
-            F.count_if(is_named(purchase)).alias("purchase_count"),
+            total(F.when(is_named(purchase), weight)).alias("purchase_count"),
             F.sum(purchase_cents(purchase)).alias("revenue_cents"),
         )
         .where(F.col("views_28d") > 0)

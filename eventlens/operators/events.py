@@ -21,6 +21,9 @@ PURCHASE = "purchase"
 # How long after it happened an event may arrive, for the jobs that cannot wait for ever.
 MAX_DELAY = timedelta(hours=72)
 
+# In a condensed log, the column that says how many events of its name a row stands for.
+MERGED_EVENTS = "merged_events"
+
 _STORED_LOGS: WeakSet[DataFrame] = WeakSet()
 
 
@@ -43,6 +46,11 @@ def purchase_cents(purchase: str = PURCHASE) -> Column:
     return F.coalesce(F.when(is_named(purchase), F.col("revenue_cents")), F.lit(0))
 
 
+def events_per_row(events: DataFrame) -> Column:
+    """What a row adds to a count of events: 1, unless the log is condensed."""
+    return F.col(MERGED_EVENTS) if MERGED_EVENTS in events.columns else F.lit(1)
+
+
 def buyer_id(purchase: str = PURCHASE) -> Column:
     """``user_id`` on purchases and null on all other events.
 

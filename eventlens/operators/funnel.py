@@ -118,6 +118,15 @@ def funnel_user_stages(
     return time_steps(entrants, on_dates(log, *bounds), steps, window, keys)
 
 
+def stages_as_of(stages: DataFrame, as_of: datetime, steps: Sequence[Step] = STEPS) -> DataFrame:
+    """:func:`funnel_user_stages` of a log that ends at ``as_of``, from those of a longer one.
+
+    Each time is the earliest of its kind, so the shorter log has either the same time or none.
+    """
+    times = {s.time: F.when(F.col(s.time) <= moment(as_of), F.col(s.time)) for s in steps[1:]}
+    return stages.where(F.col(steps[0].time) <= moment(as_of)).withColumns(times)
+
+
 def began_early(steps: Sequence[Step]) -> Column:
     """Whether a row of first times has some step before its entry."""
     return F.least(*(step.time for step in steps)) < F.col(steps[0].time)

@@ -16,6 +16,7 @@ from eventlens.operators.events import (
     VIEW,
     buyer_id,
     days_ago,
+    events_per_row,
     is_named,
     purchase_cents,
     today,
@@ -30,11 +31,13 @@ SCORES = {"r_score": "recency_days", "f_score": "frequency", "m_score": "monetar
 MEASURES = tuple(SCORES.values())
 
 
-def _totals(purchase: str, counted: Column, prefix: str = "") -> list[Column]:
+def _totals(
+    purchase: str, counted: Column, prefix: str = "", weight: Column | int = 1
+) -> list[Column]:
     """Aggregates over the counted events; all are null if there is none."""
     return [
         F.max(F.when(counted, F.col("event_time"))).alias(f"{prefix}last_purchase_at"),
-        F.sum(F.when(counted, 1)).alias(f"{prefix}frequency"),
+        F.sum(F.when(counted, weight)).alias(f"{prefix}frequency"),
         F.sum(F.when(counted, purchase_cents(purchase))).alias(f"{prefix}monetary_cents"),
     ]
 
@@ -46,7 +49,8 @@ def purchase_totals(
 
     One more row, with a null user, holds the time of the latest event that is no purchase.
     """
-    return usable(events, as_of).groupBy(buyer_id(purchase)).agg(*_totals(purchase, F.lit(True)))
+    totals = _totals(purchase, F.lit(True), weight=events_per_row(events))
+    return usable(events, as_of).groupBy(buyer_id(purchase)).agg(*totals)
 
 
 def with_recency(totals: DataFrame, prefixes: Sequence[str] = ("",)) -> DataFrame:

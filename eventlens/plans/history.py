@@ -2,16 +2,18 @@
 
 import uuid
 from collections.abc import Iterable
-from datetime import date, datetime, time
+from datetime import date, datetime, time, timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.functions.dates import moment
-from eventlens.operators.events import usable
-from eventlens.plans.studies import all_cells, all_reports, publish
-from eventlens.session import run_together
+from eventlens.functions.dates import interval, moment
+from eventlens.operators.events import latest_time, usable
+from eventlens.operators.funnel import funnel_user_stages, stages_as_of
+from eventlens.plans.condensed import closing_events, condensed_log
+from eventlens.plans.studies import ENGAGEMENT_DAYS, all_cells, all_reports, publish
+from eventlens.session import materialize, run_together
 from eventlens.sources.files import Folder
 from eventlens.sources.stored import StoredTable, no_rows
 from eventlens.sources.tables import read_table
@@ -25,6 +27,10 @@ def past_month_ends(events: DataFrame) -> list[date]:
     return sorted(end for (end,) in ends)[:-1]
 
 
+def _end_of(day: date) -> datetime:
+    return datetime.combine(day, time.max)
+
+
 class ReportHistory:
     """Nine reports per date, under ``as_of_date=<date>/<attempt>``.
 
@@ -44,9 +50,23 @@ class ReportHistory:
     def fill(
         self, events: DataFrame, users: DataFrame, dates: Iterable[date], redo: bool = False
     ) -> None:
-        """Build those of ``dates`` that are missing or, with ``redo``, all of them anew."""
+        """Build those of ``dates`` that are missing or, with ``redo``, all of them anew.
+
+        The dates share their passes over the events, so more dates do not read them more often.
+        """
         wanted = sorted(set(dates).difference(() if redo else self.finished_dates()))
-        run_together(self.spark, *(partial(self._build, events, users, day) for day in wanted))
+        if not wanted:
+            return
+        events = usable(events, _end_of(wanted[-1]))
+        closings = materialize(closing_events(events))
+        latest = {day: latest_time(usable(closings, _end_of(day))) for day in wanted}
+
+        # Engagement windows open in the middle of a date; all others are made of whole dates.
+        window = interval(timedelta(days=ENGAGEMENT_DAYS))
+        log = condensed_log(events, [moment(now) - window for now in latest.values() if now])
+        stages = materialize(funnel_user_stages(events))
+        builds = (partial(self._build, log, users, stages, latest[day], day) for day in wanted)
+        run_together(self.spark, *builds)
 
     def report(self, day: date, name: str) -> DataFrame:
         """One stored report of a finished date."""
@@ -57,10 +77,12 @@ class ReportHistory:
         tables = (self._cells(day).read() for day in self.finished_dates())
         return reduce(DataFrame.union, tables, no_rows(self.spark, _CELLS))
 
-    def _build(self, events: DataFrame, users: DataFrame, day: date) -> None:
-        end, attempt = datetime.combine(day, time.max), uuid.uuid4().hex
+    def _build(
+        self, log: DataFrame, users: DataFrame, stages: DataFrame, now: datetime | None, day: date
+    ) -> None:
+        end, attempt = _end_of(day), uuid.uuid4().hex
         known = users.where(F.col("signup_date").isNull() | (F.col("signup_date") <= moment(end)))
-        reports = all_reports(usable(events, end), known)
+        reports = all_reports(usable(log, end), known, stages_as_of(stages, end), now)
         written = publish(self.spark, reports, f"{self._path(day)}/{attempt}")
         cells = all_cells(written).withColumn("as_of_date", F.lit(str(day)))
         self._cells(day).replace(cells, attempt)

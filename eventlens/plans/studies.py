@@ -1,6 +1,7 @@
 """The three studies, each a set of reports that are written together."""
 
 from collections.abc import Callable, Mapping, Sequence
+from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,50 +19,73 @@ from eventlens.sources.tables import conform, replace_table
 Study = dict[str, Callable[[], DataFrame]]
 
 SUITES = ("funnel", "segmentation", "north_star")
+# The trailing window of the power-user curve and of the engagement segments.
+ENGAGEMENT_DAYS = 28
 
 
-def funnel_study(events: DataFrame, users: DataFrame) -> Study:
+def funnel_study(events: DataFrame, users: DataFrame, stages: DataFrame | None = None) -> Study:
     """Where first-time viewers drop off, and whether signups come back."""
     devices = conform(users, "users", declare(device=TEXT))
-    stages = once(lambda: materialize(funnel.funnel_user_stages(events)))
+
+    @once
+    def times() -> DataFrame:
+        return materialize(funnel.funnel_user_stages(events)) if stages is None else stages
+
     return {
-        "funnel_overall": lambda: funnel.overall_conversion(stages()),
+        "funnel_overall": lambda: funnel.overall_conversion(times()),
         "retention_weekly": lambda: retention.retention_weekly(events, users),
-        "funnel_by_device": lambda: funnel.conversion_by_dimension(stages(), devices, "device"),
+        "funnel_by_device": lambda: funnel.conversion_by_dimension(times(), devices, "device"),
     }
 
 
-def segmentation_study(events: DataFrame) -> Study:
+def segmentation_study(events: DataFrame, latest: datetime | None = None) -> Study:
     """Who the best customers are, and how use and revenue are spread over users."""
-    now = once(lambda: latest_time(events))
+    now = once(lambda: latest or latest_time(events))
 
     def segments() -> DataFrame:
-        labelled, _ = kmeans_segments(engagement.engagement_features(events, as_of=now()))
+        features = engagement.engagement_features(events, ENGAGEMENT_DAYS, now())
+        labelled, _ = kmeans_segments(features)
         return cluster_names(cluster_profile(labelled))
 
     return {
         "rfm_top": lambda: rfm.rfm_top(events),
-        "power_user_curve": lambda: engagement.power_user_curve(events, as_of=now()),
+        "power_user_curve": lambda: engagement.power_user_curve(events, ENGAGEMENT_DAYS, now()),
         "revenue_concentration": lambda: revenue.revenue_concentration(events),
         "engagement_segmentation": segments,
     }
 
 
-def north_star_study(events: DataFrame) -> Study:
+def north_star_study(events: DataFrame, latest: datetime | None = None) -> Study:
     """Weekly buyers over time, and which factor moved them in the last week."""
     return {
         "wpau_daily": lambda: north_star.wpau_daily(events),
-        "wpau_decomposition": lambda: north_star.wpau_decomposition(events),
+        "wpau_decomposition": lambda: north_star.wpau_decomposition(events, as_of=latest),
     }
 
 
-def all_studies(events: DataFrame, users: DataFrame) -> dict[str, Study]:
-    studies = (funnel_study(events, users), segmentation_study(events), north_star_study(events))
+def all_studies(
+    events: DataFrame,
+    users: DataFrame,
+    stages: DataFrame | None = None,
+    latest: datetime | None = None,
+) -> dict[str, Study]:
+    """The studies by name. Pass the log's funnel ``stages`` and ``latest`` time if known."""
+    studies = (
+        funnel_study(events, users, stages),
+        segmentation_study(events, latest),
+        north_star_study(events, latest),
+    )
     return dict(zip(SUITES, studies, strict=True))
 
 
-def all_reports(events: DataFrame, users: DataFrame) -> Study:
-    return {name: study[name] for study in all_studies(events, users).values() for name in study}
+def all_reports(
+    events: DataFrame,
+    users: DataFrame,
+    stages: DataFrame | None = None,
+    latest: datetime | None = None,
+) -> Study:
+    studies = all_studies(events, users, stages, latest)
+    return {name: study[name] for study in studies.values() for name in study}
 
 
 def publish(spark: SparkSession, study: Study, folder: str) -> dict[str, DataFrame]:
