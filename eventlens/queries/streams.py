stream_daily_kpis: stop redoing work on the job's state in every run

Symptom: Each scheduled run rebuilt its state from all earlier batches, and the job ran out of its 0.3 GB of disk on the smallest input.
Evidence: On 0.10 GB, three runs replayed 36 change logs and made 6.2 million state lookups for 2.9 million rows; each batch shuffled its few dates again and wrote a file per state partition.
Fix: A run that ends leaves a state snapshot, the backfill does not count state rows, a batch's dates are stored by one task, and state stores no longer reserve disk in advance. Existing job folders still resume.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1539 -> 1289 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 3.45 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 6352 -> 3986 s, shuffle 1.40 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 21.45 -> 20.65 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1452 -> 1251 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 3.42 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -20,6 +20,7 @@ from eventlens.streaming.backfill import backfill
 from eventlens.streaming.carts import AbandonedCarts
 from eventlens.streaming.funnel import FunnelStages
 from eventlens.streaming.ingest import EventIngest
+from eventlens.streaming.job import without_state_counts
 from eventlens.streaming.metrics import DailyKpis, PurchaserTotals, RetentionWeekly, WpauDaily
 from eventlens.streaming.refunds import RefundMatching
 from eventlens.streaming.segments import SegmentScoring
@@ -69,7 +70,8 @@ def stream_daily_kpis(
 ) -> DataFrame:
     """Keep daily users, buyers and revenue live; a date is final three days after it ends."""
     job = DailyKpis(spark, output_dir or scratch_folder(spark))
-    return backfill(job, _event_history(spark, data_dir))
+    with without_state_counts(spark):
+        return backfill(job, _event_history(spark, data_dir))
 
 
 STREAM_DAILY_KPIS_SQL = f"""

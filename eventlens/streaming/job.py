@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +15,17 @@ from eventlens.sources.stored import StoredTable
 from eventlens.sources.tables import small_frame
 from eventlens.streaming.state import ORDER_SLACK
 
+CHANGE_LOGS = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+_COUNT_STATE_ROWS = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+
 # Used unless the session says otherwise. RocksDB keeps large state off the executors' heaps.
 _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    CHANGE_LOGS: "true",
+    # Each partition's store would otherwise reserve megabytes of disk, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 _CLOCKS = "stream string, latest_arrival timestamp_ntz"
@@ -38,6 +44,11 @@ def read_inbox(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame
     return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(inbox)
 
 
+def without_state_counts(spark: SparkSession) -> AbstractContextManager[None]:
+    """For jobs whose progress nobody reads: counting state rows costs a lookup for each write."""
+    return session_settings(spark, {_COUNT_STATE_ROWS: spark.conf.get(_COUNT_STATE_ROWS, "false")})
+
+
 class StreamJob(ABC):
     """A streaming query with its checkpoint and its tables, all under one folder.
 
@@ -65,7 +76,7 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume. Run ``every`` interval, or by default until the input is used up."""
-        defaults = dict(_STREAM_DEFAULTS)
+        defaults = _STREAM_DEFAULTS | self._own_defaults(every)
         if is_local(self.spark):
             # State partitions are never coalesced, and one machine has no use for 200 of them.
             cores = self.spark.sparkContext.defaultParallelism
@@ -82,6 +93,10 @@ class StreamJob(ABC):
                 .start()
             )
 
+    def _own_defaults(self, every: str | None) -> dict[str, str]:
+        """Settings that suit this job's plan and trigger, unless the session says otherwise."""
+        return {}
+
     def _table(self, name: str, schema: StructType | str, keys: Sequence[str] = ()) -> StoredTable:
         return StoredTable(self.spark, f"{self.folder}/{name}", schema, keys)
 

@@ -13,7 +13,7 @@ from eventlens.operators.sieve import sieve
 from eventlens.plans.wpau_series import WpauSeries
 from eventlens.session import materialize, once
 from eventlens.sources.dated import dates_of
-from eventlens.streaming.job import StreamJob
+from eventlens.streaming.job import CHANGE_LOGS, StreamJob
 from eventlens.streaming.state import (
     earliest_in_batch,
     thin_repeats,
@@ -100,7 +100,8 @@ class DailyKpis(StreamJob):
         )
 
     def store(self, batch: DataFrame, label: str) -> None:
-        batch = materialize(batch)
+        # One row per date needs neither a shuffle nor a file for each state partition.
+        batch = materialize(batch).coalesce(1)
         arrivals = batch.agg(F.min("earliest"), F.max("latest")).first()
         self._require_order({"events": arrivals}, label)
         self.figures.upsert(batch)
@@ -108,6 +109,10 @@ class DailyKpis(StreamJob):
     def result(self) -> DataFrame:
         return self.figures.read().orderBy("report_date")
 
+    def _own_defaults(self, every: str | None) -> dict[str, str]:
+        """A run that ends leaves a snapshot, so that the next need not replay earlier batches."""
+        return {} if every else {CHANGE_LOGS: "false"}
+
 
 class RetentionWeekly(StreamJob):
     """The cohort retention matrix against a fixed user table. Events count however late.
