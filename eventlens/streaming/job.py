stream_refund_matching: cut the overhead of each state partition

Symptom: Matching 401,000 payments with 11,000 refunds took 29 CPU seconds, and the job could not run within its 0.3 GB of disk.
Evidence: The join took 70% of the JVM time. In every batch, each partition opened and committed four RocksDB stores, looked up each write to count rows, and wrote its own ledger file per week.
Fix: A new job keeps the join in one store per partition, the backfill does not count state rows, and the steps after the join run adaptively, so the ledger is rebalanced. Existing job folders resume in their own format.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1434 -> 772 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.18 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 50 -> 50 MB; at 6 GB of input CPU 2545 -> 1488 s, shuffle 0.49 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.05 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 1530 -> 850 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.18 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 50 -> 50 MB.

@@ -15,14 +15,14 @@ from eventlens.sources.stored import StoredTable
 from eventlens.sources.tables import small_frame
 from eventlens.streaming.state import ORDER_SLACK
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 CHANGE_LOGS = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 _COUNT_STATE_ROWS = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 
 # Used unless the session says otherwise. RocksDB keeps large state off the executors' heaps.
 _STREAM_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    STATE_STORE: ROCKSDB,
     CHANGE_LOGS: "true",
     # Each partition's store would otherwise reserve megabytes of disk, however little it holds.
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",

@@ -9,13 +9,15 @@ from eventlens.functions.columns import total
 from eventlens.functions.dates import interval, week_of
 from eventlens.functions.ratios import percent
 from eventlens.operators.guardrails import REFUND_LIMIT_PCT, settled
-from eventlens.session import materialize
+from eventlens.session import materialize, session_settings
 from eventlens.sources.dated import dates_of
-from eventlens.streaming.job import StreamJob
+from eventlens.streaming.job import ROCKSDB, STATE_STORE, StreamJob
 from eventlens.streaming.state import thin_repeats, with_watermark
 
 REFUND_WITHIN = timedelta(days=14)
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 
 class RefundMatching(StreamJob):
     """Per date of payment: the share refunded ``within`` the limit, and an alert if it is high.
@@ -71,6 +73,12 @@ class RefundMatching(StreamJob):
         return clocks.unionByName(refunded, allowMissingColumns=True)
 
     def store(self, batch: DataFrame, label: str) -> None:
+        # Spark turns adaptive execution off for a stream with state. The steps after the join have
+        # none, and without it each state partition would write its own file for every week.
+        with session_settings(batch.sparkSession, {_ADAPTIVE: self.spark.conf.get(_ADAPTIVE)}):
+            self._book(batch, label)
+
+    def _book(self, batch: DataFrame, label: str) -> None:
         arrival = F.when(F.col("refunded_id").isNull(), F.coalesce("paid_at", "refunded_at"))
         entries = materialize(
             batch.groupBy(F.to_date("paid_at").alias("paid_date"), "refunded_id").agg(
@@ -102,3 +110,9 @@ class RefundMatching(StreamJob):
 
     def result(self) -> DataFrame:
         return self.rates.read().orderBy("paid_date")
+
+    def _own_defaults(self, every: str | None) -> dict[str, str]:
+        """On RocksDB, a new job's join opens and commits one store per partition, not four."""
+        if self.spark.conf.get(STATE_STORE, ROCKSDB) != ROCKSDB:
+            return {}
+        return {"spark.sql.streaming.join.stateFormatVersion": "3"}

@@ -10,7 +10,10 @@ from eventlens.operators.events import PURCHASE, VIEW
 from eventlens.session import session_settings
 from eventlens.streaming.job import StreamJob
 from eventlens.streaming.metrics import DailyKpis
-from tests.support import assert_matches_sql, deliver, events, rows
+from eventlens.streaming.refunds import RefundMatching
+from tests.support import assert_matches_sql, at, deliver, events, rows, table
+
+HEAP_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 
 
 @pytest.fixture
@@ -28,8 +31,8 @@ def backfilled(spark, datasets, tmp_path, monkeypatch):
     return run
 
 
-def files_per_folder(table: Path) -> set[int]:
-    folders = [file.parent for file in table.rglob("*.parquet")]
+def files_per_folder(path: Path) -> set[int]:
+    folders = [file.parent for file in path.rglob("*.parquet")]
     return {folders.count(folder) for folder in folders}
 
 
@@ -53,3 +56,29 @@ def test_daily_figures_resume_between_change_logs_and_snapshots(spark, tmp_path)
         with session_settings(spark, {} if number % 2 else {change_logs: "true"}):
             deliver(job, events(spark, *delivery))
     assert rows(job.result()) == [(date(2025, 1, 1), 2, 2, 9.0, 2.25, 1)]
+
+
+def test_refunds_need_one_store_per_partition_and_one_file_per_week(backfilled, tmp_path):
+    batches = backfilled("stream_refund_matching", "symmetricHashJoin")
+    stores = [state.numStateStoreInstances / state.numShufflePartitions for state in batches]
+    assert stores == [1] * 3 and files_per_folder(tmp_path / "ledger") == {1}
+
+
+@pytest.mark.parametrize(
+    "begun_with",
+    [
+        {},
+        {"spark.sql.streaming.join.stateFormatVersion": "2"},
+        {"spark.sql.streaming.stateStore.providerClass": HEAP_STORE},
+    ],
+)
+def test_refunds_resume_in_the_format_that_they_began_with(spark, tmp_path, begun_with):
+    paid = [(1, "settled"), (2, "settled"), (2, "settled"), (None, "settled"), (3, None)]
+    payments = table(spark, "payments", [(n, None, 90, status, at("01-01")) for n, status in paid])
+    first, unpriced = (1, 1, 10, at("01-02"), None), (2, 1, None, at("01-02"), None)
+    later = [(3 + i, n, 20, at("01-15"), None) for i, n in enumerate([2, 3, None])]
+    job = RefundMatching(spark, str(tmp_path))
+    with session_settings(spark, begun_with):
+        deliver(job, payments, table(spark, "refunds", [first, first]))
+    deliver(job, payments.limit(0), table(spark, "refunds", [first, unpriced, *later]))
+    assert rows(job.result()) == [(date(2025, 1, 1), 4, 2, 50, 50.0, True)]
